@@ -73,24 +73,21 @@ def at_full_price(lines: DataFrame, share: float) -> DataFrame:
     return lines.where(excess_over_share(paid, price, share) >= 0)
 
 
-def basket_items(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[str]) -> DataFrame:
-    """One row per basket and ``item_id``, with its quantity, ``amount_cents`` and checkout ids.
+def basket_lines(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[str]) -> DataFrame:
+    """One row per basket, checkout and ``item_id``, with its quantity and ``amount_cents``."""
+    keys = dict.fromkeys(["user_id", *scope, *basket_keys, "parent_sale_ord_id", "item_id"])
+    by_item = lines.dropna(subset=list(basket_keys)).groupBy(*keys)
+    return by_item.agg(F.sum("sale_qtty").alias("sale_qtty"), sum_cents("before_prefr_amount").alias("amount_cents"))
 
-    The lines must be those of regular customers, which bounds the number of ``orders`` in a row.
-    """
-    in_basket = lines.dropna(subset=list(basket_keys))
-    return in_basket.groupBy("user_id", *scope, *basket_keys, "item_id").agg(
-        F.sum("sale_qtty").alias("sale_qtty"),
-        sum_cents("before_prefr_amount").alias("amount_cents"),
-        F.collect_set("parent_sale_ord_id").alias("orders"),
-    )
 
+def number_baskets(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[str]) -> DataFrame:
+    """Add the basket's number ``seq`` among its customer's, the row's ``amount`` and the ``basket_amount``.
 
-def number_baskets(items: DataFrame, scope: Sequence[str], basket_keys: Sequence[str]) -> DataFrame:
-    """Add the basket's number ``seq`` among its customer's, the item's ``amount`` and ``basket_amount``."""
+    The window holds one customer's distinct items per basket, never the raw lines.
+    """
     history = Window.partitionBy("user_id", *scope).orderBy(*basket_keys)
     same_basket = history.rangeBetween(Window.currentRow, Window.currentRow)
-    return items.withColumns(
+    return lines.withColumns(
         {
             "seq": F.dense_rank().over(history).cast("long"),
             "amount": money("amount_cents"),
@@ -99,20 +96,34 @@ def number_baskets(items: DataFrame, scope: Sequence[str], basket_keys: Sequence
     ).drop("amount_cents")
 
 
-def order_counts(baskets: DataFrame, scope: Sequence[str]) -> DataFrame:
+def basket_items(numbered: DataFrame, scope: Sequence[str], *carried: str) -> DataFrame:
+    """One row per numbered basket and item, over all of the basket's checkouts."""
+    by_item = numbered.groupBy(*scope, "user_id", "seq", *carried, "item_id")
+    return by_item.agg(
+        F.sum("sale_qtty").alias("sale_qtty"),
+        F.sum("amount").alias("amount"),
+        F.max("basket_amount").alias("basket_amount"),
+    )
+
+
+def order_counts(numbered: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The number of checkouts behind each scope's baskets, as ``order_count``."""
-    orders = baskets.select(*scope, F.explode_outer("orders").alias("order_id"))
-    return orders.groupBy(*scope).agg(F.count_distinct("order_id").alias("order_count"))
+    return numbered.groupBy(*scope).agg(F.count_distinct("parent_sale_ord_id").alias("order_count"))
 
 
-def steady_items(lines: DataFrame, scope: Sequence[str], min_sales: float, min_weeks: int) -> DataFrame:
+def steady_items(
+    lines: DataFrame, scope: Sequence[str], period: Period, min_sales: float, min_weeks: int
+) -> DataFrame:
     """Items that sold for more than ``min_sales`` and had a day of net sales in ``min_weeks`` weeks."""
     item = [*scope, "item_id"]
-    days = lines.groupBy(*item, "week_no", "sale_day").agg(sum_cents("before_prefr_amount").alias("sold"))
-    totals = days.groupBy(*item).agg(
-        F.expr("sum(sold) / 100 AS sale_amount"),
-        F.expr("bigint(size(collect_set(if(sold > 0, week_no, null)))) AS weeks_with_sales"),
+    days = lines.groupBy(*item, "sale_day").agg(sum_cents("before_prefr_amount").alias("sold"))
+    # Weeks are counted as the set bits of 64-week masks, which spares the shuffle of a distinct count.
+    weeks = " + ".join(
+        f"bit_count(bit_or(if(sold > 0 AND week div 64 = {mask}, shiftleft(1L, week % 64), 0)))"
+        for mask in range((len(period.days) // 7 + 1) // 64 + 1)
     )
+    by_item = days.withColumn("week", week_number("sale_day", period.start)).groupBy(*item)
+    totals = by_item.agg(F.expr("sum(sold) / 100 AS sale_amount"), F.expr(f"bigint({weeks}) AS weeks_with_sales"))
     return totals.where((F.col("sale_amount") > min_sales) & (F.col("weeks_with_sales") >= min_weeks))
 
 

@@ -38,8 +38,7 @@ def view_pairs(counts: DataFrame, session: Sequence[str], scope: Sequence[str] =
 
     Items viewed m and n times make m * n pairs of views, so these are counted but never formed.
     """
-    pairs = pairs_within(counts.where("views > 0"), session, "item_id", ["views"])
-    return _sum_by_pair(pairs, scope, "a.views * b.views")
+    return _sum_by_pair(pairs_within(counts, session, "item_id"), scope, "a_views * b_views")
 
 
 def view_pair_changes(known: DataFrame, changes: DataFrame, session: Sequence[str]) -> DataFrame:
@@ -55,19 +54,19 @@ def view_pair_changes(known: DataFrame, changes: DataFrame, session: Sequence[st
         .agg(F.sum("views").alias("views"), F.sum("old_views").alias("old_views"))
         .where("views > 0 OR old_views > 0")
     )
-    pairs = pairs_within(counts, session, "item_id", ["views", "old_views"])
-    difference = _sum_by_pair(pairs, (), "a.views * b.views - a.old_views * b.old_views")
+    pairs = pairs_within(materialize(counts, "changed-sessions"), session, "item_id")
+    difference = _sum_by_pair(pairs, (), "a_views * b_views - a_old_views * b_old_views")
     return difference.where("page_views_switch <> 0")
 
 
 def _sum_by_pair(pairs: DataFrame, scope: Sequence[str], weight: str) -> DataFrame:
-    items = pairs.selectExpr(*scope, "a.item_id AS src_item_id", "b.item_id AS dst_item_id", f"{weight} AS n")
+    items = pairs.selectExpr(*scope, "a_item_id AS src_item_id", "b_item_id AS dst_item_id", f"{weight} AS n")
     return items.groupBy(*scope, "src_item_id", "dst_item_id").agg(F.sum("n").alias("page_views_switch"))
 
 
 def view_switching(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Both directions of ``view_pairs``, each with its source's total and its share of that."""
-    directed = mirror(pairs, ("src_item_id", "dst_item_id"))
+    directed = mirror(pairs, "src_item_id", "dst_item_id")
     total = F.sum("page_views_switch").alias("source_total")
     with_totals = with_group_totals(directed, [*scope, "src_item_id"], total)
     return with_totals.withColumn("switching_prob", F.expr("page_views_switch / source_total"))

@@ -50,6 +50,8 @@ _LEAF_SIZES = range(1, 5)
 
 @dataclass(frozen=True)
 class Settings:
+    """The size and shape of one forest."""
+
     num_trees: int = 30
     max_depth: int = 7
     min_leaf_size: int = 3

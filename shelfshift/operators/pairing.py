@@ -1,95 +1,93 @@
 """Bringing together the distinct items of a session or basket.
 
 Callers first reduce each group to one row per item, so the work follows the number of item pairs in
-the result and not the number of views or order lines behind them. An ordinary group is paired in
-place. A wide one, such as a crawler's session, is cut into tiles of about ``TILE_SIDE`` by
-``TILE_SIDE`` items that are dealt out over the cluster, so no array and no task grows with it.
+the result and not the number of views or order lines behind them. The groups are then measured. An
+ordinary one is joined in one piece. A wide one, such as a crawler's session, is cut into tiles of about
+``TILE_SIDE`` by ``TILE_SIDE`` items that are dealt out over the cluster. Nothing is capped or dropped.
+
+The members are read more than once, so they should come from a stored table. A pair has the group
+columns, and the other columns of its two members with the prefixes ``a_`` and ``b_``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_SIDE = 256
+from shelfshift.scratch import materialize
 
+TILE_SIDE = 512
 
-def pairs_within(
-    members: DataFrame, group: Sequence[str], item: str, values: Sequence[str], tile_side: int = TILE_SIDE
-) -> DataFrame:
+
+def pairs_within(members: DataFrame, group: Sequence[str], item: str, tile_side: int = TILE_SIDE) -> DataFrame:
     """Each unordered pair of a group's items once, an item with itself included.
 
-    Returns the group columns and the structs ``a`` and ``b`` of ``item`` and ``values``, the smaller
-    item in ``a``. Aggregate these and then ``mirror`` the result, which halves the shuffle.
+    Aggregating these and then taking the ``mirror`` halves the shuffle of a symmetric measure.
     """
-    member = F.struct(item, *values)
-    pairs = _pairs(members, group, member, member, tile_side)
-    return pairs.where(F.col(f"a.{item}") <= F.col(f"b.{item}"))
+    wide = _wide_groups(members, group, tile_side)
+    grids = None if wide is None else wide.selectExpr(*group, "tiles AS _rows", "tiles AS _columns")
+    return _join(members, members, list(group), grids).where(f"a_{item} <= b_{item}")
 
 
-def pairs_across(
-    members: DataFrame, group: Sequence[str], is_first: str, values: Sequence[str], tile_side: int = TILE_SIDE
+def pairs_nearby(
+    members: DataFrame, group: Sequence[str], position: str, gaps: Sequence[int], tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """Each member that ``is_first`` (struct ``a``) with each member of its group that is not (``b``)."""
-    member, first = F.struct(*values), F.col(is_first)
-    return _pairs(members, group, F.when(first, member), F.when(~first, member), tile_side)
-
-
-def mirror(pairs: DataFrame, items: tuple[str, str], *sided: tuple[str, str]) -> DataFrame:
-    """Add the reverse of every row whose two ``items`` differ; the ``sided`` columns swap places too."""
-    partner = {one: other for pair in (items, *sided) for one, other in (pair, pair[::-1])}
-    forward = F.struct(*partner)
-    backward = F.struct(*(F.col(other).alias(one) for one, other in partner.items()))
-    is_loop = F.col(items[0]) == F.col(items[1])
-    both = F.when(is_loop, F.array(forward)).otherwise(F.array(forward, backward))
-    others = [name for name in pairs.columns if name not in partner]
+    """Each ordered pair of a group's members in which b lies one of the ``gaps`` further on than a.
+
+    The pair has b's ``position``, and the difference as ``gap``.
+    """
+
+    def moved_on(rows: DataFrame) -> DataFrame:
+        with_gaps = rows.withColumn("gap", F.explode(F.lit(list(gaps))))
+        return with_gaps.withColumn(position, F.col(position) + F.col("gap"))
+
+    keys = [*group, position]
+    grids = wide = _wide_groups(members, keys, tile_side)
+    if wide is not None:
+        sides = moved_on(wide).selectExpr(*keys, "tiles AS a", "1 AS b").union(wide.selectExpr(*keys, "1", "tiles"))
+        grids = sides.groupBy(*keys).agg(F.max("a").alias("_rows"), F.max("b").alias("_columns"))
+    return _join(moved_on(members), members, keys, grids).withColumnRenamed("a_gap", "gap")
+
+
+def mirror(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Add the reverse of every row whose two items differ."""
+    forward = F.struct(first, second)
+    backward = F.struct(F.col(second).alias(first), F.col(first).alias(second))
+    both = F.when(F.col(first) == F.col(second), F.array(forward)).otherwise(F.array(forward, backward))
+    others = [name for name in pairs.columns if name not in (first, second)]
     return pairs.select(*others, F.inline(both)).select(*pairs.columns)
 
 
-def _pairs(members: DataFrame, group: Sequence[str], a: Column, b: Column, tile_side: int) -> DataFrame:
-    """Pair a group's non-null ``a`` with its non-null ``b``. As in a join, null groups pair nothing."""
-    members = members.where(" AND ".join(f"{name} IS NOT NULL" for name in group))
-    wide = (
-        members.groupBy(*group)
-        .agg(F.ceil(F.count(a) / tile_side).alias("_rows"), F.ceil(F.count(b) / tile_side).alias("_columns"))
-        .where("_rows > 1 OR _columns > 1")
-    )
-    whole_groups = (
-        members.join(wide, list(group), "left_anti")
-        .groupBy(*group)
-        .agg(F.collect_list(a).alias("a"), F.collect_list(b).alias("b"))
-    )
-    tiles = whole_groups.unionByName(_tiles(members.join(wide, list(group)), group, a, b))
-    return tiles.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
-
-
-def _tiles(members: DataFrame, group: Sequence[str], a: Column, b: Column) -> DataFrame:
-    """Lay wide groups out as grids: an ``a`` joins every tile of one row, a ``b`` those of one column."""
-    is_a = F.col("_is_a")
-    copies = (
-        members.where("_rows > 0 AND _columns > 0")
-        .withColumn("_is_a", F.expr("explode(array(true, false))"))
-        .withColumn("_member", F.when(is_a, a).otherwise(b))
-        .where("_member IS NOT NULL")
-        .withColumn("_step", F.expr("explode(sequence(0L, if(_is_a, _columns, _rows) - 1))"))
-        .selectExpr(
-            *group,
-            "_is_a",
-            "_member",
-            "if(_is_a, pmod(xxhash64(_member), _rows), _step) AS _row",
-            "if(_is_a, _step, pmod(xxhash64(_member), _columns)) AS _column",
-        )
+def _wide_groups(members: DataFrame, group: Sequence[str], tile_side: int) -> DataFrame | None:
+    """The groups that are more than one tile wide, with their number of ``tiles``; None if there are none."""
+    widths = members.groupBy(*group).agg(F.ceil(F.count("*") / tile_side).alias("tiles"))
+    wide = materialize(widths.where("tiles > 1"), "wide-groups")
+    return None if wide.isEmpty() else wide
+
+
+def _join(first: DataFrame, second: DataFrame, keys: list[str], grids: DataFrame | None) -> DataFrame:
+    """An equi-join, done tile by tile for the keys to which ``grids`` gives ``_rows`` and ``_columns``."""
+    a, b = (
+        side.toDF(*(name if name in keys else prefix + name for name in side.columns))
+        for side, prefix in ((first, "a_"), (second, "b_"))
     )
-    # Tiles are light to ship but heavy to pair. A fixed task count keeps Spark from merging them by size.
-    tasks = members.sparkSession.sparkContext.defaultParallelism
-    return (
-        copies.repartition(tasks, *group, "_row", "_column")
-        .groupBy(*group, "_row", "_column")
-        .agg(
-            F.expr("collect_list(if(_is_a, _member, null)) AS a"),
-            F.expr("collect_list(if(_is_a, null, _member)) AS b"),
-        )
-        .drop("_row", "_column")
+    if grids is None:
+        return a.join(b, keys)
+    whole = a.join(grids, keys, "left_anti").join(b.join(grids, keys, "left_anti"), keys)
+    rows, columns = _deal(a, grids, keys, "_row", "_column"), _deal(b, grids, keys, "_column", "_row")
+    tiled = rows.hint("merge").join(columns, [*keys, "_row", "_column"])
+    return whole.unionByName(tiled.drop("_row", "_column"))
+
+
+def _deal(side: DataFrame, grids: DataFrame, keys: list[str], own: str, across: str) -> DataFrame:
+    """Put each member of a wide group in one line of the grid, and copy it to all tiles of that line."""
+    values = ", ".join(name for name in side.columns if name not in keys)
+    copies = side.join(grids, keys).selectExpr(
+        *side.columns,
+        f"pmod(xxhash64({values}), {own}s) AS {own}",
+        f"explode(sequence(0L, {across}s - 1)) AS {across}",
     )
+    # Tiles are light to ship but heavy to join. A fixed task count keeps Spark from merging them by size.
+    return copies.repartition(side.sparkSession.sparkContext.defaultParallelism, *keys, "_row", "_column")

@@ -13,7 +13,7 @@ from shelfshift.functions.numbers import excess_over_share, money, sum_cents
 from shelfshift.operators import browsing
 from shelfshift.operators.graph import connected_components
 from shelfshift.operators.joins import lookup, with_group_totals
-from shelfshift.operators.pairing import pairs_across
+from shelfshift.operators.pairing import pairs_nearby
 from shelfshift.operators.ranking import rank_within, running_sum_within
 from shelfshift.scratch import materialize
 
@@ -123,17 +123,17 @@ def volume_neighbours(sums: DataFrame, max_gap: int) -> DataFrame:
     group = ["group_id", "mode", "dt"]
     with_best = with_group_totals(sums, ["vender_id", "mode", "dt"], F.max("sold").alias("best"))
     ranked = rank_within(with_best, group, "sold", ["vender_id"])
-    ranked = ranked.withColumn("band", F.expr(f"rank div {max_gap + 1}"))
+    banded = ranked.selectExpr(*group, "vender_id", "rank", f"rank div {max_gap + 1} AS band", "sold = best AS main")
+    banded = materialize(banded, "ranks")
     # Near ranks lie in the same or an adjacent band, so a shop never meets the rest of a large group.
-    seekers = ranked.where("sold = best").withColumn("band", F.expr("explode(sequence(band - 1, band + 1))"))
-    members = seekers.withColumn("seeks", F.lit(True)).unionByName(ranked.withColumn("seeks", F.lit(False)))
-    pairs = pairs_across(materialize(members, "bands"), [*group, "band"], "seeks", ["vender_id", "rank"])
-    return pairs.where(f"a.vender_id <> b.vender_id AND abs(a.rank - b.rank) <= {max_gap}").selectExpr(
+    pairs = pairs_nearby(banded, group, "band", [-1, 0, 1])
+    is_near = f"a_main AND a_vender_id <> b_vender_id AND abs(a_rank - b_rank) <= {max_gap}"
+    return pairs.where(is_near).selectExpr(
         "dt",
-        "a.vender_id AS vender_id",
-        "a.rank AS gmv_rank",
-        "b.vender_id AS similar_vender_id",
-        "b.rank AS similar_vender_gmv_rank",
+        "a_vender_id AS vender_id",
+        "a_rank AS gmv_rank",
+        "b_vender_id AS similar_vender_id",
+        "b_rank AS similar_vender_gmv_rank",
         "group_id",
         "mode",
     )

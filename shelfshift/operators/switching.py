@@ -14,40 +14,52 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.operators.joins import lookup, with_group_totals
-from shelfshift.operators.pairing import pairs_across, pairs_within
+from shelfshift.operators.pairing import pairs_nearby
 
 PAIR = ("from_item_id", "item_id")
 
+# The values of ``gap``, the number of baskets from a pair's first item to its second.
+SAME_BASKET, NEXT_BASKET = 0, 1
 
-def basket_transitions(baskets: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each item of a basket with each item of the customer's next one, and the pairing's ``worth``.
+_SWITCHED = (
+    "count_if(gap = 1) AS transitions",
+    "sum(a_amount) FILTER (WHERE gap = 1) AS from_amount",
+    "sum(b_amount) FILTER (WHERE gap = 1) AS amount",
+    "sum(worth) FILTER (WHERE gap = 1) AS spendswitch",
+)
+_SHARED = (
+    "count_if(gap = 0) AS pair_baskets",
+    """coalesce(sum(a_comp_index * worth) FILTER (WHERE gap = 0)
+                / sum(a_amount + b_amount) FILTER (WHERE gap = 0), 0) AS cr""",
+)
 
-    The two baskets' combined spend is shared out in proportion to the two items' shares of them.
+
+def basket_pairs(baskets: DataFrame, scope: Sequence[str], gaps: Sequence[int]) -> DataFrame:
+    """Each item of a basket with the other items of the same basket, or all items of the next one.
+
+    ``worth`` shares the two baskets' combined spend out in proportion to the items' shares of them.
     """
-    values = ["item_id", "amount", "basket_amount"]
-    # A basket opens the step to the next basket and closes the step from the one before.
-    sides = "stack(2, seq, true, seq - 1, false) AS (step, is_earlier)"
-    members = baskets.selectExpr(*scope, "user_id", *values, sides).where("step > 0")
-    return pairs_across(members, ["user_id", *scope, "step"], "is_earlier", values).selectExpr(
-        *scope,
-        "a.item_id AS from_item_id",
-        "b.item_id AS item_id",
-        "a.amount AS from_amount",
-        "b.amount AS amount",
-        """(a.amount / a.basket_amount) * (b.amount / b.basket_amount)
-           * (a.basket_amount + b.basket_amount) AS worth""",
-    )
+    pairs = pairs_nearby(baskets, ["user_id", *scope], "seq", gaps)
+    named = pairs.withColumnsRenamed({"a_item_id": "from_item_id", "b_item_id": "item_id"})
+    worth = "(a_amount / a_basket_amount) * (b_amount / b_basket_amount) * (a_basket_amount + b_basket_amount)"
+    return named.where("gap > 0 OR from_item_id <> item_id").withColumn("worth", F.expr(worth))
+
+
+def _by_pair(baskets: DataFrame, scope: Sequence[str], gaps: Sequence[int], *measures: str) -> DataFrame:
+    return basket_pairs(baskets, scope, gaps).groupBy(*scope, *PAIR).agg(*map(F.expr, measures))
 
 
 def switched_spend(baskets: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The transitions summed per ordered item pair; ``spendswitch`` is their worth."""
-    by_pair = basket_transitions(baskets, scope).groupBy(*scope, *PAIR)
-    return by_pair.agg(
-        F.count("*").alias("transitions"),
-        F.sum("from_amount").alias("from_amount"),
-        F.sum("amount").alias("amount"),
-        F.sum("worth").alias("spendswitch"),
-    )
+    """Per ordered item pair, its ``transitions`` between baskets and their worth, ``spendswitch``."""
+    return _by_pair(baskets, scope, [NEXT_BASKET], *_SWITCHED)
+
+
+def shared_baskets(baskets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per ordered pair of different items, the baskets that hold both and the complement rate ``cr``.
+
+    ``cr`` weighs the pair's worth within those baskets by the buyer's ``comp_index``, a column of ``baskets``.
+    """
+    return _by_pair(baskets, scope, [SAME_BASKET], *_SHARED)
 
 
 def customer_concentration(baskets: DataFrame, items: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -77,33 +89,6 @@ def customer_concentration(baskets: DataFrame, items: DataFrame, scope: Sequence
     )
 
 
-def shared_baskets(
-    baskets: DataFrame, scope: Sequence[str], concentration: DataFrame | None = None
-) -> DataFrame:
-    """Per unordered pair of different items, the baskets that hold both and the complement rate ``cr``.
-
-    ``cr`` weighs the pair's spend within those baskets by each buyer's ``comp_index``. It is 0 without
-    the customers' ``concentration``.
-    """
-    customer = ["user_id", *scope]
-    if concentration is None:
-        baskets = baskets.withColumn("comp_index", F.lit(0.0))
-    else:
-        baskets = baskets.join(concentration.select(*customer, "comp_index"), customer)
-    values = ["amount", "basket_amount", "comp_index"]
-    pairs = pairs_within(baskets, [*customer, "seq"], "item_id", values).where("a.item_id <> b.item_id")
-    weighted = pairs.selectExpr(
-        *scope,
-        "a.item_id AS from_item_id",
-        "b.item_id AS item_id",
-        "a.comp_index * 2 * a.amount * b.amount / a.basket_amount AS weighted",
-        "a.amount + b.amount AS spend",
-    )
-    return weighted.groupBy(*scope, *PAIR).agg(
-        F.count("*").alias("pair_baskets"), F.expr("sum(weighted) / sum(spend) AS cr")
-    )
-
-
 def with_lift(pairs: DataFrame, baskets: DataFrame, orders: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add to ``shared_baskets`` the ``lift`` over chance, and ``ci``, which falls from 0 to -1 with it."""
     counts = baskets.groupBy(*scope, "item_id").agg(F.count("*").alias("item_baskets"))
@@ -116,14 +101,14 @@ def with_lift(pairs: DataFrame, baskets: DataFrame, orders: DataFrame, scope: Se
     )
 
 
-def adjusted_spend(switched: DataFrame, corrections: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Apply each ordered pair's ``cr`` and ``ci``; pairs that never share a basket keep their spend."""
-    keys = [*scope, *PAIR]
+def adjusted_spend(baskets: DataFrame, orders: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """``switched_spend`` with both corrections applied, from a single pass over the pairs."""
+    pairs = _by_pair(baskets, scope, [SAME_BASKET, NEXT_BASKET], *_SWITCHED, *_SHARED)
     return (
-        switched.join(corrections.select(*keys, "cr", "ci"), keys, "left")
-        .fillna(0.0, ["cr", "ci"])
+        with_lift(pairs.where("transitions > 0"), baskets, orders, scope)
         .withColumn("spendswitch_ca", F.expr("spendswitch * (1 + cr)"))
         .withColumn("spendswitch_ad", F.expr("spendswitch_ca * (1 + ci)"))
+        .drop("pair_baskets", "from_baskets", "item_baskets", "order_count", "lift")
     )
 
 

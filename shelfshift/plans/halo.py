@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfshift.codes import CATEGORY, CATEGORY_LEVELS, FIRST_CATEGORY, FMCG_CATEGORIES, SECOND_CATEGORY, SKU
 from shelfshift.concurrency import run_together
@@ -28,6 +28,9 @@ _EXPORT_FIELDS = """
     sale_qtty double, after_prefr_amount double,
     item_first_cate_cd string, item_second_cate_cd string, item_third_cate_cd string"""
 
+# A tab or line break in one of these breaks an exported line, so such lines are left out.
+_TEXT_FIELDS = ("user_id", *CATEGORY_LEVELS)
+
 _REPORT_FIELDS = """
     halo_cover_cd string, halo_cover_name string, item_sku_id bigint, halo_factor double, alpha double,
     focus_user_num bigint, focus_user_total_sales double, avg_focus_user_sales double,
@@ -58,39 +61,45 @@ def all_halo_table(out: Location) -> DatedTable:
 
 @dataclass(frozen=True)
 class LoyalHalo:
-    """The steps of the analysis. Customers are always ranked over whole covers, whatever the categories."""
+    """The steps of the analysis. Customers are always ranked over whole covers, whatever the categories.
+
+    Attributes:
+        out: Holds the results, and the order export that all runs of an end date share. Reports that
+            store nothing need none, and take the same lines straight from the warehouse.
+    """
 
     inputs: CategoryInputs
-    out: Location
     options: HaloOptions = HaloOptions()
-
-    @classmethod
-    def of(
-        cls, spark: SparkSession, data_dir: str, run: Run, options: HaloOptions, out_dir: str | None = None
-    ) -> LoyalHalo:
-        return cls(CategoryInputs.of(spark, data_dir, run), output_folder(spark, out_dir), options)
+    out: Location | None = None
 
     def _snapshot(self) -> DataFrame:
         return self.inputs.warehouse.snapshot("sku_snapshots", self.options.sku_date)
 
-    def exported_lines(self) -> DataFrame:
-        """The order lines of the run's covers. They are exported once per end date, for all categories."""
+    def _warehouse_lines(self) -> DataFrame:
+        year = Period.through(self.inputs.end_date, self.options.lookback_days + 1)
+        lines = customers.self_operated_lines(self.inputs.warehouse.table("order_lines"), self._snapshot(), year)
+        return lines.where(~F.concat_ws("", *_TEXT_FIELDS).rlike("[\t\r\n]"))
+
+    def _repaired_lines(self, covers: list[str] | None) -> DataFrame:
+        if self.out is None:
+            lines = self._warehouse_lines()
+            lines = lines if covers is None else lines.where(F.col("cover").isin(covers))
+            return lines.withColumns({name: repair_nul(F.col(name)) for name in ("cover", *_TEXT_FIELDS)})
         export, day = order_export(self.out, self.options), self.inputs.end_date
         if not export.is_finished(day):
-            year = Period(day - timedelta(days=self.options.lookback_days), day)
-            order_lines = self.inputs.warehouse.table("order_lines")
-            lines = customers.self_operated_lines(order_lines, self._snapshot(), year)
-            is_broken = F.concat_ws("", "user_id", *CATEGORY_LEVELS).rlike("[\t\r\n]")
-            export.replace(lines.where(~is_broken), day)
+            export.replace(self._warehouse_lines(), day)
             export.mark_finished(day)
-        lines = export.read(day) if self.inputs.categories is None else self._lines_of_own_covers(export)
+        lines = export.read(day, covers)
         return lines.select(repair_nul(F.col("cover")).alias("cover"), *lines.drop("dt", "cover").columns)
 
-    def _lines_of_own_covers(self, export: DatedTable) -> DataFrame:
+    def lines(self) -> DataFrame:
+        """The year's order lines of the covers that hold the run's categories."""
         inputs = self.inputs
+        if inputs.categories is None:
+            return self._repaired_lines(None)
         skus = inputs.in_categories(self._snapshot()).where(F.col(FIRST_CATEGORY).isNotNull())
         covers = dict(skus.select(FIRST_CATEGORY, customers.cover()).distinct().collect())
-        lines = export.read(inputs.end_date, sorted(set(covers.values())))
+        lines = self._repaired_lines(sorted(set(covers.values())))
         if not inputs.merged:
             return lines
         if not set(covers) <= set(FMCG_CATEGORIES):
@@ -104,7 +113,7 @@ class LoyalHalo:
         return rows.where(F.col(CATEGORY).isNotNull() if chosen is None else F.col(CATEGORY).isin(list(chosen)))
 
     def orders(self) -> DataFrame:
-        return customers.without_restatements(self.exported_lines())
+        return customers.without_restatements(self.lines())
 
     @cached_property
     def spend(self) -> DataFrame:
@@ -187,6 +196,14 @@ def store_all_halo(inputs: CategoryInputs, out: Location, report: DataFrame) ->
     return factors
 
 
+def _job(spark: SparkSession, data_dir: str, run: Run, options: HaloOptions, out_dir: str | None) -> LoyalHalo:
+    return LoyalHalo(CategoryInputs.of(spark, data_dir, run), options, output_folder(spark, out_dir))
+
+
+def _report(spark: SparkSession, data_dir: str, run: Run, options: HaloOptions) -> LoyalHalo:
+    return LoyalHalo(CategoryInputs.of(spark, data_dir, run), options)
+
+
 def loyal_halo(
     spark: SparkSession,
     data_dir: str,
@@ -195,7 +212,7 @@ def loyal_halo(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Per self-operated SKU, the factor by which loyal customers enlarge the loss if it goes away."""
-    return LoyalHalo.of(spark, data_dir, run, options, out_dir).run_with_switching(ScopeKind())
+    return _job(spark, data_dir, run, options, out_dir).run_with_switching(ScopeKind())
 
 
 def loyal_halo_level4(
@@ -206,7 +223,7 @@ def loyal_halo_level4(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Halo factors when customers can switch only within a SKU's subclass."""
-    report = LoyalHalo.of(spark, data_dir, run, options, out_dir).run_with_switching(OWN_SUBCLASSES)
+    report = _job(spark, data_dir, run, options, out_dir).run_with_switching(OWN_SUBCLASSES)
     return report.select(SKU, CATEGORY, "alpha", "halo_factor")
 
 
@@ -218,7 +235,7 @@ def all_halo(
     out_dir: str | None = None,
 ) -> DataFrame:
     """One table with each SKU's loyal-customer halo and the four halo factors of another model."""
-    analysis = LoyalHalo.of(spark, data_dir, run, options, out_dir)
+    analysis = _job(spark, data_dir, run, options, out_dir)
     return store_all_halo(analysis.inputs, analysis.out, analysis.run_with_switching(ScopeKind()))
 
 
@@ -230,21 +247,21 @@ def halo_order_export(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Export a year of self-operated orders as text, and return them read back and repaired."""
-    return LoyalHalo.of(spark, data_dir, run, options, out_dir).exported_lines()
+    return _job(spark, data_dir, run, options, out_dir).lines()
 
 
 def halo_orders(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """The year's self-operated order lines, without repeated and restated ones."""
-    return LoyalHalo.of(spark, data_dir, run, options).orders()
+    return _report(spark, data_dir, run, options).orders().select("cover", *StructType.fromDDL(_EXPORT_FIELDS).names)
 
 
 def user_spend_ranking(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """All customers ranked by yearly spend, with the primary ones, who bring the first 80%, marked."""
-    return LoyalHalo.of(spark, data_dir, run, options).ranking().select(
+    return _report(spark, data_dir, run, options).ranking().select(
         "cover",
         "user_id",
         money("total_cents").alias("total_net_sales"),
@@ -267,7 +284,7 @@ def user_classes(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """Each category's buyers as focus, primary or other, by how much of their spend the category takes."""
-    classes = LoyalHalo.of(spark, data_dir, run, options).classes(CATEGORY)
+    classes = _report(spark, data_dir, run, options).classes(CATEGORY)
     measures = ["level3_net_sales", "total_net_sales", "category_share", "user_class"]
     return classes.select("cover", CATEGORY, "user_id", *measures)
 
@@ -276,7 +293,7 @@ def user_classes_merged(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """Customer classes when the sibling categories under each level-2 code are merged into one scope."""
-    classes = LoyalHalo.of(spark, data_dir, run, options).sibling_classes()
+    classes = _report(spark, data_dir, run, options).sibling_classes()
     measures = ["level3_net_sales", "category_share", "user_class"]
     return classes.select("cover", SECOND_CATEGORY, "merged_cate_cd", "user_id", *measures)
 
@@ -285,21 +302,21 @@ def primary_user_sku_stats(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """What each primary customer spent on each SKU, and in how many baskets and orders."""
-    return LoyalHalo.of(spark, data_dir, run, options).primary_sku_stats()
+    return _report(spark, data_dir, run, options).primary_sku_stats()
 
 
 def sku_class_sales(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """Each SKU's sales and buyers, split into focus, primary and other customers."""
-    return LoyalHalo.of(spark, data_dir, run, options).class_sales.drop("sku_cents")
+    return _report(spark, data_dir, run, options).class_sales.drop("sku_cents")
 
 
 def sku_loss_weights(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """The chance that a SKU's sales are lost and not replaced, or else its category's average."""
-    analysis = LoyalHalo.of(spark, data_dir, run, options)
+    analysis = _report(spark, data_dir, run, options)
     self_switching = analysis.fresh_self_switching()
     return halo.loss_weights(analysis.class_sales, self_switching)
 
@@ -308,5 +325,5 @@ def focus_expected_loss(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """How much total spend each focus customer would take elsewhere if a SKU went away."""
-    analysis = LoyalHalo.of(spark, data_dir, run, options)
+    analysis = _report(spark, data_dir, run, options)
     return analysis.expected_loss(analysis.fresh_self_switching())

@@ -59,8 +59,8 @@ class LogSwitching:
         return browsing.count_views(lookup(views, self.sku_items(), [CATEGORY, SKU]), self.session)
 
     def probabilities(self) -> DataFrame:
-        pairs = browsing.view_pairs(self.view_counts(), self.session, self.scope)
-        return browsing.view_switching(pairs, self.scope)
+        counts = materialize(self.view_counts(), "view-counts")
+        return browsing.view_switching(browsing.view_pairs(counts, self.session, self.scope), self.scope)
 
     def run(self, out: Location) -> DataFrame:
         """Replace the scopes' files, and return the probabilities."""

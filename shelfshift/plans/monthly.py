@@ -122,7 +122,7 @@ class MonthlyRun:
         predict(inputs, self.out, "profit_rate", self.model)
 
     def _loyal_halo(self, inputs: CategoryInputs) -> None:
-        LoyalHalo(inputs, self.out, self.halo).run(self.kind)
+        LoyalHalo(inputs, self.halo, self.out).run(self.kind)
 
     def _all_halo(self, inputs: CategoryInputs) -> None:
         report = loyal_halo_table(self.out).read(inputs.end_date, inputs.result_categories)

@@ -15,7 +15,6 @@ from shelfshift.concurrency import run_together
 from shelfshift.config import ITEM_TYPES, RUN_DATE, Run, ScopeKind, SwitchingOptions
 from shelfshift.operators import baskets, catalog, substitutes, switching
 from shelfshift.operators.joins import lookup
-from shelfshift.operators.pairing import mirror
 from shelfshift.operators.switching import PAIR
 from shelfshift.plans.catalog import scope_skus, scopes
 from shelfshift.plans.log_switching import Categories, LogSwitching
@@ -47,7 +46,7 @@ class OrderSwitching:
 
     @cached_property
     def _lines(self) -> DataFrame:
-        unused = ["sku_type"]
+        unused = ["sku_type", "week_no"]
         unused += [] if self.options.basket == "order" else ["sale_ord_tm"]
         unused += [] if self.options.full_price_only else ["after_prefr_amount"]
         return materialize(self.lines().drop(*unused), "lines")
@@ -68,48 +67,48 @@ class OrderSwitching:
         return lookup(self._lines, self.sku_items.select(SKU, "item_id"), [SKU])
 
     @cached_property
-    def baskets(self) -> DataFrame:
-        """The regular customers' numbered baskets. Orders are counted before any line is filtered out."""
+    def basket_lines(self) -> DataFrame:
+        """The regular customers' lines with basket numbers. Orders are counted before any line is left out."""
         options, keys = self.options, baskets.BASKET_KEYS[self.options.basket]
         customers = baskets.regular_customers(self._lines, self.scope, options.min_orders, options.max_orders)
         bought = baskets.purchases(self._item_lines())
         if options.full_price_only:
             bought = baskets.at_full_price(bought, options.full_price_share)
-        kept = lookup(bought, customers, customers.columns, "left_semi")
-        items = baskets.basket_items(kept, self.scope, keys)
-        return materialize(baskets.number_baskets(items, self.scope, keys), "baskets")
+        kept = baskets.basket_lines(lookup(bought, customers, customers.columns, "left_semi"), self.scope, keys)
+        return materialize(baskets.number_baskets(kept, self.scope, keys), "basket-lines")
+
+    def all_baskets(self, *carried: str) -> DataFrame:
+        return baskets.basket_items(self.basket_lines, self.scope, *carried)
+
+    def order_counts(self) -> DataFrame:
+        return baskets.order_counts(self.basket_lines, self.scope)
 
     @cached_property
     def items(self) -> DataFrame:
         """The items that sell steadily enough, over all buyers, to get probabilities."""
-        options = self.options
-        steady = baskets.steady_items(self._item_lines(), self.scope, options.min_sales, options.min_weeks)
-        switched_to = baskets.items_switched_to(self.baskets, self.scope)
+        thresholds = self.options.min_sales, self.options.min_weeks
+        steady = baskets.steady_items(self._item_lines(), self.scope, self.inputs.period, *thresholds)
+        switched_to = baskets.items_switched_to(self.basket_lines, self.scope)
         return materialize(steady.join(switched_to, switched_to.columns, "left_semi"), "items")
 
-    @cached_property
-    def item_baskets(self) -> DataFrame:
-        """The baskets' rows of those items. Basket numbers and totals still reflect the whole baskets."""
-        kept = lookup(self.baskets, self.items, [*self.scope, "item_id"], "left_semi")
-        columns = [*self.scope, "user_id", "seq", "item_id", "amount", "basket_amount"]
-        return materialize(kept.select(*columns), "item-baskets")
+    def _lines_of_items(self) -> DataFrame:
+        return lookup(self.basket_lines, self.items, [*self.scope, "item_id"], "left_semi")
 
     def concentration(self) -> DataFrame:
-        return switching.customer_concentration(self.item_baskets, self.items, self.scope)
+        return switching.customer_concentration(self._lines_of_items(), self.items, self.scope)
 
-    def lift(self, rows: DataFrame, concentration: DataFrame | None = None) -> DataFrame:
-        """Both corrections for each ordered pair of items that share a basket in ``rows``."""
-        shared = switching.shared_baskets(rows, self.scope, concentration)
-        orders = baskets.order_counts(self.baskets, self.scope)
-        lifted = switching.with_lift(shared, rows, orders, self.scope)
-        return mirror(lifted, PAIR, ("from_baskets", "item_baskets"))
+    @cached_property
+    def item_baskets(self) -> DataFrame:
+        """The baskets' rows of those items, with ``comp_index``. Numbers and totals are of whole baskets."""
+        if self.options.adjust_for_variety:
+            lines = self._lines_of_items().join(self.concentration(), ["user_id", *self.scope])
+        else:
+            lines = self._lines_of_items().withColumn("comp_index", F.lit(0.0))
+        return materialize(baskets.basket_items(lines, self.scope, "comp_index").drop("sale_qtty"), "baskets")
 
     @cached_property
     def adjusted(self) -> DataFrame:
-        concentration = self.concentration() if self.options.adjust_for_variety else None
-        corrections = self.lift(self.item_baskets, concentration)
-        switched = switching.switched_spend(self.item_baskets, self.scope)
-        return materialize(switching.adjusted_spend(switched, corrections, self.scope), "adjusted")
+        return materialize(switching.adjusted_spend(self.item_baskets, self.order_counts(), self.scope), "pairs")
 
     def probabilities(self) -> DataFrame:
         return switching.switching_probabilities(self.adjusted, self.scope)
@@ -223,21 +222,16 @@ def head_skus(spark: SparkSession, data_dir: str, run: Run = Run(), share: float
     return baskets.head_skus(scope_order_lines(spark, data_dir, run), [CATEGORY], share)
 
 
-def _basket_report(analysis: OrderSwitching, basket: str) -> DataFrame:
-    amounts = ["sale_qtty", "amount", "basket_amount"]
-    return analysis.baskets.select(CATEGORY, "user_id", "seq", basket, "item_id", *amounts)
-
-
 def day_baskets(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: SwitchingOptions = SwitchingOptions()
 ) -> DataFrame:
     """Each regular customer's numbered daily baskets within a category."""
-    return _basket_report(_analysis(spark, data_dir, run, replace(options, basket="day")), "sale_day")
+    return _analysis(spark, data_dir, run, replace(options, basket="day")).all_baskets("sale_day")
 
 
 def full_price_baskets(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """One numbered basket per order, from the lines that were bought without a promotion."""
-    return _basket_report(_analysis(spark, data_dir, run, FULL_PRICE), "parent_sale_ord_id")
+    return _analysis(spark, data_dir, run, FULL_PRICE).all_baskets("parent_sale_ord_id")
 
 
 def switching_skus(
@@ -251,7 +245,8 @@ def spend_switch_raw(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: SwitchingOptions = SwitchingOptions()
 ) -> DataFrame:
     """The spend that moves from each SKU to each SKU between a customer's consecutive baskets."""
-    return switching.switched_spend(_analysis(spark, data_dir, run, options).baskets, [CATEGORY])
+    rows = materialize(_analysis(spark, data_dir, run, options).all_baskets().drop("sale_qtty"), "baskets")
+    return switching.switched_spend(rows, [CATEGORY])
 
 
 def customer_theil_index(
@@ -265,9 +260,8 @@ def complement_rate(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: SwitchingOptions = SwitchingOptions()
 ) -> DataFrame:
     """SKU pairs that share baskets, rated by how varied their buyers' spend is."""
-    analysis = _analysis(spark, data_dir, run, options)
-    shared = switching.shared_baskets(analysis.item_baskets, [CATEGORY], analysis.concentration())
-    return mirror(shared, PAIR).withColumnRenamed("pair_baskets", "baskets")
+    shared = switching.shared_baskets(_analysis(spark, data_dir, run, options).item_baskets, [CATEGORY])
+    return shared.withColumnRenamed("pair_baskets", "baskets")
 
 
 def basket_lift(
@@ -275,8 +269,11 @@ def basket_lift(
 ) -> DataFrame:
     """How much more often than chance two SKUs share a basket, which marks them as complements."""
     analysis = _analysis(spark, data_dir, run, options)
+    rows = materialize(analysis.all_baskets().withColumn("comp_index", F.lit(0.0)), "baskets")
+    shared = switching.shared_baskets(rows, [CATEGORY])
+    lifted = switching.with_lift(shared, rows, analysis.order_counts(), [CATEGORY])
     counts = ["pair_baskets", "from_baskets", "item_baskets", "order_count"]
-    return analysis.lift(analysis.baskets).select(CATEGORY, *PAIR, *counts, "lift", "ci")
+    return lifted.select(CATEGORY, *PAIR, *counts, "lift", "ci")
 
 
 def spend_switch_adjusted(

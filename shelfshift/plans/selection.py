@@ -145,7 +145,7 @@ def delisting_loss(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """The sales at risk if a self-operated candidate SKU is dropped while all others stay."""
-    analysis = LoyalHalo.of(spark, data_dir, run, options)
+    analysis = LoyalHalo(CategoryInputs.of(spark, data_dir, run), options)
     inputs, measured = analysis.inputs, analysis.fresh_self_switching()
     own = _eligible(inputs).where(F.col("web_id") == SELF_SITE)
     own = candidates.with_sales(own, inputs.estimates(), inputs.period.start)
@@ -184,8 +184,8 @@ def assortment_selection(
 
     The decisions are returned, and stored together with their totals per category.
     """
-    analysis = LoyalHalo.of(spark, data_dir, run, halo, out_dir)
-    inputs, out, kind = analysis.inputs, analysis.out, ScopeKind()
+    inputs, out, kind = CategoryInputs.of(spark, data_dir, run), output_folder(spark, out_dir), ScopeKind()
+    analysis = LoyalHalo(inputs, halo, out)
     earlier = [partial(analysis.run_with_switching, kind), partial(predict, inputs, out, "profit_rate", model)]
     halo_report, _ = run_together(spark, earlier)
     table = candidates.with_halo(build_selection_input(inputs, out, kind), halo_report)

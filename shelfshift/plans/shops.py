@@ -66,7 +66,7 @@ def volume_neighbours(
 
 def _substitution(warehouse: Warehouse, run_date: date) -> DataFrame:
     counts = top_shop_views(warehouse, Period.before(run_date, CLICK_LOG_DAYS), run_date)
-    return shops.shop_substitution(browsing.view_pairs(counts, shops.SHOP_SESSION))
+    return shops.shop_substitution(browsing.view_pairs(materialize(counts, "view-counts"), shops.SHOP_SESSION))
 
 
 def _current_matches(warehouse: Warehouse, base_date: date) -> DataFrame:

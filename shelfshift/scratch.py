@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfshift.storage import Location
+from shelfshift.storage import Location, TemporaryFolder
+
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,12 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 @lru_cache(maxsize=16)
 def _session_folder(spark: SparkSession) -> Location:
-    return Location(spark, shared_folder(spark)).new_temporary_folder("shelfshift")
+    return TemporaryFolder(Location(spark, shared_folder(spark)), "shelfshift").location
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, for applications that run on.
+
+    DataFrames that read those tables cannot be used afterwards.
+    """
+    with closing(TemporaryFolder(_session_folder(spark), "scope")) as folder:
+        token = _scope.set(folder.location)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """An unused path whose contents last until the application ends."""
-    return _session_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    """An unused path, whose contents last until the application or the ``scratch_scope`` ends."""
+    return (_scope.get() or _session_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
@@ -46,5 +65,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label).path
-    rows.write.parquet(path)
+    # Dictionaries cost a quarter of the write time, and seldom pay off for the ids that these tables hold.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -31,8 +31,11 @@ class Native:
 
     name: str
 
-    def writer(self, rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrameWriter:
-        return rows.write.format(self.name).partitionBy(*partitions)
+    def encode(self, fields: StructType) -> list[Column | str]:
+        return fields.names
+
+    def writer(self, encoded: DataFrame) -> DataFrameWriter:
+        return encoded.write.format(self.name)
 
     def read(
         self, reader: DataFrameReader, paths: list[str], fields: StructType, partitions: Sequence[StructField] = ()
@@ -55,10 +58,14 @@ class TabSeparated:
     escaped: bool = True
     repair: bool = False
 
-    def writer(self, rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrameWriter:
-        fields = [self._encode(field) for field in rows.schema if field.name not in partitions]
-        writer = rows.select(*fields, *partitions).write.format("csv")
-        return writer.options(header=self.header, **_UNQUOTED).partitionBy(*partitions)
+    def encode(self, fields: StructType) -> list[Column | str]:
+        texts = [self._encode(field) for field in fields]
+        return texts if self.header else [F.concat_ws("\t", *texts).alias("value")]
+
+    def writer(self, encoded: DataFrame) -> DataFrameWriter:
+        if self.header:
+            return encoded.write.format("csv").options(header=True, **_UNQUOTED)
+        return encoded.write.format("text")
 
     def read(
         self, reader: DataFrameReader, paths: list[str], fields: StructType, partitions: Sequence[StructField] = ()

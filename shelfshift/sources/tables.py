@@ -60,7 +60,7 @@ class DatedTable:
         self._write(rows)
         for folder, files in earlier.items():
             if files and folder.names() == files:
-                nothing = _no_rows(self.location.spark, self._fields)
+                nothing = _no_rows(self.location.spark, self._fields).select(*self.format.encode(self._fields))
                 self.format.writer(nothing).mode("overwrite").save(folder.path)
 
     def read(self, day: date, categories: Sequence[str] | None = None) -> DataFrame:
@@ -91,13 +91,15 @@ class DatedTable:
 
     def _write(self, rows: DataFrame) -> None:
         partitions = [self.date_column, *self.by]
-        rows = rows.withColumns({name: folder_key(F.col(name)) for name in self.by})
+        keys = [self.date_column, *(folder_key(F.col(name)).alias(name) for name in self.by)]
+        columns = [*self.format.encode(self._fields), *keys]
         if self.file_order:
-            rows = rows.repartition(*partitions).sortWithinPartitions(*partitions, self.file_order)
+            by_file = rows.select(*columns, self.file_order).repartition(*partitions)
+            arranged = by_file.sortWithinPartitions(*partitions, self.file_order).drop(self.file_order)
         else:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *partitions)
-        writer = self.format.writer(rows.select(*self._fields.names, *partitions), partitions)
+            arranged = rows.select(*columns).hint("rebalance", *partitions)
+        writer = self.format.writer(arranged).partitionBy(*partitions)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
 
     def _partitions(self, day: date, categories: Sequence[str] | None) -> list[Location]:

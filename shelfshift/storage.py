@@ -62,9 +62,16 @@ class Location:
         finally:
             stream.close()
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed on ``close``, or else when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        self.location = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self._fs, self._path = self.location._fs, self.location._path
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def close(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

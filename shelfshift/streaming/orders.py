@@ -18,7 +18,7 @@ from shelfshift.operators.joins import lookup
 from shelfshift.plans.incremental import of_same_days
 from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.schemas import TABLES
-from shelfshift.scratch import output_folder
+from shelfshift.scratch import materialize, output_folder
 from shelfshift.storage import Location
 from shelfshift.sources.warehouse import Warehouse
 from shelfshift.streaming.runner import StreamOptions, consume, touched_groups
@@ -124,8 +124,8 @@ def _merge_transitions(rows: DataFrame) -> DataFrame:
 def _signed_transitions(histories: DataFrame) -> DataFrame:
     """The transitions of basket histories, each counted with its history's ``sign``."""
     scope = [CATEGORY, "sign"]
-    numbered = baskets.number_baskets(_merge_basket_items(histories), scope, ["sale_day"])
-    return switching.basket_transitions(numbered, scope).selectExpr(
+    numbered = materialize(baskets.number_baskets(_merge_basket_items(histories), scope, ["sale_day"]), "baskets")
+    return switching.basket_pairs(numbered, scope, [switching.NEXT_BASKET]).selectExpr(
         CATEGORY, *switching.PAIR, "sign AS transitions", f"CAST(sign * worth AS {_WORTH_TYPE}) AS spendswitch"
     )
 

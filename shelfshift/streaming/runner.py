@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfshift.operators.joins import lookup
 from shelfshift.plans.incremental import of_same_days
+from shelfshift.scratch import scratch_scope
 from shelfshift.sources.merged_table import MergedTable
 from shelfshift.storage import Location
 from shelfshift.sources.warehouse import Warehouse
@@ -35,8 +36,12 @@ def consume(
     options: StreamOptions,
 ) -> None:
     """Call ``process(rows, batch_name)`` for the table's files that the checkpoint has not seen yet."""
-    writer = warehouse.stream(table, options.files_per_batch).writeStream
-    writer = writer.foreachBatch(lambda rows, batch_id: process(rows, f"batch-{batch_id}"))
+
+    def process_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            process(rows, f"batch-{batch_id}")
+
+    writer = warehouse.stream(table, options.files_per_batch).writeStream.foreachBatch(process_batch)
     if options.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
