@@ -190,18 +190,22 @@ class ModelOptions:
 
     Attributes:
         trials: Number of forest settings to try, at most 100.
-        max_trees: Largest forest to try, from 10 to 500 trees.
+        trees: Smallest and largest forest to try, within 10 to 500 trees.
+        depths: Least and greatest depth to try, within 1 to 10. Fitting time doubles with each level.
         train_share: Chance that a labelled SKU is used for fitting and not for testing the fit.
     """
 
     trials: int = 10
-    max_trees: int = 40
+    trees: tuple[int, int] = (10, 30)
+    depths: tuple[int, int] = (4, 8)
     train_share: float = 0.7
     seed: int = 101
 
     def __post_init__(self) -> None:
+        (fewest, most), (shallowest, deepest) = self.trees, self.depths
         require(1 <= self.trials <= 100, "trials must lie between 1 and 100")
-        require(10 <= self.max_trees <= 500, "max_trees must lie between 10 and 500")
+        require(10 <= fewest <= most <= 500, "trees must be a range within 10 to 500")
+        require(1 <= shallowest <= deepest <= 10, "depths must be a range within 1 to 10")
         require(0 < self.train_share < 1, "train_share must lie between 0 and 1")
 
 

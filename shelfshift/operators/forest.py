@@ -43,9 +43,7 @@ _LABEL_STEP = 2.0**-10
 
 _ROWS_PER_TASK = 50_000
 
-# Shallower trees have too few leaves to tell the categories apart.
-_DEPTHS = range(4, 11)
-_LEAF_SIZES = range(1, 5)
+_LEAF_SIZES = (1, 4)
 
 
 @dataclass(frozen=True)
@@ -164,6 +162,7 @@ def fit(training: DataFrame, settings: Sequence[Settings], seed: int) -> list[Fo
             numTrees=chosen.num_trees,
             maxDepth=chosen.max_depth,
             minInstancesPerNode=chosen.min_leaf_size,
+            featureSubsetStrategy="all",
             seed=seed,
         )
         return Forest(chosen, regressor.fit(points), tuple(label_range))
@@ -176,7 +175,8 @@ def fit(training: DataFrame, settings: Sequence[Settings], seed: int) -> list[Fo
 
 def search(examples: DataFrame, options: ModelOptions) -> list[Trial]:
     """A random search over forest settings, each measured on the test rows; empty if there are none."""
-    grid = list(itertools.product(range(10, options.max_trees + 1), _DEPTHS, _LEAF_SIZES))
+    ranges = (range(low, high + 1) for low, high in (options.trees, options.depths, _LEAF_SIZES))
+    grid = list(itertools.product(*ranges))
     drawn = random.Random(options.seed).sample(grid, min(options.trials, len(grid)))
     forests = fit(examples.where("split = 'train'"), [Settings(*point) for point in drawn], options.seed)
     held_out = examples.where("split = 'test'")

@@ -19,10 +19,10 @@ from shelfshift.plans.shops import (
     volume_neighbours,
     volume_table,
 )
-from shelfshift.sources.merged_table import MergedTable
 from shelfshift.scratch import output_folder
-from shelfshift.storage import Location
+from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.warehouse import Warehouse
+from shelfshift.storage import Location
 
 # Among an order line's rows of one load day, the one with the smallest of these values counts.
 _LINE_VALUES = ("sale_ord_valid_flag", "sale_qtty", "before_prefr_amount", "after_prefr_amount", "user_id")
@@ -60,8 +60,7 @@ def order_lines_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = current_order_lines(output_folder(spark, out_dir))
     loads = lines.groupBy(F.trunc("dt", "month")).agg(F.max("dt"), F.count("*")).collect()
     for month, last_day, size in sorted(loads):
-        load = lines.where(Period(month, last_day).holds("dt"))
-        table.apply(f"load-{last_day}-{size}", table.merge(load))
+        table.apply(f"load-{last_day}-{size}", lines.where(Period(month, last_day).holds("dt")))
     return table.read()
 
 

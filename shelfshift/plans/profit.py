@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import astuple
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,12 @@ from shelfshift.concurrency import run_together
 from shelfshift.config import ModelOptions, Run
 from shelfshift.operators import forest, ledger
 from shelfshift.plans.features import priced_cells
+from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.formats import PLAIN_TEXT_WITH_HEADER
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.sources.run_log import FINISHED, Outcome, RunLog
-from shelfshift.scratch import materialize, output_folder
-from shelfshift.storage import Location
 from shelfshift.sources.tables import DatedTable
+from shelfshift.storage import Location
 
 # The two figures that are predicted, and what their observed and predicted columns are called.
 _COLUMNS = {
@@ -44,8 +45,9 @@ def model_log(inputs: CategoryInputs, out: Location) -> RunLog:
     return RunLog(out / "logs" / str(inputs.end_date) / "models")
 
 
-def tuned_model_path(inputs: CategoryInputs, out: Location) -> str:
-    return (out / "models" / "profit_rate" / str(inputs.end_date)).path
+def tuned_models(out: Location, end_date: date) -> Location:
+    """Holds one numbered folder per tuning run, with its best forest."""
+    return out / "models" / "profit_rate" / str(end_date)
 
 
 def _rates(inputs: CategoryInputs) -> DataFrame:
@@ -150,7 +152,8 @@ def profit_model_tuning(
     trials = forest.search(_examples(inputs, "profit_rate", options), options)
     best = forest.best_trial(trials) if trials else None
     if best:
-        best.forest.model.write().overwrite().save(tuned_model_path(inputs, output_folder(spark, out_dir)))
+        models = tuned_models(output_folder(spark, out_dir), run.end_date)
+        best.forest.model.save((models / f"{len(models.names()):06d}").path)
     return spark.createDataFrame(
         [(at, *astuple(trial.forest.settings), trial.mape, trial is best) for at, trial in enumerate(trials, 1)],
         "trial int, num_trees int, max_depth int, min_leaf_size int, mape double, is_best boolean",

@@ -23,12 +23,12 @@ from shelfshift.operators.decision_tree import decision_tree
 from shelfshift.plans.halo import LoyalHalo
 from shelfshift.plans.order_switching import OrderSwitching, stored_self_switching
 from shelfshift.plans.profit import predict, prediction_table
+from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.formats import PLAIN_TEXT_WITH_HEADER
 from shelfshift.sources.inputs import CategoryInputs
-from shelfshift.scratch import materialize, output_folder
-from shelfshift.storage import Location
 from shelfshift.sources.tables import DatedTable
 from shelfshift.sources.wide_text import write_wide_text
+from shelfshift.storage import Location
 
 _SELECTION_FIELDS = """
     item_sku_id bigint, web_id int, sku_name string,
@@ -78,7 +78,7 @@ def build_selection_input(
     table = materialize(table.select(*CANDIDATE, "web_id", "sku_name", *figures, "attributes"), "selection")
 
     # A single subclass must not take the place of the whole category's table.
-    target = out if subclass is None else out / "subclasses" / folder_name(inputs.spark, subclass)
+    target = out if subclass is None else out / "subclasses" / folder_name(subclass)
     report = target / "reports" / "selection_input"
     writes = [
         partial(write_wide_text, table, report, inputs.end_date, inputs.result_categories),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,7 +14,8 @@ _SNAPSHOT = "snapshot"
 
 
 def _name(version: str) -> str:
-    return version.partition("-")[2]
+    """The batch name in a version, which reads ``<number>-<attempt>-<name>``."""
+    return version.split("-", 2)[2]
 
 
 @dataclass(frozen=True)
@@ -22,8 +24,8 @@ class MergedTable:
 
     A batch thus costs its own size, not the table's. It counts only once its marker is written, so a
     stop in the middle leaves the previous table readable, and a name that is applied again is ignored.
-    There must be one writer at a time. Folders older than the newest snapshot are no longer read, and
-    can be left to a retention rule.
+    There must be one writer at a time. Nothing is ever removed; folders older than the newest
+    snapshot are no longer read, and can be left to a retention rule.
 
     Attributes:
         columns: The stored columns, in DDL form.
@@ -46,16 +48,17 @@ class MergedTable:
         return all(_name(version) == batch for version in self._versions()[:1])
 
     def apply(self, batch: str, changes: DataFrame) -> None:
-        """Store the changes, unless a batch of that name has been applied before."""
+        """Store the changes, merged, unless a batch of that name has been applied before."""
         if self.has(batch):
             return
         if len(self._live_versions()) > self.snapshot_every:
             self._store(_SNAPSHOT, self.read())
-        self._store(batch, changes)
+        self._store(batch, self.merge(changes))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self.merge(self.unmerged())
+        versions = self._live_versions()
+        return self._load(versions) if len(versions) == 1 else self.merge(self._load(versions))
 
     def unmerged(self, before: str | None = None) -> DataFrame:
         """The stored rows, optionally only those from before a batch, for callers that filter first."""
@@ -81,7 +84,7 @@ class MergedTable:
         return reader.parquet(*((self.location / version).path for version in versions))
 
     def _store(self, name: str, rows: DataFrame) -> None:
-        version = f"{len(self._versions()):09d}-{name}"
+        version = f"{len(self._versions()):09d}-{uuid.uuid4().hex}-{name}"
         ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        ordered.write.mode("overwrite").parquet((self.location / version).path)
+        ordered.write.parquet((self.location / version).path)
         (self.location / "_applied" / version).touch()

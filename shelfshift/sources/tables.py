@@ -103,13 +103,14 @@ class DatedTable:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
 
     def _partitions(self, day: date, categories: Sequence[str] | None) -> list[Location]:
-        """The date's existing innermost folders that belong to the categories."""
+        """The date's innermost folders that belong to the categories."""
         folders = [self._folder(day)]
         for depth, column in enumerate(self.by):
-            folders = [folder / name for folder in folders for name in folder.names()]
-            if depth == 0 and folders and categories is not None:
-                wanted = tuple(f"/{column}={folder_name(code)}" for code in categories)
-                folders = [folder for folder in folders if folder.path.endswith(wanted)]
+            prefix = f"{column}="
+            if depth == 0 and categories is not None:
+                folders = [folders[0] / (prefix + folder_name(code)) for code in categories]
+            else:
+                folders = [folder / name for folder in folders for name in folder.names() if name.startswith(prefix)]
         return folders
 
 

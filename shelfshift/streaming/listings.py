@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfshift.codes import CATEGORY
 from shelfshift.config import SHOP_SALES_DAYS
 from shelfshift.functions.numbers import money, sum_cents
+from shelfshift.scratch import output_folder
 from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.schemas import TABLES
-from shelfshift.scratch import output_folder
 from shelfshift.sources.warehouse import Warehouse
 from shelfshift.streaming.runner import StreamOptions, consume
 
@@ -31,7 +31,7 @@ def stream_candidate_upsert(
     table = MergedTable(state / "skus", f"{TABLES['candidate_skus']}, versions bigint", _merge_candidates)
 
     def process(rows: DataFrame, batch: str) -> None:
-        table.apply(batch, table.merge(rows.withColumn("versions", F.lit(1))))
+        table.apply(batch, rows.withColumn("versions", F.lit(1)))
 
     consume(Warehouse(spark, data_dir), "candidate_skus", state, process, options)
     return table.read().drop("row_seq")
@@ -55,7 +55,7 @@ def stream_shop_gmv_windows(
         by_day = rows.where("cid3 IS NOT NULL AND gmv IS NOT NULL").groupBy("vender_id", "cid3", "dt")
         days = by_day.agg(F.count("*").alias("row_count"), sum_cents("gmv").alias("gmv_cents"))
         ends = F.explode(F.sequence("dt", F.date_add("dt", SHOP_SALES_DAYS - 1)))
-        windows.apply(batch, windows.merge(days.withColumn("window_end", ends)))
+        windows.apply(batch, days.withColumn("window_end", ends))
 
     consume(Warehouse(spark, data_dir), "shop_gmv", state, process, options)
     return windows.read().withColumn("gmv", money("gmv_cents")).drop("gmv_cents")

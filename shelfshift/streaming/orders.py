@@ -16,11 +16,11 @@ from shelfshift.operators import baskets, customers, switching
 from shelfshift.operators.customers import ORDER_LINE_KEY
 from shelfshift.operators.joins import lookup
 from shelfshift.plans.incremental import of_same_days
+from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.schemas import TABLES
-from shelfshift.scratch import materialize, output_folder
-from shelfshift.storage import Location
 from shelfshift.sources.warehouse import Warehouse
+from shelfshift.storage import Location
 from shelfshift.streaming.runner import StreamOptions, consume, touched_groups
 
 _VALID = "sale_ord_valid_flag = 1"
@@ -104,7 +104,7 @@ def stream_weekly_sales(
                 "sale_cents": cents("before_prefr_amount"),
             }
         )
-        days.apply(batch, days.merge(lines))
+        days.apply(batch, lines)
         weeks.apply(batch, _summarise_weeks(days.merge(touched_groups(days, batch, [SKU, "week_no"], "week_no"))))
 
     consume(Warehouse(spark, data_dir), "order_lines", state, process, options)
@@ -152,13 +152,13 @@ def stream_basket_transitions(
             F.col(SKU).alias("item_id"),
             cents("before_prefr_amount").alias("amount_cents"),
         )
-        items.apply(batch, items.merge(bought))
+        items.apply(batch, bought)
         histories = items.changes(batch).withColumn("sign", F.lit(1))
         if not items.is_first(batch):
             buyers = histories.select("user_id", CATEGORY).distinct()
             known = lookup(items.unmerged(before=batch), buyers, buyers.columns, "left_semi")
             histories = histories.unionByName(known.withColumn("sign", F.expr("explode(array(1, -1))")))
-        pairs.apply(batch, pairs.merge(_signed_transitions(histories)))
+        pairs.apply(batch, _signed_transitions(histories))
 
     consume(Warehouse(spark, data_dir), "order_lines", state, process, options)
     return pairs.read().withColumn("spendswitch", F.col("spendswitch").cast("double"))

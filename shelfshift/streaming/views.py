@@ -12,8 +12,8 @@ from shelfshift.config import RUN_DATE
 from shelfshift.operators import browsing, shops
 from shelfshift.operators.browsing import SESSION
 from shelfshift.plans.incremental import ShopViewPairs
-from shelfshift.sources.merged_table import MergedTable
 from shelfshift.scratch import output_folder
+from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.warehouse import Warehouse
 from shelfshift.streaming.runner import StreamOptions, consume, touched_groups
 
@@ -63,7 +63,7 @@ def stream_click_sessions(
             "request_tm AS first_view",
             "request_tm AS last_view",
         )
-        pages.apply(batch, pages.merge(views))
+        pages.apply(batch, views)
         sessions.apply(batch, _summarise(touched_groups(pages, batch, list(SESSION), "request_dt")))
 
     consume(Warehouse(spark, data_dir), "page_views", state, process, options)

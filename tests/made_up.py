@@ -15,8 +15,8 @@ from tests.comparison import connect
 
 AWKWARD_TEXTS = [
     "", " ", " edge ", "NULL", "\\N", "\\t", "\\134", "back\\slash\\", "tab\there", "line\nfeed", "return\r",
-    '"quoted"', "it's", "#hash", "\0nul", "﻿mark", "007", "a/b=c%20", "..", "_hidden", "~7E", "*[?]{a,b}",
-    "Case", "case", "ｗｉｄｅ", "奶酪", "😀", "￿", "__HIVE_DEFAULT_PARTITION__",
+    '"quoted"', "it's", "#hash", "\0nul", "\ufeffmark", "007", "a/b=c%20", "..", "_hidden", "~7E", "*[?]{a,b}",
+    "Case", "case", "ｗｉｄｅ", "奶酪", "😀", "\uffff", "__HIVE_DEFAULT_PARTITION__",
 ]
 
 # Columns that the warehouse never leaves empty, besides dt, row_seq and those of the category tree.
@@ -33,7 +33,8 @@ _NEVER_NULL = {
 }
 _UNIQUE_ROWS = ("candidate_skus", "sku_attributes", "brand_names", "sku_estimates", "category_tree")
 _CATEGORY_CODES = ["", "007", "a/b=c%20", "奶酪_😀", "tab\there", "NULL", "\\N"]
-_FREE_TEXT = ("user", "session_id", "vender_id", "_name", "attr_value", "shop_url", "brand_code")
+_ATTRIBUTE_NAMES = {"口味": "Size", "配料": "size", "等级": "a.`b`", "款式": "sku_id"}
+_FREE_TEXT = ("user_id", "user_log_acct", "session_id", "vender_id", "_name", "attr_value", "shop_url", "brand_code")
 
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -57,12 +58,16 @@ def _texts(values: Iterable[str]) -> str:
     return "[" + ", ".join(f"decode(unhex('{value.encode().hex()}'))" for value in values) + "]"
 
 
+def _renamed(column: str, old: Iterable[str], new: Iterable[str]) -> str:
+    return f"coalesce({_texts(new)}[list_position({_texts(old)}, {column})], {column})"
+
+
 def _damaged(table: str, column: str, large_categories: list[str]) -> str:
     value = column
     if column in ("item_third_cate_cd", "cid3"):
-        value = f"coalesce({_texts(_CATEGORY_CODES)}[list_position({_texts(large_categories)}, {column})], {column})"
+        value = _renamed(column, large_categories, _CATEGORY_CODES)
     elif column == "attr_name":
-        value = f"coalesce(['Size', 'size', 'a.`b`', 'sku_id'][list_position(['口味', '配料', '等级', '款式'], {column})], {column})"
+        value = _renamed(column, _ATTRIBUTE_NAMES.keys(), _ATTRIBUTE_NAMES.values())
     elif any(part in column for part in _FREE_TEXT):
         prefix = f"{_texts(AWKWARD_TEXTS)}[(hash({column}) % {5 * len(AWKWARD_TEXTS)})::INT + 1]"
         value = f"if({column} IN ('', '-1'), {column}, coalesce({prefix}, '') || {column})"

@@ -88,6 +88,7 @@ def test_mirror_adds_each_reverse_once(spark):
 def test_group_totals_split_a_hot_key(spark, configure):
     configure(
         {
+            "spark.sql.shuffle.partitions": "40",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -50,8 +50,8 @@ def test_tuning_marks_and_saves_the_best_trial(spark, tiny, tmp_path):
     assert len({trial[1:4] for trial in trials}) == 10
     (best,) = [trial for trial in trials if trial.is_best]
     assert best == min(trials, key=lambda trial: (trial.mape, trial.trial))
-    path = profit.tuned_model_path(CategoryInputs.of(spark, tiny, Run()), Location(spark, str(tmp_path)))
-    model = RandomForestRegressionModel.load(path)
+    models = profit.tuned_models(Location(spark, str(tmp_path)), Run().end_date)
+    model = RandomForestRegressionModel.load((models / models.names()[-1]).path)
     assert (model.getNumTrees, model.getMaxDepth(), model.getMinInstancesPerNode()) == best[1:4]
 
 
@@ -106,4 +106,5 @@ def test_predictions_depend_on_neither_test_labels_nor_row_order(spark):
     second = predictions(cells.repartition(5), spoilt)
     assert_same_rows(*(rows.select("sku_id", "split", "prediction") for rows in (first, second)))
     unlabelled = {row.sku_id: row.prediction for row in first.where("web_id = 1").collect()}
-    assert all(unlabelled[sku] == unlabelled[sku + 4] == pytest.approx(10 * (sku % 4), abs=3) for sku in range(200, 204))
+    for sku in range(200, 204):
+        assert unlabelled[sku] == unlabelled[sku + 4] == pytest.approx(10 * (sku % 4), abs=3)

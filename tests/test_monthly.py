@@ -184,11 +184,11 @@ def test_only_a_finished_order_export_is_reused(spark, tiny, tmp_path):
 
 
 def test_merged_categories_are_analysed_as_if_they_were_one(spark, small, tmp_path):
-    siblings = f"""
-        SELECT {CATEGORY} FROM result WHERE cover LIKE '1316%' GROUP BY 1 ORDER BY count(*) DESC LIMIT 2"""
+    siblings = f"SELECT {CATEGORY} FROM result WHERE cover LIKE '1316%' GROUP BY 1 ORDER BY count(*) DESC LIMIT 2"
     first, second = codes = tuple(code for (code,) in sql_rows(small, "halo_orders", siblings))
     relabelled = f"SELECT * REPLACE (if({CATEGORY} IN {codes}, '{first}-{second}', {CATEGORY}) AS {CATEGORY})"
-    as_one = copy_warehouse(small, tmp_path / "in", {t: f"{relabelled} FROM {t}" for t in ("order_lines", "sku_snapshots")})
+    changes = {table: f"{relabelled} FROM {table}" for table in ("order_lines", "sku_snapshots")}
+    as_one = copy_warehouse(small, tmp_path / "in", changes)
     of_merged = f"SELECT * FROM result WHERE {CATEGORY} = '{first}-{second}'"
 
     out = Location(spark, str(tmp_path / "out"))
@@ -196,4 +196,5 @@ def test_merged_categories_are_analysed_as_if_they_were_one(spark, small, tmp_pa
     assert_same_rows(report, sql_rows(as_one, "loyal_halo", of_merged))
     described = {row[3]: row for row in sql_rows(small, "scope_catalog")}
     (scope,) = scope_results.scope_files(out, "scope", ScopeKind()).read(END_DATE).collect()
-    assert [scope[at] for at in (1, 2, 3, 6)] == [f"{described[first][at]}-{described[second][at]}" for at in (1, 2, 3, 6)]
+    for code_or_name in (1, 2, 3, 6):
+        assert scope[code_or_name] == "-".join(described[code][code_or_name] for code in codes)

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from fnmatch import fnmatch
 from pathlib import Path
 
 import pytest
@@ -45,7 +46,7 @@ def interrupted_streams(request, spark, hostile, tmp_path_factory):
     touch, stops = Location.touch, {}
 
     def touch_or_stop(marker: Location) -> None:
-        due = [key for key in list(stops) if marker.path.startswith(key[0]) and marker.path.endswith(key[1])]
+        due = [pattern for pattern in list(stops) if fnmatch(marker.path, pattern)]
         if not due or stops.pop(due[0]) == "after":
             touch(marker)
         if due:
@@ -53,8 +54,8 @@ def interrupted_streams(request, spark, hostile, tmp_path_factory):
 
     def run(name: str, folder: Path):
         (job, table, last), data_dir, out_dir = STREAMS[name], folder / "in", str(folder / "out")
-        stops[out_dir, f"/{last}/_applied/000000001-batch-1"] = "before"
-        stops[out_dir, f"/{last}/_applied/000000002-batch-2"] = "after"
+        stops[f"{out_dir}/*/{last}/_applied/*-batch-1"] = "before"
+        stops[f"{out_dir}/*/{last}/_applied/*-batch-2"] = "after"
         deliver(hostile, table, data_dir, 0, 3)
         for part in (1, 2):
             deliver(hostile, table, data_dir, part, 3)

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from shelfshift.codes import CATEGORY, SKU
+from shelfshift.codes import CATEGORY, CATEGORY_LEVELS, SKU
 from shelfshift.config import Period
 from shelfshift.operators import attributes, baskets, customers, halo, ledger, pivot, prices, shops, switching
 from tests.comparison import assert_same_rows
@@ -79,7 +79,7 @@ def test_halo_of_a_single_focus_customer(spark):
     rows = [("f", 1, 1000, "focus", 1000), ("p", 1, 2000, "primary", 2000), ("o", 1, 1000, "other", None)]
     rows += [("g", 2, 1000, "focus", 1000)]
     classed = frame(spark, columns, rows).selectExpr(
-        "*", "5000L AS total_cents", "'x' AS cover", "'1' item_first_cate_cd", "'2' item_second_cate_cd", f"'3' {CATEGORY}"
+        "*", "5000L AS total_cents", "'x' AS cover", *(f"'3' AS {level}" for level in CATEGORY_LEVELS)
     )
     staying = frame(spark, f"{CATEGORY} string, {SKU} bigint, selfswitching double", [("3", 1, 0.5)])
 
