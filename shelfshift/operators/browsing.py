@@ -64,9 +64,16 @@ def _sum_by_pair(pairs: DataFrame, scope: Sequence[str], weight: str) -> DataFra
     return items.groupBy(*scope, "src_item_id", "dst_item_id").agg(F.sum("n").alias("page_views_switch"))
 
 
-def view_switching(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Both directions of ``view_pairs``, each with its source's total and its share of that."""
-    directed = mirror(pairs, "src_item_id", "dst_item_id")
+def view_switching(pairs: DataFrame, scope: Sequence[str] = (), exclude_self: bool = False) -> DataFrame:
+    """Both directions of ``view_pairs``, each with its source's total and its share of that.
+
+    With ``exclude_self``, the probabilities are those of a customer who does switch to something else.
+    """
+    counted = pairs.where("src_item_id <> dst_item_id") if exclude_self else pairs
+    return _with_probability(mirror(counted, "src_item_id", "dst_item_id"), scope)
+
+
+def _with_probability(directed: DataFrame, scope: Sequence[str]) -> DataFrame:
     total = F.sum("page_views_switch").alias("source_total")
     with_totals = with_group_totals(directed, [*scope, "src_item_id"], total)
     return with_totals.withColumn("switching_prob", F.expr("page_views_switch / source_total"))
@@ -81,15 +88,18 @@ def strong_view_switching(
     the source's sessions. Leaving out shares below ``max_error`` thus understates it by less than
     ``max_error``, and leaves a session at most ``1 / max_error`` destinations however wide it is.
     """
-    sized = with_group_totals(counts, session, F.sum("views").alias("session_views"))
-    sized = materialize(sized, "session-views")
-    sources = sized.withColumnRenamed("item_id", "src_item_id")
-    destinations = sized.where(F.col("views") >= max_error * F.col("session_views")).selectExpr(
-        *session, "item_id AS dst_item_id", "views AS dst_views"
-    )
-    source = [*scope, "src_item_id"]
-    pairs = lookup(sources, destinations, session).groupBy(*source, "dst_item_id")
-    totals = sources.groupBy(*source).agg(F.expr("sum(views * session_views) AS total"))
-    estimates = lookup(pairs.agg(F.expr("sum(views * dst_views) AS found")), totals, source)
-    estimates = estimates.selectExpr(*source, "dst_item_id", "found / total AS switching_prob")
-    return estimates.where(F.col("switching_prob") >= min_probability - max_error)
+    sizes = counts.groupBy(*session).agg(F.sum("views").alias("session_views"))
+    long_sessions = materialize(sizes.where(F.col("session_views") * max_error > 1), "long-sessions")
+    is_minor = F.coalesce(F.col("views") < F.col("session_views") * max_error, F.lit(False))
+    major = lookup(counts, long_sessions, session, "left").where(~is_minor).drop("session_views")
+    # A session's minor items become one destination without an id, which keeps the sources' totals exact.
+    minor = lookup(counts, long_sessions, session).where(is_minor)
+    rest = minor.groupBy(*session).agg(F.sum("views").alias("views"))
+    destinations = major.unionByName(rest, allowMissingColumns=True)
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.selectExpr(*session, f"item_id AS {prefix}_item_id", f"views AS {prefix}_views")
+
+    pairs = _sum_by_pair(lookup(side(counts, "a"), side(destinations, "b"), session), scope, "a_views * b_views")
+    estimates = _with_probability(pairs, scope).select(*scope, "src_item_id", "dst_item_id", "switching_prob")
+    return estimates.where(F.expr("nvl2(dst_item_id, switching_prob, null)") >= min_probability - max_error)

@@ -91,7 +91,7 @@ def extract_orders(
     """Write the period's valid order lines per category, and return them as read back."""
     inputs = CategoryInputs.of(spark, data_dir, run)
     location = output_folder(spark, out_dir) / "order_extract"
-    table = DatedTable(location, _ORDER_EXTRACT, by=(CATEGORY,), date_column="end_date")
+    table = DatedTable(location, _ORDER_EXTRACT, by=(CATEGORY,), date_column="end_date", bulk=True)
     table.replace(inputs.extract("orders"), run.end_date, inputs.result_categories)
     return table.read(run.end_date, inputs.result_categories).drop("end_date")
 

@@ -42,7 +42,7 @@ _REPORT_FIELDS = """
 def order_export(out: Location, options: HaloOptions) -> DatedTable:
     """The text export of a year's orders. Settings that change its content are part of its path."""
     location = out / "halo_orders" / f"skus-{options.sku_date}-days-{options.lookback_days}"
-    return DatedTable(location, _EXPORT_FIELDS, by=("cover",), format=TabSeparated(repair=True))
+    return DatedTable(location, _EXPORT_FIELDS, by=("cover",), format=TabSeparated(repair=True), bulk=True)
 
 
 def loyal_halo_table(out: Location) -> DatedTable:

@@ -38,7 +38,7 @@ FILED_UNDER = "category"
 
 def staged_table(staging: Location, name: str) -> DatedTable:
     """An extract's rows with all their columns, partitioned by end date and the category they serve."""
-    return DatedTable(staging / name, TABLES[EXTRACTS[name]], by=(FILED_UNDER,), date_column="end_date")
+    return DatedTable(staging / name, TABLES[EXTRACTS[name]], by=(FILED_UNDER,), date_column="end_date", bulk=True)
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,8 @@ class DatedTable:
     Attributes:
         columns: The columns stored in the files, in DDL form.
         by: Text columns that partition each date further; the first one holds the category.
+        bulk: The rows stream from a large scan, which must not be repeated to sample them. Hot
+            partitions are then split by their shuffled size.
         file_order: Write each partition, whose size the caller must bound, as one file in this order.
     """
 
@@ -31,6 +33,7 @@ class DatedTable:
     by: tuple[str, ...] = ()
     format: FileFormat = PARQUET
     date_column: str = "dt"
+    bulk: bool = False
     file_order: str | None = None
 
     @cached_property
@@ -92,13 +95,17 @@ class DatedTable:
     def _write(self, rows: DataFrame) -> None:
         partitions = [self.date_column, *self.by]
         keys = [self.date_column, *(folder_key(F.col(name)).alias(name) for name in self.by)]
-        columns = [*self.format.encode(self._fields), *keys]
+        stored = [*self.format.encode(self._fields), *keys]
         if self.file_order:
-            by_file = rows.select(*columns, self.file_order).repartition(*partitions)
+            by_file = rows.select(*stored, self.file_order).repartition(*partitions)
             arranged = by_file.sortWithinPartitions(*partitions, self.file_order).drop(self.file_order)
+        elif self.bulk:
+            arranged = rows.select(*stored).hint("rebalance", *partitions)
+        elif self.by:
+            # Ranges give a small partition one file, and a hot one its fair share of the tasks.
+            arranged = rows.repartitionByRange(*partitions, F.hash(*self._fields.names)).select(*stored)
         else:
-            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            arranged = rows.select(*columns).hint("rebalance", *partitions)
+            arranged = rows.select(*stored)
         writer = self.format.writer(arranged).partitionBy(*partitions)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
 
