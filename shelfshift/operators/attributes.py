@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfshift.codes import BRAND, CATEGORY, MARKETPLACE_SITE, MISSING, OTHER, RIVAL_SITE, SELF_SITE
 from shelfshift.functions.text import clean_attribute_value
 from shelfshift.operators.joins import lookup, with_group_totals
-from shelfshift.operators.pivot import attribute_map
 from shelfshift.operators.ranking import rank_within
 
 PRODUCT = (CATEGORY, "sku_id")
@@ -33,8 +32,10 @@ def product_attributes(rows: DataFrame) -> DataFrame:
     values = rows.groupBy("sku_id", *ATTRIBUTE).agg(
         F.min("web_id").alias("web_id"), F.max("attr_value").alias("attr_value")
     )
-    by_product = values.groupBy("sku_id", CATEGORY)
-    return by_product.agg(F.min("web_id").alias("web_id"), attribute_map().alias("attributes"))
+    return values.groupBy("sku_id", CATEGORY).agg(
+        F.min("web_id").alias("web_id"),
+        F.expr("map_from_entries(collect_list(nvl2(attr_value, (attr_name, attr_value), null))) AS attributes"),
+    )
 
 
 def category_attribute_names(products: DataFrame) -> DataFrame:

@@ -20,15 +20,18 @@ from shelfshift.scratch import materialize
 
 TILE_SIDE = 512
 
+_HASH = "_group_hash"
+
 
 def pairs_within(members: DataFrame, group: Sequence[str], item: str, tile_side: int = TILE_SIDE) -> DataFrame:
     """Each unordered pair of a group's items once, an item with itself included.
 
     Aggregating these and then taking the ``mirror`` halves the shuffle of a symmetric measure.
     """
-    wide = _wide_groups(members, group, tile_side)
-    grids = None if wide is None else wide.selectExpr(*group, "tiles AS _rows", "tiles AS _columns")
-    return _join(members, members, list(group), grids).where(f"a_{item} <= b_{item}")
+    members = _with_group_hash(members, group)
+    wide = _wide_groups(members, [_HASH], tile_side)
+    grids = None if wide is None else wide.selectExpr(_HASH, "tiles AS _rows", "tiles AS _columns")
+    return _join(members, members, [_HASH, *group], grids).where(f"a_{item} <= b_{item}")
 
 
 def pairs_nearby(
@@ -43,12 +46,12 @@ def pairs_nearby(
         with_gaps = rows.withColumn("gap", F.explode(F.lit(list(gaps))))
         return with_gaps.withColumn(position, F.col(position) + F.col("gap"))
 
-    keys = [*group, position]
+    members, keys = _with_group_hash(members, group), [_HASH, position]
     grids = wide = _wide_groups(members, keys, tile_side)
     if wide is not None:
         sides = moved_on(wide).selectExpr(*keys, "tiles AS a", "1 AS b").union(wide.selectExpr(*keys, "1", "tiles"))
         grids = sides.groupBy(*keys).agg(F.max("a").alias("_rows"), F.max("b").alias("_columns"))
-    return _join(moved_on(members), members, keys, grids).withColumnRenamed("a_gap", "gap")
+    return _join(moved_on(members), members, [*keys, *group], grids).withColumnRenamed("a_gap", "gap")
 
 
 def mirror(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -60,6 +63,11 @@ def mirror(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.select(*others, F.inline(both)).select(*pairs.columns)
 
 
+def _with_group_hash(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Groups are measured and sorted by their hash, which is cheap. Pairs still match on all columns."""
+    return members.withColumn(_HASH, F.xxhash64(*group))
+
+
 def _wide_groups(members: DataFrame, group: Sequence[str], tile_side: int) -> DataFrame | None:
     """The groups that are more than one tile wide, with their number of ``tiles``; None if there are none."""
     widths = members.groupBy(*group).agg(F.ceil(F.count("*") / tile_side).alias("tiles"))
@@ -68,26 +76,26 @@ def _wide_groups(members: DataFrame, group: Sequence[str], tile_side: int) -> Da
 
 
 def _join(first: DataFrame, second: DataFrame, keys: list[str], grids: DataFrame | None) -> DataFrame:
-    """An equi-join, done tile by tile for the keys to which ``grids`` gives ``_rows`` and ``_columns``."""
+    """An equi-join, done tile by tile for the groups to which ``grids`` gives ``_rows`` and ``_columns``."""
     a, b = (
         side.toDF(*(name if name in keys else prefix + name for name in side.columns))
         for side, prefix in ((first, "a_"), (second, "b_"))
     )
     if grids is None:
-        return a.join(b, keys)
-    whole = a.join(grids, keys, "left_anti").join(b.join(grids, keys, "left_anti"), keys)
-    rows, columns = _deal(a, grids, keys, "_row", "_column"), _deal(b, grids, keys, "_column", "_row")
+        return a.join(b, keys).drop(_HASH)
+    grid_keys = [name for name in keys if name in grids.columns]
+    whole = a.join(grids, grid_keys, "left_anti").join(b.join(grids, grid_keys, "left_anti"), keys)
+    rows = _deal(a.join(grids, grid_keys), keys, own="_row", across="_column")
+    columns = _deal(b.join(grids, grid_keys), keys, own="_column", across="_row")
     tiled = rows.hint("merge").join(columns, [*keys, "_row", "_column"])
-    return whole.unionByName(tiled.drop("_row", "_column"))
+    return whole.unionByName(tiled.drop("_row", "_column")).drop(_HASH)
 
 
-def _deal(side: DataFrame, grids: DataFrame, keys: list[str], own: str, across: str) -> DataFrame:
-    """Put each member of a wide group in one line of the grid, and copy it to all tiles of that line."""
-    values = ", ".join(name for name in side.columns if name not in keys)
-    copies = side.join(grids, keys).selectExpr(
-        *side.columns,
-        f"pmod(xxhash64({values}), {own}s) AS {own}",
-        f"explode(sequence(0L, {across}s - 1)) AS {across}",
+def _deal(members: DataFrame, keys: list[str], own: str, across: str) -> DataFrame:
+    """Put each member of a wide group in one line of its grid, and copy it to all tiles of that line."""
+    copies = members.selectExpr(
+        "*", f"pmod(xxhash64(*), {own}s) AS {own}", f"explode(sequence(0L, {across}s - 1)) AS {across}"
     )
     # Tiles are light to ship but heavy to join. A fixed task count keeps Spark from merging them by size.
-    return copies.repartition(side.sparkSession.sparkContext.defaultParallelism, *keys, "_row", "_column")
+    tasks = members.sparkSession.sparkContext.defaultParallelism
+    return copies.drop("_rows", "_columns").repartition(tasks, *keys, "_row", "_column")

@@ -1,4 +1,4 @@
-"""Turning name-value rows into one row per entity."""
+"""Turning a map of attributes into columns."""
 
 from __future__ import annotations
 
@@ -13,11 +13,6 @@ from shelfshift.config import require
 MAX_COLUMNS = 10_000
 
 
-def attribute_map(name: str = "attr_name", value: str = "attr_value"):
-    """Aggregate: the group's non-null values by name. Names must be unique within the group."""
-    return F.map_from_entries(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(name, value))))
-
-
 def column_names(names: Iterable[str], taken: Sequence[str] = ()) -> dict[str, str]:
     """A usable column name for each text, unique even where Spark ignores case."""
     used = {name.lower() for name in taken}

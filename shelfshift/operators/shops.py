@@ -45,9 +45,9 @@ def shop_view_counts(page_views: DataFrame, shops: DataFrame) -> DataFrame:
     return browsing.count_views(lookup(views, shops.toDF("item_id"), ["item_id"], "left_semi"), SHOP_SESSION)
 
 
-def shop_substitution(view_pairs: DataFrame) -> DataFrame:
+def shop_substitution(view_pairs: DataFrame, exclude_self: bool = False) -> DataFrame:
     """Per ordered shop pair, its share of the first shop's view pairs."""
-    return browsing.view_switching(view_pairs).selectExpr(
+    return browsing.view_switching(view_pairs, exclude_self=exclude_self).selectExpr(
         "src_item_id AS from_shop_id",
         "dst_item_id AS to_shop_id",
         "page_views_switch",

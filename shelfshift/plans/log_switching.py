@@ -71,8 +71,8 @@ class LogSwitching:
 
     def _write_probabilities(self, out: Location) -> DataFrame:
         pair = ["src_item_id", "dst_item_id", "page_views_switch", "switching_prob"]
-        labelled = self._with_scope(self.probabilities()).withColumn("model", F.lit(LOG_MODEL))
-        result = materialize(labelled.select("scope_id", *self.scope, *pair, "model"), "log-switching")
+        stored = materialize(self.probabilities().select(*self.scope, *pair), "log-switching")
+        result = self._with_scope(stored).select("scope_id", *self.scope, *pair, F.lit(LOG_MODEL).alias("model"))
         self._write(out, "switching_prob", result)
         return result
 

@@ -189,6 +189,17 @@ def order_switching_level4(
     return order_switching(spark, data_dir, run, OWN_SUBCLASSES, options, out_dir)
 
 
+def order_switching_brand_level4(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    options: SwitchingOptions = SwitchingOptions(),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Order switching between the brands of each subclass, among self-operated SKUs."""
+    return order_switching(spark, data_dir, run, replace(OWN_SUBCLASSES, item_type="brand"), options, out_dir)
+
+
 def order_switching_full_price(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Switching between single orders at full price, so that promotions do not count as preference."""
     return _analysis(spark, data_dir, run, FULL_PRICE).probabilities().withColumn("model", F.lit(ORDER_MODEL))
@@ -222,6 +233,12 @@ def head_skus(spark: SparkSession, data_dir: str, run: Run = Run(), share: float
     return baskets.head_skus(scope_order_lines(spark, data_dir, run), [CATEGORY], share)
 
 
+def sku_in_scope(spark: SparkSession, data_dir: str, run: Run = Run(), kind: ScopeKind = ScopeKind()) -> DataFrame:
+    """The SKUs that order switching analyses in each scope, with the id and name of the item they stand for."""
+    listed = OrderSwitching(CategoryInputs.of(spark, data_dir, run), kind).sku_list()
+    return listed.select("scope_id", SKU, "item_id", "item_name", "item_type")
+
+
 def day_baskets(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: SwitchingOptions = SwitchingOptions()
 ) -> DataFrame:
