@@ -38,15 +38,20 @@ def product_attributes(rows: DataFrame) -> DataFrame:
     )
 
 
-def category_attribute_names(products: DataFrame) -> DataFrame:
-    """Per category, the sorted ``names`` that occur in its products' ``attributes``."""
-    names = products.select(CATEGORY, F.explode(F.map_keys("attributes")).alias("name")).distinct()
-    return names.groupBy(CATEGORY).agg(F.sort_array(F.collect_list("name")).alias("names"))
+def attribute_names(rows: DataFrame) -> DataFrame:
+    """Per category, the sorted list of ``names`` in ``attr_name``: the columns of its matrix."""
+    names = rows.select(*ATTRIBUTE).distinct()
+    return names.groupBy(CATEGORY).agg(F.sort_array(F.collect_list("attr_name")).alias("names"))
+
+
+def mapped_attribute_names(products: DataFrame) -> DataFrame:
+    """``attribute_names`` of products that hold their ``attributes`` as a map."""
+    return attribute_names(products.withColumn("attr_name", F.explode(F.map_keys("attributes"))))
 
 
 def well_described(products: DataFrame) -> DataFrame:
     """Products that have more than half of their category's attributes, with the ``names`` of all."""
-    named = lookup(products, category_attribute_names(products), [CATEGORY])
+    named = lookup(products, mapped_attribute_names(products), [CATEGORY])
     return named.where("2 * size(attributes) > size(names)")
 
 

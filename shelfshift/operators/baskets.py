@@ -96,14 +96,13 @@ def number_baskets(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence
     ).drop("amount_cents")
 
 
-def basket_items(numbered: DataFrame, scope: Sequence[str], *carried: str) -> DataFrame:
-    """One row per numbered basket and item, over all of the basket's checkouts."""
-    by_item = numbered.groupBy(*scope, "user_id", "seq", *carried, "item_id")
-    return by_item.agg(
-        F.sum("sale_qtty").alias("sale_qtty"),
-        F.sum("amount").alias("amount"),
-        F.max("basket_amount").alias("basket_amount"),
-    )
+def basket_items(numbered: DataFrame, scope: Sequence[str], *of_basket: str) -> DataFrame:
+    """One row per numbered basket and item, over all its checkouts, keeping the columns ``of_basket``."""
+    basket = [*scope, "user_id", "seq"]
+    sums = (F.sum(name).alias(name) for name in ("sale_qtty", "amount"))
+    kept = (F.max(name).alias(name) for name in ("basket_amount", *of_basket))
+    items = numbered.groupBy(*basket, "item_id").agg(*sums, *kept)
+    return items.select(*basket, *of_basket, "item_id", "sale_qtty", "amount", "basket_amount")
 
 
 def order_counts(numbered: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -44,11 +44,10 @@ def view_pairs(counts: DataFrame, session: Sequence[str], scope: Sequence[str] =
 def view_pair_changes(known: DataFrame, changes: DataFrame, session: Sequence[str]) -> DataFrame:
     """What adding ``changes``, which may be negative, to the ``known`` counts does to ``view_pairs``.
 
-    Only the sessions that change are paired again.
+    ``known`` needs to hold only the sessions that change.
     """
-    touched = lookup(known, changes.select(*session).distinct(), session, "left_semi")
     counts = (
-        touched.withColumn("old_views", F.col("views"))
+        known.withColumn("old_views", F.col("views"))
         .unionByName(changes.withColumn("old_views", F.lit(0)))
         .groupBy(*session, "item_id")
         .agg(F.sum("views").alias("views"), F.sum("old_views").alias("old_views"))

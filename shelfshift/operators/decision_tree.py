@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfshift.codes import CATEGORY, MISSING, SKU
 from shelfshift.config import TreeOptions
 from shelfshift.functions.text import clean_attribute_value
-from shelfshift.operators.attributes import category_attribute_names
+from shelfshift.operators.attributes import mapped_attribute_names
 from shelfshift.operators.dedupe import keep_first
 from shelfshift.operators.joins import lookup
 from shelfshift.scratch import materialize
@@ -40,7 +40,7 @@ def decision_tree(skus: DataFrame, switched: DataFrame, options: TreeOptions = T
             "attr_value": F.lit(None).cast("string"),
         }
     )
-    names = category_attribute_names(members)
+    names = mapped_attribute_names(members)
     flows = switched.where("from_item_id <> item_id")
     for item, attributes in (("from_item_id", "source"), ("item_id", "target")):
         ends = members.select(SKU, "attributes").toDF(item, attributes)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,14 +24,9 @@ _RATE = "try_divide(100 * net_profit, gmv)"
 
 def _tier(count: str, tiers: Tiers) -> Column:
     """The ``low`` and ``high`` setting of the highest tier that the count reaches."""
-
-    def settings(low: float, high: float) -> Column:
-        return F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))
-
-    def from_tier_on(lower_tiers: Column, tier: tuple[int, float, float]) -> Column:
-        return F.when(F.col(count) >= tier[0], settings(*tier[1:])).otherwise(lower_tiers)
-
-    return reduce(from_tier_on, tiers[1:], settings(*tiers[0][1:]))
+    highest_first = sorted(tiers, reverse=True)
+    cases = (f"WHEN {count} >= {start} THEN ({low}D AS low, {high}D AS high)" for start, low, high in highest_first)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def observed_profit(ledger: DataFrame) -> DataFrame:
@@ -104,8 +98,10 @@ def bounded_rates(rates: DataFrame, tiers: Tiers = BOUND_TIERS) -> DataFrame:
         CATEGORY, "mean - width.low * deviation AS lower_bound", "mean + width.high * deviation AS upper_bound"
     )
     inside = F.expr("least(rate - lower_bound, upper_bound - rate)") > NOISE
-    by_sku = lookup(rates, bounds, [CATEGORY]).groupBy(CATEGORY, SKU, "lower_bound", "upper_bound")
+    by_sku = lookup(rates, bounds, [CATEGORY]).groupBy(CATEGORY, SKU)
     return by_sku.agg(
+        F.max("lower_bound").alias("lower_bound"),
+        F.max("upper_bound").alias("upper_bound"),
         F.count_if(inside).alias("kept_rows"),
         F.count_if(~inside).alias("dropped_rows"),
         F.avg(F.when(inside, F.col("rate"))).alias("profit_rate"),

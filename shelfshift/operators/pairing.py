@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.scratch import materialize
 
-TILE_SIDE = 512
+TILE_SIDE = 128
 
 _HASH = "_group_hash"
 
@@ -97,5 +97,6 @@ def _deal(members: DataFrame, keys: list[str], own: str, across: str) -> DataFra
         "*", f"pmod(xxhash64(*), {own}s) AS {own}", f"explode(sequence(0L, {across}s - 1)) AS {across}"
     )
     # Tiles are light to ship but heavy to join. A fixed task count keeps Spark from merging them by size.
-    tasks = members.sparkSession.sparkContext.defaultParallelism
+    spark = members.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return copies.drop("_rows", "_columns").repartition(tasks, *keys, "_row", "_column")

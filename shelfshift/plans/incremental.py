@@ -28,12 +28,6 @@ from shelfshift.storage import Location
 _LINE_VALUES = ("sale_ord_valid_flag", "sale_qtty", "before_prefr_amount", "after_prefr_amount", "user_id")
 
 
-def of_same_days(rows: DataFrame, changes: DataFrame, day: str) -> DataFrame:
-    """The rows on the days that ``changes`` touches, as a plain filter that scans can skip data by."""
-    days = [touched for (touched,) in changes.select(day).distinct().collect()]
-    return rows.where(F.col(day).isin(days))
-
-
 def _merge_order_lines(rows: DataFrame) -> DataFrame:
     precedence = F.struct(-F.unix_date("dt"), nulls_last(_LINE_VALUES))
     merged = rows.groupBy("sale_ord_id", SKU).agg(
@@ -104,7 +98,7 @@ class ShopViewPairs:
             return counts.where("views <> 0")
 
         columns = f"session_id string, bs string, request_dt date, {CATEGORY} string, item_id string, views bigint"
-        return MergedTable(self.location / "sessions", columns, merge, sort_by=("request_dt",))
+        return MergedTable(self.location / "sessions", columns, merge, period="request_dt")
 
     @property
     def pairs(self) -> MergedTable:
@@ -119,12 +113,11 @@ class ShopViewPairs:
         """Add views, or retire them with negative counts, pairing them with their sessions' other views."""
         if self.pairs.has(batch):
             return
-        self.sessions.apply(batch, view_counts)
-        changes = self.sessions.changes(batch)
+        changes = self.sessions.apply(batch, view_counts)
         if self.sessions.is_first(batch):
             self.pairs.apply(batch, browsing.view_pairs(changes, shops.SHOP_SESSION))
         else:
-            known = of_same_days(self.sessions.unmerged(before=batch), changes, "request_dt")
+            known = self.sessions.earlier_rows(batch, changes.select(*shops.SHOP_SESSION))
             self.pairs.apply(batch, browsing.view_pair_changes(known, changes, shops.SHOP_SESSION))
 
     def substitution(self) -> DataFrame:

@@ -154,10 +154,10 @@ def profit_model_tuning(
     if best:
         models = tuned_models(output_folder(spark, out_dir), run.end_date)
         best.forest.model.save((models / f"{len(models.names()):06d}").path)
-    return spark.createDataFrame(
-        [(at, *astuple(trial.forest.settings), trial.mape, trial is best) for at, trial in enumerate(trials, 1)],
-        "trial int, num_trees int, max_depth int, min_leaf_size int, mape double, is_best boolean",
-    )
+    rows = [(at, *astuple(trial.forest.settings), trial.mape, trial is best) for at, trial in enumerate(trials, 1)]
+    fields = "trial int, num_trees int, max_depth int, min_leaf_size int, mape double, is_best boolean"
+    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.tvf.inline(literals.cast(f"array<struct<{fields}>>"))
 
 
 def sku_observed_profit(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

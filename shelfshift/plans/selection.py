@@ -12,6 +12,7 @@ from shelfshift.concurrency import run_together
 from shelfshift.config import AssortmentOptions, HaloOptions, ModelOptions, Run, ScopeKind, TreeOptions
 from shelfshift.functions.text import folder_name
 from shelfshift.operators import assortment, candidates, catalog, ledger, switching
+from shelfshift.operators.attributes import attribute_names
 from shelfshift.operators.candidates import (
     ATTRIBUTE_COLUMNS,
     CANDIDATE,
@@ -79,9 +80,9 @@ def build_selection_input(
 
     # A single subclass must not take the place of the whole category's table.
     target = out if subclass is None else out / "subclasses" / folder_name(subclass)
-    report = target / "reports" / "selection_input"
+    names, report = attribute_names(inputs.extract("attributes")), target / "reports" / "selection_input"
     writes = [
-        partial(write_wide_text, table, report, inputs.end_date, inputs.result_categories),
+        partial(write_wide_text, table, names, report, inputs.end_date, inputs.result_categories),
         partial(_replace, inputs, selection_table(target), table),
         partial(_replace, inputs, site_rate_files(target), candidates.site_mean_rates(table)),
     ]

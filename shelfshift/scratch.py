@@ -29,8 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @lru_cache(maxsize=16)
+def _own_subfolder(shared: Location) -> Location:
+    return TemporaryFolder(shared, "shelfshift").location
+
+
 def _session_folder(spark: SparkSession) -> Location:
-    return TemporaryFolder(Location(spark, shared_folder(spark)), "shelfshift").location
+    return _own_subfolder(Location(spark, shared_folder(spark)))
 
 
 @contextmanager

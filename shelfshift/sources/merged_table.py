@@ -7,7 +7,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfshift.operators.joins import lookup
 from shelfshift.storage import Location
 
 _SNAPSHOT = "snapshot"
@@ -30,43 +32,45 @@ class MergedTable:
     Attributes:
         columns: The stored columns, in DDL form.
         merge: Combines rows into one per key. Merging in parts must equal merging all at once.
-        sort_by: Columns that files are sorted by, so that filters on them can skip data.
+        period: A day or week column. Files are sorted by it, so that a batch reads only the periods it touches.
         snapshot_every: Store the merged table after this many batches, to keep reading cheap.
     """
 
     location: Location
     columns: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    sort_by: tuple[str, ...] = ()
+    period: str | None = None
     snapshot_every: int = 32
 
     def has(self, batch: str) -> bool:
         return batch in map(_name, self._versions())
 
-    def is_first(self, batch: str) -> bool:
-        """Whether no other batch came before this one."""
-        return all(_name(version) == batch for version in self._versions()[:1])
-
-    def apply(self, batch: str, changes: DataFrame) -> None:
-        """Store the changes, merged, unless a batch of that name has been applied before."""
-        if self.has(batch):
-            return
-        if len(self._live_versions()) > self.snapshot_every:
-            self._store(_SNAPSHOT, self.read())
-        self._store(batch, self.merge(changes))
+    def apply(self, batch: str, changes: DataFrame) -> DataFrame:
+        """Merge and store the changes, unless a batch of that name came before. Returns the batch as stored."""
+        if not self.has(batch):
+            if len(self._live_versions()) > self.snapshot_every:
+                self._store(_SNAPSHOT, self.read())
+            self._store(batch, self.merge(changes))
+        return self._load([version for version in self._versions() if _name(version) == batch])
 
     def read(self) -> DataFrame:
         """The table as it stands."""
         versions = self._live_versions()
         return self._load(versions) if len(versions) == 1 else self.merge(self._load(versions))
 
-    def unmerged(self, before: str | None = None) -> DataFrame:
-        """The stored rows, optionally only those from before a batch, for callers that filter first."""
-        return self._load(self._live_versions(before))
-
-    def changes(self, batch: str) -> DataFrame:
-        """The rows that an applied batch stored."""
-        return self._load([version for version in self._versions() if _name(version) == batch])
+    def is_first(self, batch: str) -> bool:
+        return not self._live_versions(before=batch)
+
+    def earlier_rows(self, batch: str, groups: DataFrame) -> DataFrame:
+        """The unmerged rows from before the batch that agree with a row of ``groups`` in all of its columns."""
+        rows = self._load(self._live_versions(before=batch))
+        if self.is_first(batch):
+            return rows.limit(0)
+        if self.period in groups.columns:
+            # A list of literals, which the calendar keeps short, lets the scan skip all other periods.
+            periods = [period for (period,) in groups.select(self.period).distinct().collect()]
+            rows = rows.where(F.col(self.period).isin(periods))
+        return lookup(rows, groups.distinct(), groups.columns, "left_semi")
 
     def _versions(self) -> list[str]:
         return (self.location / "_applied").names()
@@ -85,6 +89,6 @@ class MergedTable:
 
     def _store(self, name: str, rows: DataFrame) -> None:
         version = f"{len(self._versions()):09d}-{uuid.uuid4().hex}-{name}"
-        ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+        ordered = rows.sortWithinPartitions(self.period) if self.period else rows
         ordered.write.parquet((self.location / version).path)
         (self.location / "_applied" / version).touch()

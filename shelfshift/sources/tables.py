@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from shelfshift.functions.text import folder_key, folder_name, folder_text
 from shelfshift.sources.formats import PARQUET, FileFormat
@@ -93,21 +93,24 @@ class DatedTable:
         return rows.withColumn(self.date_column, F.lit(day))
 
     def _write(self, rows: DataFrame) -> None:
+        writer = self.format.writer(self._arranged(rows)).partitionBy(self.date_column, *self.by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows in stored form, spread so that a small partition gets one file and a hot one many."""
         partitions = [self.date_column, *self.by]
         keys = [self.date_column, *(folder_key(F.col(name)).alias(name) for name in self.by)]
         stored = [*self.format.encode(self._fields), *keys]
+        if not self.by:
+            return rows.select(*stored)
+        if self.bulk:
+            return rows.select(*stored).hint("rebalance", *partitions)
         if self.file_order:
             by_file = rows.select(*stored, self.file_order).repartition(*partitions)
-            arranged = by_file.sortWithinPartitions(*partitions, self.file_order).drop(self.file_order)
-        elif self.bulk:
-            arranged = rows.select(*stored).hint("rebalance", *partitions)
-        elif self.by:
-            # Ranges give a small partition one file, and a hot one its fair share of the tasks.
-            arranged = rows.repartitionByRange(*partitions, F.hash(*self._fields.names)).select(*stored)
-        else:
-            arranged = rows.select(*stored)
-        writer = self.format.writer(arranged).partitionBy(*partitions)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
+            return by_file.sortWithinPartitions(*partitions, self.file_order).drop(self.file_order)
+        # Floating sums may differ when a lost task is run again, so they must not decide where a row goes.
+        exact = [field.name for field in self._fields if not isinstance(field.dataType, DoubleType)]
+        return rows.repartitionByRange(*partitions, F.hash(*self.by, *exact)).select(*stored)
 
     def _partitions(self, day: date, categories: Sequence[str] | None) -> list[Location]:
         """The date's innermost folders that belong to the categories."""

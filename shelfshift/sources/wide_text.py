@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.functions.text import flat_field
-from shelfshift.operators.attributes import category_attribute_names
 from shelfshift.operators.joins import lookup
 from shelfshift.sources.formats import LINES
 from shelfshift.sources.tables import DatedTable
@@ -21,18 +20,19 @@ ATTRIBUTE_PREFIX = "attr:"
 
 def write_wide_text(
     skus: DataFrame,
+    attribute_names: DataFrame,
     location: Location,
     day: date,
     categories: Sequence[str] | None = None,
     rows_per_file: int = 500_000,
 ) -> None:
-    """Replace the categories' reports, in which the ``attributes`` map has a column per key in the category.
+    """Replace the categories' reports, with the ``attributes`` map spread over the category's ``names``.
 
     A large category is split into ``part`` folders, each holding one file that starts with the header.
     """
     fixed = [name for name in skus.columns if name != "attributes"]
     sizes = skus.groupBy(CATEGORY).agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
-    layouts = sizes.join(category_attribute_names(skus), CATEGORY, "left")
+    layouts = sizes.join(attribute_names, CATEGORY, "left")
 
     titles = F.transform("names", lambda name: flat_field(F.concat(F.lit(ATTRIBUTE_PREFIX), name)))
     headers = layouts.select(

@@ -14,14 +14,12 @@ from shelfshift.functions.numbers import cents, sum_or_zero
 from shelfshift.functions.text import repair_nul
 from shelfshift.operators import baskets, customers, switching
 from shelfshift.operators.customers import ORDER_LINE_KEY
-from shelfshift.operators.joins import lookup
-from shelfshift.plans.incremental import of_same_days
 from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.schemas import TABLES
 from shelfshift.sources.warehouse import Warehouse
 from shelfshift.storage import Location
-from shelfshift.streaming.runner import StreamOptions, consume, touched_groups
+from shelfshift.streaming.runner import StreamOptions, consume
 
 _VALID = "sale_ord_valid_flag = 1"
 
@@ -43,7 +41,7 @@ def stream_order_dedupe(
     fields = """
         user_id string, parent_sale_ord_id bigint, item_sku_id bigint, sale_ord_id bigint, sale_day date,
         sale_qtty double, after_prefr_amount double"""
-    stored = MergedTable(state / "lines", fields, sort_by=("sale_day",))
+    stored = MergedTable(state / "lines", fields, period="sale_day")
 
     def process(rows: DataFrame, batch: str) -> None:
         is_incomplete = F.expr("user_id IS NULL OR parent_sale_ord_id IS NULL OR sale_ord_tm IS NULL")
@@ -53,10 +51,8 @@ def stream_order_dedupe(
             {"user_id": repair_nul(F.col("user_id")), "sale_day": calendar_day("sale_ord_tm")}
         )
         lines = customers.without_restatements(complete.select(*ORDER_LINE_KEY, "sale_qtty", "after_prefr_amount"))
-        if not stored.is_first(batch):
-            known = of_same_days(stored.unmerged(before=batch), complete, "sale_day")
-            lines = lines.join(known, list(ORDER_LINE_KEY), "left_anti")
-        stored.apply(batch, lines)
+        known = stored.earlier_rows(batch, complete.select("sale_day"))
+        stored.apply(batch, lines.join(known, list(ORDER_LINE_KEY), "left_anti"))
 
     consume(Warehouse(spark, data_dir), "order_lines", state, process, options)
     return stored.read()
@@ -92,7 +88,7 @@ def stream_weekly_sales(
     """Keep each SKU's sales per week current; week 1 starts on ``first_day``."""
     state = output_folder(spark, out_dir) / "weekly_sales" / str(first_day)
     week = f"{SKU} bigint, week_no int, line_count bigint, sale_qtty double"
-    days = MergedTable(state / "days", f"{week}, sale_day date, sale_cents bigint", _merge_days, ("week_no",))
+    days = MergedTable(state / "days", f"{week}, sale_day date, sale_cents bigint", _merge_days, period="week_no")
     weeks = MergedTable(state / "weeks", f"{week}, sale_amount double, selling_days int", _merge_weeks)
 
     def process(rows: DataFrame, batch: str) -> None:
@@ -104,15 +100,16 @@ def stream_weekly_sales(
                 "sale_cents": cents("before_prefr_amount"),
             }
         )
-        days.apply(batch, lines)
-        weeks.apply(batch, _summarise_weeks(days.merge(touched_groups(days, batch, [SKU, "week_no"], "week_no"))))
+        new = days.apply(batch, lines)
+        whole_weeks = new.unionByName(days.earlier_rows(batch, new.select(SKU, "week_no")))
+        weeks.apply(batch, _summarise_weeks(days.merge(whole_weeks)))
 
     consume(Warehouse(spark, data_dir), "order_lines", state, process, options)
     return weeks.read()
 
 
-def _merge_basket_items(rows: DataFrame) -> DataFrame:
-    by_item = rows.groupBy("user_id", *(name for name in rows.columns if name not in ("user_id", "amount_cents")))
+def _merge_basket_items(rows: DataFrame, *history: str) -> DataFrame:
+    by_item = rows.groupBy("user_id", CATEGORY, *history, "sale_day", "item_id")
     return by_item.agg(F.sum("amount_cents").alias("amount_cents"))
 
 
@@ -124,7 +121,8 @@ def _merge_transitions(rows: DataFrame) -> DataFrame:
 def _signed_transitions(histories: DataFrame) -> DataFrame:
     """The transitions of basket histories, each counted with its history's ``sign``."""
     scope = [CATEGORY, "sign"]
-    numbered = materialize(baskets.number_baskets(_merge_basket_items(histories), scope, ["sale_day"]), "baskets")
+    items = _merge_basket_items(histories, "sign")
+    numbered = materialize(baskets.number_baskets(items, scope, ["sale_day"]), "baskets")
     return switching.basket_pairs(numbered, scope, [switching.NEXT_BASKET]).selectExpr(
         CATEGORY, *switching.PAIR, "sign AS transitions", f"CAST(sign * worth AS {_WORTH_TYPE}) AS spendswitch"
     )
@@ -152,13 +150,10 @@ def stream_basket_transitions(
             F.col(SKU).alias("item_id"),
             cents("before_prefr_amount").alias("amount_cents"),
         )
-        items.apply(batch, bought)
-        histories = items.changes(batch).withColumn("sign", F.lit(1))
-        if not items.is_first(batch):
-            buyers = histories.select("user_id", CATEGORY).distinct()
-            known = lookup(items.unmerged(before=batch), buyers, buyers.columns, "left_semi")
-            histories = histories.unionByName(known.withColumn("sign", F.expr("explode(array(1, -1))")))
-        pairs.apply(batch, _signed_transitions(histories))
+        new = items.apply(batch, bought)
+        old = items.earlier_rows(batch, new.select("user_id", CATEGORY))
+        signed = new.selectExpr("*", "1 AS sign").unionByName(old.selectExpr("*", "explode(array(1, -1)) AS sign"))
+        pairs.apply(batch, _signed_transitions(signed))
 
     consume(Warehouse(spark, data_dir), "order_lines", state, process, options)
     return pairs.read().withColumn("spendswitch", F.col("spendswitch").cast("double"))

@@ -7,10 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfshift.operators.joins import lookup
-from shelfshift.plans.incremental import of_same_days
 from shelfshift.scratch import scratch_scope
-from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.warehouse import Warehouse
 from shelfshift.storage import Location
 
@@ -51,15 +48,3 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def touched_groups(details: MergedTable, batch: str, group: list[str], period: str) -> DataFrame:
-    """All stored rows, old and new, of the groups that an applied batch added to.
-
-    ``period`` is the group's day or week column, by which the table is sorted.
-    """
-    changes = details.changes(batch)
-    if details.is_first(batch):
-        return changes
-    earlier = of_same_days(details.unmerged(before=batch), changes, period)
-    return lookup(earlier, changes.select(*group).distinct(), group, "left_semi").unionByName(changes)

@@ -15,7 +15,7 @@ from shelfshift.plans.incremental import ShopViewPairs
 from shelfshift.scratch import output_folder
 from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.warehouse import Warehouse
-from shelfshift.streaming.runner import StreamOptions, consume, touched_groups
+from shelfshift.streaming.runner import StreamOptions, consume
 
 _SESSION_FIELDS = "session_id string, bs string, request_dt date"
 _TIME_FIELDS = "first_view timestamp_ntz, last_view timestamp_ntz"
@@ -50,7 +50,7 @@ def stream_click_sessions(
     """Keep a live summary of browsing sessions, the unit that switching is counted in, to expose crawlers."""
     state = output_folder(spark, out_dir) / "click_sessions"
     page_fields = f"{_SESSION_FIELDS}, {SKU} bigint, shop string, views bigint, {_TIME_FIELDS}"
-    pages = MergedTable(state / "pages", page_fields, _merge_pages, sort_by=("request_dt",))
+    pages = MergedTable(state / "pages", page_fields, _merge_pages, period="request_dt")
     session_fields = f"{_SESSION_FIELDS}, views bigint, skus bigint, shops bigint, {_TIME_FIELDS}"
     sessions = MergedTable(state / "sessions", session_fields, _merge_sessions)
 
@@ -63,8 +63,8 @@ def stream_click_sessions(
             "request_tm AS first_view",
             "request_tm AS last_view",
         )
-        pages.apply(batch, views)
-        sessions.apply(batch, _summarise(touched_groups(pages, batch, list(SESSION), "request_dt")))
+        new = pages.apply(batch, views)
+        sessions.apply(batch, _summarise(new.unionByName(pages.earlier_rows(batch, new.select(*SESSION)))))
 
     consume(Warehouse(spark, data_dir), "page_views", state, process, options)
     return sessions.read()

@@ -71,8 +71,7 @@ def test_selection_input_falls_back_from_booked_to_predicted_to_site_mean(out):
 def test_selection_report_has_every_attribute_of_its_category(selected, small):
     query = f"""
         SELECT {CATEGORY}, count(DISTINCT {SKU}), list(DISTINCT 'attr:' || attr_name) FILTER (attr_name IS NOT NULL)
-        FROM result LEFT JOIN (SELECT *, sku_id AS {SKU} FROM sku_attributes WHERE dt = '{END_DATE}')
-        USING ({CATEGORY}, {SKU}) GROUP BY 1"""
+        FROM result LEFT JOIN (FROM sku_attributes WHERE dt = '{END_DATE}') USING ({CATEGORY}) GROUP BY 1"""
     for category, size, names in sql_rows(small, "candidate_base", query):
         (file,) = selected[0].glob(f"reports/selection_input/dt={END_DATE}/{CATEGORY}={category}/*/part-*")
         with file.open(encoding="utf-8", newline="") as text:

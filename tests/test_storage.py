@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfshift import scratch
+from shelfshift.operators.attributes import mapped_attribute_names
 from shelfshift.plans.catalog import category_dimension
 from shelfshift.sources.formats import ORC, PARQUET, PLAIN_TEXT_WITH_HEADER, TEXT, TabSeparated
 from shelfshift.sources.merged_table import MergedTable
@@ -83,7 +84,7 @@ def test_a_failed_rerun_leaves_the_old_partition(spark, folder):
 def test_each_category_gets_its_own_attribute_columns(spark, folder, tmp_path):
     rows = [("1", n, {"size": str(n), "a\tb": None}) for n in range(6)] + [("2", 7, {"hue": "re\nd"}), ("3", 8, None)]
     skus = frame(spark, "item_third_cate_cd string, item_sku_id bigint, attributes map<string, string>", rows)
-    write_wide_text(skus, folder, DAY, rows_per_file=3)
+    write_wide_text(skus, mapped_attribute_names(skus), folder, DAY, rows_per_file=3)
     *large, second, third = lines_of_files(tmp_path)
     key = "item_third_cate_cd\titem_sku_id"
     assert [lines[0] for lines in large] == [f"{key}\tattr:a b\tattr:size"] * 2
@@ -93,7 +94,10 @@ def test_each_category_gets_its_own_attribute_columns(spark, folder, tmp_path):
 
 
 def test_merged_table_ignores_replays_and_failed_batches(spark, folder):
-    table = MergedTable(folder, "k int, n bigint", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), (), 2)
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(folder, "k int, n bigint", add_up, snapshot_every=2)
     one = frame(spark, "k int, n bigint", [(1, 1)])
     assert table.read().isEmpty()
     for batch in ["a", "b", "a", "c", "d", "b", "e"]:
@@ -101,8 +105,8 @@ def test_merged_table_ignores_replays_and_failed_batches(spark, folder):
     with pytest.raises(PySparkException, match="made-up fault"):
         table.apply("f", spark.range(9).selectExpr("1 AS k", "if(id < 8, id, raise_error('made-up fault')) AS n"))
     assert_same_rows(table.read(), [(1, 5)])
-    assert_same_rows(table.merge(table.unmerged(before="d")), [(1, 3)])
-    assert table.unmerged().count() < 5
+    # What came before the last batch is a snapshot of three batches, and the fourth.
+    assert_same_rows(table.earlier_rows("e", one.select("k")), [(1, 3), (1, 1)])
     table.apply("f", one)
     assert_same_rows(table.read(), [(1, 6)])
 
