@@ -55,7 +55,12 @@ def _arguments(flags: argparse.Namespace, target: Callable) -> dict[str, Any]:
 
 def parse(argv: Sequence[str] | None = None) -> tuple[Job, dict[str, Any], argparse.Namespace]:
     """The chosen job, its keyword arguments and all flags. Exits with a message if any is missing or invalid."""
-    parser = argparse.ArgumentParser(prog="shelfshift", description="Retail assortment analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="shelfshift",
+        description="Retail assortment analytics on Spark.",
+        epilog="@FILE stands for the flags in that file, one per line. Later flags override earlier ones.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     jobs = all_jobs()
     for name, job in jobs.items():
@@ -66,7 +71,7 @@ def parse(argv: Sequence[str] | None = None) -> tuple[Job, dict[str, Any], argpa
             description=purpose,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("--data-dir", required=True, help="folder of the warehouse tables")
+        command.add_argument("--data-dir", required=True, help="folder of the tables, or catalog:<database>")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         _add_flags(command, job)

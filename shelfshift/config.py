@@ -23,6 +23,9 @@ LEVELS = ("lvl3", "lvl4")
 ITEM_TYPES = ("sku", "brand")
 BASKET_RULES = ("day", "order")
 
+# Level-3 category codes, or None for all of them.
+Categories = tuple[str, ...] | None
+
 
 def require(condition: bool, message: str) -> None:
     if not condition:
@@ -65,7 +68,7 @@ class Period:
         return F.col(column).between(self.start, self.end)
 
     def holds_time(self, column: str) -> Column:
-        """Like ``holds`` for a timestamp column, in a form that Parquet scans can skip data by."""
+        """Like ``holds`` for a timestamp column, without converting each value to a date."""
         start, stop = (F.lit(day).cast("timestamp_ntz") for day in (self.start, self.end + timedelta(days=1)))
         return (F.col(column) >= start) & (F.col(column) < stop)
 
@@ -76,13 +79,13 @@ class Run:
 
     Attributes:
         end_date: Last day analysed, and the day of the snapshots that are read.
-        categories: Level-3 codes, or None for all of them.
+        categories: Level-3 codes; by default all of them.
         start_date: First day analysed. By default the frame spans ``years`` years of whole months.
         merge_categories: Analyse the categories as one, named by their codes joined with '-'.
     """
 
     end_date: date = REPORT_DATE
-    categories: tuple[str, ...] | None = None
+    categories: Categories = None
     start_date: date | None = None
     years: int = 1
     merge_categories: bool = False
@@ -102,7 +105,7 @@ class Run:
         object.__setattr__(self, "categories", codes)
 
     @classmethod
-    def before(cls, run_date: date, categories: tuple[str, ...] | None = None) -> Run:
+    def before(cls, run_date: date, categories: Categories = None) -> Run:
         """The run that ends with the last whole month before ``run_date``."""
         return cls(month_end_before(run_date), categories)
 
@@ -216,11 +219,13 @@ class TreeOptions:
     Attributes:
         min_transitions: Basket transitions between different SKUs that a node needs as evidence.
         min_gain: How much more switched spend than by chance must stay within the attribute's values.
+        min_significance: The number of standard errors that this gain must amount to.
     """
 
     max_depth: int = 3
     min_transitions: int = 10
     min_gain: float = 0.01
+    min_significance: float = 2.0
 
     def __post_init__(self) -> None:
         require(self.max_depth >= 1, "max_depth must be at least 1")
@@ -232,13 +237,16 @@ class AssortmentOptions:
     """What an assortment is chosen for.
 
     Attributes:
-        coverage: The share of a category's attainable utility that the assortment must hold.
+        max_dropped_sales: The dropped SKUs may hold at most this share of a category's current sales.
+        refill: The number of the rival's SKUs that may be added for each SKU dropped.
         sales_weight: The margin that one unit of sales is considered to be worth, on top of its own.
     """
 
-    coverage: float = 0.95
+    max_dropped_sales: float = 0.05
+    refill: float = 1.0
     sales_weight: float = 0.1
 
     def __post_init__(self) -> None:
-        require(0 < self.coverage <= 1, "coverage must be above 0 and at most 1")
+        require(0 <= self.max_dropped_sales < 1, "max_dropped_sales must be at least 0 and below 1")
+        require(self.refill >= 0, "refill must not be negative")
         require(self.sales_weight >= 0, "sales_weight must not be negative")

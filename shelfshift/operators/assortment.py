@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, RIVAL_SITE, SKU
 from shelfshift.config import AssortmentOptions
 from shelfshift.functions.numbers import cents, excess_over_share
 from shelfshift.functions.text import clean_attribute_value
-from shelfshift.operators.candidates import with_delisting_loss
-from shelfshift.operators.joins import with_group_totals
+from shelfshift.operators.candidates import CANDIDATE, with_delisting_loss
+from shelfshift.operators.joins import lookup, with_group_totals
 from shelfshift.operators.ranking import running_sum_within
+from shelfshift.scratch import materialize
 
 
 def with_utility(candidates: DataFrame, sales_weight: float) -> DataFrame:
@@ -31,42 +32,82 @@ def with_utility(candidates: DataFrame, sales_weight: float) -> DataFrame:
     )
 
 
-def choose_assortment(candidates: DataFrame, options: AssortmentOptions = AssortmentOptions()) -> DataFrame:
+def choose_assortment(
+    candidates: DataFrame, switching: DataFrame, options: AssortmentOptions = AssortmentOptions()
+) -> DataFrame:
     """Decide to 'keep' or 'drop' each of the retailer's SKUs, and to 'add' or 'skip' each of the rival's.
 
-    A category carries its most useful SKUs until they hold the wanted share of all positive utility.
-    It also carries the best SKU of every subclass that sells, so that customers of dropped SKUs have
-    something to switch to. Each SKU's impact assumes that its substitutes stay.
+    The least useful SKUs are dropped as far as the sales budget goes, and their places go to the rival's
+    most useful ones. Impacts are those of all drops together: demand that would switch to another
+    dropped SKU, by the ``switching`` probabilities, is lost as well.
     """
     valued = with_utility(candidates, options.sales_weight).withColumns(
-        {"utility_cents": cents("utility"), "need": clean_attribute_value(F.col("subclass"))}
+        {
+            "utility_cents": cents("utility"),
+            "sales_cents": F.greatest(cents("total_net_sales"), F.lit(0)),
+            "is_rival": F.col("web_id").eqNullSafe(RIVAL_SITE),
+        }
     )
-    ranked = running_sum_within(valued, [CATEGORY], "utility_cents", [SKU])
-    best_for_need = F.expr("min(if(total_net_sales > 0, place, null)) AS best_place")
-    ranked = with_group_totals(ranked, [CATEGORY, "need"], best_for_need)
-
-    held_before = F.col("running_sum") - F.col("utility_cents")
-    is_needed = excess_over_share(held_before, F.col("positive_sum"), options.coverage) < 0
-    carried = (is_needed & (F.col("utility_cents") > 0)) | F.equal_null("place", "best_place")
-    is_rival = F.col("web_id").eqNullSafe(RIVAL_SITE)
-    decision = (
-        F.when(carried & is_rival, "add").when(carried, "keep").when(is_rival, "skip").otherwise("drop")
-    )
-    change = "CASE decision WHEN 'add' THEN {0} WHEN 'drop' THEN -{0} ELSE 0D END"
-    return ranked.withColumn("decision", decision).selectExpr(
-        CATEGORY,
-        SKU,
+    valued = materialize(valued, "valued")
+    dropped = materialize(_drops(valued.where("NOT is_rival"), options.max_dropped_sales), "dropped")
+    added = _additions(valued.where("is_rival"), dropped, options.refill)
+    changes = _stranded_shares(dropped, switching).withColumn("decision", F.lit("drop"))
+    changes = changes.unionByName(added.withColumn("decision", F.lit("add")), allowMissingColumns=True)
+
+    stranded_sales = "(total_net_sales - direct_loss) * stranded_share"
+    return valued.join(changes, CANDIDATE, "left").selectExpr(
+        *CANDIDATE,
         "web_id",
         "subclass",
         "total_net_sales",
-        "incremental_sales",
-        "incremental_margin",
         "utility",
-        "place",
-        "decision",
-        f"{change.format('incremental_sales')} AS sales_impact",
-        f"{change.format('incremental_margin')} AS margin_impact",
+        "coalesce(decision, if(is_rival, 'skip', 'keep')) AS decision",
+        f"""CASE decision WHEN 'add' THEN incremental_sales
+                          WHEN 'drop' THEN -incremental_sales - {stranded_sales}
+                          ELSE 0 END AS sales_impact""",
+        f"""CASE decision WHEN 'add' THEN incremental_margin
+                          WHEN 'drop' THEN -incremental_margin - {stranded_sales} * usual_rate / 100
+                          ELSE 0 END AS margin_impact""",
+    )
+
+
+def _drops(own: DataFrame, budget: float) -> DataFrame:
+    """The least useful SKUs within the budget. Each subclass that sells keeps its most useful one."""
+    own = own.withColumn("need", clean_attribute_value(F.col("subclass")))
+    anchor = F.expr(f"max_by({SKU}, (utility_cents, {SKU})) FILTER (WHERE sales_cents > 0) AS anchor")
+    anchored = with_group_totals(own, [CATEGORY, "need"], anchor)
+    current = own.groupBy(CATEGORY).agg(F.sum("sales_cents").alias("current_cents"))
+
+    def is_within_budget(sales: str) -> Column:
+        return excess_over_share(F.col(sales), F.col("current_cents"), budget) <= 0
+
+    pool = lookup(anchored, current, [CATEGORY]).where(is_within_budget("sales_cents") & ~F.equal_null(SKU, "anchor"))
+    pool = pool.selectExpr(*CANDIDATE, "utility_cents", "-utility_cents AS saving", "sales_cents", "current_cents")
+    return running_sum_within(pool, [CATEGORY], "saving", [SKU], "sales_cents").where(is_within_budget("running_sum"))
+
+
+def _additions(rivals: DataFrame, dropped: DataFrame, refill: float) -> DataFrame:
+    """The rival's best SKUs for the freed places, if they are useful, and more so than any dropped SKU."""
+    room = dropped.groupBy(CATEGORY).agg(
+        (F.count("*") * refill).alias("places"), F.expr("greatest(max(utility_cents), 0) AS bar")
+    )
+    ranked = running_sum_within(rivals.select(*CANDIDATE, "utility_cents"), [CATEGORY], "utility_cents", [SKU])
+    return lookup(ranked, room, [CATEGORY]).where("place <= places AND utility_cents > bar").select(*CANDIDATE)
+
+
+def _stranded_shares(dropped: DataFrame, switching: DataFrame) -> DataFrame:
+    """Per dropped SKU, the share of its switching customers whose substitute is dropped too.
+
+    Where no switching was measured, they are taken to spread like the category's sales.
+    """
+    gone = dropped.selectExpr(CATEGORY, f"{SKU} AS dst_item_id", "true AS is_gone")
+    onward = lookup(switching.where("src_item_id <> dst_item_id"), gone, [CATEGORY, "dst_item_id"], "left")
+    measured = onward.groupBy(CATEGORY, F.col("src_item_id").alias(SKU)).agg(
+        F.expr("try_divide(sum(if(is_gone, switching_prob, 0)), sum(switching_prob)) AS measured")
     )
+    by_sales = F.expr("try_divide(sum(sales_cents), max(current_cents)) AS by_sales")
+    shares = with_group_totals(dropped, [CATEGORY], by_sales).join(measured, CANDIDATE, "left")
+    return shares.selectExpr(*CANDIDATE, "coalesce(measured, by_sales, 0) AS stranded_share")
 
 
 def assortment_impact(decisions: DataFrame) -> DataFrame:

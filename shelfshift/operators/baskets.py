@@ -22,26 +22,20 @@ from shelfshift.operators.ranking import running_sum_within
 BASKET_KEYS = {"day": ("sale_day",), "order": ("sale_ord_tm", "parent_sale_ord_id")}
 
 
-def lines_in_scope(orders: DataFrame, skus: DataFrame, period: Period) -> DataFrame:
-    """Lines placed in the period for one of the SKUs, with its columns, ``sale_day`` and ``week_no``."""
-    placed = orders.where(period.holds_time("sale_ord_tm")).select(
-        CATEGORY,
-        "user_id",
-        "parent_sale_ord_id",
-        SKU,
-        "sale_ord_tm",
-        calendar_day("sale_ord_tm").alias("sale_day"),
-        week_number(calendar_day("sale_ord_tm"), period.start).alias("week_no"),
-        "sale_qtty",
-        "before_prefr_amount",
-        "after_prefr_amount",
-    )
-    return lookup(placed, skus, [CATEGORY, SKU])
+def placed_in(orders: DataFrame, period: Period) -> DataFrame:
+    """The lines whose order was placed in the period, with that ``sale_day``."""
+    return orders.where(period.holds_time("sale_ord_tm")).withColumn("sale_day", calendar_day("sale_ord_tm"))
+
+
+def lines_of(lines: DataFrame, skus: DataFrame) -> DataFrame:
+    """The lines of these SKUs, with their columns. A line that is filed under another category is left out."""
+    return lookup(lines, skus, [CATEGORY, SKU])
 
 
-def head_skus(lines: DataFrame, scope: Sequence[str], share: float) -> DataFrame:
+def head_skus(lines: DataFrame, skus: DataFrame, scope: Sequence[str], share: float) -> DataFrame:
     """The best sellers within the first ``share`` of a scope's quantity; the SKU that crosses it is out."""
-    sold = lines.groupBy(*scope, SKU).agg(sum_or_zero(F.col("sale_qtty").cast("long")).alias("quantity"))
+    quantity = sum_or_zero(F.col("sale_qtty").cast("long")).alias("quantity")
+    sold = lines.groupBy(CATEGORY, SKU).agg(quantity).join(skus.select(*scope, SKU), [CATEGORY, SKU])
     running, total = F.col("running_sum"), F.col("group_sum")
     head = running_sum_within(sold, scope, "quantity", [SKU]).where(
         (total > 0) & (excess_over_share(running, total, share) <= 0)
@@ -83,7 +77,8 @@ def basket_lines(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[s
 def number_baskets(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[str]) -> DataFrame:
     """Add the basket's number ``seq`` among its customer's, the row's ``amount`` and the ``basket_amount``.
 
-    The window holds one customer's distinct items per basket, never the raw lines.
+    A customer's rows pass through one window. Give it the items of regular customers, whose baskets are
+    few, or else one row per basket.
     """
     history = Window.partitionBy("user_id", *scope).orderBy(*basket_keys)
     same_basket = history.rangeBetween(Window.currentRow, Window.currentRow)

@@ -53,14 +53,7 @@ def decision_tree(skus: DataFrame, switched: DataFrame, options: TreeOptions = T
         splits = materialize(_best_splits(flows, names, options), "tree-splits")
         levels.append(_nodes(members, depth).join(splits, _NODE, "left"))
         chosen = splits.select(*_NODE, "split_attr")
-        members = lookup(members, chosen, _NODE).withColumns(
-            {
-                "node_id": _child_id("attributes"),
-                "parent_id": F.col("node_id"),
-                "attr_name": F.col("split_attr"),
-                "attr_value": _value("attributes"),
-            }
-        ).drop("split_attr")
+        members = _moved_to_children(lookup(members, chosen, _NODE))
         within_child = lookup(flows, chosen, _NODE).where(_value("source") == _value("target"))
         flows = within_child.withColumn("node_id", _child_id("source")).drop("split_attr")
     inner = reduce(DataFrame.unionByName, levels)
@@ -75,6 +68,16 @@ def _child_id(attributes: str) -> Column:
     return F.xxhash64("node_id", _value(attributes))
 
 
+def _moved_to_children(members: DataFrame) -> DataFrame:
+    child = {
+        "node_id": _child_id("attributes"),
+        "parent_id": F.col("node_id"),
+        "attr_name": F.col("split_attr"),
+        "attr_value": _value("attributes"),
+    }
+    return members.withColumns(child).drop("split_attr")
+
+
 def _nodes(members: DataFrame, depth: int) -> DataFrame:
     by_node = members.groupBy(*_NODE, "parent_id", F.lit(depth).alias("depth"), "attr_name", "attr_value")
     return by_node.agg(F.count("*").alias("sku_count"), F.round(F.sum("sale_amount"), 2).alias("sale_amount"))
@@ -103,5 +106,7 @@ def _best_splits(flows: DataFrame, names: DataFrame, options: TreeOptions) -> Da
     )
     # Rounding lets attributes that cut a node alike tie, and the tie go to the first name.
     scores = scores.withColumn("loss", F.expr("round(chance_share - stay_share, 9)"))
-    useful = scores.where((F.col("transitions") >= options.min_transitions) & (-F.col("loss") >= options.min_gain))
+    standard_error = F.expr("sqrt(greatest(chance_share * (1 - chance_share), 0) / transitions)")
+    needed_gain = F.greatest(F.lit(options.min_gain), options.min_significance * standard_error)
+    useful = scores.where((F.col("transitions") >= options.min_transitions) & (-F.col("loss") >= needed_gain))
     return keep_first(useful, _NODE, ["loss", "split_attr"]).drop("transitions", "loss")

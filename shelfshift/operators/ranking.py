@@ -27,13 +27,15 @@ def rank_within(
     return ranked.select(*rows.columns, "rank", "group_rows")
 
 
-def running_sum_within(rows: DataFrame, group: Sequence[str], by: str, tie_break: Sequence[str]) -> DataFrame:
-    """Accumulate ``by`` from its greatest value down. Neither it nor the group columns may be null.
+def running_sum_within(
+    rows: DataFrame, group: Sequence[str], by: str, tie_break: Sequence[str], amount: str | None = None
+) -> DataFrame:
+    """Accumulate ``amount``, by default ``by`` itself, from the greatest ``by`` down. None may be null.
 
     Adds ``rank`` (equal for ties), ``place`` (1, 2, ... by ``tie_break``), ``running_sum``, the
-    ``group_sum``, and ``positive_sum``, the group's sum of positive values, where the running sum peaks.
+    ``group_sum``, and ``positive_sum``, the group's sum of positive amounts.
     """
-    numbered = _number_rows(rows, group, by, F.desc(by), tie_break, F.col(by))
+    numbered = _number_rows(rows, group, by, F.desc(by), tie_break, F.col(amount or by))
     return numbered.select(*rows.columns, "rank", "place", "running_sum", "group_sum", "positive_sum")
 
 

@@ -16,7 +16,7 @@ from shelfshift.functions.numbers import money
 from shelfshift.functions.text import repair_nul
 from shelfshift.operators import catalog, customers, halo, switching
 from shelfshift.operators.joins import lookup
-from shelfshift.plans.order_switching import OWN_SUBCLASSES, OrderSwitching, stored_self_switching
+from shelfshift.plans.order_switching import OWN_SUBCLASSES, OrderSwitching, stored_switching
 from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.formats import TEXT, TabSeparated
 from shelfshift.sources.inputs import CategoryInputs
@@ -178,7 +178,8 @@ class LoyalHalo:
 
     def run(self, kind: ScopeKind) -> DataFrame:
         """Store and return the halo report, using the stored switching results of that kind of scope."""
-        report = materialize(self.report(stored_self_switching(self.inputs, self.out, kind)), "halo")
+        self_switching = switching.self_switching(stored_switching(self.inputs, self.out, kind))
+        report = materialize(self.report(self_switching), "halo")
         targets, day = (loyal_halo_table(self.out), loyal_halo_files(self.out)), self.inputs.end_date
         run_together(self.inputs.spark, (partial(target.write, report, day) for target in targets))
         return report

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.concurrency import run_together
-from shelfshift.config import CLICK_LOG_DAYS, RUN_DATE, Period, Run, ScopeKind
+from shelfshift.config import CLICK_LOG_DAYS, RUN_DATE, Categories, Period, Run, ScopeKind
 from shelfshift.operators import browsing, catalog, substitutes
 from shelfshift.operators.joins import lookup
 from shelfshift.plans.catalog import scope_skus
@@ -19,8 +19,6 @@ from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.storage import Location
 
-Categories = tuple[str, ...] | None
-
 
 @dataclass(frozen=True)
 class LogSwitching:

@@ -1,9 +1,7 @@
 """The monthly run: from warehouse tables to published results, in stages that a restart does not repeat.
 
-    stage_inputs ─┬─ order_switching_brand ─── publish
-                  ├─ order_switching_sku ──┬── (publish, selection_input)
-                  │                        └── loyal_halo ── all_halo
-                  └─ profit_rate_predict ───── selection_input
+The inputs are staged first. SKU switching, brand switching and the profit model then run side by side,
+followed by the two halo tables, the selection input and the publication of the switching results.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.concurrency import run_together
-from shelfshift.config import HaloOptions, ModelOptions, Run, ScopeKind, SwitchingOptions
+from shelfshift.config import Categories, HaloOptions, ModelOptions, Run, ScopeKind, SwitchingOptions
 from shelfshift.plans.extracts import stage_inputs, staging_folder
 from shelfshift.plans.halo import LoyalHalo, all_halo_table, loyal_halo_table, store_all_halo
 from shelfshift.plans.order_switching import OrderSwitching
@@ -53,8 +51,8 @@ class MonthlyRun:
         run_id = hashlib.sha256(settings.encode()).hexdigest()[:12]
         return RunLog(self.out / "logs" / str(self.inputs.end_date) / f"run-{run_id}")
 
-    def run(self) -> None:
-        """Run the unfinished stages, independent ones side by side."""
+    def run(self) -> list[str]:
+        """Run the unfinished stages, independent ones side by side. Returns the categories that failed."""
         spark, out, stage = self.inputs.spark, self.out, self._stage
         staged = stage("stage_inputs", lambda inputs: stage_inputs(replace(inputs, staging=None), out))
         of_skus, of_brands, profit = run_together(
@@ -65,7 +63,7 @@ class MonthlyRun:
                 partial(stage, "profit_rate_predict", self._predict_rates, staged),
             ],
         )
-        run_together(
+        last_stages = run_together(
             spark,
             [
                 lambda: stage("all_halo", self._all_halo, stage("loyal_halo", self._loyal_halo, of_skus)),
@@ -73,6 +71,7 @@ class MonthlyRun:
                 partial(stage, "publish", self._publish, of_skus, of_brands),
             ],
         )
+        return sorted({code for outcome in last_stages for code in outcome.unfinished})
 
     def summary(self) -> DataFrame:
         """The number of stored rows and of distinct items, per result and category."""
@@ -99,7 +98,7 @@ class MonthlyRun:
         return replace(self.inputs, staging=staging_folder(self.out))
 
     def _stage(self, name: str, action: Callable[[CategoryInputs], object], *after: Outcome) -> Outcome:
-        def work(categories: tuple[str, ...] | None) -> None:
+        def work(categories: Categories) -> None:
             inputs = self._staged_inputs
             action(inputs if categories is None else replace(inputs, categories=categories))
 
@@ -145,13 +144,17 @@ def monthly_category_run(
     halo: HaloOptions = HaloOptions(),
     model: ModelOptions = ModelOptions(),
     label: str = "",
+    strict: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Run all stages for a month, or resume a stopped run, and return what is stored per result and category.
 
     A run whose stages have all finished does nothing when repeated. Give it a new ``label`` to redo it.
+    Categories that fail are logged; with ``strict`` they also raise an error once all others are done.
     """
     inputs, kind = CategoryInputs.of(spark, data_dir, run), ScopeKind(seller, level)
     monthly = MonthlyRun(inputs, output_folder(spark, out_dir), kind, switching, halo, model, label)
-    monthly.run()
+    failed = monthly.run()
+    if failed and strict:
+        raise RuntimeError(f"categories {', '.join(failed)} are unfinished; see {monthly.run_log.location.path}")
     return monthly.summary()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
@@ -12,12 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.concurrency import run_together
-from shelfshift.config import ITEM_TYPES, RUN_DATE, Run, ScopeKind, SwitchingOptions
+from shelfshift.config import ITEM_TYPES, RUN_DATE, Categories, Run, ScopeKind, SwitchingOptions
+from shelfshift.functions.dates import week_number
 from shelfshift.operators import baskets, catalog, substitutes, switching
 from shelfshift.operators.joins import lookup
 from shelfshift.operators.switching import PAIR
 from shelfshift.plans.catalog import scope_skus, scopes
-from shelfshift.plans.log_switching import Categories, LogSwitching
+from shelfshift.plans.log_switching import LogSwitching
 from shelfshift.plans.scope_results import ORDER_MODEL, publish, published_table, replace_scope_files, scope_files
 from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.inputs import CategoryInputs
@@ -40,45 +40,48 @@ class OrderSwitching:
     def scope(self) -> list[str]:
         return catalog.scope_columns(self.kind)
 
-    def lines(self) -> DataFrame:
-        skus = scope_skus(self.inputs, self.kind)
-        return baskets.lines_in_scope(self.inputs.extract("orders"), skus, self.inputs.period)
+    @cached_property
+    def _placed(self) -> DataFrame:
+        return baskets.placed_in(self.inputs.extract("orders"), self.inputs.period)
 
     @cached_property
-    def _lines(self) -> DataFrame:
-        unused = ["sku_type", "week_no"]
-        unused += [] if self.options.basket == "order" else ["sale_ord_tm"]
-        unused += [] if self.options.full_price_only else ["after_prefr_amount"]
-        return materialize(self.lines().drop(*unused), "lines")
+    def _skus(self) -> DataFrame:
+        return scope_skus(self.inputs, self.kind)
+
+    def lines(self) -> DataFrame:
+        return baskets.lines_of(self._placed, self._skus)
+
+    def head_skus(self) -> DataFrame:
+        return baskets.head_skus(self._placed, self._skus, self.scope, self.options.head_share)
 
     @cached_property
     def sku_items(self) -> DataFrame:
         """The best-selling SKUs of each scope, and the ``item_id`` that each stands for."""
         if self.options.head_share < 1:
-            skus = baskets.head_skus(self._lines, self.scope, self.options.head_share).select(*self.scope, SKU)
+            skus = self.head_skus().select(*self.scope, SKU)
         else:
-            skus = self._lines.select(*self.scope, SKU).distinct()
+            skus = self.lines().select(*self.scope, SKU).distinct()
         if self.kind.item_type == "sku":
             return materialize(skus.withColumn("item_id", F.col(SKU)), "sku-items")
         brands = catalog.first_brand(self.inputs.extract("attributes"), self.inputs.extract("brands"))
         return materialize(skus.join(brands, [CATEGORY, SKU]), "sku-items")
 
-    def _item_lines(self) -> DataFrame:
-        return lookup(self._lines, self.sku_items.select(SKU, "item_id"), [SKU])
+    def _head_lines(self) -> DataFrame:
+        return baskets.lines_of(self._placed, self.sku_items)
 
     @cached_property
     def basket_lines(self) -> DataFrame:
         """The regular customers' lines with basket numbers. Orders are counted before any line is left out."""
         options, keys = self.options, baskets.BASKET_KEYS[self.options.basket]
-        customers = baskets.regular_customers(self._lines, self.scope, options.min_orders, options.max_orders)
-        bought = baskets.purchases(self._item_lines())
+        customers = baskets.regular_customers(self.lines(), self.scope, options.min_orders, options.max_orders)
+        bought = baskets.purchases(self._head_lines())
         if options.full_price_only:
             bought = baskets.at_full_price(bought, options.full_price_share)
         kept = baskets.basket_lines(lookup(bought, customers, customers.columns, "left_semi"), self.scope, keys)
         return materialize(baskets.number_baskets(kept, self.scope, keys), "basket-lines")
 
-    def all_baskets(self, *carried: str) -> DataFrame:
-        return baskets.basket_items(self.basket_lines, self.scope, *carried)
+    def all_baskets(self, *of_basket: str) -> DataFrame:
+        return baskets.basket_items(self.basket_lines, self.scope, *of_basket)
 
     def order_counts(self) -> DataFrame:
         return baskets.order_counts(self.basket_lines, self.scope)
@@ -87,23 +90,23 @@ class OrderSwitching:
     def items(self) -> DataFrame:
         """The items that sell steadily enough, over all buyers, to get probabilities."""
         thresholds = self.options.min_sales, self.options.min_weeks
-        steady = baskets.steady_items(self._item_lines(), self.scope, self.inputs.period, *thresholds)
+        steady = baskets.steady_items(self._head_lines(), self.scope, self.inputs.period, *thresholds)
         switched_to = baskets.items_switched_to(self.basket_lines, self.scope)
         return materialize(steady.join(switched_to, switched_to.columns, "left_semi"), "items")
 
-    def _lines_of_items(self) -> DataFrame:
+    def _steady_basket_lines(self) -> DataFrame:
         return lookup(self.basket_lines, self.items, [*self.scope, "item_id"], "left_semi")
 
     def concentration(self) -> DataFrame:
-        return switching.customer_concentration(self._lines_of_items(), self.items, self.scope)
+        return switching.customer_concentration(self._steady_basket_lines(), self.items, self.scope)
 
     @cached_property
     def item_baskets(self) -> DataFrame:
         """The baskets' rows of those items, with ``comp_index``. Numbers and totals are of whole baskets."""
         if self.options.adjust_for_variety:
-            lines = self._lines_of_items().join(self.concentration(), ["user_id", *self.scope])
+            lines = self._steady_basket_lines().join(self.concentration(), ["user_id", *self.scope])
         else:
-            lines = self._lines_of_items().withColumn("comp_index", F.lit(0.0))
+            lines = self._steady_basket_lines().withColumn("comp_index", F.lit(0.0))
         return materialize(baskets.basket_items(lines, self.scope, "comp_index").drop("sale_qtty"), "baskets")
 
     @cached_property
@@ -128,26 +131,26 @@ class OrderSwitching:
         """Replace the four result files of every scope, and return the probabilities."""
         probabilities = self.labelled_probabilities()
         results = {
-            "switching_prob": lambda: probabilities,
-            "spendswitch": lambda: self._labelled(self.adjusted),
-            "sku_in_scope": self.sku_list,
-            "scope": lambda: scopes(self.inputs, self.kind),
+            "switching_prob": probabilities,
+            "spendswitch": self._labelled(self.adjusted),
+            "sku_in_scope": self.sku_list(),
+            "scope": scopes(self.inputs, self.kind),
         }
-
-        def write(result: str, rows: Callable[[], DataFrame]) -> None:
-            replace_scope_files(self.inputs, scope_files(out, result, self.kind), rows())
-
-        run_together(self.inputs.spark, (partial(write, result, rows) for result, rows in results.items()))
+        writes = [
+            partial(replace_scope_files, self.inputs, scope_files(out, result, self.kind), rows)
+            for result, rows in results.items()
+        ]
+        run_together(self.inputs.spark, writes)
         return probabilities
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return catalog.with_scope(rows, self.inputs.tree(), self.kind).withColumn("model", F.lit(ORDER_MODEL))
 
 
-def stored_self_switching(inputs: CategoryInputs, out: Location, kind: ScopeKind) -> DataFrame:
-    """Each SKU's self-switching from a finished run's files, a category's sub-scopes gathered in one."""
+def stored_switching(inputs: CategoryInputs, out: Location, kind: ScopeKind) -> DataFrame:
+    """The probabilities in a finished run's files, with a category's sub-scopes gathered into one table."""
     stored = scope_files(out, "switching_prob", kind).read(inputs.end_date, inputs.result_categories)
-    return switching.self_switching(stored.withColumnRenamed("cid3", CATEGORY))
+    return stored.withColumnRenamed("cid3", CATEGORY)
 
 
 def _analysis(spark: SparkSession, data_dir: str, run: Run, options: SwitchingOptions) -> OrderSwitching:
@@ -223,14 +226,14 @@ def publish_scope_results(
 def scope_order_lines(spark: SparkSession, data_dir: str, run: Run = Run(), seller: str = "all") -> DataFrame:
     """The order lines that switching analysis works on, with seller type, day and week."""
     lines = OrderSwitching(CategoryInputs.of(spark, data_dir, run), ScopeKind(seller)).lines()
-    when = ["sale_ord_tm", "sale_day", "week_no"]
+    when = ["sale_ord_tm", "sale_day", week_number("sale_day", run.period.start).alias("week_no")]
     amounts = ["sale_qtty", "before_prefr_amount", "after_prefr_amount"]
     return lines.select(CATEGORY, "user_id", "parent_sale_ord_id", SKU, "sku_type", *when, *amounts)
 
 
 def head_skus(spark: SparkSession, data_dir: str, run: Run = Run(), share: float = 0.8) -> DataFrame:
     """The best-selling SKUs that make up the first 80% of each category's quantity."""
-    return baskets.head_skus(scope_order_lines(spark, data_dir, run), [CATEGORY], share)
+    return _analysis(spark, data_dir, run, SwitchingOptions(head_share=share)).head_skus()
 
 
 def sku_in_scope(spark: SparkSession, data_dir: str, run: Run = Run(), kind: ScopeKind = ScopeKind()) -> DataFrame:

@@ -46,7 +46,7 @@ def model_log(inputs: CategoryInputs, out: Location) -> RunLog:
 
 
 def tuned_models(out: Location, end_date: date) -> Location:
-    """Holds one numbered folder per tuning run, with its best forest."""
+    """Holds one numbered folder per tuning run, with its best ``forest`` and the ``examples`` to apply it to."""
     return out / "models" / "profit_rate" / str(end_date)
 
 
@@ -149,11 +149,14 @@ def profit_model_tuning(
 ) -> DataFrame:
     """Search the profit-rate model's settings, save the best model, and return every trial's error."""
     inputs = CategoryInputs.of(spark, data_dir, run)
-    trials = forest.search(_examples(inputs, "profit_rate", options), options)
+    examples = _examples(inputs, "profit_rate", options)
+    trials = forest.search(examples, options)
     best = forest.best_trial(trials) if trials else None
     if best:
         models = tuned_models(output_folder(spark, out_dir), run.end_date)
-        best.forest.model.save((models / f"{len(models.names()):06d}").path)
+        version = models / f"{len(models.names()):06d}"
+        examples.write.parquet((version / "examples").path)
+        best.forest.model.save((version / "forest").path)
     rows = [(at, *astuple(trial.forest.settings), trial.mape, trial is best) for at, trial in enumerate(trials, 1)]
     fields = "trial int, num_trees int, max_depth int, min_leaf_size int, mape double, is_best boolean"
     literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

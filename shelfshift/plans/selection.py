@@ -22,7 +22,7 @@ from shelfshift.operators.candidates import (
 )
 from shelfshift.operators.decision_tree import decision_tree
 from shelfshift.plans.halo import LoyalHalo
-from shelfshift.plans.order_switching import OrderSwitching, stored_self_switching
+from shelfshift.plans.order_switching import OrderSwitching, stored_switching
 from shelfshift.plans.profit import predict, prediction_table
 from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.formats import PLAIN_TEXT_WITH_HEADER
@@ -73,7 +73,8 @@ def build_selection_input(
     rates = rates.withColumn("rate_source", F.expr("nvl2(observed_rate, 'observed', 'predicted')"))
     table = candidates.with_sales(table, inputs.estimates(), inputs.period.start)
     table = candidates.with_margins(table, rates)
-    table = candidates.with_switching(table, stored_self_switching(inputs, out, kind), inputs.estimates())
+    measured = switching.self_switching(stored_switching(inputs, out, kind))
+    table = candidates.with_switching(table, measured, inputs.estimates())
     table = candidates.with_attributes(table, inputs.extract("attributes"))
     figures = [*SALES_COLUMNS, *ATTRIBUTE_COLUMNS, *SWITCHING_COLUMNS, "rate_source", *MARGIN_COLUMNS]
     table = materialize(table.select(*CANDIDATE, "web_id", "sku_name", *figures, "attributes"), "selection")
@@ -190,7 +191,8 @@ def assortment_selection(
     earlier = [partial(analysis.run_with_switching, kind), partial(predict, inputs, out, "profit_rate", model)]
     halo_report, _ = run_together(spark, earlier)
     table = candidates.with_halo(build_selection_input(inputs, out, kind), halo_report)
-    decisions = materialize(assortment.choose_assortment(table, options), "assortment")
+    chosen = assortment.choose_assortment(table, stored_switching(inputs, out, kind), options)
+    decisions = materialize(chosen, "assortment")
     results = {"assortment": decisions, "assortment_impact": assortment.assortment_impact(decisions)}
     run_together(spark, (partial(_store, inputs, out / name, rows) for name, rows in results.items()))
     return decisions

@@ -6,12 +6,13 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from shelfshift.config import Categories
 from shelfshift.sources.run_log import FAILED, FINISHED, PARTIAL, Outcome, RunLog, describe_error
 
 log = logging.getLogger(__name__)
 
 # Does a stage's work for these categories; None stands for all of the run's.
-Work = Callable[[tuple[str, ...] | None], object]
+Work = Callable[[Categories], object]
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class StageRunner:
         unfinished = {**blocked, **failed}
         return self.run_log.record(name, Outcome(PARTIAL if unfinished else FINISHED, unfinished=unfinished))
 
-    def _attempt(self, name: str, work: Work, pending: tuple[str, ...] | None) -> Mapping[str, str]:
+    def _attempt(self, name: str, work: Work, pending: Categories) -> Mapping[str, str]:
         try:
             work(pending)
         except Exception as error:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
-from shelfshift.config import Period, Run
+from shelfshift.config import Categories, Period, Run
 from shelfshift.operators import catalog
 from shelfshift.operators.joins import lookup
 from shelfshift.sources.schemas import TABLES
@@ -53,7 +53,7 @@ class CategoryInputs:
 
     warehouse: Warehouse
     period: Period
-    categories: tuple[str, ...] | None = None
+    categories: Categories = None
     merged: bool = False
     staging: Location | None = None
     _extracts: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
@@ -71,7 +71,7 @@ class CategoryInputs:
         return self.period.end
 
     @property
-    def result_categories(self) -> tuple[str, ...] | None:
+    def result_categories(self) -> Categories:
         """The codes that this run's results are filed under, or None for all."""
         return (catalog.merged_code(self.categories),) if self.merged else self.categories
 

@@ -7,24 +7,36 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfshift.config import Period
+from shelfshift.config import Period, require
+from shelfshift.sources.formats import ORC, PARQUET, TabSeparated
 from shelfshift.sources.schemas import TABLES
 from shelfshift.storage import Location
 
+CATALOG_PREFIX = "catalog:"
+
+_FORMATS = {"parquet": PARQUET, "orc": ORC, "tsv": TabSeparated(header=True)}
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one ``<table>.parquet`` per table: a file, or a folder that may be split by ``dt``."""
+    """The input tables, always read with their declared schemas.
+
+    Attributes:
+        root: ``catalog:<database>``, or a folder with a ``<table>.parquet``, ``.orc`` or ``.tsv`` per
+            table. Each of those is a file, or a folder that may be partitioned by ``dt``.
+    """
 
     spark: SparkSession
     root: str
 
-    def _location(self, name: str) -> Location:
-        return Location(self.spark, str(self.root)) / f"{name}.parquet"
-
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self._location(name).path)
+        schema = StructType.fromDDL(TABLES[name])
+        if in_catalog := self._catalog_name(name):
+            return _conform(self.spark.table(in_catalog), schema)
+        extension = self._extension(name)
+        return _FORMATS[extension].read(self.spark.read, [self._location(name, extension).path], schema)
 
     def snapshot(self, name: str, day: date) -> DataFrame:
         return self.table(name).where(F.col("dt") == day)
@@ -43,11 +55,32 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        reader, schema = self.spark.readStream, StructType.fromDDL(TABLES[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        location = self._location(name)
+        if in_catalog := self._catalog_name(name):
+            return _conform(reader.table(in_catalog), schema)
+        extension = self._extension(name)
+        require(extension != "tsv", f"{name} must be Parquet or ORC to be read as a stream")
+        location = self._location(name, extension)
         if location.exists() and not location.is_folder():
             # File streams take a folder or a pattern, so a lone file is named by a pattern.
-            location = self._location(f"{{{name}}}")
-        return reader.parquet(location.path)
+            location = self._location(f"{{{name}}}", extension)
+        return reader.format(extension).schema(schema).load(location.path)
+
+    def _catalog_name(self, name: str) -> str | None:
+        root = str(self.root)
+        return f"{root.removeprefix(CATALOG_PREFIX)}.{name}" if root.startswith(CATALOG_PREFIX) else None
+
+    def _location(self, name: str, extension: str) -> Location:
+        return Location(self.spark, str(self.root)) / f"{name}.{extension}"
+
+    def _extension(self, name: str) -> str:
+        for extension in _FORMATS:
+            if self._location(name, extension).exists():
+                return extension
+        raise FileNotFoundError(f"{self.root} has no table {name}")
+
+
+def _conform(table: DataFrame, schema: StructType) -> DataFrame:
+    return table.select(*(F.col(field.name).cast(field.dataType) for field in schema))

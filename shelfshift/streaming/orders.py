@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.config import Run
 from shelfshift.functions.dates import calendar_day, week_number
-from shelfshift.functions.numbers import cents, sum_or_zero
+from shelfshift.functions.numbers import cents, money, sum_or_zero
 from shelfshift.functions.text import repair_nul
 from shelfshift.operators import baskets, customers, switching
 from shelfshift.operators.customers import ORDER_LINE_KEY
+from shelfshift.operators.joins import lookup
 from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.schemas import TABLES
@@ -122,7 +123,12 @@ def _signed_transitions(histories: DataFrame) -> DataFrame:
     """The transitions of basket histories, each counted with its history's ``sign``."""
     scope = [CATEGORY, "sign"]
     items = _merge_basket_items(histories, "sign")
-    numbered = materialize(baskets.number_baskets(items, scope, ["sale_day"]), "baskets")
+    # Resellers count here too, so only a customer's baskets, at most one a day, are numbered in a window.
+    basket = ["user_id", *scope, "sale_day"]
+    totals = items.groupBy(*basket).agg(F.sum("amount_cents").alias("amount_cents"))
+    numbers = baskets.number_baskets(totals, scope, ["sale_day"]).drop("amount")
+    joined = lookup(items, numbers, basket).withColumn("amount", money("amount_cents"))
+    numbered = materialize(joined.drop("sale_day", "amount_cents"), "baskets")
     return switching.basket_pairs(numbered, scope, [switching.NEXT_BASKET]).selectExpr(
         CATEGORY, *switching.PAIR, "sign AS transitions", f"CAST(sign * worth AS {_WORTH_TYPE}) AS spendswitch"
     )

@@ -51,7 +51,7 @@ def test_tuning_marks_and_saves_the_best_trial(spark, tiny, tmp_path):
     (best,) = [trial for trial in trials if trial.is_best]
     assert best == min(trials, key=lambda trial: (trial.mape, trial.trial))
     models = profit.tuned_models(Location(spark, str(tmp_path)), Run().end_date)
-    model = RandomForestRegressionModel.load((models / models.names()[-1]).path)
+    model = RandomForestRegressionModel.load((models / models.names()[-1] / "forest").path)
     assert (model.getNumTrees, model.getMaxDepth(), model.getMinInstancesPerNode()) == best[1:4]
 
 

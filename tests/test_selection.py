@@ -1,4 +1,5 @@
 import csv
+import math
 import random
 from collections import Counter, defaultdict
 from statistics import fmean
@@ -97,39 +98,47 @@ def test_every_candidate_gets_a_decision_and_impacts_add_up(spark, selected, sma
     assert {(row.web_id == 2, row.decision) for row in rows} == {
         (True, "add"), (True, "skip"), (False, "keep"), (False, "drop")
     }
+    for category in {row[CATEGORY] for row in rows}:
+        sales, skus = Counter(), Counter()
+        for row in rows:
+            if row[CATEGORY] == category:
+                sales[row.decision] += max(row.total_net_sales, 0)
+                skus[row.decision] += 1
+        assert sales["drop"] <= 0.05 * (sales["drop"] + sales["keep"]) and skus["add"] <= skus["drop"]
     impact = spark.read.parquet(str(folder / "assortment_impact")).collect()
     assert sum(row.dropped_skus for row in impact) == sum(row.decision == "drop" for row in rows)
     assert sum(row.margin_impact for row in impact) == pytest.approx(sum(row.margin_impact for row in rows))
 
 
-def test_assortment_keeps_what_is_useful_and_one_sku_per_subclass(spark):
+def test_assortment_swaps_the_least_useful_skus_within_the_budget(spark):
     columns = f"""
         {SKU} bigint, web_id int, subclass string, total_net_sales double, final_switching double,
         halo_factor double, profit_rate double"""
     rows = [
-        (1, 0, "milk", 1000.0, 0.5, 1.2, 10.0),
-        (2, 2, "milk", 1000.0, 0.3, 1.0, 10.0),
-        (3, 1, "milk", 5000.0, 0.01, 1.0, 10.0),
-        (4, 2, "milk/fresh", 100.0, 0.4, 1.0, None),
-        (5, None, "cheese", 100.0, 0.1, 1.0, 10.0),
-        (6, 0, "butter", 0.0, 0.9, 1.0, 10.0),
-        (7, 0, None, -10.0, 1.0, 1.0, 10.0),
+        (1, 0, "milk", 400.0, 0.5, 1.0, 10.0),
+        (2, 1, "milk", 450.0, 0.0, 1.0, 10.0),
+        (3, 0, "milk/fresh", 40.0, 0.1, 1.5, 10.0),
+        (4, None, None, 50.0, 0.2, 1.0, None),
+        (5, 0, "milk", 50.0, 0.4, 1.0, 10.0),
+        (6, 0, "cheese", 10.0, 0.1, 1.0, 10.0),
+        (7, 2, "milk", 100.0, 0.3, 1.0, 10.0),
+        (8, 2, "milk", 100.0, 0.05, 1.0, 10.0),
     ]
     candidates = frame(spark, columns, rows).selectExpr("*", f"'c' AS {CATEGORY}")
-    decisions = assortment.choose_assortment(candidates, AssortmentOptions(coverage=0.9, sales_weight=0))
+    moves = [("c", 3, 3, 0.2), ("c", 3, 4, 0.2), ("c", 3, 1, 0.6)]
+    switching = frame(spark, f"{CATEGORY} string, src_item_id bigint, dst_item_id bigint, switching_prob double", moves)
+    decisions = assortment.choose_assortment(candidates, switching, AssortmentOptions(0.1, sales_weight=0))
+    # The budget is 100. SKU 2 alone exceeds it, SKU 6 is the only cheese, and SKU 5 no longer fits.
     assert_same_rows(
-        decisions.select(SKU, "utility", "decision", "sales_impact"),
+        decisions.where("decision <> 'keep'").select(SKU, "utility", "decision", "sales_impact"),
         [
-            (1, 60.0, "keep", 0.0),
-            (2, 30.0, "add", 300.0),
-            (3, 5.0, "drop", -50.0),
-            (4, 4.0, "skip", 0.0),
-            (5, 1.0, "keep", 0.0),
-            (6, 0.0, "drop", 0.0),
-            (7, -1.0, "drop", 10.0),
+            (3, 0.6, "drop", -6 - 36 * 0.25),
+            (4, 1.0, "drop", -10 - 40 * 0.09),
+            (7, 3.0, "add", 30.0),
+            (8, 0.5, "skip", 0.0),
         ],
     )
-    assert_same_rows(assortment.assortment_impact(decisions), [("c", 2, 1, 3, 6090.0, 260.0, 26.0)])
+    assert_same_rows(assortment.assortment_impact(decisions), [("c", 4, 1, 2, 1000.0, 1.4, 0.14)])
 
 
 def grow_tree(skus, flows, options, path=()):
@@ -144,10 +153,13 @@ def grow_tree(skus, flows, options, path=()):
             left[source] += spend / total
             reached[target] += spend / total
             stayed += spend / total * (source == target)
-        return round(stayed - sum(left[value] * reached[value] for value in left), 9)
+        chance = min(sum(left[value] * reached[value] for value in left), 1)
+        noise = options.min_significance * math.sqrt(chance * (1 - chance) / len(inside))
+        return round(stayed - chance, 9) if stayed - chance >= max(options.min_gain, noise) else 0
 
-    best = max(sorted({name for values in skus.values() for name in values}), key=gain)
-    if len(path) == options.max_depth or len(inside) < options.min_transitions or gain(best) < options.min_gain:
+    may_split = len(path) < options.max_depth and len(inside) >= options.min_transitions
+    best = may_split and max(sorted({name for values in skus.values() for name in values}), key=gain)
+    if not (best and gain(best)):
         return {path: (len(skus), None)}
     nodes = {path: (len(skus), best)}
     for value in {values.get(best, "缺失") for values in skus.values()}:
@@ -185,12 +197,12 @@ def test_decision_tree_finds_the_planted_order_of_attributes(spark):
     assert [(node.depth, node.split_attr) for node in nodes if node[CATEGORY] == "bare"] == [(0, None)]
 
 
-def test_decision_trees_divide_all_switching_skus(spark, tiny):
-    nodes = selection.consumer_decision_tree(spark, tiny).collect()
+def test_decision_trees_divide_all_switching_skus(spark, small):
+    nodes = selection.consumer_decision_tree(spark, small).collect()
     in_children = Counter()
     for node in nodes:
         in_children[node.parent_id] += node.sku_count
-    assert in_children[None] == len(sql_rows(tiny, "switching_skus"))
+    assert in_children[None] == len(sql_rows(small, "switching_skus"))
     assert any(node.split_attr for node in nodes)
     for node in nodes:
         assert in_children[node.node_id] == (0 if node.split_attr is None else node.sku_count)

@@ -43,8 +43,9 @@ def test_plain_text_is_never_quoted(spark, folder, tmp_path):
     table = DatedTable(folder, "t string, n int", format=PLAIN_TEXT_WITH_HEADER)
     table.write(frame(spark, "t string, n int", [(value, None) for value in AWKWARD_TEXTS]), DAY)
     flattened = [value.translate(str.maketrans("\t\n\r", "   ")) for value in AWKWARD_TEXTS]
-    ((header, *lines),) = lines_of_files(tmp_path)
-    assert header == "t\tn" and sorted(lines) == sorted(f"{value}\t" for value in flattened)
+    files = lines_of_files(tmp_path)
+    assert {lines[0] for lines in files} == {"t\tn"}
+    assert sorted(line for lines in files for line in lines[1:]) == sorted(f"{value}\t" for value in flattened)
     assert_same_rows(table.read(DAY).drop("dt"), [(value or None, None) for value in flattened])
 
 
@@ -127,6 +128,23 @@ def test_scans_of_a_partitioned_warehouse_are_pruned(spark, tiny, tmp_path):
     assert "PartitionFilters: [dt" in latest._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("extension", "file_format"), [("orc", ORC), ("tsv", TabSeparated(header=True))])
+def test_a_warehouse_table_may_be_orc_or_text(spark, tiny, tmp_path, extension, file_format):
+    lines = Warehouse(spark, tiny).table("order_lines")
+    encoded = lines.select(*file_format.encode(lines.schema))
+    file_format.writer(encoded).save(str(tmp_path / f"order_lines.{extension}"))
+    assert_same_rows(Warehouse(spark, str(tmp_path)).table("order_lines"), lines)
+    with pytest.raises(FileNotFoundError, match="page_views"):
+        Warehouse(spark, str(tmp_path)).table("page_views")
+
+
+def test_a_warehouse_may_be_a_catalog_database(spark, tiny):
+    shops = Warehouse(spark, tiny).table("shop_snapshots")
+    shops.withColumns({"dt": F.col("dt").cast("string"), "extra": F.lit(1)}).createGlobalTempView("shop_snapshots")
+    snapshot = Warehouse(spark, "catalog:global_temp").snapshot("shop_snapshots", DAY)
+    assert_same_rows(snapshot, shops.where(F.col("dt") == DAY))
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     kept = scratch.materialize(spark.range(3), "kept")
     with scratch.scratch_scope(spark):
