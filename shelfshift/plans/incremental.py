@@ -143,7 +143,7 @@ def shop_substitution_rolling(
 
     if not state.pairs.has(str(base_date)):
         if not substitution_table(out).is_finished(base_date):
-            shop_substitution_daily(spark, data_dir, base_date, out.path)
+            shop_substitution_daily(spark, data_dir, base_date, out_dir=out.path)
         window = Period.before(base_date, CLICK_LOG_DAYS)
         state.sessions.apply(str(base_date), top_shop_views(warehouse, window, base_date))
         stored = substitution_table(out).read(base_date).where("from_shop_id <= to_shop_id")

@@ -54,11 +54,12 @@ class LogSwitching:
     def view_counts(self) -> DataFrame:
         loaded = self.inputs.warehouse.loads("page_views", Period.before(self.run_date, CLICK_LOG_DAYS))
         views = browsing.session_views(self.inputs.in_categories(loaded)).where("user_log_acct IS NOT NULL")
-        return browsing.count_views(lookup(views, self.sku_items(), [CATEGORY, SKU]), self.session)
+        of_items = lookup(views, self.sku_items(), [CATEGORY, SKU])
+        return materialize(browsing.count_views(of_items, self.session), "view-counts")
 
     def probabilities(self) -> DataFrame:
-        counts = materialize(self.view_counts(), "view-counts")
-        return browsing.view_switching(browsing.view_pairs(counts, self.session, self.scope), self.scope)
+        pairs = browsing.view_pairs(self.view_counts(), self.session, self.scope)
+        return browsing.view_switching(pairs, self.scope)
 
     def run(self, out: Location) -> DataFrame:
         """Replace the scopes' files, and return the probabilities."""

@@ -129,22 +129,27 @@ class OrderSwitching:
 
     def run(self, out: Location) -> DataFrame:
         """Replace the four result files of every scope, and return the probabilities."""
+
+        def write(result: str, rows: DataFrame) -> None:
+            replace_scope_files(self.inputs, scope_files(out, result, self.kind), rows)
+
+        run_together(self.inputs.spark, [lambda: self.adjusted, lambda: write("scope", self._scopes)])
         probabilities = self.labelled_probabilities()
-        results = {
-            "switching_prob": probabilities,
-            "spendswitch": self._labelled(self.adjusted),
-            "sku_in_scope": self.sku_list(),
-            "scope": scopes(self.inputs, self.kind),
-        }
         writes = [
-            partial(replace_scope_files, self.inputs, scope_files(out, result, self.kind), rows)
-            for result, rows in results.items()
+            lambda: write("switching_prob", probabilities),
+            lambda: write("spendswitch", self._labelled(self.adjusted)),
+            lambda: write("sku_in_scope", self.sku_list()),
         ]
         run_together(self.inputs.spark, writes)
         return probabilities
 
+    @cached_property
+    def _scopes(self) -> DataFrame:
+        return materialize(scopes(self.inputs, self.kind), "scopes")
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return catalog.with_scope(rows, self.inputs.tree(), self.kind).withColumn("model", F.lit(ORDER_MODEL))
+        labels = self._scopes.selectExpr(*self.scope, "scope_id", "item_type", f"'{ORDER_MODEL}' AS model")
+        return lookup(rows, labels, self.scope)
 
 
 def stored_switching(inputs: CategoryInputs, out: Location, kind: ScopeKind) -> DataFrame:

@@ -25,12 +25,13 @@ BEST_SELLER_MONTH = Period(date(2017, 5, 1), date(2017, 5, 31))
 BEST_SELLER_SHARE = 0.8
 
 
-def substitution_table(out: Location) -> DatedTable:
+def substitution_table(out: Location, exclude_self: bool = False) -> DatedTable:
     columns = """
         from_shop_id string, from_shop_name string, from_shop_url string,
         to_shop_id string, to_shop_name string, to_shop_url string,
         page_views_switch bigint, from_shop_total_switch bigint, switch_prob double"""
-    return DatedTable(out / "shop_substitution", columns, format=ORC)
+    name = "shop_substitution_to_others" if exclude_self else "shop_substitution"
+    return DatedTable(out / name, columns, format=ORC)
 
 
 def overlap_table(out: Location) -> DatedTable:
@@ -64,9 +65,10 @@ def volume_neighbours(
     return shops.volume_neighbours(sums, max_rank_gap)
 
 
-def _substitution(warehouse: Warehouse, run_date: date) -> DataFrame:
+def _substitution(warehouse: Warehouse, run_date: date, exclude_self: bool = False) -> DataFrame:
     counts = top_shop_views(warehouse, Period.before(run_date, CLICK_LOG_DAYS), run_date)
-    return shops.shop_substitution(browsing.view_pairs(materialize(counts, "view-counts"), shops.SHOP_SESSION))
+    pairs = browsing.view_pairs(materialize(counts, "view-counts"), shops.SHOP_SESSION)
+    return shops.shop_substitution(pairs, exclude_self)
 
 
 def _current_matches(warehouse: Warehouse, base_date: date) -> DataFrame:
@@ -80,15 +82,23 @@ def _store_day(table: DatedTable, rows: DataFrame, day: date) -> DataFrame:
 
 
 def shop_substitution_daily(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    exclude_self: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """How strongly top shops replace each other, from the sessions of the 91 days before the run date."""
+    """How strongly top shops replace each other, from the sessions of the 91 days before the run date.
+
+    A shop also pairs with itself, which measures how well it holds its visitors. With ``exclude_self``
+    it does not, and the result goes to a table of its own.
+    """
     warehouse = Warehouse(spark, data_dir)
     details = shops.shop_details(warehouse.snapshot("shop_snapshots", run_date))
-    pairs = _substitution(warehouse, run_date)
+    pairs = _substitution(warehouse, run_date, exclude_self)
     for side in ("from_shop", "to_shop"):
         pairs = lookup(pairs, details.toDF(f"{side}_id", f"{side}_name", f"{side}_url"), [f"{side}_id"], "left")
-    return _store_day(substitution_table(output_folder(spark, out_dir)), pairs, run_date)
+    return _store_day(substitution_table(output_folder(spark, out_dir), exclude_self), pairs, run_date)
 
 
 def shop_spu_overlap_daily(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -43,7 +44,8 @@ class RunLog:
 
     def record(self, step: str, outcome: Outcome) -> Outcome:
         folder = self.location / step
-        (folder / f"{len(folder.names()):06d}.json").write_text(json.dumps(asdict(outcome)))
+        # Runs for other categories may log the same step at the same time, so the number alone is not unique.
+        (folder / f"{len(folder.names()):06d}-{uuid.uuid4().hex}.json").write_text(json.dumps(asdict(outcome)))
         level = logging.ERROR if outcome.status in (FAILED, PARTIAL) else logging.INFO
         log.log(level, "%s %s %s", step, outcome.status, outcome.unfinished or outcome.detail)
         return outcome

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
+from shelfshift.concurrency import run_together
 from shelfshift.functions.text import folder_key, folder_name, folder_text
 from shelfshift.sources.formats import PARQUET, FileFormat
 from shelfshift.storage import Location
@@ -61,10 +62,8 @@ class DatedTable:
         """``replace`` for several dates at once; the rows carry their own date column."""
         earlier = {folder: folder.names() for day in days for folder in self._partitions(day, categories)}
         self._write(rows)
-        for folder, files in earlier.items():
-            if files and folder.names() == files:
-                nothing = _no_rows(self.location.spark, self._fields).select(*self.format.encode(self._fields))
-                self.format.writer(nothing).mode("overwrite").save(folder.path)
+        stale = [folder for folder, files in earlier.items() if files and folder.names() == files]
+        run_together(self.location.spark, (partial(self._write_no_rows, folder) for folder in stale))
 
     def read(self, day: date, categories: Sequence[str] | None = None) -> DataFrame:
         """The date's rows, or none if it was never written. Other dates are not even listed."""
@@ -96,6 +95,10 @@ class DatedTable:
         writer = self.format.writer(self._arranged(rows)).partitionBy(self.date_column, *self.by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
 
+    def _write_no_rows(self, partition: Location) -> None:
+        nothing = _no_rows(self.location.spark, self._fields).select(*self.format.encode(self._fields))
+        self.format.writer(nothing).mode("overwrite").save(partition.path)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in stored form, spread so that a small partition gets one file and a hot one many."""
         partitions = [self.date_column, *self.by]
