@@ -74,7 +74,8 @@ def choose_assortment(
 def _drops(own: DataFrame, budget: float) -> DataFrame:
     """The least useful SKUs within the budget. Each subclass that sells keeps its most useful one."""
     own = own.withColumn("need", clean_attribute_value(F.col("subclass")))
-    anchor = F.expr(f"max_by({SKU}, (utility_cents, {SKU})) FILTER (WHERE sales_cents > 0) AS anchor")
+    sells = "sales_cents > 0 AND need IS NOT NULL"
+    anchor = F.expr(f"max_by({SKU}, (utility_cents, {SKU})) FILTER (WHERE {sells}) AS anchor")
     anchored = with_group_totals(own, [CATEGORY, "need"], anchor)
     current = own.groupBy(CATEGORY).agg(F.sum("sales_cents").alias("current_cents"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, MISSING, SKU
 from shelfshift.config import TreeOptions
+from shelfshift.functions.numbers import sum_cents
 from shelfshift.functions.text import clean_attribute_value
 from shelfshift.operators.attributes import mapped_attribute_names
 from shelfshift.operators.dedupe import keep_first
@@ -22,6 +23,7 @@ from shelfshift.operators.joins import lookup
 from shelfshift.scratch import materialize
 
 _NODE = [CATEGORY, "node_id"]
+_SPLIT_COLUMNS = ("split_attr", "stay_share", "chance_share")
 
 
 def decision_tree(skus: DataFrame, switched: DataFrame, options: TreeOptions = TreeOptions()) -> DataFrame:
@@ -31,75 +33,82 @@ def decision_tree(skus: DataFrame, switched: DataFrame, options: TreeOptions = T
     A node holds the SKUs of its parent whose ``attr_name`` is ``attr_value``. ``split_attr`` is the
     attribute that divides it further, with its ``stay_share`` and ``chance_share``; null in a leaf.
     """
-    root = F.xxhash64(CATEGORY)
-    members = materialize(skus.select(CATEGORY, SKU, "attributes", "sale_amount"), "tree-skus").withColumns(
-        {
-            "node_id": root,
-            "parent_id": F.lit(None).cast("long"),
-            "attr_name": F.lit(None).cast("string"),
-            "attr_value": F.lit(None).cast("string"),
-        }
-    )
-    names = mapped_attribute_names(members)
-    flows = switched.where("from_item_id <> item_id")
-    for item, attributes in (("from_item_id", "source"), ("item_id", "target")):
-        ends = members.select(SKU, "attributes").toDF(item, attributes)
-        flows = lookup(flows, ends, [item])
-    flows = flows.select(CATEGORY, root.alias("node_id"), "source", "target", "transitions", "spendswitch_ad")
-
-    levels = []
+    members = materialize(_root_members(skus), "tree-skus")
+    flows, levels = _root_flows(switched, members), []
     for depth in range(options.max_depth):
         flows = materialize(flows, "tree-flows")
-        splits = materialize(_best_splits(flows, names, options), "tree-splits")
-        levels.append(_nodes(members, depth).join(splits, _NODE, "left"))
-        chosen = splits.select(*_NODE, "split_attr")
-        members = _moved_to_children(lookup(members, chosen, _NODE))
-        within_child = lookup(flows, chosen, _NODE).where(_value("source") == _value("target"))
-        flows = within_child.withColumn("node_id", _child_id("source")).drop("split_attr")
+        splits = materialize(_best_splits(flows, options), "tree-splits")
+        members = lookup(members, splits, _NODE, "left").withColumn("split_attr", F.expr("names[slot]"))
+        levels.append(_nodes(members, depth, *_SPLIT_COLUMNS))
+        members = _moved_to_children(members)
+        within_child = lookup(flows, splits, _NODE).where("source[slot] = target[slot]")
+        flows = within_child.withColumn("node_id", F.expr("xxhash64(node_id, source[slot])")).select(*flows.columns)
     inner = reduce(DataFrame.unionByName, levels)
     return inner.unionByName(_nodes(members, options.max_depth), allowMissingColumns=True)
 
 
-def _value(attributes: str) -> Column:
-    return F.coalesce(clean_attribute_value(F.try_element_at(attributes, F.col("split_attr"))), F.lit(MISSING))
+def _root_members(skus: DataFrame) -> DataFrame:
+    """The SKUs in their root nodes, with one clean value for each of their category's attribute ``names``."""
+
+    def value_of(name: Column) -> Column:
+        return F.coalesce(clean_attribute_value(F.try_element_at("attributes", name)), F.lit(MISSING))
+
+    return lookup(skus, mapped_attribute_names(skus), [CATEGORY], "left").select(
+        CATEGORY,
+        SKU,
+        "sale_amount",
+        "names",
+        F.transform("names", value_of).alias("labels"),
+        F.xxhash64(CATEGORY).alias("node_id"),
+        *map(F.expr, ["bigint(null) AS parent_id", "string(null) AS attr_name", "string(null) AS attr_value"]),
+    )
 
 
-def _child_id(attributes: str) -> Column:
-    return F.xxhash64("node_id", _value(attributes))
+def _root_flows(switched: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of different SKUs. There are many, so they carry only the hashes of their ends' values."""
+    ends = members.select(SKU, F.transform("labels", lambda label: F.xxhash64(label)))
+    flows = lookup(switched.where("from_item_id <> item_id"), ends.toDF("from_item_id", "source"), ["from_item_id"])
+    return lookup(flows, ends.toDF("item_id", "target"), ["item_id"]).select(
+        CATEGORY, F.xxhash64(CATEGORY).alias("node_id"), "source", "target", "transitions", "spendswitch_ad"
+    )
 
 
 def _moved_to_children(members: DataFrame) -> DataFrame:
     child = {
-        "node_id": _child_id("attributes"),
+        "node_id": F.expr("xxhash64(node_id, xxhash64(labels[slot]))"),
         "parent_id": F.col("node_id"),
         "attr_name": F.col("split_attr"),
-        "attr_value": _value("attributes"),
+        "attr_value": F.expr("labels[slot]"),
     }
-    return members.withColumns(child).drop("split_attr")
+    return members.where("slot IS NOT NULL").withColumns(child).drop("slot", *_SPLIT_COLUMNS)
 
 
-def _nodes(members: DataFrame, depth: int) -> DataFrame:
+def _nodes(members: DataFrame, depth: int, *of_node: str) -> DataFrame:
     by_node = members.groupBy(*_NODE, "parent_id", F.lit(depth).alias("depth"), "attr_name", "attr_value")
-    return by_node.agg(F.count("*").alias("sku_count"), F.round(F.sum("sale_amount"), 2).alias("sale_amount"))
+    return by_node.agg(
+        F.count("*").alias("sku_count"),
+        (sum_cents("sale_amount") / 100).alias("sale_amount"),
+        *(F.max(name).alias(name) for name in of_node),
+    )
 
 
-def _best_splits(flows: DataFrame, names: DataFrame, options: TreeOptions) -> DataFrame:
-    tried = lookup(flows, names, [CATEGORY]).withColumn("split_attr", F.explode("names"))
-    ends = tried.withColumns({"left": _value("source"), "reached": _value("target")}).selectExpr(
+def _best_splits(flows: DataFrame, options: TreeOptions) -> DataFrame:
+    """For each node that is worth splitting, the ``slot`` of its best attribute among the category's."""
+    ends = flows.selectExpr("*", "posexplode(source) AS (slot, origin)").selectExpr(
         *_NODE,
-        "split_attr",
+        "slot",
         "transitions",
         "spendswitch_ad AS spend",
-        "left = reached AS stays",
-        "stack(2, left, true, reached, false) AS (value, is_source)",
+        "origin = target[slot] AS stays",
+        "stack(2, origin, true, target[slot], false) AS (value, is_source)",
     )
-    values = ends.groupBy(*_NODE, "split_attr", "value").agg(
+    values = ends.groupBy(*_NODE, "slot", "value").agg(
         F.expr("sum(if(is_source, transitions, 0)) AS transitions"),
         F.expr("sum(if(is_source, spend, 0)) AS outflow"),
         F.expr("sum(if(is_source, 0, spend)) AS inflow"),
         F.expr("sum(if(is_source AND stays, spend, 0)) AS stayed"),
     )
-    scores = values.groupBy(*_NODE, "split_attr").agg(
+    scores = values.groupBy(*_NODE, "slot").agg(
         F.sum("transitions").alias("transitions"),
         F.expr("try_divide(sum(stayed), sum(outflow)) AS stay_share"),
         F.expr("try_divide(sum(outflow * inflow), pow(sum(outflow), 2)) AS chance_share"),
@@ -109,4 +118,4 @@ def _best_splits(flows: DataFrame, names: DataFrame, options: TreeOptions) -> Da
     standard_error = F.expr("sqrt(greatest(chance_share * (1 - chance_share), 0) / transitions)")
     needed_gain = F.greatest(F.lit(options.min_gain), options.min_significance * standard_error)
     useful = scores.where((F.col("transitions") >= options.min_transitions) & (-F.col("loss") >= needed_gain))
-    return keep_first(useful, _NODE, ["loss", "split_attr"]).drop("transitions", "loss")
+    return keep_first(useful, _NODE, ["loss", "slot"]).drop("transitions", "loss")

@@ -22,8 +22,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) -> DataFrame:
-    """Put aggregates of its group beside each row; they are null where a group column is.
+    """Put aggregates of its group beside each row, as a window would, but without a task per group.
 
-    A window would do the same, but by sending every group through a single task.
+    The join is a ``lookup`` in which nulls are equal. Spark then adds no null filter to one side only,
+    so both sides can share the shuffles that produce ``rows``.
     """
-    return lookup(rows, rows.groupBy(*group).agg(*totals), group, "left")
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*group))
+    renamed = {name: f"_group_{name}" for name in ("_key_hash", *group)}
+    table = rows.groupBy(*group).agg(*totals).withColumn("_key_hash", F.xxhash64(*group))
+    same_group = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return hashed.join(table.withColumnsRenamed(renamed), same_group, "left").drop("_key_hash", *renamed.values())

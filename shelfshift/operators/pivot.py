@@ -28,12 +28,12 @@ def column_names(names: Iterable[str], taken: Sequence[str] = ()) -> dict[str, s
     return columns
 
 
-def spread(rows: DataFrame, map_column: str) -> DataFrame:
-    """Replace a map column by one column per key found in the data, in key order."""
+def spread(rows: DataFrame, map_column: str, reserved: Sequence[str] = ()) -> DataFrame:
+    """Replace a map column by one column per key found in the data, in key order, avoiding ``reserved`` names."""
     keys = rows.select(F.explode(F.map_keys(map_column))).distinct().take(MAX_COLUMNS + 1)
     require(len(keys) <= MAX_COLUMNS, f"{map_column} has over {MAX_COLUMNS} names; choose fewer categories")
     kept = [name for name in rows.columns if name != map_column]
-    columns = column_names(sorted(key for (key,) in keys), kept)
+    columns = column_names(sorted(key for (key,) in keys), [*kept, *reserved])
     return rows.select(
         *kept, *(F.try_element_at(map_column, F.lit(key)).alias(column) for key, column in columns.items())
     )

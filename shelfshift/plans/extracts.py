@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, CATEGORY_LEVELS, GUEST, SKU
 from shelfshift.concurrency import run_together
-from shelfshift.config import CLICK_LOG_DAYS, RUN_DATE, Period, Run
+from shelfshift.config import CLICK_LOG_DAYS, REPORT_DATE, RUN_DATE, Period, Run
 from shelfshift.operators import browsing, catalog, profiling
 from shelfshift.scratch import output_folder
 from shelfshift.sources.formats import PLAIN_TEXT_WITH_HEADER
@@ -61,7 +61,7 @@ def _stage_extract(inputs: CategoryInputs, out: Location, name: str) -> None:
             table.replace(rows.withColumn(FILED_UNDER, F.lit(SHARED_CATEGORY)), day)
             table.mark_finished(day)
         else:
-            table.replace(rows.withColumn(FILED_UNDER, F.col(CATEGORY)), day, inputs.result_categories)
+            inputs.store(table, rows.withColumn(FILED_UNDER, F.col(CATEGORY)))
     except Exception as error:
         run_log.record(name, Outcome(FAILED, describe_error(error)))
         raise
@@ -92,20 +92,21 @@ def extract_orders(
     inputs = CategoryInputs.of(spark, data_dir, run)
     location = output_folder(spark, out_dir) / "order_extract"
     table = DatedTable(location, _ORDER_EXTRACT, by=(CATEGORY,), date_column="end_date", bulk=True)
-    table.replace(inputs.extract("orders"), run.end_date, inputs.result_categories)
-    return table.read(run.end_date, inputs.result_categories).drop("end_date")
+    inputs.store(table, inputs.extract("orders"))
+    return inputs.stored(table).drop("end_date")
 
 
 def extract_sku_types(
     spark: SparkSession, data_dir: str, run: Run = Run(), out_dir: str | None = None
 ) -> DataFrame:
     """Export the SKU snapshot with seller types as unquoted text, and return it as read back."""
-    snapshot = CategoryInputs.of(spark, data_dir, run).extract("skus").where(F.col(CATEGORY) != "")
-    skus = snapshot.select(SKU, "sku_name", "sku_status_cd", "wt", "spu_id", CATEGORY, "dt", catalog.seller_type())
+    inputs = CategoryInputs.of(spark, data_dir, run)
     location = output_folder(spark, out_dir) / "sku_export"
-    table = DatedTable(location, _SKU_EXPORT, format=PLAIN_TEXT_WITH_HEADER, date_column="end_date")
-    table.replace(skus.distinct(), run.end_date)
-    return table.read(run.end_date).drop("end_date")
+    table = DatedTable(location, _SKU_EXPORT, (FILED_UNDER,), PLAIN_TEXT_WITH_HEADER, date_column="end_date")
+    columns = [SKU, "sku_name", "sku_status_cd", "wt", "spu_id", CATEGORY, "dt", catalog.seller_type()]
+    skus = inputs.extract("skus").where(F.col(CATEGORY) != "").select(*columns).distinct()
+    inputs.store(table, skus.withColumn(FILED_UNDER, F.col(CATEGORY)))
+    return inputs.stored(table).drop("end_date", FILED_UNDER)
 
 
 def extract_click_log(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -117,7 +118,7 @@ def extract_click_log(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     )
 
 
-def input_quality_report(spark: SparkSession, data_dir: str, sku_date: date = Run().end_date) -> DataFrame:
+def input_quality_report(spark: SparkSession, data_dir: str, sku_date: date = REPORT_DATE) -> DataFrame:
     """Per load day, the order and view rows that the jobs would drop, count twice or get late."""
     warehouse = Warehouse(spark, data_dir)
     snapshot = warehouse.snapshot("sku_snapshots", sku_date)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfshift.codes import CATEGORY
 from shelfshift.config import Run
 from shelfshift.operators import attributes, pivot, prices
 from shelfshift.operators.attributes import PRODUCT
@@ -22,7 +23,7 @@ def _described(inputs: CategoryInputs) -> DataFrame:
 
 
 def _wide(described: DataFrame) -> DataFrame:
-    return pivot.spread(described.select(*PRODUCT, "web_id", "attributes"), "attributes")
+    return pivot.spread(described.select(*PRODUCT, "web_id", "attributes"), "attributes", reserved=["dt"])
 
 
 def _prices(inputs: CategoryInputs) -> DataFrame:
@@ -44,10 +45,10 @@ def attribute_matrix(
     spark: SparkSession, data_dir: str, run: Run = Run(), out_dir: str | None = None
 ) -> DataFrame:
     """The SKU-by-attribute matrix without sparsely described SKUs. Returned long, and stored wide."""
-    described = _described(CategoryInputs.of(spark, data_dir, run))
+    inputs = CategoryInputs.of(spark, data_dir, run)
+    described = _described(inputs)
     wide = _wide(described)
-    table = DatedTable(output_folder(spark, out_dir) / "attribute_matrix", wide.schema.toDDL(), date_column="end_date")
-    table.replace(wide, run.end_date)
+    inputs.store(DatedTable.like(wide, output_folder(spark, out_dir) / "attribute_matrix", CATEGORY), wide)
     return attributes.attribute_matrix(described)
 
 

@@ -24,7 +24,7 @@ from shelfshift.plans.profit import predict, prediction_table
 from shelfshift.plans.scope_results import publish, published_table
 from shelfshift.plans.selection import build_selection_input, selection_table
 from shelfshift.plans.stages import StageRunner
-from shelfshift.scratch import output_folder
+from shelfshift.scratch import output_folder, scratch_scope
 from shelfshift.sources.inputs import EXTRACTS, SHARED_EXTRACT, CategoryInputs
 from shelfshift.sources.run_log import Outcome, RunLog
 from shelfshift.sources.tables import DatedTable
@@ -83,7 +83,7 @@ class MonthlyRun:
         }
 
         def items(table: DatedTable, name: str, category: str, item: str) -> DataFrame:
-            stored = table.read(self.inputs.end_date, self.inputs.result_categories)
+            stored = self.inputs.stored(table)
             return stored.selectExpr(name, category, "dt", item).toDF("result_name", CATEGORY, "dt", "item")
 
         by_item_type = "'order_switching_' || substring_index(scope_id, '_', -1)"
@@ -100,7 +100,8 @@ class MonthlyRun:
     def _stage(self, name: str, action: Callable[[CategoryInputs], object], *after: Outcome) -> Outcome:
         def work(categories: Categories) -> None:
             inputs = self._staged_inputs
-            action(inputs if categories is None else replace(inputs, categories=categories))
+            with scratch_scope(inputs.spark):
+                action(inputs if categories is None else replace(inputs, categories=categories))
 
         return StageRunner(self.run_log, self._separable_categories).run(name, work, after)
 
@@ -124,8 +125,7 @@ class MonthlyRun:
         LoyalHalo(inputs, self.halo, self.out).run(self.kind)
 
     def _all_halo(self, inputs: CategoryInputs) -> None:
-        report = loyal_halo_table(self.out).read(inputs.end_date, inputs.result_categories)
-        store_all_halo(inputs, self.out, report)
+        store_all_halo(inputs, self.out, inputs.stored(loyal_halo_table(self.out)))
 
     def _selection_input(self, inputs: CategoryInputs) -> None:
         build_selection_input(inputs, self.out, self.kind)

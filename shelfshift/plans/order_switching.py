@@ -154,8 +154,7 @@ class OrderSwitching:
 
 def stored_switching(inputs: CategoryInputs, out: Location, kind: ScopeKind) -> DataFrame:
     """The probabilities in a finished run's files, with a category's sub-scopes gathered into one table."""
-    stored = scope_files(out, "switching_prob", kind).read(inputs.end_date, inputs.result_categories)
-    return stored.withColumnRenamed("cid3", CATEGORY)
+    return inputs.stored(scope_files(out, "switching_prob", kind)).withColumnRenamed("cid3", CATEGORY)
 
 
 def _analysis(spark: SparkSession, data_dir: str, run: Run, options: SwitchingOptions) -> OrderSwitching:
@@ -225,7 +224,7 @@ def publish_scope_results(
         analyses = (OrderSwitching(inputs, ScopeKind(item_type=item_type)) for item_type in ITEM_TYPES)
         run_together(spark, (partial(analysis.run, out) for analysis in analyses))
     publish(out, run.end_date, inputs.result_categories)
-    return published_table(out, "switching_prob").read(run.end_date, inputs.result_categories)
+    return inputs.stored(published_table(out, "switching_prob"))
 
 
 def scope_order_lines(spark: SparkSession, data_dir: str, run: Run = Run(), seller: str = "all") -> DataFrame:

@@ -92,8 +92,7 @@ def predict(inputs: CategoryInputs, out: Location, figure: str, options: ModelOp
     result = materialize(combined.where(F.col(figure).isNotNull()), figure)
 
     targets = (prediction_table(out, figure), prediction_files(out, figure))
-    writes = (partial(target.replace, result, inputs.end_date, inputs.result_categories) for target in targets)
-    run_together(inputs.spark, writes)
+    run_together(inputs.spark, (partial(inputs.store, target, result) for target in targets))
     return result
 
 

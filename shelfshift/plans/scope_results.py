@@ -45,7 +45,7 @@ def scope_files(out: Location, result: str, kind: ScopeKind, model: str = ORDER_
 
 
 def replace_scope_files(inputs: CategoryInputs, files: DatedTable, rows: DataFrame) -> None:
-    files.replace(rows.withColumn("cid3", F.col(CATEGORY)), inputs.end_date, inputs.result_categories)
+    inputs.store(files, rows.withColumn("cid3", F.col(CATEGORY)))
 
 
 def published_table(out: Location, result: str) -> DatedTable:

@@ -49,14 +49,6 @@ def site_rate_files(out: Location) -> DatedTable:
     return DatedTable(out / "reports" / "site_profit_rates", columns, (CATEGORY,), PLAIN_TEXT_WITH_HEADER)
 
 
-def _replace(inputs: CategoryInputs, table: DatedTable, rows: DataFrame) -> None:
-    table.replace(rows, inputs.end_date, inputs.result_categories)
-
-
-def _store(inputs: CategoryInputs, location: Location, rows: DataFrame) -> None:
-    _replace(inputs, DatedTable(location, rows.drop(CATEGORY).schema.toDDL(), by=(CATEGORY,)), rows)
-
-
 def _eligible(inputs: CategoryInputs) -> DataFrame:
     return candidates.eligible(inputs.current_candidates(), inputs.extract("skus"))
 
@@ -69,7 +61,7 @@ def build_selection_input(
     if subclass is not None:
         members = catalog.subclass_members(inputs.extract("attributes")).where(F.col("subclass") == subclass)
         table = table.join(members, CANDIDATE, "left_semi")
-    rates = prediction_table(out, "profit_rate").read(inputs.end_date, inputs.result_categories)
+    rates = inputs.stored(prediction_table(out, "profit_rate"))
     rates = rates.withColumn("rate_source", F.expr("nvl2(observed_rate, 'observed', 'predicted')"))
     table = candidates.with_sales(table, inputs.estimates(), inputs.period.start)
     table = candidates.with_margins(table, rates)
@@ -84,8 +76,8 @@ def build_selection_input(
     names, report = attribute_names(inputs.extract("attributes")), target / "reports" / "selection_input"
     writes = [
         partial(write_wide_text, table, names, report, inputs.end_date, inputs.result_categories),
-        partial(_replace, inputs, selection_table(target), table),
-        partial(_replace, inputs, site_rate_files(target), candidates.site_mean_rates(table)),
+        partial(inputs.store, selection_table(target), table),
+        partial(inputs.store, site_rate_files(target), candidates.site_mean_rates(table)),
     ]
     run_together(inputs.spark, writes)
     return table.drop("attributes")
@@ -169,7 +161,7 @@ def consumer_decision_tree(
     skus = analysis.items.withColumnRenamed("item_id", SKU)
     described = skus.join(candidates.latest_attributes(inputs.extract("attributes")), CANDIDATE, "left")
     nodes = materialize(decision_tree(described, analysis.adjusted, options), "tree")
-    _store(inputs, output_folder(spark, out_dir) / "decision_tree", nodes)
+    inputs.store(DatedTable.like(nodes, output_folder(spark, out_dir) / "decision_tree", CATEGORY), nodes)
     return nodes
 
 
@@ -190,9 +182,10 @@ def assortment_selection(
     analysis = LoyalHalo(inputs, halo, out)
     earlier = [partial(analysis.run_with_switching, kind), partial(predict, inputs, out, "profit_rate", model)]
     halo_report, _ = run_together(spark, earlier)
-    table = candidates.with_halo(build_selection_input(inputs, out, kind), halo_report)
-    chosen = assortment.choose_assortment(table, stored_switching(inputs, out, kind), options)
+    described = candidates.with_halo(build_selection_input(inputs, out, kind), halo_report)
+    chosen = assortment.choose_assortment(described, stored_switching(inputs, out, kind), options)
     decisions = materialize(chosen, "assortment")
     results = {"assortment": decisions, "assortment_impact": assortment.assortment_impact(decisions)}
-    run_together(spark, (partial(_store, inputs, out / name, rows) for name, rows in results.items()))
+    tables = {DatedTable.like(rows, out / name, CATEGORY): rows for name, rows in results.items()}
+    run_together(spark, (partial(inputs.store, table, rows) for table, rows in tables.items()))
     return decisions

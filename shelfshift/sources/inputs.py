@@ -43,7 +43,7 @@ def staged_table(staging: Location, name: str) -> DatedTable:
 
 @dataclass(frozen=True)
 class CategoryInputs:
-    """What the jobs of one run read.
+    """What the jobs of one run read, and the date and categories that they file their results under.
 
     Attributes:
         categories: The level-3 codes to read, or None for all.
@@ -98,12 +98,19 @@ class CategoryInputs:
         chosen = rows.where(F.col(CATEGORY).isin(list(self.categories)))
         return catalog.merge_categories(chosen, self.categories) if self.merged else chosen
 
+    def stored(self, table: DatedTable) -> DataFrame:
+        """This run's rows of a result table."""
+        return table.read(self.end_date, self.result_categories)
+
+    def store(self, table: DatedTable, rows: DataFrame) -> None:
+        """Replace this run's rows of a result table."""
+        table.replace(rows, self.end_date, self.result_categories)
+
     def _read_staged(self, name: str) -> DataFrame:
         table = staged_table(self.staging, name)
         if name == SHARED_EXTRACT:
             return table.read(self.end_date).drop(table.date_column, FILED_UNDER)
-        rows = table.read(self.end_date, self.result_categories)
-        return rows.drop(table.date_column, CATEGORY).withColumnRenamed(FILED_UNDER, CATEGORY)
+        return self.stored(table).drop(table.date_column, CATEGORY).withColumnRenamed(FILED_UNDER, CATEGORY)
 
     def _cut(self, name: str) -> DataFrame:
         warehouse, table = self.warehouse, EXTRACTS[name]

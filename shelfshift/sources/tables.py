@@ -37,6 +37,11 @@ class DatedTable:
     bulk: bool = False
     file_order: str | None = None
 
+    @classmethod
+    def like(cls, rows: DataFrame, location: Location, by: str) -> DatedTable:
+        """A Parquet table with the columns of ``rows``, for results that no job reads back."""
+        return cls(location, rows.drop(by).schema.toDDL(), (by,))
+
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.columns)
