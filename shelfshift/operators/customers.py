@@ -14,6 +14,7 @@ from shelfshift.codes import CATEGORY, CATEGORY_LEVELS, FIRST_CATEGORY, FMCG_CAT
 from shelfshift.config import Period
 from shelfshift.functions.dates import calendar_day
 from shelfshift.functions.numbers import excess_over_share, fraction_key, sum_cents
+from shelfshift.functions.text import repair_nul
 from shelfshift.operators.dedupe import keep_first
 from shelfshift.operators.joins import lookup
 from shelfshift.operators.ranking import rank_within, running_sum_within
@@ -26,6 +27,8 @@ CUSTOMER = ("user_id", "cover")
 # Rows that agree in these columns are versions of one order line.
 ORDER_LINE_KEY = ("sale_ord_id", SKU, "user_id", "parent_sale_ord_id", "sale_day")
 
+_TEXT_FIELDS = ("user_id", *CATEGORY_LEVELS)
+
 # Resolution of the spend histogram: bands are about 1% wide.
 _BANDS_PER_E = 100
 
@@ -40,13 +43,22 @@ def cover_name() -> Column:
 
 
 def self_operated_lines(order_lines: DataFrame, snapshot: DataFrame, period: Period) -> DataFrame:
-    """The period's valid lines that the retailer sold itself, filed under the snapshot's categories."""
+    """The period's valid lines that the retailer sold itself, filed under the snapshot's categories.
+
+    Lines with a tab or line break in their text could not be exported, and are left out.
+    """
     sold = order_lines.where(period.holds_time("sale_ord_tm")).where(
         "sale_ord_valid_flag = 1 AND pop_vender_id = '' AND user_id <> ''"
     )
     lines = sold.withColumn("sale_day", calendar_day("sale_ord_tm"))
     skus = snapshot.where(F.col(FIRST_CATEGORY).isNotNull()).select(SKU, *CATEGORY_LEVELS, cover()).distinct()
-    return lookup(lines.select(*ORDER_LINE_KEY, "sale_qtty", "after_prefr_amount"), skus, [SKU])
+    own = ["user_id", "parent_sale_ord_id", SKU, "sale_ord_id", "sale_day", "sale_qtty", "after_prefr_amount"]
+    filed = lookup(lines.select(*own), skus, [SKU]).select("cover", *own, *CATEGORY_LEVELS)
+    return filed.where(~F.concat_ws("", *_TEXT_FIELDS).rlike("[\t\r\n]"))
+
+
+def with_repaired_text(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: repair_nul(F.col(name)) for name in ("cover", *_TEXT_FIELDS)})
 
 
 def without_restatements(lines: DataFrame) -> DataFrame:

@@ -59,7 +59,6 @@ def _stage_extract(inputs: CategoryInputs, out: Location, name: str) -> None:
         rows = inputs.extract(name)
         if name == SHARED_EXTRACT:
             table.replace(rows.withColumn(FILED_UNDER, F.lit(SHARED_CATEGORY)), day)
-            table.mark_finished(day)
         else:
             inputs.store(table, rows.withColumn(FILED_UNDER, F.col(CATEGORY)))
     except Exception as error:

@@ -7,7 +7,6 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfshift.codes import CATEGORY, CATEGORY_LEVELS, FIRST_CATEGORY, FMCG_CATEGORIES, SECOND_CATEGORY, SKU
 from shelfshift.concurrency import run_together
@@ -28,9 +27,6 @@ _EXPORT_FIELDS = """
     sale_qtty double, after_prefr_amount double,
     item_first_cate_cd string, item_second_cate_cd string, item_third_cate_cd string"""
 
-# A tab or line break in one of these breaks an exported line, so such lines are left out.
-_TEXT_FIELDS = ("user_id", *CATEGORY_LEVELS)
-
 _REPORT_FIELDS = """
     halo_cover_cd string, halo_cover_name string, item_sku_id bigint, halo_factor double, alpha double,
     focus_user_num bigint, focus_user_total_sales double, avg_focus_user_sales double,
@@ -77,18 +73,15 @@ class LoyalHalo:
 
     def _warehouse_lines(self) -> DataFrame:
         year = Period.through(self.inputs.end_date, self.options.lookback_days + 1)
-        lines = customers.self_operated_lines(self.inputs.warehouse.table("order_lines"), self._snapshot(), year)
-        return lines.where(~F.concat_ws("", *_TEXT_FIELDS).rlike("[\t\r\n]"))
+        return customers.self_operated_lines(self.inputs.warehouse.table("order_lines"), self._snapshot(), year)
 
     def _repaired_lines(self, covers: list[str] | None) -> DataFrame:
         if self.out is None:
             lines = self._warehouse_lines()
-            lines = lines if covers is None else lines.where(F.col("cover").isin(covers))
-            return lines.withColumns({name: repair_nul(F.col(name)) for name in ("cover", *_TEXT_FIELDS)})
+            return customers.with_repaired_text(lines if covers is None else lines.where(F.col("cover").isin(covers)))
         export, day = order_export(self.out, self.options), self.inputs.end_date
         if not export.is_finished(day):
             export.replace(self._warehouse_lines(), day)
-            export.mark_finished(day)
         lines = export.read(day, covers)
         return lines.select(repair_nul(F.col("cover")).alias("cover"), *lines.drop("dt", "cover").columns)
 
@@ -184,10 +177,11 @@ class LoyalHalo:
         run_together(self.inputs.spark, (partial(target.write, report, day) for target in targets))
         return report
 
-    def run_with_switching(self, kind: ScopeKind) -> DataFrame:
-        """Run order switching while the customers are being classed, and then the halo."""
-        steps = [partial(OrderSwitching(self.inputs, kind).run, self.out), lambda: self.class_sales]
-        run_together(self.inputs.spark, steps)
+    def run_with_switching(self, kind: ScopeKind, recompute: bool = True) -> DataFrame:
+        """``run``, after redoing the order switching, if asked to, while the customers are being classed."""
+        if recompute:
+            steps = [partial(OrderSwitching(self.inputs, kind).run, self.out), lambda: self.class_sales]
+            run_together(self.inputs.spark, steps)
         return self.run(kind)
 
 
@@ -210,10 +204,14 @@ def loyal_halo(
     data_dir: str,
     run: Run = Run(),
     options: HaloOptions = HaloOptions(),
+    recompute: bool = True,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Per self-operated SKU, the factor by which loyal customers enlarge the loss if it goes away."""
-    return _job(spark, data_dir, run, options, out_dir).run_with_switching(ScopeKind())
+    """Per self-operated SKU, the factor by which loyal customers enlarge the loss if it goes away.
+
+    Without ``recompute``, the switching results that ``out_dir`` already holds are used.
+    """
+    return _job(spark, data_dir, run, options, out_dir).run_with_switching(ScopeKind(), recompute)
 
 
 def loyal_halo_level4(
@@ -221,10 +219,11 @@ def loyal_halo_level4(
     data_dir: str,
     run: Run = Run(),
     options: HaloOptions = HaloOptions(),
+    recompute: bool = True,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Halo factors when customers can switch only within a SKU's subclass."""
-    report = _job(spark, data_dir, run, options, out_dir).run_with_switching(OWN_SUBCLASSES)
+    report = _job(spark, data_dir, run, options, out_dir).run_with_switching(OWN_SUBCLASSES, recompute)
     return report.select(SKU, CATEGORY, "alpha", "halo_factor")
 
 
@@ -233,11 +232,12 @@ def all_halo(
     data_dir: str,
     run: Run = Run(),
     options: HaloOptions = HaloOptions(),
+    recompute: bool = True,
     out_dir: str | None = None,
 ) -> DataFrame:
     """One table with each SKU's loyal-customer halo and the four halo factors of another model."""
     analysis = _job(spark, data_dir, run, options, out_dir)
-    return store_all_halo(analysis.inputs, analysis.out, analysis.run_with_switching(ScopeKind()))
+    return store_all_halo(analysis.inputs, analysis.out, analysis.run_with_switching(ScopeKind(), recompute))
 
 
 def halo_order_export(
@@ -255,7 +255,7 @@ def halo_orders(
     spark: SparkSession, data_dir: str, run: Run = Run(), options: HaloOptions = HaloOptions()
 ) -> DataFrame:
     """The year's self-operated order lines, without repeated and restated ones."""
-    return _report(spark, data_dir, run, options).orders().select("cover", *StructType.fromDDL(_EXPORT_FIELDS).names)
+    return _report(spark, data_dir, run, options).orders()
 
 
 def user_spend_ranking(

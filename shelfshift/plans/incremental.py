@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
+from shelfshift.concurrency import run_together
 from shelfshift.config import CLICK_LOG_DAYS, REPORT_DATE, RUN_DATE, Period, require
 from shelfshift.operators import browsing, shops
 from shelfshift.operators.dedupe import nulls_last
@@ -79,8 +81,6 @@ def shop_volume_backfill(
     for start in range(0, len(pending), dates_per_pass):
         days = pending[start : start + dates_per_pass]
         table.replace_days(volume_neighbours(warehouse, days, shop_date or last_date), days)
-        for day in days:
-            table.mark_finished(day)
     stored = table.read_days(dates)
     return stored.select("dt", *stored.drop("dt").columns)
 
@@ -91,7 +91,7 @@ class ShopViewPairs:
 
     location: Location
 
-    @property
+    @cached_property
     def sessions(self) -> MergedTable:
         def merge(rows: DataFrame) -> DataFrame:
             counts = rows.groupBy(*shops.SHOP_SESSION, "item_id").agg(F.sum("views").alias("views"))
@@ -100,7 +100,7 @@ class ShopViewPairs:
         columns = f"session_id string, bs string, request_dt date, {CATEGORY} string, item_id string, views bigint"
         return MergedTable(self.location / "sessions", columns, merge, period="request_dt")
 
-    @property
+    @cached_property
     def pairs(self) -> MergedTable:
         def merge(rows: DataFrame) -> DataFrame:
             total = F.sum("page_views_switch").alias("page_views_switch")
@@ -124,6 +124,18 @@ class ShopViewPairs:
         return shops.shop_substitution(self.pairs.read())
 
 
+def _start_from_daily_result(state: ShopViewPairs, warehouse: Warehouse, out: Location, day: date) -> None:
+    """Take the pair counts from the daily job's table, running that job if it has not been, and add their sessions."""
+    views = top_shop_views(warehouse, Period.before(day, CLICK_LOG_DAYS), day)
+    steps = [partial(state.sessions.apply, str(day), views)]
+    if not substitution_table(out).is_finished(day):
+        steps.append(partial(shop_substitution_daily, warehouse.spark, warehouse.root, day, out_dir=out.path))
+    run_together(warehouse.spark, steps)
+    stored = substitution_table(out).read(day).where("from_shop_id <= to_shop_id")
+    counts = stored.selectExpr("from_shop_id AS src_item_id", "to_shop_id AS dst_item_id", "page_views_switch")
+    state.pairs.apply(str(day), counts)
+
+
 def shop_substitution_rolling(
     spark: SparkSession,
     data_dir: str,
@@ -142,14 +154,7 @@ def shop_substitution_rolling(
     require(not state.pairs.has(str(run_date + timedelta(days=1))), f"the counts are already past {run_date}")
 
     if not state.pairs.has(str(base_date)):
-        if not substitution_table(out).is_finished(base_date):
-            shop_substitution_daily(spark, data_dir, base_date, out_dir=out.path)
-        window = Period.before(base_date, CLICK_LOG_DAYS)
-        state.sessions.apply(str(base_date), top_shop_views(warehouse, window, base_date))
-        stored = substitution_table(out).read(base_date).where("from_shop_id <= to_shop_id")
-        counts = stored.selectExpr("from_shop_id src_item_id", "to_shop_id dst_item_id", "page_views_switch")
-        state.pairs.apply(str(base_date), counts)
-
+        _start_from_daily_result(state, warehouse, out, base_date)
     for day in days[1:]:
         added = top_shop_views(warehouse, Period.before(day, 1), base_date)
         retired = top_shop_views(warehouse, Period.before(day - timedelta(days=CLICK_LOG_DAYS), 1), base_date)

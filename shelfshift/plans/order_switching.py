@@ -154,7 +154,7 @@ class OrderSwitching:
 
 def stored_switching(inputs: CategoryInputs, out: Location, kind: ScopeKind) -> DataFrame:
     """The probabilities in a finished run's files, with a category's sub-scopes gathered into one table."""
-    return inputs.stored(scope_files(out, "switching_prob", kind)).withColumnRenamed("cid3", CATEGORY)
+    return inputs.earlier_result(scope_files(out, "switching_prob", kind)).withColumnRenamed("cid3", CATEGORY)
 
 
 def _analysis(spark: SparkSession, data_dir: str, run: Run, options: SwitchingOptions) -> OrderSwitching:

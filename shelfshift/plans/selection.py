@@ -61,7 +61,7 @@ def build_selection_input(
     if subclass is not None:
         members = catalog.subclass_members(inputs.extract("attributes")).where(F.col("subclass") == subclass)
         table = table.join(members, CANDIDATE, "left_semi")
-    rates = inputs.stored(prediction_table(out, "profit_rate"))
+    rates = inputs.earlier_result(prediction_table(out, "profit_rate"))
     rates = rates.withColumn("rate_source", F.expr("nvl2(observed_rate, 'observed', 'predicted')"))
     table = candidates.with_sales(table, inputs.estimates(), inputs.period.start)
     table = candidates.with_margins(table, rates)
@@ -89,13 +89,18 @@ def selection_input(
     run: Run = Run(),
     subclass: str | None = None,
     model: ModelOptions = ModelOptions(),
+    recompute: bool = True,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Sales, attributes, switching and margin of every candidate SKU, or of those of one level-4 subclass."""
+    """Sales, attributes, switching and margin of every candidate SKU, or of those of one level-4 subclass.
+
+    Without ``recompute``, the switching and profit results that ``out_dir`` already holds are used.
+    """
     inputs, out = CategoryInputs.of(spark, data_dir, run), output_folder(spark, out_dir)
     kind = ScopeKind(level="lvl3" if subclass is None else "lvl4")
-    earlier = [partial(OrderSwitching(inputs, kind).run, out), partial(predict, inputs, out, "profit_rate", model)]
-    run_together(spark, earlier)
+    if recompute:
+        switch = partial(OrderSwitching(inputs, kind).run, out)
+        run_together(spark, [switch, partial(predict, inputs, out, "profit_rate", model)])
     return build_selection_input(inputs, out, kind, subclass)
 
 

@@ -77,7 +77,6 @@ def _current_matches(warehouse: Warehouse, base_date: date) -> DataFrame:
 
 def _store_day(table: DatedTable, rows: DataFrame, day: date) -> DataFrame:
     table.replace(rows, day)
-    table.mark_finished(day)
     return table.read(day).drop("dt")
 
 

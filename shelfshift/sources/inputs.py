@@ -102,6 +102,12 @@ class CategoryInputs:
         """This run's rows of a result table."""
         return table.read(self.end_date, self.result_categories)
 
+    def earlier_result(self, table: DatedTable) -> DataFrame:
+        """``stored`` for a result that another job must have left. If none did, that is an error, not an empty one."""
+        if not table.is_finished(self.end_date):
+            raise FileNotFoundError(f"{table.location.path} holds no finished result for {self.end_date}")
+        return self.stored(table)
+
     def store(self, table: DatedTable, rows: DataFrame) -> None:
         """Replace this run's rows of a result table."""
         table.replace(rows, self.end_date, self.result_categories)

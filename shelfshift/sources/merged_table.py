@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,19 @@ from pyspark.sql import functions as F
 from shelfshift.operators.joins import lookup
 from shelfshift.storage import Location
 
-_SNAPSHOT = "snapshot"
 
+class _Part(NamedTuple):
+    """A stored folder, which holds the batches numbered ``first`` to ``last``."""
 
-def _name(version: str) -> str:
-    """The batch name in a version, which reads ``<number>-<attempt>-<name>``."""
-    return version.split("-", 2)[2]
+    first: int
+    last: int
+    name: str
+    folder: str
+
+    @classmethod
+    def parse(cls, folder: str) -> _Part:
+        first, last, _, name = folder.split("-", 3)
+        return cls(int(first), int(last), name, folder)
 
 
 @dataclass(frozen=True)
@@ -26,44 +35,45 @@ class MergedTable:
 
     A batch thus costs its own size, not the table's. It counts only once its marker is written, so a
     stop in the middle leaves the previous table readable, and a name that is applied again is ignored.
-    There must be one writer at a time. Nothing is ever removed; folders older than the newest
-    snapshot are no longer read, and can be left to a retention rule.
+    There must be one writer at a time. Nothing is ever removed: folders whose batches a later one holds
+    too are no longer read, and can be left to a retention rule.
 
     Attributes:
         columns: The stored columns, in DDL form.
         merge: Combines rows into one per key. Merging in parts must equal merging all at once.
         period: A day or week column. Files are sorted by it, so that a batch reads only the periods it touches.
-        snapshot_every: Store the merged table after this many batches, to keep reading cheap.
+        fan_in: This many folders of equally many batches are merged into one. Readers so open few
+            folders, while a row is rewritten only logarithmically often.
     """
 
     location: Location
     columns: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     period: str | None = None
-    snapshot_every: int = 32
+    fan_in: int = 16
 
     def has(self, batch: str) -> bool:
-        return batch in map(_name, self._versions())
+        return any(part.name == batch for part in self._parts)
+
+    def is_first(self, batch: str) -> bool:
+        return not self._live_parts(before=batch)
 
     def apply(self, batch: str, changes: DataFrame) -> DataFrame:
         """Merge and store the changes, unless a batch of that name came before. Returns the batch as stored."""
         if not self.has(batch):
-            if len(self._live_versions()) > self.snapshot_every:
-                self._store(_SNAPSHOT, self.read())
-            self._store(batch, self.merge(changes))
-        return self._load([version for version in self._versions() if _name(version) == batch])
+            self._compact()
+            number = self._parts[-1].last + 1 if self._parts else 0
+            self._store(number, number, batch, changes)
+        return self._load([part for part in self._parts if part.name == batch])
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        versions = self._live_versions()
-        return self._load(versions) if len(versions) == 1 else self.merge(self._load(versions))
-
-    def is_first(self, batch: str) -> bool:
-        return not self._live_versions(before=batch)
+        parts = self._live_parts()
+        return self._load(parts) if len(parts) == 1 else self.merge(self._load(parts))
 
     def earlier_rows(self, batch: str, groups: DataFrame) -> DataFrame:
         """The unmerged rows from before the batch that agree with a row of ``groups`` in all of its columns."""
-        rows = self._load(self._live_versions(before=batch))
+        rows = self._load(self._live_parts(before=batch))
         if self.is_first(batch):
             return rows.limit(0)
         if self.period in groups.columns:
@@ -72,23 +82,34 @@ class MergedTable:
             rows = rows.where(F.col(self.period).isin(periods))
         return lookup(rows, groups.distinct(), groups.columns, "left_semi")
 
-    def _versions(self) -> list[str]:
-        return (self.location / "_applied").names()
+    @cached_property
+    def _parts(self) -> list[_Part]:
+        """All finished folders, in the order in which they were written."""
+        parts = map(_Part.parse, (self.location / "_applied").names())
+        return sorted(parts, key=lambda part: (part.last, -part.first))
 
-    def _live_versions(self, before: str | None = None) -> list[str]:
+    def _live_parts(self, before: str | None = None) -> list[_Part]:
         live = []
-        for version in self._versions():
-            if _name(version) == before:
+        for part in self._parts:
+            if part.name == before:
                 break
-            live = [version] if _name(version) == _SNAPSHOT else [*live, version]
+            live = [earlier for earlier in live if earlier.last < part.first] + [part]
         return live
 
-    def _load(self, versions: list[str]) -> DataFrame:
-        reader = self.location.spark.read.schema(self.columns)
-        return reader.parquet(*((self.location / version).path for version in versions))
+    def _compact(self) -> None:
+        while len(newest := self._live_parts()[-self.fan_in :]) == self.fan_in:
+            if len({part.last - part.first for part in newest}) > 1:
+                return
+            self._store(newest[0].first, newest[-1].last, "merged", self._load(newest))
 
-    def _store(self, name: str, rows: DataFrame) -> None:
-        version = f"{len(self._versions()):09d}-{uuid.uuid4().hex}-{name}"
-        ordered = rows.sortWithinPartitions(self.period) if self.period else rows
-        ordered.write.parquet((self.location / version).path)
-        (self.location / "_applied" / version).touch()
+    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.location.spark.read.schema(self.columns)
+        return reader.parquet(*((self.location / part.folder).path for part in parts))
+
+    def _store(self, first: int, last: int, name: str, rows: DataFrame) -> None:
+        folder = f"{first:09d}-{last:09d}-{uuid.uuid4().hex}-{name}"
+        merged = self.merge(rows)
+        ordered = merged.sortWithinPartitions(self.period) if self.period else merged
+        ordered.write.parquet((self.location / folder).path)
+        (self.location / "_applied" / folder).touch()
+        self._parts.append(_Part.parse(folder))

@@ -69,6 +69,8 @@ class DatedTable:
         self._write(rows)
         stale = [folder for folder, files in earlier.items() if files and folder.names() == files]
         run_together(self.location.spark, (partial(self._write_no_rows, folder) for folder in stale))
+        for day in days:
+            self._marker(day).touch()
 
     def read(self, day: date, categories: Sequence[str] | None = None) -> DataFrame:
         """The date's rows, or none if it was never written. Other dates are not even listed."""
@@ -86,12 +88,12 @@ class DatedTable:
             rows = rows.where(F.col(self.by[0]).isin([folder_name(code) for code in categories]))
         return rows.withColumns({name: folder_text(F.col(name)) for name in self.by})
 
-    def mark_finished(self, day: date) -> None:
-        """Note that the date is complete. Files alone never count, as a stopped write may leave some."""
-        (self.location / "_finished" / str(day)).touch()
-
     def is_finished(self, day: date) -> bool:
-        return (self.location / "_finished" / str(day)).exists()
+        """Whether a ``replace`` of the date ran to its end. Files alone never count, as a stop may leave some."""
+        return self._marker(day).exists()
+
+    def _marker(self, day: date) -> Location:
+        return self.location / "_finished" / str(day)
 
     def _dated(self, rows: DataFrame, day: date) -> DataFrame:
         return rows.withColumn(self.date_column, F.lit(day))

@@ -172,6 +172,14 @@ def test_a_rerun_replaces_a_scope_and_publishing_only_what_is_new(spark, tiny, c
     assert {file.parents[2].name for file in published - files_in(tmp_path)} == {"scope", "sku_in_scope"}
 
 
+def test_the_halo_can_use_stored_switching_but_not_missing_switching(spark, tiny, tmp_path):
+    with pytest.raises(FileNotFoundError, match="switching_prob"):
+        halo.loyal_halo(spark, tiny, recompute=False, out_dir=str(tmp_path))
+    order_switching(spark, tiny, options=SwitchingOptions(min_weeks=99), out_dir=str(tmp_path))
+    without_switching = halo.loyal_halo(spark, tiny, recompute=False, out_dir=str(tmp_path))
+    assert_same_rows(without_switching.select("alpha", "halo_factor").distinct(), [(1.0, 1.0)])
+
+
 def test_only_a_finished_order_export_is_reused(spark, tiny, tmp_path):
     export = halo.order_export(Location(spark, str(tmp_path)), HaloOptions())
     # A made-up leftover of a stopped export.

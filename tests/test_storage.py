@@ -98,7 +98,7 @@ def test_merged_table_ignores_replays_and_failed_batches(spark, folder):
     def add_up(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(folder, "k int, n bigint", add_up, snapshot_every=2)
+    table = MergedTable(folder, "k int, n bigint", add_up, fan_in=2)
     one = frame(spark, "k int, n bigint", [(1, 1)])
     assert table.read().isEmpty()
     for batch in ["a", "b", "a", "c", "d", "b", "e"]:
@@ -106,10 +106,14 @@ def test_merged_table_ignores_replays_and_failed_batches(spark, folder):
     with pytest.raises(PySparkException, match="made-up fault"):
         table.apply("f", spark.range(9).selectExpr("1 AS k", "if(id < 8, id, raise_error('made-up fault')) AS n"))
     assert_same_rows(table.read(), [(1, 5)])
-    # What came before the last batch is a snapshot of three batches, and the fourth.
-    assert_same_rows(table.earlier_rows("e", one.select("k")), [(1, 3), (1, 1)])
-    table.apply("f", one)
-    assert_same_rows(table.read(), [(1, 6)])
+
+    reopened = MergedTable(folder, "k int, n bigint", add_up, fan_in=2)
+    # The first four batches have been merged in pairs, and then into one folder.
+    assert_same_rows(reopened.earlier_rows("d", one.select("k")), [(1, 2), (1, 1)])
+    assert_same_rows(reopened.earlier_rows("e", one.select("k")), [(1, 4)])
+    for batch in ["a", "f"]:
+        reopened.apply(batch, one)
+    assert_same_rows(reopened.read(), [(1, 6)])
 
 
 def test_category_tree_can_be_a_text_file(spark, tmp_path):

@@ -94,11 +94,11 @@ def test_order_loads_resume_and_may_come_in_any_order(spark, tiny, tmp_path, mon
 
     stored, store = [], MergedTable._store
 
-    def store_or_stop(table, name, rows):
+    def store_or_stop(table, first, last, name, rows):
         stored.append(name[5:12])
         if stored == ["2017-06", "2017-07"]:
             raise Stop
-        store(table, name, rows)
+        store(table, first, last, name, rows)
 
     monkeypatch.setattr(MergedTable, "_store", store_or_stop)
     out_dir = str(tmp_path / "out")
