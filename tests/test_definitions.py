@@ -31,7 +31,6 @@ WITHOUT_DEFINITION = {
     "assortment_selection",
     "attribute_matrix_wide",
     "consumer_decision_tree",
-    "monthly_category_run",
     "net_profit_predict",
     "profit_model_holdout",
     "profit_model_tuning",

@@ -106,20 +106,8 @@ def test_a_restart_keeps_finished_work(spark, tiny, resumed_run):
     assert files_in(folder) == files
 
 
-@pytest.mark.parametrize(
-    ("result", "name", "item"),
-    [
-        ("order_switching_sku", "order_switching_sku", "src_item_id"),
-        ("order_switching_brand", "order_switching_brand", "src_item_id"),
-        ("loyal_halo", "loyal_halo", "item_sku_id"),
-        ("all_halo", "all_halo", "item_sku_id"),
-        ("selection_input", "candidate_base", "item_sku_id"),
-    ],
-)
-def test_the_summary_counts_the_stored_rows(tiny, resumed_run, result, name, item):
-    query = f"SELECT {CATEGORY}, DATE '{END_DATE}', count(*), count(DISTINCT {item}) FROM result GROUP BY 1"
-    counted = [row[1:] for row in resumed_run["second"] if row.result_name == result]
-    assert_same_rows(counted, sql_rows(tiny, name, query))
+def test_a_resumed_run_ends_with_all_results(tiny, resumed_run):
+    assert_same_rows(resumed_run["second"], sql_rows(tiny, "monthly_category_run"))
 
 
 def test_stored_results_match_their_definitions(out, tiny):
