@@ -1,3 +1,6 @@
+"""Entry point of ``python -m shelfshift`` and of spark-submit."""
+
 from shelfshift.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

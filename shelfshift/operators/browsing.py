@@ -54,7 +54,8 @@ def view_pair_changes(known: DataFrame, changes: DataFrame, session: Sequence[st
         .where("views > 0 OR old_views > 0")
     )
     pairs = pairs_within(materialize(counts, "changed-sessions"), session, "item_id")
-    difference = _sum_by_pair(pairs, (), "a_views * b_views - a_old_views * b_old_views")
+    changed = pairs.where("a_views <> a_old_views OR b_views <> b_old_views")
+    difference = _sum_by_pair(changed, (), "a_views * b_views - a_old_views * b_old_views")
     return difference.where("page_views_switch <> 0")
 
 

@@ -192,7 +192,10 @@ def order_switching_level4(
     options: SwitchingOptions = SwitchingOptions(),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Order switching between the self-operated SKUs of each subclass."""
+    """Order switching between the self-operated SKUs of each subclass.
+
+    Each sub-scope has a folder inside its category's, so that the category reads as one gathered table.
+    """
     return order_switching(spark, data_dir, run, OWN_SUBCLASSES, options, out_dir)
 
 

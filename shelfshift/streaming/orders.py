@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
@@ -119,6 +119,17 @@ def _merge_transitions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(CATEGORY, *switching.PAIR).agg(*sums).where("transitions <> 0 OR spendswitch <> 0")
 
 
+def _next_to(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The old baskets that the new rows add to or fall next to; no others take part in a changed transition."""
+    customer = ["user_id", CATEGORY]
+    basket = [*customer, "sale_day"]
+    rows = old.selectExpr(*basket, "false AS is_new").union(new.selectExpr(*basket, "true"))
+    days = rows.groupBy(*basket).agg(F.max("is_new").alias("is_new"))
+    with_neighbours = Window.partitionBy(*customer).orderBy("sale_day").rowsBetween(-1, 1)
+    affected = days.withColumn("is_affected", F.max("is_new").over(with_neighbours)).where("is_affected")
+    return lookup(old, affected, basket, "left_semi")
+
+
 def _signed_transitions(histories: DataFrame) -> DataFrame:
     """The transitions of basket histories, each counted with its history's ``sign``."""
     scope = [CATEGORY, "sign"]
@@ -139,8 +150,8 @@ def stream_basket_transitions(
 ) -> DataFrame:
     """Keep the spend that moves between consecutive baskets current.
 
-    A late order may fall between two known baskets. So for the customers in a batch, the transitions
-    of their old history are taken back and those of their new one are added.
+    A late order may fall between two known baskets. So around a batch's baskets, the transitions without
+    the batch are taken back and those with it are added. Whatever is the same in both cancels out.
     """
     state = output_folder(spark, out_dir) / "basket_transitions"
     item_fields = f"user_id string, {CATEGORY} string, sale_day date, item_id bigint, amount_cents bigint"
@@ -157,7 +168,7 @@ def stream_basket_transitions(
             cents("before_prefr_amount").alias("amount_cents"),
         )
         new = items.apply(batch, bought)
-        old = items.earlier_rows(batch, new.select("user_id", CATEGORY))
+        old = _next_to(items.earlier_rows(batch, new.select("user_id", CATEGORY)), new)
         signed = new.selectExpr("*", "1 AS sign").unionByName(old.selectExpr("*", "explode(array(1, -1)) AS sign"))
         pairs.apply(batch, _signed_transitions(signed))
 

@@ -1,7 +1,7 @@
 """Streams and incremental jobs reach the batch result however their input is cut up or interrupted."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from fnmatch import fnmatch
 from pathlib import Path
 
@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from shelfshift.plans import incremental, shops
 from shelfshift.sources.merged_table import MergedTable
+from shelfshift.sources.schemas import TABLES
 from shelfshift.storage import Location
 from shelfshift.streaming import listings, orders, views
 from shelfshift.streaming.runner import StreamOptions
 from tests.comparison import assert_same_rows, connect, sql_rows
+from tests.made_up import frame
 
 # Per definition: the stream, the table that feeds it, and the stored table that a batch updates last.
 STREAMS = {
@@ -87,6 +89,18 @@ def test_each_order_line_is_stored_once_or_set_aside(spark, interrupted_streams,
     assert_same_rows(orders.quarantine_table(Location(spark, out_dir)).read(), set_aside)
 
 
+def test_late_orders_between_known_baskets_leave_no_trace_of_what_they_undo(spark, tmp_path):
+    def arrive(*days: int):
+        """On day n of the month, one customer buys SKU n."""
+        lines = [(n, n, "u", n, datetime(2017, 1, n), None, 1.0, 0.1, 0.1, 1, "", "", "c", None) for n in days]
+        rows = frame(spark, TABLES["order_lines"], lines)
+        rows.write.mode("append").parquet(str(tmp_path / "order_lines.parquet"))
+        return orders.stream_basket_transitions(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+
+    arrive(1, 3, 4, 5, 6, 8)
+    assert_same_rows(arrive(2, 7), [("c", day, day + 1, 1, 0.2) for day in range(1, 8)])
+
+
 def test_order_loads_resume_and_may_come_in_any_order(spark, tiny, tmp_path, monkeypatch):
     def load(condition: str) -> None:
         with connect(tiny) as connection:
