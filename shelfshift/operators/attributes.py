@@ -55,11 +55,11 @@ def well_described(products: DataFrame) -> DataFrame:
     return named.where("2 * size(attributes) > size(names)")
 
 
-def attribute_matrix(described: DataFrame) -> DataFrame:
+def attribute_matrix(described: DataFrame, *of_product: str) -> DataFrame:
     """``well_described`` in long form: one row per product and attribute, null where it has no value."""
     cells = described.withColumn("attr_name", F.explode("names"))
     cells = cells.withColumn("attr_value", F.try_element_at("attributes", F.col("attr_name")))
-    return cells.select(*MATRIX_COLUMNS)
+    return cells.select(*MATRIX_COLUMNS, *of_product)
 
 
 def attribute_profile(matrix: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def attribute_profile(matrix: DataFrame) -> DataFrame:
     )
 
 
-def impute(matrix: DataFrame, max_null_fraction: float = 0.25) -> DataFrame:
-    """Fill the matrix's gaps and clean all values.
+def impute(matrix: DataFrame, profile: DataFrame, max_null_fraction: float = 0.25) -> DataFrame:
+    """Fill the matrix's gaps by its ``attribute_profile``, and clean all values.
 
     A brand is never guessed. Other attributes take their most frequent value if they are missing in
     less than ``max_null_fraction`` of the category's products, and "other" if they are not.
@@ -84,14 +84,12 @@ def impute(matrix: DataFrame, max_null_fraction: float = 0.25) -> DataFrame:
         .when(F.col("null_fraction") < max_null_fraction, F.col("mode_value"))
         .otherwise(OTHER)
     )
-    fillers = attribute_profile(matrix).select(*ATTRIBUTE, filler.alias("filler"))
-    return lookup(matrix, fillers, ATTRIBUTE).select(
-        *PRODUCT,
-        "web_id",
-        "attr_name",
-        clean_attribute_value(F.coalesce("attr_value", "filler")).alias("attr_value"),
-        F.isnull("attr_value").alias("was_missing"),
-    )
+    fillers = profile.select(*ATTRIBUTE, filler.alias("filler"))
+    filled = {
+        "attr_value": clean_attribute_value(F.coalesce("attr_value", "filler")),
+        "was_missing": F.isnull("attr_value"),
+    }
+    return lookup(matrix, fillers, ATTRIBUTE).withColumns(filled).select(*matrix.columns, "was_missing")
 
 
 def with_value_codes(cells: DataFrame) -> DataFrame:

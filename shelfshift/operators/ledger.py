@@ -48,33 +48,27 @@ def trimmed_rates(rates: DataFrame, tiers: Tiers = TRIM_TIERS) -> DataFrame:
     """Each SKU's mean rate with (``plain_rate``) and without (``trimmed_rate``) its extreme days.
 
     The extremes are found as a top-k, which Spark prunes before the shuffle, and subtracted from the
-    total. Both are decimals, so that a huge outlier leaves no rounding error behind.
+    total. Whole parts add up exactly and are kept apart from the rest, so that a huge outlier leaves no
+    rounding error behind.
     """
-    exact = "CAST(rate AS decimal(38, 16))"
+    rates = rates.selectExpr("*", "rint(rate) AS whole", "rate - rint(rate) AS rest")
     totals = rates.groupBy(CATEGORY, SKU).agg(
-        F.count("*").alias("usable_rows"), F.expr(f"sum({exact}) AS total")
+        F.count("*").alias("usable_rows"), F.sum("whole").alias("all_whole"), F.sum("rest").alias("all_rest")
     )
     totals = totals.withColumn("trim", _tier("usable_rows", tiers))
 
     from_end = Window.partitionBy(SKU, "is_low").orderBy(F.expr("if(is_low, rate, -rate)"))
     deepest = max(max(low, high) for _, low, high in tiers)
     extremes = (
-        rates.selectExpr(SKU, "rate", "explode(array(true, false)) AS is_low")
+        rates.selectExpr(SKU, "rate", "whole", "rest", "explode(array(true, false)) AS is_low")
         .withColumn("depth", F.row_number().over(from_end))
         .where(F.col("depth") <= max(deepest, 1))
     )
-    is_dropped = "depth <= if(is_low, trim.low, trim.high)"
-    by_sku = totals.join(extremes, SKU).groupBy(CATEGORY, SKU, "usable_rows", "total")
-    dropped = by_sku.agg(
-        F.expr(f"count_if({is_dropped}) AS dropped_rows"),
-        F.expr(f"coalesce(sum({exact}) FILTER (WHERE {is_dropped}), 0) AS dropped"),
-    )
-    return dropped.selectExpr(
-        CATEGORY,
-        SKU,
-        "usable_rows",
-        "double(total) / usable_rows AS plain_rate",
-        "try_divide(double(total - dropped), usable_rows - dropped_rows) AS trimmed_rate",
+    flagged = totals.join(extremes, SKU).withColumn("dropped", F.expr("int(depth <= if(is_low, trim.low, trim.high))"))
+    kept = "(max(all_whole) - sum(dropped * whole)) + (max(all_rest) - sum(dropped * rest))"
+    return flagged.groupBy(CATEGORY, SKU, "usable_rows").agg(
+        F.expr("max(all_whole + all_rest) / usable_rows AS plain_rate"),
+        F.expr(f"try_divide({kept}, usable_rows - sum(dropped)) AS trimmed_rate"),
     )
 
 

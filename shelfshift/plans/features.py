@@ -22,6 +22,10 @@ def _described(inputs: CategoryInputs) -> DataFrame:
     return attributes.well_described(products)
 
 
+def _profile(described: DataFrame) -> DataFrame:
+    return attributes.attribute_profile(attributes.attribute_matrix(described))
+
+
 def _wide(described: DataFrame) -> DataFrame:
     return pivot.spread(described.select(*PRODUCT, "web_id", "attributes"), "attributes", reserved=["dt"])
 
@@ -32,8 +36,9 @@ def _prices(inputs: CategoryInputs) -> DataFrame:
 
 def priced_cells(inputs: CategoryInputs) -> DataFrame:
     """One row per priced product and attribute, with its filled and cleaned value and ``mean_price``."""
-    cells = attributes.impute(attributes.attribute_matrix(_described(inputs))).drop("was_missing")
-    return materialize(cells.join(_prices(inputs).drop("price_source"), list(PRODUCT)), "priced-cells")
+    described = _described(inputs)
+    matrix = attributes.attribute_matrix(described.join(_prices(inputs), list(PRODUCT)), "mean_price")
+    return materialize(attributes.impute(matrix, _profile(described)).drop("was_missing"), "priced-cells")
 
 
 def harmonised_attributes(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -59,13 +64,13 @@ def attribute_matrix_wide(spark: SparkSession, data_dir: str, run: Run = Run())
 
 def attribute_profile(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """For every attribute of every category, how often it is missing and its most frequent value."""
-    described = _described(CategoryInputs.of(spark, data_dir, run))
-    return attributes.attribute_profile(attributes.attribute_matrix(described))
+    return _profile(_described(CategoryInputs.of(spark, data_dir, run)))
 
 
 def imputed_attributes(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The attribute matrix with its gaps filled and its values cleaned."""
-    return attributes.impute(attributes.attribute_matrix(_described(CategoryInputs.of(spark, data_dir, run))))
+    described = _described(CategoryInputs.of(spark, data_dir, run))
+    return attributes.impute(attributes.attribute_matrix(described), _profile(described))
 
 
 def sku_mean_price(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

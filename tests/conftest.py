@@ -20,7 +20,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(os.cpu_count(), settings={"spark.sql.shuffle.partitions": "4"})
+    session = local_session(8, settings={"spark.sql.shuffle.partitions": "4"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -135,7 +135,8 @@ def test_gaps_are_filled_by_how_common_they_are(spark):
     values = {"品牌": ["x"] * 4 + [None], "rare": ["b", "b", "a/z", "a/z", None], "common": ["v", "v", "v", None]}
     cells = [("c", sku, 0, name, value) for name, column in values.items() for sku, value in enumerate(column)]
     matrix = frame(spark, f"{CATEGORY} string, sku_id bigint, web_id int, attr_name string, attr_value string", cells)
-    filled = attributes.impute(matrix).where("was_missing").select("attr_name", "attr_value")
+    imputed = attributes.impute(matrix, attributes.attribute_profile(matrix))
+    filled = imputed.where("was_missing").select("attr_name", "attr_value")
     assert_same_rows(filled, [("品牌", "缺失"), ("rare", "a"), ("common", "其它")])
 
 
