@@ -93,7 +93,13 @@ def build_examples(cells: DataFrame, labels: DataFrame, options: ModelOptions) -
     labelled = products.where("label IS NOT NULL").groupBy(CATEGORY)
     means = labelled.agg(F.coalesce(F.avg("target"), F.lit(overall)).alias("mean"))
     rows = cells.drop("web_id").join(lookup(products, means, [CATEGORY]), list(PRODUCT))
+    by_product = _with_effects(rows).groupBy(*PRODUCT, "web_id", "label", "split", "mean", "price_z")
+    examples = by_product.agg(_features("effect").alias("features"), _features("fit_effect").alias("fit_features"))
+    return materialize(examples.drop("mean", "price_z"), "examples")
+
 
+def _with_effects(rows: DataFrame) -> DataFrame:
+    """Add each value's ``effect`` over all training products, and its ``fit_effect`` over the other folds."""
     value = [*ATTRIBUTE, "attr_value"]
     statistics = rows.where("target IS NOT NULL").groupBy(*value).agg(
         F.sum("target").alias("total"),
@@ -105,15 +111,12 @@ def build_examples(cells: DataFrame, labels: DataFrame, options: ModelOptions) -
     def effect(total: str, seen: str) -> Column:
         return F.expr(f"coalesce(({total} - ({seen}) * mean) / ({seen} + {_PRIOR_PRODUCTS}), 0)")
 
-    effects = lookup(rows, statistics, value, "left").withColumns(
+    return lookup(rows, statistics, value, "left").withColumns(
         {
             "effect": _on_grid(effect("total", "seen")),
             "fit_effect": _on_grid(effect("total - fold_total[fold]", "seen - fold_seen[fold]")),
         }
     )
-    by_product = effects.groupBy(*PRODUCT, "web_id", "label", "split", "mean", "price_z")
-    examples = by_product.agg(_features("effect").alias("features"), _features("fit_effect").alias("fit_features"))
-    return materialize(examples.drop("mean", "price_z"), "examples")
 
 
 def _on_grid(value: Column) -> Column:
@@ -129,13 +132,15 @@ def _split_products(cells: DataFrame, labels: DataFrame, options: ModelOptions)
         *PRODUCT,
         "web_id",
         "label",
-        "round(coalesce(price_z, 0), 4) AS price_z",
+        "round(coalesce(price_z, 0), 6) AS price_z",
         f"{split} AS split",
         f"int({draw} % {_FOLDS}) AS fold",
     ).withColumn("target", F.when(F.col("split") == "train", _on_grid(F.col("label"))))
 
 
 def _features(effect: str) -> Column:
+    """Aggregate: the category's mean, the price, the mean plus all effects, and the effects themselves."""
+
     def summed(applies: Column) -> Column:
         return F.sum(F.when(applies, F.col(effect)).otherwise(0.0))
 

@@ -75,6 +75,10 @@ def _choose_forest(examples: DataFrame, options: ModelOptions) -> tuple[forest.F
     return None, "no labelled SKUs, so nothing is predicted"
 
 
+def _scored(examples: DataFrame, model: forest.Forest | None, column: str) -> DataFrame:
+    return model.predict(examples, column) if model else examples.withColumn(column, F.lit(None).cast("double"))
+
+
 def predict(inputs: CategoryInputs, out: Location, figure: str, options: ModelOptions) -> DataFrame:
     """Store and return the candidates' 'profit_rate' or 'net_profit': as booked, or else as predicted."""
     key, (observed, predicted) = [CATEGORY, SKU], _COLUMNS[figure]
@@ -83,10 +87,10 @@ def predict(inputs: CategoryInputs, out: Location, figure: str, options: ModelOp
     model_log(inputs, out).record(figure, Outcome(FINISHED, report))
 
     others = examples.where(F.col("web_id") != SELF_SITE).withColumnRenamed("sku_id", SKU)
-    scores = model.predict(others, predicted) if model else others.withColumn(predicted, F.col("label"))
+    scores = _scored(others, model, predicted).select(*key, predicted)
     booked = ledger.observed_profit(inputs.extract("profit")).select(*key, F.col(figure).alias(observed))
     listed = inputs.extract("candidates").select(CATEGORY, F.col("sku_id").alias(SKU)).distinct()
-    combined = listed.join(booked, key, "left").join(scores.select(*key, predicted), key, "left").selectExpr(
+    combined = listed.join(booked, key, "left").join(scores, key, "left").selectExpr(
         *key, observed, f"{predicted} IS NOT NULL AS scored", predicted, f"nvl({observed}, {predicted}) AS {figure}"
     )
     result = materialize(combined.where(F.col(figure).isNotNull()), figure)
@@ -129,10 +133,8 @@ def profit_model_holdout(
     """The profit-rate model's predictions for the labelled SKUs, including those that it has not seen."""
     inputs = CategoryInputs.of(spark, data_dir, run)
     labelled = _examples(inputs, "profit_rate", options).where("label IS NOT NULL")
-    if fitted := forest.fit(labelled.where("split = 'train'"), [settings], options.seed):
-        scored = fitted[0].predict(labelled)
-    else:
-        scored = labelled.withColumn("prediction", F.lit(None).cast("double"))
+    fitted = forest.fit(labelled.where("split = 'train'"), [settings], options.seed)
+    scored = _scored(labelled, fitted[0] if fitted else None, "prediction")
     error = scored.where("split = 'test'").agg(forest.percentage_error()).first()[0]
     report = Outcome(FINISHED, f"{settings}, held-out MAPE {error}")
     model_log(inputs, output_folder(spark, out_dir)).record("holdout", report)
