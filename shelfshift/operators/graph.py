@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +14,27 @@ from shelfshift.scratch import materialize
 _STEPS_PER_PLAN = 4
 
 
-def connected_components(nodes: DataFrame, node: str, links: DataFrame, label: str) -> DataFrame:
+def connected_components(
+    nodes: DataFrame,
+    node: str,
+    links: DataFrame,
+    label: str,
+    merge_step: Callable[[DataFrame, int], DataFrame] | None = None,
+) -> DataFrame:
     """Add to ``nodes`` the smallest id in each one's component, as ``label``.
 
     ``links`` has two columns of bigint ids, in either order. Each pass merges every node into the
     member of its neighbourhood with the smallest hash (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). A fresh hash per pass shrinks the graph by a constant factor
     however the ids are arranged, so even a long chain needs only logarithmically many passes.
+
+    A ``merge_step`` can reach further in one pass: from the edges ``a``, ``b`` and a seed, it gives each
+    ``node`` a ``target`` in its component.
     """
     edges = _proper_edges(links.toDF("a", "b"))
     merges = []
     while not edges.isEmpty():
-        merge = _merge_into_neighbour(edges, seed=len(merges))
+        merge = (merge_step or _merge_into_neighbour)(edges, len(merges))
         merges.append(merge)
         half_merged = lookup(edges, merge.toDF("a", "new_a"), ["a"])
         merged = lookup(half_merged, merge.toDF("b", "new_b"), ["b"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 from contextvars import ContextVar
 from functools import lru_cache
 
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfshift.storage import Location, TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -22,9 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfshift-"))
+    context.setCheckpointDir(_own_subfolder(Location(spark, tempfile.gettempdir())).path)
     return context.getCheckpointDir()
 
 
@@ -61,14 +63,26 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
     return scratch_folder(spark, "output") if out_dir is None else Location(spark, str(out_dir))
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *, free_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once for several readers, and cut their lineage.
 
     Unlike cached blocks, a written table survives the loss of executors. It also lets each reader
-    scan only its own columns, and gives the planner a true size to choose joins by.
+    scan only its own columns, and gives the planner a true size to choose joins by. With
+    ``free_shuffles``, Spark releases the step's shuffle files at once and not at some later garbage collection.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label).path
-    # Dictionaries cost a quarter of the write time, and seldom pay off for the ids that these tables hold.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    with _enabled(spark, _SHUFFLE_CLEANUP) if free_shuffles else nullcontext():
+        # Dictionaries cost a quarter of the write time, and seldom pay off for the ids that these tables hold.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
