@@ -78,14 +78,12 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     packed = docs.select("doc_id", F.struct("*").alias("row")).join(doomed, "doc_id", "left")
     packed = packed.selectExpr("row", r"split(row.text, '\n') AS lines", "coalesce(dropped, array()) AS dropped")
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
-    cleaned = (
-        F.col("row")
-        .withField("text", F.expr(rf"if(lines IS NULL, NULL, array_join({kept_lines}, '\n'))"))
-        .withField("n_lines", F.expr("bigint(coalesce(array_size(lines), 0))"))
-        .withField("n_dropped", F.expr("bigint(size(dropped))"))
-    )
-    # As a generator, this builds the row once and not once for each of its fields.
-    return packed.select(F.inline(F.array(cleaned)))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {
+        "text": F.expr(rf"if(lines IS NULL, NULL, array_join({kept_lines}, '\n'))"),
+        "n_lines": F.expr("bigint(coalesce(array_size(lines), 0))"),
+        "n_dropped": F.expr("bigint(size(dropped))"),
+    }
+    return packed.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _masked(line: Column) -> Column:
