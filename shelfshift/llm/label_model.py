@@ -41,12 +41,12 @@ class LabelModel:
         return logistic(log_odds + math.log(self.label_shares[1] / self.label_shares[0]))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 30) -> LabelModel:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 100) -> LabelModel:
     """Fit to distinct rows of votes, each seen ``counts`` times. A label other than ``UNLABELLED`` is taken as true.
 
     ``accuracies[voter, label, vote]`` of the result is the probability of that vote under that label.
     """
-    belief = np.where((votes == STRONG).any(axis=1), 0.95, np.where(votes.any(axis=1), 0.5, 0.01))
+    belief = logistic(votes.sum(axis=1) - 2.0 * STRONG)
     for _ in range(steps):
         belief = np.where(labels == UNLABELLED, belief, labels)
         model = _likeliest(votes, np.stack([1 - belief, belief]) * counts)

@@ -46,6 +46,10 @@ _STEM_FACTORS = odd_constants(len(STEM_BYTES), seed=2)
 _FILTER_BITS = 20
 # One document counts at most this often for a term, and nominates this many terms of a kind.
 _MOST_PER_DOCUMENT = 3
+# A term is learned only if it is this many times as frequent in toxic text as in other text.
+_LEAST_LIFT = 10
+# Text holds about one distinct term for this many bytes.
+_BYTES_PER_TERM = 20
 
 
 def fold(column: pa.Array) -> pa.Array:
@@ -54,7 +58,10 @@ def fold(column: pa.Array) -> pa.Array:
 
 
 class Terms:
-    """The terms of folded texts, as keys. A word that a text repeats gives its terms once."""
+    """The terms of folded texts, as keys. A word that a text repeats gives its terms once.
+
+    ``by_kind`` holds the keys and their texts for each of the ``TERM_KINDS``, and ``heads`` the words' first bytes.
+    """
 
     def __init__(self, folded: pa.Array) -> None:
         texts = Texts(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "))
@@ -66,9 +73,15 @@ class Terms:
         joined = _once_per_text(pairs, owner[:-1])
         joined = joined[owner[joined] == owner[joined + 1]]
         self.by_kind = [(hashes[distinct], owner[distinct]), (pairs[joined], owner[joined])]
-        for size, factor in zip(STEM_BYTES, _STEM_FACTORS):
-            distinct = distinct[words.ends[distinct] - words.starts[distinct] >= size]
-            self.by_kind.append((texts.leading_bytes(words.starts[distinct], size) * factor, owner[distinct]))
+        self.heads = texts.leading_bytes(words.starts[distinct], (words.ends - words.starts)[distinct])
+        self.by_kind += [(keys, self.by_kind[0][1][rows]) for keys, rows in _stems(self.heads)]
+
+
+def _stems(heads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stem size, from the first eight bytes of words: the stems' keys, and which words are long enough."""
+    for size, factor in zip(STEM_BYTES, _STEM_FACTORS):
+        rows = np.flatnonzero(heads >= 1 << 8 * (size - 1))
+        yield (heads[rows] & (1 << 8 * size) - 1) * factor, rows
 
 
 def _once_per_text(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -107,10 +120,11 @@ def learn_lexicons(sample: DataFrame, max_terms: int = 16_384) -> Lexicons:
     """The ``WORD_LISTS``, and for each of the ``TERM_KINDS`` a list learned from a ``labelled_sample``.
 
     Up to ``max_terms`` terms are known that go with label 1 far more than chance explains. Each toxic
-    example nominates its strongest ones, and a learned list holds those with two nominations or more.
+    example nominates its strongest ones, and a kind's list holds those with two nominations or more.
+    A last list holds them all.
     """
     sample = _without_near_copies(materialize(sample, "sample"))
-    telling = _telling_terms(sample).orderBy(F.desc("strength"), "key").limit(max_terms).toArrow()
+    telling = _telling_terms(sample, max_terms)
     order = telling["key"].to_numpy().view(np.uint64).argsort()
     learned, kinds = telling["key"].to_numpy().view(np.uint64)[order], telling["kind"].to_numpy()[order]
 
@@ -126,7 +140,8 @@ def learn_lexicons(sample: DataFrame, max_terms: int = 16_384) -> Lexicons:
     listed = named.where("count > 1").toArrow()["term"].to_numpy()
     lists = {name: Terms(pa.array([words])).by_kind[0][0] for name, words in WORD_LISTS.items()}
     lists |= {f"learned_{name}": learned[listed[kinds[listed] == kind]] for kind, name in enumerate(TERM_KINDS)}
-    keys = np.unique(np.concatenate([learned, *lists.values()]))
+    lists["learned_any"] = learned
+    keys = np.unique(np.concatenate([*lists.values()]))
     return Lexicons(tuple(lists), keys, np.column_stack([np.isin(keys, members) for members in lists.values()]))
 
 
@@ -136,29 +151,43 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return materialize(sample.join(families.select("doc_id"), "doc_id", "left_semi"), "sample", free_shuffles=True)
 
 
-def _telling_terms(sample: DataFrame) -> DataFrame:
-    """``key``, ``kind`` and, as ``strength``, the log-likelihood ratio of a term's tie to label 1 against chance."""
+def _telling_terms(sample: DataFrame, limit: int) -> pa.Table:
+    """``key`` and ``kind`` of the terms that go with label 1, by falling log-likelihood ratio against chance.
+
+    The more terms there are, the more look telling by chance, so the bar rises with the sample. A word
+    with a telling stem is one of few, and needs less evidence.
+    """
 
     def term_counts(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches, 1 << 22):
-            is_toxic = chunk["label"].to_numpy() == 1
-            for kind, (keys, owner) in enumerate(Terms(fold(chunk["text"])).by_kind):
+            is_toxic, terms = chunk["label"].to_numpy() == 1, Terms(fold(chunk["text"]))
+            for kind, (keys, owner) in enumerate(terms.by_kind):
                 keys, term = np.unique(keys, return_inverse=True)
+                heads = np.zeros_like(keys)
+                heads[term] = terms.heads if TERM_KINDS[kind] == "word" else 0
                 cells, hits = np.unique(term * len(is_toxic) + owner, return_counts=True)
                 term, toxic = cells // len(is_toxic), is_toxic[cells % len(is_toxic)]
                 hits = hits.clip(max=_MOST_PER_DOCUMENT)
                 sums = (np.bincount(term, weights, len(keys)) for weights in (toxic, hits * toxic, hits * ~toxic))
-                yield keys.view(np.int64), np.full(len(keys), kind), *sums
+                yield keys.view(np.int64), np.full(len(keys), kind), heads.view(np.int64), *sums
 
     sizes = dict(sample.groupBy("label").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).collect())
     toxic_size, size = sizes.get(1, 0) + 1, sum(sizes.values()) + 2
-    counts = map_batches(sample, term_counts, "key long, kind int, toxic_docs double, toxic double, clean double")
-    counts = counts.groupBy("key", "kind").agg(*(F.sum(name).alias(name) for name in counts.columns[2:]))
+    schema = "key long, kind int, head long, toxic_docs double, toxic double, clean double"
+    counts = map_batches(sample, term_counts, schema)
+    counts = counts.groupBy("key", "kind", "head").agg(*(F.sum(name).alias(name) for name in counts.columns[3:]))
     strength = " + ".join(
         f"if({hits} > 0, {hits} * ln({hits} / ((toxic + clean) * {share}D)), 0)"
         for hits, share in (("toxic", toxic_size / size), ("clean", 1 - toxic_size / size))
     )
     # The more text, the more terms get a chance to look telling: about one for every 20 bytes.
     beyond_chance = math.log(size / 20 + 1)
-    telling = counts.where("toxic_docs > 1 AND toxic > 4 * clean").selectExpr("key", "kind", f"{strength} AS strength")
-    return telling.where(F.col("strength") > beyond_chance)
+    is_lopsided = f"toxic / {toxic_size} > {_LEAST_LIFT} * clean / {size - toxic_size}"
+    scored = counts.where(f"toxic_docs > 1 AND {is_lopsided}").withColumn("strength", F.expr(strength))
+    terms = scored.orderBy(F.desc("strength"), "key").limit(limit).toArrow()
+
+    is_telling = terms["strength"].to_numpy() > math.log(size / _BYTES_PER_TERM + 1)
+    telling_keys = terms["key"].to_numpy().view(np.uint64)[is_telling]
+    for stems, rows in _stems(terms["head"].to_numpy().view(np.uint64)):
+        is_telling[rows] |= np.isin(stems, telling_keys)
+    return terms.filter(is_telling)

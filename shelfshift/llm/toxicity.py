@@ -35,8 +35,12 @@ from shelfshift.scratch import materialize
 
 # A vote is strong for two hits or more that are at most this many words apart on average.
 _STRONG_SPACING = 500
+# Added to a text's words, so that one hit in a very short text is not taken for a high rate.
+_SHORT_TEXT = 50
 # Single terms are many and rare, so their weights are held closer to zero than the voters'.
-_VOTER_STIFFNESS, _TERM_STIFFNESS = 0.1, 2.0
+_VOTER_STIFFNESS, _TERM_STIFFNESS = 0.1, 1.0
+# What a posterior label is worth beside a given one.
+_POSTERIOR_TRUST = 0.25
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,8 @@ def fit_and_score(
     examples = labelled.orderBy(F.xxhash64("doc_id"), "n_words", "terms").limit(training.classifier_docs).toArrow()
     given = examples["label"].to_numpy()
     targets = np.where(given == UNLABELLED, label_model.posterior(_matrix(examples["votes"], voters)), given)
-    model = ToxicityModel(lexicons, label_model, _fit_classifier(_Features(examples, lexicons), targets))
+    trust = np.where(given == UNLABELLED, _POSTERIOR_TRUST, 1.0)
+    model = ToxicityModel(lexicons, label_model, _fit_classifier(_Features(examples, lexicons), targets, trust))
     return model, _score_evidence(evidence, model)
 
 
@@ -129,30 +134,32 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 class _Features:
-    """The classifier's input: a dense block for length and voters, then a sparse block that marks each term."""
+    """The classifier's input: a dense block for length and voters, then a sparse block for the terms."""
 
     def __init__(self, evidence: pa.Table | pa.RecordBatch, lexicons: Lexicons) -> None:
         hits = _matrix(evidence["hits"], len(lexicons.names) + len(PATTERNS))
-        length = np.log1p(evidence["n_words"].to_numpy() / _STRONG_SPACING)
-        self._dense = np.column_stack([np.full(len(hits), 5.0), length, np.log1p(hits)])
+        length = (evidence["n_words"].to_numpy()[:, None] + _SHORT_TEXT) / _STRONG_SPACING
+        self._dense = np.column_stack([np.ones(len(hits)), np.log(length), np.log1p(hits), np.log1p(hits / length)])
         marks = [pc.list_parent_indices(evidence["terms"]).to_numpy(), pc.list_flatten(evidence["terms"]).to_numpy()]
-        self._rows, self._terms = np.unique(marks, axis=1)
+        (self._rows, self._terms), counts = np.unique(marks, axis=1, return_counts=True)
+        self._values = np.log1p(counts) + np.log1p(counts / length[self._rows, 0])
         self.stiffness = np.repeat([_VOTER_STIFFNESS, _TERM_STIFFNESS], [self._dense.shape[1], len(lexicons.keys)])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         dense, sparse = np.split(weights, [self._dense.shape[1]])
-        return (self._dense * dense).sum(axis=1) + np.bincount(self._rows, sparse[self._terms], len(self._dense))
+        of_terms = np.bincount(self._rows, self._values * sparse[self._terms], len(self._dense))
+        return (self._dense * dense).sum(axis=1) + of_terms
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         terms = len(self.stiffness) - self._dense.shape[1]
-        return np.concatenate([values @ self._dense, np.bincount(self._terms, values[self._rows], terms)])
+        return np.concatenate([values @ self._dense, np.bincount(self._terms, self._values * values[self._rows], terms)])
 
 
-def _fit_classifier(features: _Features, targets: np.ndarray) -> np.ndarray:
+def _fit_classifier(features: _Features, targets: np.ndarray, trust: np.ndarray) -> np.ndarray:
     def cross_entropy(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, pull = features.times(weights), features.stiffness * weights
-        value = (np.logaddexp(0, log_odds) - targets * log_odds).sum() + pull @ weights / 2
-        return value, features.transposed_times(logistic(log_odds) - targets) + pull
+        value = trust @ (np.logaddexp(0, log_odds) - targets * log_odds) + pull @ weights / 2
+        return value, features.transposed_times(trust * (logistic(log_odds) - targets)) + pull
 
     return minimise(cross_entropy, np.zeros(len(features.stiffness)), steps=300)
 
