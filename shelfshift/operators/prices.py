@@ -25,12 +25,13 @@ _SALE = (
 def selling_prices(orders: DataFrame, min_lines: int = 3) -> DataFrame:
     """The undiscounted price per unit, cut to a whole number, of products with ``min_lines`` lines.
 
-    Copies of a line count towards ``min_lines`` but not towards the price.
+    Copies of a line count towards ``min_lines`` but not towards the price. For lines without a time, it
+    is the other way round.
     """
-    timed = orders.where("sale_ord_tm IS NOT NULL").withColumnRenamed(SKU, "sku_id")
-    sales = timed.groupBy(*_SALE, *PRODUCT).agg(F.count("*").alias("copies"))
+    by_sale = orders.withColumnRenamed(SKU, "sku_id").groupBy(*_SALE, *PRODUCT)
+    sales = by_sale.agg(F.count("sale_ord_tm").alias("timed_copies"))
     totals = sales.groupBy(*PRODUCT).agg(
-        F.sum("copies").alias("lines"),
+        F.sum("timed_copies").alias("lines"),
         F.sum(cents("before_prefr_amount")).alias("cents"),
         F.expr("sum(bigint(sale_qtty)) AS units"),
     )

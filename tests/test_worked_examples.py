@@ -131,6 +131,16 @@ def test_selling_prices_are_exact_and_cut_toward_zero(spark):
     assert_same_rows(prices.selling_prices(orders), [("a", 1, 1), ("a", 2, -3)])
 
 
+def test_an_untimed_line_moves_the_price_but_does_not_help_to_qualify(spark):
+    noon = datetime(2017, 1, 1, 12)
+    sold = [(1, order, noon, 10.0) for order in range(3)] + [(2, order, noon, 10.0) for order in range(2)]
+    sold += [(1, 9, None, 50.0), (1, 9, None, 50.0), (2, 9, None, 50.0)]
+    columns = f"{SKU} bigint, sale_ord_id bigint, sale_ord_tm timestamp_ntz, before_prefr_amount double"
+    same = {CATEGORY: "a", "user_id": "u", "parent_sale_ord_id": 1, "sale_qtty": 1.0, "after_prefr_amount": 0.0}
+    orders = frame(spark, columns, sold).withColumns({name: F.lit(value) for name, value in same.items()})
+    assert_same_rows(prices.selling_prices(orders), [("a", 1, (3 * 10 + 50) // 4)])
+
+
 def test_gaps_are_filled_by_how_common_they_are(spark):
     values = {"品牌": ["x"] * 4 + [None], "rare": ["b", "b", "a/z", "a/z", None], "common": ["v", "v", "v", None]}
     cells = [("c", sku, 0, name, value) for name, column in values.items() for sku, value in enumerate(column)]
