@@ -9,6 +9,6 @@ SELECT if(s.item_first_cate_cd IN ('1316', '1319', '1320', '12259', '911'),
 FROM order_lines o
 JOIN (SELECT DISTINCT * FROM sku_snapshots WHERE dt = DATE '2017-04-18') s USING (item_sku_id)
 WHERE sale_ord_valid_flag = 1 AND pop_vender_id = '' AND o.user_id <> '' AND s.item_first_cate_cd IS NOT NULL
-  AND sale_ord_tm::DATE BETWEEN DATE '2016-07-31' AND DATE '2017-07-31'
+  AND o.dt >= DATE '2016-07-31' AND sale_ord_tm::DATE BETWEEN DATE '2016-07-31' AND DATE '2017-07-31'
   AND NOT regexp_matches(
       concat(o.user_id, s.item_first_cate_cd, s.item_second_cate_cd, s.item_third_cate_cd), '[\t\r\n]')
