@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.operators.joins import lookup
+from shelfshift.scratch import materialize
 from shelfshift.storage import Location
 
+_BUCKET, _BUCKETS = "key_bucket", 4096
+# A scan can skip whole pages only. With this many rows each, a few keys cost a few pages per file.
+_PAGE_ROWS = 2000
+
 
 class _Part(NamedTuple):
     """A stored folder, which holds the batches numbered ``first`` to ``last``."""
@@ -42,6 +48,7 @@ class MergedTable:
         columns: The stored columns, in DDL form.
         merge: Combines rows into one per key. Merging in parts must equal merging all at once.
         period: A day or week column. Files are sorted by it, so that a batch reads only the periods it touches.
+        key: A column by whose hash the files are sorted as well, so that a batch reads only the pages of its keys.
         fan_in: This many folders of equally many batches are merged into one. Readers so open few
             folders, while a row is rewritten only logarithmically often.
     """
@@ -50,10 +57,11 @@ class MergedTable:
     columns: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     period: str | None = None
+    key: str | None = None
     fan_in: int = 16
 
     def has(self, batch: str) -> bool:
-        return any(part.name == batch for part in self._parts)
+        return batch in self._batches
 
     def is_first(self, batch: str) -> bool:
         return not self._live_parts(before=batch)
@@ -62,9 +70,8 @@ class MergedTable:
         """Merge and store the changes, unless a batch of that name came before. Returns the batch as stored."""
         if not self.has(batch):
             self._compact()
-            number = self._parts[-1].last + 1 if self._parts else 0
-            self._store(number, number, batch, changes)
-        return self._load([part for part in self._parts if part.name == batch])
+            self._store(self._next_number, self._next_number, batch, changes)
+        return self._load([self._batches[batch]])
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -73,14 +80,22 @@ class MergedTable:
 
     def earlier_rows(self, batch: str, groups: DataFrame) -> DataFrame:
         """The unmerged rows from before the batch that agree with a row of ``groups`` in all of its columns."""
-        rows = self._load(self._live_parts(before=batch))
-        if self.is_first(batch):
-            return rows.limit(0)
+        parts = self._live_parts(before=batch)
+        if not parts:
+            return self._load(parts).limit(0)
+        groups = materialize(groups.distinct(), "groups")
+        rows = self._load(parts, with_bucket=self.key in groups.columns)
+        # Lists of literals, which the calendar and the number of buckets keep short, let the scan skip the rest.
         if self.period in groups.columns:
-            # A list of literals, which the calendar keeps short, lets the scan skip all other periods.
             periods = [period for (period,) in groups.select(self.period).distinct().collect()]
             rows = rows.where(F.col(self.period).isin(periods))
-        return lookup(rows, groups.distinct(), groups.columns, "left_semi")
+        if self.key in groups.columns:
+            buckets = [str(bucket) for (bucket,) in groups.select(self._bucket()).distinct().collect()]
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(buckets) or 'NULL'})").drop(_BUCKET)
+        return lookup(rows, groups, groups.columns, "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(_BUCKETS))
 
     @cached_property
     def _parts(self) -> list[_Part]:
@@ -89,12 +104,21 @@ class MergedTable:
         return sorted(parts, key=lambda part: (part.last, -part.first))
 
     def _live_parts(self, before: str | None = None) -> list[_Part]:
+        """The fewest folders that hold all batches, or all before the named one, found from the newest back."""
+        end = self._batches[before].first if before in self._batches else self._next_number
         live = []
-        for part in self._parts:
-            if part.name == before:
-                break
-            live = [earlier for earlier in live if earlier.last < part.first] + [part]
-        return live
+        while end:
+            live.append(self._parts[bisect_left(self._parts, end, key=lambda part: part.last) - 1])
+            end = live[-1].first
+        return live[::-1]
+
+    @cached_property
+    def _batches(self) -> dict[str, _Part]:
+        return {part.name: part for part in self._parts}
+
+    @property
+    def _next_number(self) -> int:
+        return self._parts[-1].last + 1 if self._parts else 0
 
     def _compact(self) -> None:
         while len(newest := self._live_parts()[-self.fan_in :]) == self.fan_in:
@@ -102,14 +126,17 @@ class MergedTable:
                 return
             self._store(newest[0].first, newest[-1].last, "merged", self._load(newest))
 
-    def _load(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.location.spark.read.schema(self.columns)
+    def _load(self, parts: Sequence[_Part], with_bucket: bool = False) -> DataFrame:
+        reader = self.location.spark.read.schema(f"{self.columns}, {_BUCKET} int" if with_bucket else self.columns)
         return reader.parquet(*((self.location / part.folder).path for part in parts))
 
     def _store(self, first: int, last: int, name: str, rows: DataFrame) -> None:
         folder = f"{first:09d}-{last:09d}-{uuid.uuid4().hex}-{name}"
-        merged = self.merge(rows)
-        ordered = merged.sortWithinPartitions(self.period) if self.period else merged
-        ordered.write.parquet((self.location / folder).path)
+        merged, order = self.merge(rows), [self.period] if self.period else []
+        if self.key:
+            merged, order = merged.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET), [*order, _BUCKET]
+        ordered = merged.sortWithinPartitions(*order) if order else merged
+        ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet((self.location / folder).path)
         (self.location / "_applied" / folder).touch()
-        self._parts.append(_Part.parse(folder))
+        self._batches[name] = part = _Part.parse(folder)
+        self._parts.append(part)

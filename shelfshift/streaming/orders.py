@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.config import Run
 from shelfshift.functions.dates import calendar_day, week_number
-from shelfshift.functions.numbers import cents, money, sum_or_zero
+from shelfshift.functions.numbers import cents, sum_or_zero
 from shelfshift.functions.text import repair_nul
 from shelfshift.operators import baskets, customers, switching
 from shelfshift.operators.customers import ORDER_LINE_KEY
@@ -42,17 +42,18 @@ def stream_order_dedupe(
     fields = """
         user_id string, parent_sale_ord_id bigint, item_sku_id bigint, sale_ord_id bigint, sale_day date,
         sale_qtty double, after_prefr_amount double"""
-    stored = MergedTable(state / "lines", fields, period="sale_day")
+    stored = MergedTable(state / "lines", fields, period="sale_day", key="sale_ord_id")
+    quarantine = quarantine_table(out)
 
     def process(rows: DataFrame, batch: str) -> None:
         is_incomplete = F.expr("user_id IS NULL OR parent_sale_ord_id IS NULL OR sale_ord_tm IS NULL")
         valid = rows.where(_VALID)
-        quarantine_table(out).apply(batch, valid.where(is_incomplete))
+        quarantine.apply(batch, valid.where(is_incomplete))
         complete = valid.where(~is_incomplete).withColumns(
             {"user_id": repair_nul(F.col("user_id")), "sale_day": calendar_day("sale_ord_tm")}
         )
         lines = customers.without_restatements(complete.select(*ORDER_LINE_KEY, "sale_qtty", "after_prefr_amount"))
-        known = stored.earlier_rows(batch, complete.select("sale_day"))
+        known = stored.earlier_rows(batch, complete.select(*ORDER_LINE_KEY))
         stored.apply(batch, lines.join(known, list(ORDER_LINE_KEY), "left_anti"))
 
     consume(Warehouse(spark, data_dir), "order_lines", state, process, options)
@@ -134,12 +135,7 @@ def _signed_transitions(histories: DataFrame) -> DataFrame:
     """The transitions of basket histories, each counted with its history's ``sign``."""
     scope = [CATEGORY, "sign"]
     items = _merge_basket_items(histories, "sign")
-    # Resellers count here too, so only a customer's baskets, at most one a day, are numbered in a window.
-    basket = ["user_id", *scope, "sale_day"]
-    totals = items.groupBy(*basket).agg(F.sum("amount_cents").alias("amount_cents"))
-    numbers = baskets.number_baskets(totals, scope, ["sale_day"]).drop("amount")
-    joined = lookup(items, numbers, basket).withColumn("amount", money("amount_cents"))
-    numbered = materialize(joined.drop("sale_day", "amount_cents"), "baskets")
+    numbered = materialize(baskets.number_baskets(items, scope, ["sale_day"]).drop("sale_day"), "baskets")
     return switching.basket_pairs(numbered, scope, [switching.NEXT_BASKET]).selectExpr(
         CATEGORY, *switching.PAIR, "sign AS transitions", f"CAST(sign * worth AS {_WORTH_TYPE}) AS spendswitch"
     )
@@ -155,7 +151,7 @@ def stream_basket_transitions(
     """
     state = output_folder(spark, out_dir) / "basket_transitions"
     item_fields = f"user_id string, {CATEGORY} string, sale_day date, item_id bigint, amount_cents bigint"
-    items = MergedTable(state / "baskets", item_fields, _merge_basket_items)
+    items = MergedTable(state / "baskets", item_fields, _merge_basket_items, key="user_id")
     pair_fields = f"{CATEGORY} string, from_item_id bigint, item_id bigint, transitions bigint"
     pairs = MergedTable(state / "pairs", f"{pair_fields}, spendswitch {_WORTH_TYPE}", _merge_transitions)
 
