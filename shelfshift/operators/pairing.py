@@ -21,6 +21,7 @@ from shelfshift.scratch import materialize
 TILE_SIDE = 128
 
 _HASH = "_group_hash"
+_SIDES = (("a", "b"), ("b", "a"))
 
 
 def pairs_within(members: DataFrame, group: Sequence[str], item: str, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -30,8 +31,14 @@ def pairs_within(members: DataFrame, group: Sequence[str], item: str, tile_side:
     """
     members = _with_group_hash(members, group)
     wide = _wide_groups(members, [_HASH], tile_side)
-    grids = None if wide is None else wide.selectExpr(_HASH, "tiles AS _rows", "tiles AS _columns")
-    return _join(members, members, [_HASH, *group], grids).where(f"a_{item} <= b_{item}")
+    if wide is None:
+        return _join(members, members, [_HASH, *group], None).where(f"a_{item} <= b_{item}")
+    grids = wide.selectExpr(_HASH, "tiles AS _rows", "tiles AS _columns")
+    pairs = _join(members, members, [_HASH, *group], grids, unordered_by=item)
+    in_order = F.col(f"a_{item}") <= F.col(f"b_{item}")
+    names = members.drop(_HASH, *group).columns
+    sides = [(f"{own}_{name}", f"{other}_{name}") for name in names for own, other in _SIDES]
+    return pairs.withColumns({own: F.when(in_order, F.col(own)).otherwise(F.col(other)) for own, other in sides})
 
 
 def pairs_nearby(
@@ -75,8 +82,13 @@ def _wide_groups(members: DataFrame, group: Sequence[str], tile_side: int) -> Da
     return None if wide.isEmpty() else wide
 
 
-def _join(first: DataFrame, second: DataFrame, keys: list[str], grids: DataFrame | None) -> DataFrame:
-    """An equi-join, done tile by tile for the groups to which ``grids`` gives ``_rows`` and ``_columns``."""
+def _join(
+    first: DataFrame, second: DataFrame, keys: list[str], grids: DataFrame | None, unordered_by: str | None = None
+) -> DataFrame:
+    """An equi-join, done tile by tile for the groups to which ``grids`` gives ``_rows`` and ``_columns``.
+
+    With ``unordered_by``, the sides are the same, and only the tiles on and above the diagonal are joined.
+    """
     a, b = (
         side.toDF(*(name if name in keys else prefix + name for name in side.columns))
         for side, prefix in ((first, "a_"), (second, "b_"))
@@ -85,17 +97,21 @@ def _join(first: DataFrame, second: DataFrame, keys: list[str], grids: DataFrame
         return a.join(b, keys).drop(_HASH)
     grid_keys = [name for name in keys if name in grids.columns]
     whole = a.join(grids, grid_keys, "left_anti").join(b.join(grids, grid_keys, "left_anti"), keys)
-    rows = _deal(a.join(grids, grid_keys), keys, own="_row", across="_column")
-    columns = _deal(b.join(grids, grid_keys), keys, own="_column", across="_row")
+    is_needed = "_row <= _column" if unordered_by else "true"
+    rows = _deal(a.join(grids, grid_keys), keys, "_row", "_column", is_needed)
+    columns = _deal(b.join(grids, grid_keys), keys, "_column", "_row", is_needed)
     tiled = rows.hint("merge").join(columns, [*keys, "_row", "_column"])
+    if unordered_by:
+        in_order = f"a_{unordered_by} <= b_{unordered_by}"
+        whole, tiled = whole.where(in_order), tiled.where(f"_row < _column OR {in_order}")
     return whole.unionByName(tiled.drop("_row", "_column")).drop(_HASH)
 
 
-def _deal(members: DataFrame, keys: list[str], own: str, across: str) -> DataFrame:
-    """Put each member of a wide group in one line of its grid, and copy it to all tiles of that line."""
+def _deal(members: DataFrame, keys: list[str], own: str, across: str, is_needed: str) -> DataFrame:
+    """Put each member of a wide group in one line of its grid, and copy it to the needed tiles of that line."""
     copies = members.selectExpr(
         "*", f"pmod(xxhash64(*), {own}s) AS {own}", f"explode(sequence(0L, {across}s - 1)) AS {across}"
-    )
+    ).where(is_needed)
     # Tiles are light to ship but heavy to join. A fixed task count keeps Spark from merging them by size.
     spark = members.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
