@@ -4,6 +4,7 @@ FIRST_CATEGORY = "item_first_cate_cd"
 SECOND_CATEGORY = "item_second_cate_cd"
 CATEGORY = "item_third_cate_cd"
 CATEGORY_LEVELS = (FIRST_CATEGORY, SECOND_CATEGORY, CATEGORY)
+MERGED_CATEGORY = "merged_cate_cd"
 SKU = "item_sku_id"
 
 # The user id that all guest checkouts share.

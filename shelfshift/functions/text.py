@@ -18,6 +18,7 @@ _FIELD_ESCAPES = (("\\", "\\134"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"),
 
 _PLAIN_FOLDER = "[0-9a-z][0-9a-z_-]{0,200}"
 _MAX_FOLDER_BYTES = 100
+DIGEST_MARK = "~~"
 
 
 def replace(text: Column, old: str, new: str) -> Column:
@@ -70,7 +71,7 @@ def folder_key(text: Column) -> Column:
     return (
         F.when(text.rlike(rf"\A{_PLAIN_FOLDER}\z"), text)
         .when(F.octet_length(text) <= _MAX_FOLDER_BYTES, F.concat(F.lit("~"), F.hex(data)))
-        .otherwise(F.concat(F.lit("~~"), F.sha2(data, 256)))
+        .otherwise(F.concat(F.lit(DIGEST_MARK), F.sha2(data, 256)))
     )
 
 
@@ -79,13 +80,14 @@ def folder_name(text: str) -> str:
     if re.fullmatch(_PLAIN_FOLDER, text):
         return text
     data = text.encode()
-    return f"~{data.hex().upper()}" if len(data) <= _MAX_FOLDER_BYTES else f"~~{sha256(data).hexdigest()}"
+    return f"~{data.hex().upper()}" if len(data) <= _MAX_FOLDER_BYTES else DIGEST_MARK + sha256(data).hexdigest()
 
 
-def folder_text(key: Column) -> Column:
-    """The text behind a ``folder_key``. A digest cannot be undone, so asking for one is an error."""
+def folder_text(key: Column, digested: Column | None = None) -> Column:
+    """The text behind a ``folder_key``. A digest cannot be undone, so ``digested`` must then supply the text."""
+    unknown = F.raise_error(F.concat(F.lit("no text is on record for the partition "), key))
     return (
         F.when(~key.startswith("~"), key)
-        .when(~key.startswith("~~"), F.decode(F.unhex(F.substr(key, F.lit(2))), "utf-8"))
-        .otherwise(F.raise_error(F.concat(F.lit("partition value is too long to be read back: "), key)))
+        .when(~key.startswith(DIGEST_MARK), F.decode(F.unhex(F.substr(key, F.lit(2))), "utf-8"))
+        .otherwise(unknown if digested is None else F.coalesce(digested, unknown))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.codes import (
@@ -12,6 +12,7 @@ from shelfshift.codes import (
     CATEGORY,
     CATEGORY_LEVELS,
     FIRST_CATEGORY,
+    MERGED_CATEGORY,
     RIVAL_SITE,
     SECOND_CATEGORY,
     SKU,
@@ -58,13 +59,34 @@ def merge_categories(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     return rows.withColumn(CATEGORY, merged.otherwise(F.col(CATEGORY)))
 
 
-def merged_tree_line(tree: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """A one-line tree for merged categories, whose codes and names are their members' joined by '-'."""
-    members = tree.sparkSession.range(1).select(F.posexplode(F.lit(list(categories))).alias("at", CATEGORY))
-    columns = [CATEGORY, *_UNKNOWN_CATEGORY]
-    in_order = F.sort_array(F.collect_list(F.struct("at", *columns)))
-    joined = [F.array_join(in_order[name], "-").alias(name) for name in columns]
-    return describe_categories(members, tree).agg(F.lit(1).alias("line_no"), *joined)
+def group_members(groups: DataFrame) -> DataFrame:
+    """From lists of ``members``, a row per category with its group's code ``merged_cate_cd`` and its place ``at``."""
+    code = F.array_join("members", "-").alias(MERGED_CATEGORY)
+    return groups.select(code, F.posexplode("members").alias("at", CATEGORY)).distinct()
+
+
+def listed_groups(spark: SparkSession, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """``group_members`` for groups that the caller spells out."""
+    return group_members(spark.range(1).select(F.explode(F.lit([*map(list, groups)])).alias("members")))
+
+
+def file_under_groups(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Each row once for every group that its category belongs to, filed under the group's code."""
+    grouped = lookup(rows, members.select(CATEGORY, MERGED_CATEGORY), [CATEGORY])
+    return grouped.withColumn(CATEGORY, F.col(MERGED_CATEGORY)).select(*rows.columns)
+
+
+def merged_tree(tree: DataFrame, members: DataFrame) -> DataFrame:
+    """A tree with one line per group, whose codes and names are its members' joined by '-'."""
+    in_order = F.sort_array(F.collect_list(F.struct("at", *_UNKNOWN_CATEGORY)))
+    joined = [F.array_join(in_order[name], "-").alias(name) for name in _UNKNOWN_CATEGORY]
+    by_group = describe_categories(members, tree).groupBy(F.col(MERGED_CATEGORY).alias(CATEGORY))
+    return by_group.agg(F.lit(1).alias("line_no"), *joined)
+
+
+def with_tree_parents(rows: DataFrame, tree: DataFrame) -> DataFrame:
+    """Replace each row's level-1 and level-2 codes by those that the tree gives its category."""
+    return describe_categories(rows.drop(FIRST_CATEGORY, SECOND_CATEGORY), tree).select(*rows.columns)
 
 
 def scope_columns(kind: ScopeKind) -> list[str]:

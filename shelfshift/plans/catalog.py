@@ -18,16 +18,13 @@ def scope_skus(inputs: CategoryInputs, kind: ScopeKind) -> DataFrame:
     """The SKUs of every scope of this kind, with the scope's columns and their ``sku_type``."""
     skus = catalog.skus_of_seller(inputs.extract("skus"), kind.seller)
     if kind.level == "lvl4":
-        return skus.join(catalog.subclass_members(inputs.extract("attributes")), [CATEGORY, SKU])
+        return skus.join(inputs.subclass_members(), [CATEGORY, SKU])
     return skus
 
 
 def scopes(inputs: CategoryInputs, kind: ScopeKind) -> DataFrame:
     """One row per scope of this kind, with its id and that id's parts."""
-    if kind.level == "lvl4":
-        members = catalog.subclass_members(inputs.extract("attributes"))
-    else:
-        members = inputs.extract("skus")
+    members = inputs.subclass_members() if kind.level == "lvl4" else inputs.extract("skus")
     return catalog.with_scope(members.select(*catalog.scope_columns(kind)).distinct(), inputs.tree(), kind)
 
 

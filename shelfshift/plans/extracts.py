@@ -58,7 +58,8 @@ def _stage_extract(inputs: CategoryInputs, out: Location, name: str) -> None:
     try:
         rows = inputs.extract(name)
         if name == SHARED_EXTRACT:
-            table.replace(rows.withColumn(FILED_UNDER, F.lit(SHARED_CATEGORY)), day)
+            save = table.replace if inputs.warehouse.has_snapshot(EXTRACTS[name], day) else table.write
+            save(rows.withColumn(FILED_UNDER, F.lit(SHARED_CATEGORY)), day)
         else:
             inputs.store(table, rows.withColumn(FILED_UNDER, F.col(CATEGORY)))
     except Exception as error:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,9 @@ class CategoryInputs:
         categories: The level-3 codes to read, or None for all.
         merged: Present those categories as a single one.
         staging: Read the extracts from this folder instead of cutting them from the warehouse.
+        groups: Present each of these ``catalog.group_members`` as a single category. Groups may overlap.
+        subclasses: Narrow a level-4 analysis to these subclasses, and leave the others' results alone.
+        vouches: The caller knows which results are finished, so their own markers are not consulted.
     """
 
     warehouse: Warehouse
@@ -56,6 +60,9 @@ class CategoryInputs:
     categories: Categories = None
     merged: bool = False
     staging: Location | None = None
+    groups: DataFrame | None = None
+    subclasses: tuple[str, ...] | None = None
+    vouches: bool = False
     _extracts: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
@@ -87,12 +94,24 @@ class CategoryInputs:
     def estimates(self) -> DataFrame:
         return self.warehouse.table("sku_estimates")
 
+    def subclass_members(self) -> DataFrame:
+        members = catalog.subclass_members(self.extract("attributes"))
+        return members if self.subclasses is None else members.where(F.col("subclass").isin(list(self.subclasses)))
+
     def tree(self) -> DataFrame:
         tree = self.warehouse.table("category_tree")
-        return catalog.merged_tree_line(tree, self.categories) if self.merged else tree
+        groups = catalog.listed_groups(self.spark, [self.categories]) if self.merged else self.groups
+        return tree if groups is None else catalog.merged_tree(tree, groups)
+
+    @cached_property
+    def is_complete(self) -> bool:
+        """Whether the SKU snapshot of the end date, on which all results rest, has arrived."""
+        return self.warehouse.has_snapshot(EXTRACTS["skus"], self.end_date)
 
     def in_categories(self, rows: DataFrame) -> DataFrame:
         """The rows of this run's categories, filed under the ``result_categories``."""
+        if self.groups is not None:
+            return catalog.file_under_groups(rows, self.groups)
         if self.categories is None:
             return rows.where(F.col(CATEGORY).isNotNull())
         chosen = rows.where(F.col(CATEGORY).isin(list(self.categories)))
@@ -102,15 +121,23 @@ class CategoryInputs:
         """This run's rows of a result table."""
         return table.read(self.end_date, self.result_categories)
 
+    def vouching(self) -> CategoryInputs:
+        """These inputs for a caller that has just stored the earlier results, or that keeps a log of them."""
+        return replace(self, vouches=True)
+
     def earlier_result(self, table: DatedTable) -> DataFrame:
         """``stored`` for a result that another job must have left. If none did, that is an error, not an empty one."""
-        if not table.is_finished(self.end_date):
-            raise FileNotFoundError(f"{table.location.path} holds no finished result for {self.end_date}")
+        if not self.vouches and not table.is_finished(self.end_date, self.result_categories):
+            wanted = "all categories" if self.categories is None else ", ".join(self.result_categories)
+            raise FileNotFoundError(f"{table.location.path} holds no finished result of {self.end_date} for {wanted}")
         return self.stored(table)
 
     def store(self, table: DatedTable, rows: DataFrame) -> None:
-        """Replace this run's rows of a result table."""
-        table.replace(rows, self.end_date, self.result_categories)
+        """Replace this run's rows of a result table. Only whole categories from complete inputs count as finished."""
+        if self.groups is None and self.subclasses is None and self.is_complete:
+            table.replace(rows, self.end_date, self.result_categories)
+        else:
+            table.write(rows, self.end_date)
 
     def _read_staged(self, name: str) -> DataFrame:
         table = staged_table(self.staging, name)

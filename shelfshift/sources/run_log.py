@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 
@@ -23,11 +23,13 @@ class Outcome:
     Attributes:
         status: FINISHED, FAILED, SKIPPED, or PARTIAL when only some categories are done.
         unfinished: For a partial step, why each of the other categories is not done.
+        usable: Those of them that have results for some of their subclasses, which later steps can go on with.
     """
 
     status: str
     detail: str = ""
     unfinished: Mapping[str, str] = field(default_factory=dict)
+    usable: Sequence[str] = field(default_factory=list)
     at: str = field(default_factory=lambda: datetime.now(UTC).isoformat(timespec="seconds"))
 
 

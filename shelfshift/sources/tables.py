@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,15 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from shelfshift.concurrency import run_together
-from shelfshift.functions.text import folder_key, folder_name, folder_text
+from shelfshift.functions.text import DIGEST_MARK, folder_key, folder_name, folder_text
 from shelfshift.sources.formats import PARQUET, FileFormat
 from shelfshift.storage import Location
 
+# The marker of a write that covered every category. No folder name starts like this.
+_ALL_CATEGORIES = "~all"
+
 
 @dataclass(frozen=True)
 class DatedTable:
     """A table laid out as ``<location>/<date_column>=<day>/<by>=<value>/...``.
 
+    A value too long for a folder name is filed under its digest, and kept in full in the table ``_values``.
+
     Attributes:
         columns: The columns stored in the files, in DDL form.
         by: Text columns that partition each date further; the first one holds the category.
@@ -37,11 +43,6 @@ class DatedTable:
     bulk: bool = False
     file_order: str | None = None
 
-    @classmethod
-    def like(cls, rows: DataFrame, location: Location, by: str) -> DatedTable:
-        """A Parquet table with the columns of ``rows``, for results that no job reads back."""
-        return cls(location, rows.drop(by).schema.toDDL(), (by,))
-
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.columns)
@@ -54,7 +55,7 @@ class DatedTable:
 
         The old partitions stay until the whole write has succeeded.
         """
-        self._write(self._dated(rows, day))
+        self._write(self._dated(rows, day), [day])
 
     def replace(self, rows: DataFrame, day: date, categories: Sequence[str] | None = None) -> None:
         """Make ``rows`` the date's whole content for the categories (None: all).
@@ -66,11 +67,12 @@ class DatedTable:
     def replace_days(self, rows: DataFrame, days: Sequence[date], categories: Sequence[str] | None = None) -> None:
         """``replace`` for several dates at once; the rows carry their own date column."""
         earlier = {folder: folder.names() for day in days for folder in self._partitions(day, categories)}
-        self._write(rows)
+        self._write(rows, days)
         stale = [folder for folder, files in earlier.items() if files and folder.names() == files]
         run_together(self.location.spark, (partial(self._write_no_rows, folder) for folder in stale))
         for day in days:
-            self._marker(day).touch()
+            for name in self._marker_names(categories):
+                (self._markers(day) / name).touch()
 
     def read(self, day: date, categories: Sequence[str] | None = None) -> DataFrame:
         """The date's rows, or none if it was never written. Other dates are not even listed."""
@@ -86,21 +88,45 @@ class DatedTable:
         rows = self.format.read(spark.read.option("basePath", self.location.path), paths, self._fields, partitions)
         if categories is not None:
             rows = rows.where(F.col(self.by[0]).isin([folder_name(code) for code in categories]))
-        return rows.withColumns({name: folder_text(F.col(name)) for name in self.by})
+        if not self._long_values.exists():
+            return rows.withColumns({name: folder_text(F.col(name)) for name in self.by})
+        reader = spark.read.schema("key string, value string").option("recursiveFileLookup", "true")
+        long_values = reader.parquet(self._long_values.path).distinct()
+        for name in self.by:
+            named = rows.join(long_values.toDF(name, "_value"), name, "left")
+            rows = named.withColumn(name, folder_text(F.col(name), F.col("_value"))).select(*rows.columns)
+        return rows
+
+    def is_finished(self, day: date, categories: Sequence[str] | None = None) -> bool:
+        """Whether a ``replace`` of the date ran to its end for each of the categories (None: for all at once).
+
+        Files alone never count, as a stop may leave some.
+        """
+        finished = set(self._markers(day).names())
+        return _ALL_CATEGORIES in finished or finished.issuperset(self._marker_names(categories))
+
+    def _markers(self, day: date) -> Location:
+        return self.location / "_finished" / f"{self.date_column}-{day}"
 
-    def is_finished(self, day: date) -> bool:
-        """Whether a ``replace`` of the date ran to its end. Files alone never count, as a stop may leave some."""
-        return self._marker(day).exists()
+    @staticmethod
+    def _marker_names(categories: Sequence[str] | None) -> list[str]:
+        return [_ALL_CATEGORIES] if categories is None else [folder_name(code) for code in categories]
 
-    def _marker(self, day: date) -> Location:
-        return self.location / "_finished" / str(day)
+    @property
+    def _long_values(self) -> Location:
+        return self.location / "_values"
 
     def _dated(self, rows: DataFrame, day: date) -> DataFrame:
         return rows.withColumn(self.date_column, F.lit(day))
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, days: Sequence[date]) -> None:
         writer = self.format.writer(self._arranged(rows)).partitionBy(self.date_column, *self.by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
+        for depth, name in enumerate(self.by):
+            if any(self._folder(day).holds(f"{'*/' * depth}{name}={DIGEST_MARK}*") for day in days):
+                values = rows.select(folder_key(F.col(name)).alias("key"), F.col(name).alias("value"))
+                digested = values.where(F.col("key").startswith(DIGEST_MARK)).distinct()
+                digested.write.parquet((self._long_values / uuid.uuid4().hex).path)
 
     def _write_no_rows(self, partition: Location) -> None:
         nothing = _no_rows(self.location.spark, self._fields).select(*self.format.encode(self._fields))

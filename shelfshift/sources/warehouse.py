@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,6 +15,8 @@ from shelfshift.sources.formats import ORC, PARQUET, TabSeparated
 from shelfshift.sources.schemas import TABLES
 from shelfshift.storage import Location
 
+log = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "catalog:"
 
 _FORMATS = {"parquet": PARQUET, "orc": ORC, "tsv": TabSeparated(header=True)}
@@ -41,6 +44,12 @@ class Warehouse:
     def snapshot(self, name: str, day: date) -> DataFrame:
         return self.table(name).where(F.col("dt") == day)
 
+    def has_snapshot(self, name: str, day: date) -> bool:
+        """Whether the day's snapshot has arrived. If not, this warns that results built on it are not final."""
+        if is_missing := self.snapshot(name, day).isEmpty():
+            log.warning("%s has no snapshot of %s, so results for that date are left unfinished", name, day)
+        return not is_missing
+
     def loads(self, name: str, period: Period) -> DataFrame:
         return self.table(name).where(period.holds("dt"))
 

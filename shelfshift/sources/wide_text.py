@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,36 +17,31 @@ from shelfshift.storage import Location
 ATTRIBUTE_PREFIX = "attr:"
 
 
-def write_wide_text(
-    skus: DataFrame,
-    attribute_names: DataFrame,
-    location: Location,
-    day: date,
-    categories: Sequence[str] | None = None,
-    rows_per_file: int = 500_000,
-) -> None:
-    """Replace the categories' reports, with the ``attributes`` map spread over the category's ``names``.
+def wide_text_table(location: Location, scope: Sequence[str] = (CATEGORY,)) -> DatedTable:
+    """Holds ``wide_text``: a folder per scope and ``part``, each with one file that starts with the header."""
+    return DatedTable(location, "value string", (*scope, "part"), LINES, file_order="position")
 
-    A large category is split into ``part`` folders, each holding one file that starts with the header.
-    """
+
+def wide_text(
+    skus: DataFrame, attribute_names: DataFrame, scope: Sequence[str] = (CATEGORY,), rows_per_file: int = 500_000
+) -> DataFrame:
+    """The lines of each scope's report, with the ``attributes`` map spread over its category's ``names``."""
     fixed = [name for name in skus.columns if name != "attributes"]
-    sizes = skus.groupBy(CATEGORY).agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
+    sizes = skus.groupBy(*scope).agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
     layouts = sizes.join(attribute_names, CATEGORY, "left")
 
     titles = F.transform("names", lambda name: flat_field(F.concat(F.lit(ATTRIBUTE_PREFIX), name)))
     headers = layouts.select(
-        CATEGORY,
+        *scope,
         F.expr("explode(sequence(0, parts - 1)) AS part"),
         F.lit(0).alias("position"),
         F.concat_ws("\t", F.lit("\t".join(fixed)), titles).alias("value"),
     )
     values = F.transform("names", lambda name: flat_field(F.try_element_at("attributes", name)))
-    rows = lookup(skus, layouts, [CATEGORY]).select(
-        CATEGORY,
+    rows = lookup(skus, layouts, scope).select(
+        *scope,
         F.pmod(F.xxhash64(SKU), F.col("parts")).alias("part"),
         F.lit(1).alias("position"),
         F.concat_ws("\t", *(flat_field(F.col(name).cast("string")) for name in fixed), values).alias("value"),
     )
-    lines = headers.unionByName(rows).withColumn("part", F.col("part").cast("string"))
-    table = DatedTable(location, "value string", (CATEGORY, "part"), LINES, file_order="position")
-    table.replace(lines, day, categories)
+    return headers.unionByName(rows).withColumn("part", F.col("part").cast("string"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -40,6 +41,11 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any path below this folder matches the glob pattern."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return bool(self._fs.globStatus((Location(self.spark, literal) / pattern)._path))
+
     def touch(self) -> None:
         self._fs.create(self._path).close()
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from shelfshift import scratch
 from shelfshift.operators.attributes import mapped_attribute_names
 from shelfshift.plans.catalog import category_dimension
+from shelfshift.sources.catalog_tables import CatalogTable, Database
 from shelfshift.sources.formats import ORC, PARQUET, PLAIN_TEXT_WITH_HEADER, TEXT, TabSeparated
 from shelfshift.sources.merged_table import MergedTable
 from shelfshift.sources.tables import DatedTable
 from shelfshift.sources.warehouse import Warehouse
-from shelfshift.sources.wide_text import write_wide_text
+from shelfshift.sources.wide_text import wide_text, wide_text_table
 from shelfshift.storage import Location
 from tests.comparison import assert_same_rows
 from tests.made_up import AWKWARD_TEXTS, frame
@@ -39,6 +40,38 @@ def test_any_text_survives_as_value_and_as_partition(spark, folder, file_format)
     assert_same_rows(table.read(DAY, ["", "007", "奶酪"]).select("c"), [("",), ("007",), ("奶酪",)])
 
 
+@pytest.mark.parametrize("file_format", [PARQUET, TEXT], ids=["parquet", "text"])
+def test_partition_values_of_any_length_are_read_back(spark, folder, file_format):
+    merged, subclass = "-".join(map(str, range(200))), "奶" * 1000
+    rows = [(1, merged, "short"), (2, "7", subclass), (3, merged, subclass + "!")]
+    table = DatedTable(folder, "n int", ("c", "s"), file_format)
+    for row in rows:
+        table.write(frame(spark, "n int, c string, s string", [row]), DAY)
+    assert_same_rows(table.read(DAY).drop("dt"), rows)
+    assert_same_rows(table.read(DAY, [merged]).drop("dt"), rows[::2])
+
+
+def test_a_catalog_table_replaces_only_the_partitions_that_it_gets(spark, folder):
+    database = Database.open(folder)
+    table = CatalogTable(database, "counts", "n int", "c")
+    rows = [*enumerate([*AWKWARD_TEXTS, "x" * 999, "12"])]
+    table.write(frame(spark, "n int, c string", rows), DAY)
+    table.write(frame(spark, "n int, c string", [(1, "12")]), NEXT_DAY)
+    table.write(frame(spark, "n int, c string", [(-1, "12")]), DAY)
+    assert_same_rows(table.read([DAY]).drop("dt"), [*rows[:-1], (-1, "12")])
+    assert_same_rows(spark.sql(f"SELECT n, dt FROM {database.name}.counts WHERE c = '12'"), [(-1, DAY), (1, NEXT_DAY)])
+
+    spark.sql(f"DROP TABLE {table.full_name}")
+    assert_same_rows(table.read([DAY, NEXT_DAY], ["12"]).select("n"), [(-1,), (1,)])
+
+
+def test_a_daily_catalog_table_can_be_rerun_to_no_rows(spark, folder):
+    table = CatalogTable(Database.open(folder), "days", "id bigint", format="orc")
+    for day, size in ((DAY, 2), (NEXT_DAY, 1), (DAY, 0)):
+        table.write(spark.range(size), day)
+    assert_same_rows(spark.table(table.full_name), [(0, NEXT_DAY)])
+
+
 def test_plain_text_is_never_quoted(spark, folder, tmp_path):
     table = DatedTable(folder, "t string, n int", format=PLAIN_TEXT_WITH_HEADER)
     table.write(frame(spark, "t string, n int", [(value, None) for value in AWKWARD_TEXTS]), DAY)
@@ -85,7 +118,7 @@ def test_a_failed_rerun_leaves_the_old_partition(spark, folder):
 def test_each_category_gets_its_own_attribute_columns(spark, folder, tmp_path):
     rows = [("1", n, {"size": str(n), "a\tb": None}) for n in range(6)] + [("2", 7, {"hue": "re\nd"}), ("3", 8, None)]
     skus = frame(spark, "item_third_cate_cd string, item_sku_id bigint, attributes map<string, string>", rows)
-    write_wide_text(skus, mapped_attribute_names(skus), folder, DAY, rows_per_file=3)
+    wide_text_table(folder).write(wide_text(skus, mapped_attribute_names(skus), rows_per_file=3), DAY)
     *large, second, third = lines_of_files(tmp_path)
     key = "item_third_cate_cd\titem_sku_id"
     assert [lines[0] for lines in large] == [f"{key}\tattr:a b\tattr:size"] * 2
