@@ -1,4 +1,8 @@
-"""Turning a map of attributes into columns."""
+"""Turning maps of attributes into columns, where every category has attributes of its own.
+
+One schema for all categories would grow with their number and be nearly all null. So the wide form is
+ragged: a row holds its category's attribute names and its values in that order.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,23 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshift.config import require
+from shelfshift.codes import CATEGORY
+
+
+def ragged(rows: DataFrame) -> DataFrame:
+    """Replace the map ``attributes`` and the category's ``names`` by ``attr_names`` and ``attr_values``."""
+    values = F.transform("names", lambda name: F.try_element_at("attributes", name))
+    return rows.withColumns({"attr_names": F.col("names"), "attr_values": values}).drop("attributes", "names")
 
-MAX_COLUMNS = 10_000
+
+def spread(rows: DataFrame, category: str) -> DataFrame:
+    """One category's ``ragged`` rows with a column per attribute, whose metadata holds the exact ``attr_name``."""
+    rows = rows.where(F.col(CATEGORY) == category)
+    (names,) = rows.select("attr_names").first() or ([],)
+    kept = rows.drop("attr_names", "attr_values").columns
+    columns = enumerate(column_names(names, kept).items())
+    values = (F.get("attr_values", at).alias(column, metadata={"attr_name": name}) for at, (name, column) in columns)
+    return rows.select(*kept, *values)
 
 
 def column_names(names: Iterable[str], taken: Sequence[str] = ()) -> dict[str, str]:
@@ -26,14 +44,3 @@ def column_names(names: Iterable[str], taken: Sequence[str] = ()) -> dict[str, s
         used.add(column.lower())
         columns[name] = column
     return columns
-
-
-def spread(rows: DataFrame, map_column: str, reserved: Sequence[str] = ()) -> DataFrame:
-    """Replace a map column by one column per key found in the data, in key order, avoiding ``reserved`` names."""
-    keys = rows.select(F.explode(F.map_keys(map_column))).distinct().take(MAX_COLUMNS + 1)
-    require(len(keys) <= MAX_COLUMNS, f"{map_column} has over {MAX_COLUMNS} names; choose fewer categories")
-    kept = [name for name in rows.columns if name != map_column]
-    columns = column_names(sorted(key for (key,) in keys), [*kept, *reserved])
-    return rows.select(
-        *kept, *(F.try_element_at(map_column, F.lit(key)).alias(column) for key, column in columns.items())
-    )

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfshift.codes import CATEGORY
+from shelfshift.codes import CATEGORY, SKU
+from shelfshift.concurrency import run_together
 from shelfshift.config import Run
 from shelfshift.operators import attributes, pivot, prices
 from shelfshift.operators.attributes import PRODUCT
 from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.sources.tables import DatedTable
+from shelfshift.sources.wide_text import wide_text, wide_text_table
+from shelfshift.storage import Location
+
+
+def matrix_table(out: Location) -> DatedTable:
+    """The wide matrix, under one schema for all categories. ``pivot.spread`` gives any of them its own columns."""
+    columns = "sku_id bigint, web_id int, attr_names array<string>, attr_values array<string>"
+    return DatedTable(out / "attribute_matrix", columns, by=(CATEGORY,))
 
 
 def _harmonised(inputs: CategoryInputs) -> DataFrame:
@@ -27,7 +39,7 @@ def _profile(described: DataFrame) -> DataFrame:
 
 
 def _wide(described: DataFrame) -> DataFrame:
-    return pivot.spread(described.select(*PRODUCT, "web_id", "attributes"), "attributes", reserved=["dt"])
+    return pivot.ragged(described.select(*PRODUCT, "web_id", "attributes", "names"))
 
 
 def _prices(inputs: CategoryInputs) -> DataFrame:
@@ -52,14 +64,24 @@ def attribute_matrix(
     """The SKU-by-attribute matrix without sparsely described SKUs. Returned long, and stored wide."""
     inputs = CategoryInputs.of(spark, data_dir, run)
     described = _described(inputs)
-    wide = _wide(described)
-    inputs.store(DatedTable.like(wide, output_folder(spark, out_dir) / "attribute_matrix", CATEGORY), wide)
+    out, names = output_folder(spark, out_dir), described.select(CATEGORY, "names").distinct()
+    skus = described.select(CATEGORY, F.col("sku_id").alias(SKU), "web_id", "attributes")
+    writes = [
+        partial(inputs.store, matrix_table(out), _wide(described)),
+        partial(inputs.store, wide_text_table(out / "reports" / "attribute_matrix"), wide_text(skus, names)),
+    ]
+    run_together(spark, writes)
     return attributes.attribute_matrix(described)
 
 
 def attribute_matrix_wide(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
-    """The SKU-by-attribute matrix with one column per attribute in the data."""
-    return _wide(_described(CategoryInputs.of(spark, data_dir, run)))
+    """The SKU-by-attribute matrix with one row per SKU, whose ``attr_values`` follow its category's ``attr_names``.
+
+    For a single category, each attribute is a column of its own.
+    """
+    inputs = CategoryInputs.of(spark, data_dir, run)
+    wide, categories = _wide(_described(inputs)), inputs.result_categories or ()
+    return pivot.spread(wide, *categories) if len(categories) == 1 else wide
 
 
 def attribute_profile(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
