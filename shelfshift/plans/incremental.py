@@ -65,22 +65,24 @@ def shop_volume_backfill(
     data_dir: str,
     first_date: date = REPORT_DATE - timedelta(days=6),
     last_date: date = REPORT_DATE,
-    shop_date: date | None = None,
+    shop_date: date = REPORT_DATE,
     dates_per_pass: int = 7,
     redo_finished: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Fill the daily shop volume similarity table for a range of report dates.
 
-    All dates use the top shops of ``shop_date``, by default the last date. Their windows overlap, so
+    All dates use the top shops of ``shop_date``, however the range is cut up. Their windows overlap, so
     several dates share one pass over the sales. Finished dates are skipped unless ``redo_finished``.
     """
     warehouse, table = Warehouse(spark, data_dir), volume_table(output_folder(spark, out_dir))
     dates = Period(first_date, last_date).days
     pending = [day for day in dates if redo_finished or not table.is_finished(day)]
+    if pending and not warehouse.has_snapshot("shop_snapshots", shop_date):
+        pending = []
     for start in range(0, len(pending), dates_per_pass):
         days = pending[start : start + dates_per_pass]
-        table.replace_days(volume_neighbours(warehouse, days, shop_date or last_date), days)
+        table.replace_days(volume_neighbours(warehouse, days, shop_date), days)
     stored = table.read_days(dates)
     return stored.select("dt", *stored.drop("dt").columns)
 

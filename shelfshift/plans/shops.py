@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfshift.codes import TOP_LIST_CATEGORIES
 from shelfshift.concurrency import run_together
@@ -14,6 +16,7 @@ from shelfshift.config import BASE_MATCH_DATE, CLICK_LOG_DAYS, REPORT_DATE, RUN_
 from shelfshift.operators import browsing, shops
 from shelfshift.operators.joins import lookup
 from shelfshift.scratch import materialize, output_folder
+from shelfshift.sources.catalog_tables import CatalogTable, Database
 from shelfshift.sources.formats import ORC
 from shelfshift.sources.tables import DatedTable
 from shelfshift.sources.warehouse import Warehouse
@@ -75,8 +78,26 @@ def _current_matches(warehouse: Warehouse, base_date: date) -> DataFrame:
     return warehouse.latest("shop_sku_matches", also=(base_date,))
 
 
-def _store_day(table: DatedTable, rows: DataFrame, day: date) -> DataFrame:
-    table.replace(rows, day)
+def _described_substitution(warehouse: Warehouse, run_date: date, exclude_self: bool = False) -> DataFrame:
+    details = shops.shop_details(warehouse.snapshot("shop_snapshots", run_date))
+    pairs = _substitution(warehouse, run_date, exclude_self)
+    for side in ("from_shop", "to_shop"):
+        pairs = lookup(pairs, details.toDF(f"{side}_id", f"{side}_name", f"{side}_url"), [f"{side}_id"], "left")
+    return pairs
+
+
+def _described_overlap(warehouse: Warehouse, report_date: date, base_match_date: date) -> DataFrame:
+    urls = shops.shop_details(warehouse.snapshot("shop_snapshots", report_date)).drop("name")
+    pairs = shops.product_overlap(_current_matches(warehouse, base_match_date))
+    for side, shop in enumerate(shops.SHOP_PAIR, start=1):
+        pairs = lookup(pairs, urls.toDF(shop, f"shop_url_{side}"), [shop], "left")
+    return pairs
+
+
+def _store_day(warehouse: Warehouse, table: DatedTable, rows: DataFrame, day: date) -> DataFrame:
+    """Store and return the day's rows. Without that day's shop snapshot, the day does not count as finished."""
+    save = table.replace if warehouse.has_snapshot("shop_snapshots", day) else table.write
+    save(rows, day)
     return table.read(day).drop("dt")
 
 
@@ -92,12 +113,8 @@ def shop_substitution_daily(
     A shop also pairs with itself, which measures how well it holds its visitors. With ``exclude_self``
     it does not, and the result goes to a table of its own.
     """
-    warehouse = Warehouse(spark, data_dir)
-    details = shops.shop_details(warehouse.snapshot("shop_snapshots", run_date))
-    pairs = _substitution(warehouse, run_date, exclude_self)
-    for side in ("from_shop", "to_shop"):
-        pairs = lookup(pairs, details.toDF(f"{side}_id", f"{side}_name", f"{side}_url"), [f"{side}_id"], "left")
-    return _store_day(substitution_table(output_folder(spark, out_dir), exclude_self), pairs, run_date)
+    warehouse, table = Warehouse(spark, data_dir), substitution_table(output_folder(spark, out_dir), exclude_self)
+    return _store_day(warehouse, table, _described_substitution(warehouse, run_date, exclude_self), run_date)
 
 
 def shop_spu_overlap_daily(
@@ -108,12 +125,8 @@ def shop_spu_overlap_daily(
     out_dir: str | None = None,
 ) -> DataFrame:
     """What share of each shop's matched products another shop also sells."""
-    warehouse = Warehouse(spark, data_dir)
-    urls = shops.shop_details(warehouse.snapshot("shop_snapshots", report_date)).drop("name")
-    pairs = shops.product_overlap(_current_matches(warehouse, base_match_date))
-    for side, shop in enumerate(shops.SHOP_PAIR, start=1):
-        pairs = lookup(pairs, urls.toDF(shop, f"shop_url_{side}"), [shop], "left")
-    return _store_day(overlap_table(output_folder(spark, out_dir)), pairs, report_date)
+    warehouse, table = Warehouse(spark, data_dir), overlap_table(output_folder(spark, out_dir))
+    return _store_day(warehouse, table, _described_overlap(warehouse, report_date, base_match_date), report_date)
 
 
 def shop_volume_similarity_daily(
@@ -124,8 +137,63 @@ def shop_volume_similarity_daily(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Shops of similar 32-day sales rank within each shop's main category and main brand."""
-    pairs = volume_neighbours(Warehouse(spark, data_dir), [report_date], report_date, max_rank_gap)
-    return _store_day(volume_table(output_folder(spark, out_dir)), pairs, report_date)
+    warehouse, table = Warehouse(spark, data_dir), volume_table(output_folder(spark, out_dir))
+    pairs = volume_neighbours(warehouse, [report_date], report_date, max_rank_gap)
+    return _store_day(warehouse, table, pairs, report_date)
+
+
+class _DailyResult(NamedTuple):
+    """A table of the daily run: its ``dt`` lies ``days_back`` from the run date, and ``value`` sums a shop up."""
+
+    layout: Callable[[Location], DatedTable]
+    rows_of: Callable[[date], DataFrame]
+    days_back: int
+    shop: str
+    value: str
+
+
+def daily_shop_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    database: str | None = None,
+    days: int = 2,
+    base_match_date: date = BASE_MATCH_DATE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Run the three shop similarity jobs into ORC tables of a catalog database, and sum each shop's rows up.
+
+    The run covers ``days`` run dates in turn, of which ``run_date`` is the last; by default it so redoes the
+    day before. A missing database is created in ``out_dir``.
+    """
+    warehouse, out = Warehouse(spark, data_dir), output_folder(spark, out_dir)
+    run_dates, target = Period.through(run_date, days).days, Database.open(out, database)
+
+    def overlap(day: date) -> DataFrame:
+        return _described_overlap(warehouse, day, base_match_date)
+
+    def volume(day: date) -> DataFrame:
+        return volume_neighbours(warehouse, [day], day)
+
+    switched = partial(_described_substitution, warehouse)
+    results = {
+        "shop_substitution_daily": _DailyResult(substitution_table, switched, 0, "from_shop_id", "page_views_switch"),
+        "shop_spu_overlap_daily": _DailyResult(overlap_table, overlap, 1, "pop_vender_id1", "match_spu_num"),
+        "shop_volume_similarity_daily": _DailyResult(volume_table, volume, 1, "vender_id", "similar_vender_gmv_rank"),
+    }
+
+    def load(name: str, result: _DailyResult) -> DataFrame:
+        table = CatalogTable(target, name, result.layout(out).columns, format=ORC.name)
+        dates = [day - timedelta(days=result.days_back) for day in run_dates]
+        for day in dates:
+            warehouse.has_snapshot("shop_snapshots", day)
+            # Spark empties the partition first, so the rows are worked out before it is touched.
+            table.write(materialize(result.rows_of(day), name), day)
+        shop = F.col(result.shop).alias("vender_id")
+        by_shop = table.read(dates).groupBy(F.lit(name).alias("result_name"), "dt", shop)
+        return by_shop.agg(F.count("*").alias("row_count"), F.sum(result.value).alias("value_sum"))
+
+    return reduce(DataFrame.unionByName, run_together(spark, (partial(load, *result) for result in results.items())))
 
 
 def shop_top_spus(

@@ -6,7 +6,7 @@ import pytest
 
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.config import ModelOptions, Run, ScopeKind, SwitchingOptions
-from shelfshift.plans import halo, log_switching, monthly, order_switching, selection, shops
+from shelfshift.plans import halo, incremental, log_switching, monthly, order_switching, selection, shops
 from shelfshift.plans.scope_results import LOG_MODEL, scope_files
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.sources.warehouse import Warehouse
@@ -64,6 +64,33 @@ def test_a_daily_rerun_replaces_its_own_date(spark, tiny, small, tmp_path):
     assert_same_rows(stored.where(f"dt > '{eve}'").drop("dt"), sql_rows(tiny, "shop_substitution_daily"))
 
 
+def test_one_day_backfills_in_any_order_equal_one_run(spark, tiny, tmp_path):
+    for day in (date(2017, 7, number) for number in (27, 25, 31, 28, 26, 30, 29)):
+        assert not incremental.shop_volume_backfill(spark, tiny, day, day, out_dir=str(tmp_path)).isEmpty()
+    whole = incremental.shop_volume_backfill(spark, "no such warehouse", out_dir=str(tmp_path))
+    assert_same_rows(whole, sql_rows(tiny, "shop_volume_backfill"))
+
+
+def test_a_missing_snapshot_gives_no_rows_and_leaves_the_date_unfinished(spark, tiny, tmp_path, caplog):
+    day, out = date(2017, 8, 2), Location(spark, str(tmp_path))
+    assert shops.shop_substitution_daily(spark, tiny, day, out_dir=out.path).isEmpty()
+    assert order_switching.order_switching(spark, tiny, Run(day), out_dir=out.path).isEmpty()
+    assert not shops.substitution_table(out).is_finished(day)
+    assert not scope_files(out, "switching_prob", ScopeKind()).is_finished(day)
+    assert "shop_snapshots has no snapshot of 2017-08-02" in caplog.text
+
+
+def test_the_daily_run_gives_the_same_tables_in_either_order(spark, tiny, tmp_path):
+    late, early = (
+        shops.daily_shop_run(spark, tiny, day, "shop_results", days=1, out_dir=str(tmp_path))
+        for day in (date(2017, 8, 1), date(2017, 7, 31))
+    )
+    assert_same_rows(late.union(early), sql_rows(tiny, "daily_shop_run"))
+    stored = spark.table("shop_results.shop_substitution_daily").where("dt = '2017-08-01'")
+    assert_same_rows(stored.drop("dt"), sql_rows(tiny, "shop_substitution_daily"))
+    assert all(file.endswith(".orc") for file in stored.inputFiles())
+
+
 def test_substitution_by_other_shops_only(spark, tiny):
     expected = """
         SELECT from_shop_id, to_shop_id, page_views_switch / sum(page_views_switch) OVER (PARTITION BY from_shop_id)
