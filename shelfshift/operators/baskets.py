@@ -32,10 +32,9 @@ def lines_of(lines: DataFrame, skus: DataFrame) -> DataFrame:
     return lookup(lines, skus, [CATEGORY, SKU])
 
 
-def head_skus(lines: DataFrame, skus: DataFrame, scope: Sequence[str], share: float) -> DataFrame:
+def head_skus(lines: DataFrame, scope: Sequence[str], share: float) -> DataFrame:
     """The best sellers within the first ``share`` of a scope's quantity; the SKU that crosses it is out."""
-    quantity = sum_or_zero(F.col("sale_qtty").cast("long")).alias("quantity")
-    sold = lines.groupBy(CATEGORY, SKU).agg(quantity).join(skus.select(*scope, SKU), [CATEGORY, SKU])
+    sold = lines.groupBy(*scope, SKU).agg(sum_or_zero(F.col("sale_qtty").cast("long")).alias("quantity"))
     running, total = F.col("running_sum"), F.col("group_sum")
     head = running_sum_within(sold, scope, "quantity", [SKU]).where(
         (total > 0) & (excess_over_share(running, total, share) <= 0)
@@ -77,18 +76,13 @@ def basket_lines(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[s
 def number_baskets(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[str]) -> DataFrame:
     """Add the basket's number ``seq`` among its customer's, the row's ``amount`` and the ``basket_amount``.
 
-    A customer's rows pass through one window. Give it the items of regular customers, whose baskets are
-    few, or else one row per basket.
+    Only one row per basket passes through the customer's window, however many items the baskets hold.
     """
-    history = Window.partitionBy("user_id", *scope).orderBy(*basket_keys)
-    same_basket = history.rangeBetween(Window.currentRow, Window.currentRow)
-    return lines.withColumns(
-        {
-            "seq": F.dense_rank().over(history).cast("long"),
-            "amount": money("amount_cents"),
-            "basket_amount": F.sum("amount_cents").over(same_basket) / 100,
-        }
-    ).drop("amount_cents")
+    basket = ["user_id", *scope, *basket_keys]
+    totals = lines.groupBy(*basket).agg((F.sum("amount_cents") / 100).alias("basket_amount"))
+    number = F.row_number().over(Window.partitionBy("user_id", *scope).orderBy(*basket_keys))
+    numbered = lookup(lines, totals.withColumn("seq", number.cast("long")), basket)
+    return numbered.withColumn("amount", money("amount_cents")).drop("amount_cents")
 
 
 def basket_items(numbered: DataFrame, scope: Sequence[str], *of_basket: str) -> DataFrame:
@@ -105,6 +99,12 @@ def order_counts(numbered: DataFrame, scope: Sequence[str]) -> DataFrame:
     return numbered.groupBy(*scope).agg(F.count_distinct("parent_sale_ord_id").alias("order_count"))
 
 
+def daily_sales(lines: DataFrame) -> DataFrame:
+    """The lines of each SKU and day as one."""
+    by_day = lines.groupBy(CATEGORY, SKU, "sale_day")
+    return by_day.agg((sum_cents("before_prefr_amount") / 100).alias("before_prefr_amount"))
+
+
 def steady_items(
     lines: DataFrame, scope: Sequence[str], period: Period, min_sales: float, min_weeks: int
 ) -> DataFrame:

@@ -123,6 +123,12 @@ def switching_probabilities(adjusted: DataFrame, scope: Sequence[str]) -> DataFr
     )
 
 
+def staying_shares(adjusted: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each source item's probability of switching to itself, as ``selfswitching``; null if it never does."""
+    share = "try_divide(sum(spendswitch_ad) FILTER (WHERE from_item_id = item_id), sum(spendswitch_ad))"
+    return adjusted.groupBy(*scope, "from_item_id").agg(F.expr(share)).toDF(*scope, "item_id", "selfswitching")
+
+
 def self_switching(probabilities: DataFrame) -> DataFrame:
     """Per category and SKU, the chance ``selfswitching`` that its buyers buy it again."""
     staying = probabilities.where("src_item_id = dst_item_id AND switching_prob > 0")

@@ -18,7 +18,7 @@ from shelfshift.operators.joins import lookup
 from shelfshift.operators.switching import PAIR
 from shelfshift.plans.catalog import scope_skus, scopes
 from shelfshift.plans.log_switching import LogSwitching
-from shelfshift.plans.scope_results import ORDER_MODEL, publish, published_table, replace_scope_files, scope_files
+from shelfshift.plans.scope_results import ORDER_MODEL, publish, published_rows, replace_scope_files, scope_files
 from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.storage import Location
@@ -40,41 +40,37 @@ class OrderSwitching:
     def scope(self) -> list[str]:
         return catalog.scope_columns(self.kind)
 
-    @cached_property
-    def _placed(self) -> DataFrame:
-        return baskets.placed_in(self.inputs.extract("orders"), self.inputs.period)
-
-    @cached_property
-    def _skus(self) -> DataFrame:
-        return scope_skus(self.inputs, self.kind)
-
     def lines(self) -> DataFrame:
-        return baskets.lines_of(self._placed, self._skus)
+        placed = baskets.placed_in(self.inputs.extract("orders"), self.inputs.period)
+        return baskets.lines_of(placed, scope_skus(self.inputs, self.kind))
 
-    def head_skus(self) -> DataFrame:
-        return baskets.head_skus(self._placed, self._skus, self.scope, self.options.head_share)
+    @cached_property
+    def _sales(self) -> DataFrame:
+        """Just the columns of the ``lines`` that later steps need, so that the orders are read only once."""
+        columns = [*self.scope, SKU, "user_id", "parent_sale_ord_id", "sale_day", "sale_qtty", "before_prefr_amount"]
+        columns += baskets.BASKET_KEYS[self.options.basket]
+        if self.options.full_price_only:
+            columns.append("after_prefr_amount")
+        return materialize(self.lines().select(*dict.fromkeys(columns)), "sales")
 
     @cached_property
     def sku_items(self) -> DataFrame:
         """The best-selling SKUs of each scope, and the ``item_id`` that each stands for."""
         if self.options.head_share < 1:
-            skus = self.head_skus().select(*self.scope, SKU)
+            skus = baskets.head_skus(self._sales, self.scope, self.options.head_share).select(*self.scope, SKU)
         else:
-            skus = self.lines().select(*self.scope, SKU).distinct()
+            skus = self._sales.select(*self.scope, SKU).distinct()
         if self.kind.item_type == "sku":
             return materialize(skus.withColumn("item_id", F.col(SKU)), "sku-items")
         brands = catalog.first_brand(self.inputs.extract("attributes"), self.inputs.extract("brands"))
         return materialize(skus.join(brands, [CATEGORY, SKU]), "sku-items")
 
-    def _head_lines(self) -> DataFrame:
-        return baskets.lines_of(self._placed, self.sku_items)
-
     @cached_property
     def basket_lines(self) -> DataFrame:
         """The regular customers' lines with basket numbers. Orders are counted before any line is left out."""
         options, keys = self.options, baskets.BASKET_KEYS[self.options.basket]
-        customers = baskets.regular_customers(self.lines(), self.scope, options.min_orders, options.max_orders)
-        bought = baskets.purchases(self._head_lines())
+        customers = baskets.regular_customers(self._sales, self.scope, options.min_orders, options.max_orders)
+        bought = baskets.lines_of(baskets.purchases(self._sales), self.sku_items.select(CATEGORY, SKU, "item_id"))
         if options.full_price_only:
             bought = baskets.at_full_price(bought, options.full_price_share)
         kept = baskets.basket_lines(lookup(bought, customers, customers.columns, "left_semi"), self.scope, keys)
@@ -90,7 +86,8 @@ class OrderSwitching:
     def items(self) -> DataFrame:
         """The items that sell steadily enough, over all buyers, to get probabilities."""
         thresholds = self.options.min_sales, self.options.min_weeks
-        steady = baskets.steady_items(self._head_lines(), self.scope, self.inputs.period, *thresholds)
+        sold = baskets.lines_of(baskets.daily_sales(self._sales), self.sku_items)
+        steady = baskets.steady_items(sold, self.scope, self.inputs.period, *thresholds)
         switched_to = baskets.items_switched_to(self.basket_lines, self.scope)
         return materialize(steady.join(switched_to, switched_to.columns, "left_semi"), "items")
 
@@ -104,7 +101,7 @@ class OrderSwitching:
     def item_baskets(self) -> DataFrame:
         """The baskets' rows of those items, with ``comp_index``. Numbers and totals are of whole baskets."""
         if self.options.adjust_for_variety:
-            lines = self._steady_basket_lines().join(self.concentration(), ["user_id", *self.scope])
+            lines = lookup(self._steady_basket_lines(), self.concentration(), ["user_id", *self.scope])
         else:
             lines = self._steady_basket_lines().withColumn("comp_index", F.lit(0.0))
         return materialize(baskets.basket_items(lines, self.scope, "comp_index").drop("sale_qtty"), "baskets")
@@ -128,7 +125,7 @@ class OrderSwitching:
         return self._labelled(self.sku_items.join(names, SKU))
 
     def run(self, out: Location) -> DataFrame:
-        """Replace the four result files of every scope, and return the probabilities."""
+        """Replace the result files of every scope, and return the probabilities."""
 
         def write(result: str, rows: DataFrame) -> None:
             replace_scope_files(self.inputs, scope_files(out, result, self.kind), rows)
@@ -139,10 +136,14 @@ class OrderSwitching:
             lambda: write("switching_prob", probabilities),
             lambda: write("spendswitch", self._labelled(self.adjusted)),
             lambda: write("sku_in_scope", self.sku_list()),
+            lambda: write("items", self._items_with_self_switching()),
         ]
         run_together(self.inputs.spark, writes)
         return probabilities
 
+    def _items_with_self_switching(self) -> DataFrame:
+        return self.items.join(switching.staying_shares(self.adjusted, self.scope), [*self.scope, "item_id"], "left")
+
     @cached_property
     def _scopes(self) -> DataFrame:
         return materialize(scopes(self.inputs, self.kind), "scopes")
@@ -152,9 +153,17 @@ class OrderSwitching:
         return lookup(rows, labels, self.scope)
 
 
-def stored_switching(inputs: CategoryInputs, out: Location, kind: ScopeKind) -> DataFrame:
-    """The probabilities in a finished run's files, with a category's sub-scopes gathered into one table."""
-    return inputs.earlier_result(scope_files(out, "switching_prob", kind)).withColumnRenamed("cid3", CATEGORY)
+def stored_switching(
+    inputs: CategoryInputs, out: Location, kind: ScopeKind, result: str = "switching_prob"
+) -> DataFrame:
+    """A result in a finished run's files, with a category's sub-scopes gathered into one table."""
+    return inputs.earlier_result(scope_files(out, result, kind)).withColumnRenamed("cid3", CATEGORY)
+
+
+def stored_self_switching(inputs: CategoryInputs, out: Location, kind: ScopeKind) -> DataFrame:
+    """``switching.self_switching`` of a finished run, without reading its pairs."""
+    items = stored_switching(inputs, out, kind, "items").where("selfswitching > 0")
+    return items.select(CATEGORY, F.col("item_id").alias(SKU), "selfswitching")
 
 
 def _analysis(spark: SparkSession, data_dir: str, run: Run, options: SwitchingOptions) -> OrderSwitching:
@@ -220,14 +229,15 @@ def publish_scope_results(
 ) -> DataFrame:
     """Publish SKU and brand switching by date and category, and return the published probabilities.
 
-    Without ``recompute``, only the scope files that ``out_dir`` already holds are published.
+    Without ``recompute``, only the scope files that ``out_dir`` already holds are published. Scopes of
+    other kinds in that folder are published too, but not returned.
     """
     inputs, out = CategoryInputs.of(spark, data_dir, run), output_folder(spark, out_dir)
     if recompute:
         analyses = (OrderSwitching(inputs, ScopeKind(item_type=item_type)) for item_type in ITEM_TYPES)
         run_together(spark, (partial(analysis.run, out) for analysis in analyses))
     publish(out, run.end_date, inputs.result_categories)
-    return inputs.stored(published_table(out, "switching_prob"))
+    return published_rows(inputs, out, "switching_prob", ScopeKind())
 
 
 def scope_order_lines(spark: SparkSession, data_dir: str, run: Run = Run(), seller: str = "all") -> DataFrame:
@@ -240,7 +250,8 @@ def scope_order_lines(spark: SparkSession, data_dir: str, run: Run = Run(), sell
 
 def head_skus(spark: SparkSession, data_dir: str, run: Run = Run(), share: float = 0.8) -> DataFrame:
     """The best-selling SKUs that make up the first 80% of each category's quantity."""
-    return _analysis(spark, data_dir, run, SwitchingOptions(head_share=share)).head_skus()
+    analysis = _analysis(spark, data_dir, run, SwitchingOptions(head_share=share))
+    return baskets.head_skus(analysis.lines(), analysis.scope, share)
 
 
 def sku_in_scope(spark: SparkSession, data_dir: str, run: Run = Run(), kind: ScopeKind = ScopeKind()) -> DataFrame:

@@ -15,7 +15,8 @@ from shelfshift.codes import CATEGORY
 from shelfshift.concurrency import run_together
 from shelfshift.config import ScopeKind
 from shelfshift.operators import catalog
-from shelfshift.sources.formats import TEXT
+from shelfshift.operators.joins import lookup
+from shelfshift.sources.formats import PARQUET, TEXT
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.sources.tables import DatedTable
 from shelfshift.storage import Location
@@ -36,12 +37,16 @@ LAYOUTS = {
         spendswitch_ad double, model string""",
 }
 
+# A row per item, for the jobs that need no more than that. It is not published.
+_ITEMS = "item_id bigint, sale_amount double, selfswitching double"
+
 
 def scope_files(out: Location, result: str, kind: ScopeKind, model: str = ORDER_MODEL) -> DatedTable:
-    """One result of all scopes of a kind: headerless tab-separated text, with a folder per scope."""
+    """One result of all scopes of a kind, a folder per scope: the ``LAYOUTS`` as text, and 'items' as Parquet."""
     location = out / "scopes" / model / "-".join(astuple(kind)) / result
     folders = ("cid3", *catalog.scope_columns(kind)[1:])
-    return DatedTable(location, LAYOUTS[result], by=folders, format=TEXT)
+    columns, file_format = (_ITEMS, PARQUET) if result == "items" else (LAYOUTS[result], TEXT)
+    return DatedTable(location, columns, folders, file_format)
 
 
 def replace_scope_files(inputs: CategoryInputs, files: DatedTable, rows: DataFrame) -> None:
@@ -52,6 +57,24 @@ def published_table(out: Location, result: str) -> DatedTable:
     return DatedTable(out / "published" / result, LAYOUTS[result], by=("cid3",))
 
 
+def rows_of_kind(rows: DataFrame, scopes: DataFrame, kind: ScopeKind, *of_scope: str) -> DataFrame:
+    """The published rows whose scope has that seller and level, with the columns ``of_scope`` added."""
+    chosen = scopes.where((F.col("self_pop") == kind.seller) & (F.col("scope_type") == kind.level))
+    key = ["cid3", "scope_id"]
+    return lookup(rows, chosen.select(*key, *of_scope), key).select(*rows.columns, *of_scope)
+
+
+def published_rows(inputs: CategoryInputs, out: Location, result: str, kind: ScopeKind, *of_scope: str) -> DataFrame:
+    """A run's own rows of a published table, which it shares with runs for other kinds of scope."""
+    rows, scopes = (inputs.stored(published_table(out, name)) for name in (result, "scope"))
+    return rows_of_kind(rows, scopes, kind, *of_scope)
+
+
+def folder_of_kind(out: Location, kind: ScopeKind) -> Location:
+    """Holds the results that are built on switching of this kind, so that kinds never overwrite each other."""
+    return out if (kind.seller, kind.level) == ("all", "lvl3") else out / f"{kind.seller}-{kind.level}"
+
+
 def publish(out: Location, day: date, categories: Sequence[str] | None = None) -> None:
     """Load the date's order switching results of all scopes into tables partitioned by dt and cid3.
 

@@ -1,12 +1,15 @@
 """Properties of the physical plans that results on small tables cannot show."""
 
 import re
+from functools import partial
 
 import pytest
 
-from shelfshift.config import RUN_DATE
+from shelfshift.config import RUN_DATE, ModelOptions
 from shelfshift.operators import browsing
 from shelfshift.plans import extracts, features, log_switching, order_switching, profit
+from shelfshift.sources.merged_table import MergedTable
+from shelfshift.storage import Location
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -30,6 +33,43 @@ def test_order_filters_and_columns_reach_the_scan(spark, tiny, explain):
     assert "pop_vender_id" not in columns
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (order_switching.order_switching, "order_lines"),
+        (partial(profit.profit_rate_predict, options=ModelOptions(trials=1)), "profit_loss"),
+    ],
+)
+def test_a_job_scans_its_largest_table_once(spark, tiny, job, table):
+    def scans() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        ours = (executions.apply(at) for at in range(executions.size()) if executions.apply(at).description() == table)
+        return sum(len(re.findall(rf"Location: .*/{table}\.parquet", run.physicalPlanDescription())) for run in ours)
+
+    spark.sparkContext.setJobDescription(table)
+    try:
+        job(spark, tiny).collect()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    assert scans() == 1
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, tmp_path):
+    def scanned_rows(plan) -> int:
+        if plan.nodeName().startswith("Scan"):
+            return plan.metrics().apply("numOutputRows").value()
+        if plan.nodeName().endswith("QueryStage"):
+            return scanned_rows(plan.plan())
+        return sum(scanned_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    table = MergedTable(Location(spark, str(tmp_path)), "user_id string, id bigint", key="user_id")
+    history = table.apply("history", spark.range(500_000).selectExpr("'u' || id div 5 AS user_id", "id"))
+    earlier = table.earlier_rows("next", history.where("id = 37").select("user_id"))
+    assert sorted(row.id for row in earlier.collect()) == [35, 36, 37, 38, 39]
+    assert scanned_rows(earlier._jdf.queryExecution().executedPlan().executedPlan()) < 5000
+
+
 def test_the_click_extract_needs_no_shuffle(spark, tiny, explain):
     plan = explain(extracts.extract_click_log(spark, tiny))
     assert "In(bs, " in plan and "Exchange" not in plan

@@ -17,7 +17,7 @@ BASKETS = "c string, user_id string, seq bigint, item_id bigint, amount double,
 def test_the_sku_that_crosses_the_share_is_out(spark):
     lines = [("a", 1, 5.0), ("a", 3, 3.0), ("a", 2, 3.0), ("a", 4, None), ("a", 5, -1.0), ("b", 6, 9.0), ("c", 7, -1.0)]
     rows = frame(spark, f"{CATEGORY} string, {SKU} bigint, sale_qtty double", [*lines, ("a", 99, 50.0)])
-    head = baskets.head_skus(rows, rows.where(f"{SKU} < 99"), [CATEGORY], 0.8)
+    head = baskets.head_skus(rows.where(f"{SKU} < 99"), [CATEGORY], 0.8)
     assert_same_rows(head, [("a", 1, 5.0, 1, 0.5), ("a", 2, 3.0, 2, 0.8)])
 
 
