@@ -192,15 +192,15 @@ class ModelOptions:
     """Settings of the search for a profit model.
 
     Attributes:
-        trials: Number of forest settings to try, at most 100.
+        trials: Number of forest settings to try: at most 100 for profit rates, and 50 for net profits.
         trees: Smallest and largest forest to try, within 10 to 500 trees.
         depths: Least and greatest depth to try, within 1 to 10. Fitting time doubles with each level.
         train_share: Chance that a labelled SKU is used for fitting and not for testing the fit.
     """
 
     trials: int = 10
-    trees: tuple[int, int] = (10, 30)
-    depths: tuple[int, int] = (4, 8)
+    trees: tuple[int, int] = (10, 500)
+    depths: tuple[int, int] = (1, 10)
     train_share: float = 0.7
     seed: int = 101
 

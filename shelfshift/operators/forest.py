@@ -7,11 +7,11 @@ that value lie from the category's mean. This gives every product the same few n
 
 from __future__ import annotations
 
-import itertools
+import json
 import math
 import random
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
@@ -27,6 +27,7 @@ from shelfshift.operators.attributes import ATTRIBUTE, PRODUCT
 from shelfshift.operators.joins import lookup
 from shelfshift.operators.prices import price_scores
 from shelfshift.scratch import materialize
+from shelfshift.storage import Location
 
 # Attributes whose effect is a feature of its own. The effects of all others are added up.
 _OWN_FEATURE = (BRAND, SUBCLASS, ORIGIN, PACKING, NET_WEIGHT)
@@ -57,17 +58,29 @@ class Settings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest and the range of the labels that it was fitted on."""
+    """A fitted forest, and the range and mean of the labels that it was fitted on."""
 
     settings: Settings
     model: RandomForestRegressionModel
     label_range: tuple[float, float]
+    label_mean: float
 
     def predict(self, examples: DataFrame, column: str = "prediction") -> DataFrame:
-        vectors = examples.withColumn("vector", array_to_vector(F.col("features")))
+        """Where a category has no training label to take a mean of, the mean of all labels stands in."""
+        features = F.transform("features", lambda feature: F.coalesce(feature, F.lit(self.label_mean)))
         low, high = map(F.lit, self.label_range)
-        bounded = F.least(F.greatest("estimate", low), high)
-        return self.model.transform(vectors).withColumn(column, bounded).drop("vector", "estimate")
+        estimated = self.model.transform(examples.withColumn("vector", array_to_vector(features)))
+        return estimated.withColumn(column, F.least(F.greatest("estimate", low), high)).drop("vector", "estimate")
+
+    def save(self, folder: Location) -> None:
+        self.model.save((folder / "forest").path)
+        (folder / "labels.json").write_text(json.dumps([asdict(self.settings), self.label_range, self.label_mean]))
+
+    @classmethod
+    def load(cls, folder: Location) -> Forest:
+        settings, label_range, label_mean = json.loads((folder / "labels.json").read_text())
+        model = RandomForestRegressionModel.load((folder / "forest").path)
+        return cls(Settings(**settings), model, tuple(label_range), label_mean)
 
 
 @dataclass(frozen=True)
@@ -86,12 +99,11 @@ def build_examples(cells: DataFrame, labels: DataFrame, options: ModelOptions) -
 
     ``cells`` has a row per priced product and attribute, and ``labels`` a ``label`` per product, which
     counts for self-operated products only. Their ``split`` depends on nothing but the SKU and the seed.
-    ``features`` is for predicting, and ``fit_features`` for fitting; no test label enters either.
+    ``features`` is for predicting, and ``fit_features`` for fitting; no test label enters either, and
+    nothing of another category.
     """
     products = materialize(_split_products(cells, labels, options), "products")
-    overall = products.agg(F.coalesce(F.avg("target"), F.lit(0.0))).first()[0]
-    labelled = products.where("label IS NOT NULL").groupBy(CATEGORY)
-    means = labelled.agg(F.coalesce(F.avg("target"), F.lit(overall)).alias("mean"))
+    means = products.where("label IS NOT NULL").groupBy(CATEGORY).agg(F.avg("target").alias("mean"))
     rows = cells.drop("web_id").join(lookup(products, means, [CATEGORY]), list(PRODUCT))
     by_product = _with_effects(rows).groupBy(*PRODUCT, "web_id", "label", "split", "mean", "price_z")
     examples = by_product.agg(_features("effect").alias("features"), _features("fit_effect").alias("fit_features"))
@@ -151,14 +163,14 @@ def _features(effect: str) -> Column:
 
 def fit(training: DataFrame, settings: Sequence[Settings], seed: int) -> list[Forest]:
     """A forest for each of the settings, fitted side by side; none if there is nothing to fit on."""
-    size, *label_range = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    label = _on_grid(F.col("label"))
+    size, mean, *label_range = training.agg(F.count("*"), F.avg(label), F.min("label"), F.max("label")).first()
     if not size:
         return []
     # Bagging draws per partition, so the layout is fixed by the data alone to make the fit repeatable.
     arranged = training.repartition(math.ceil(size / _ROWS_PER_TASK), "sku_id").sortWithinPartitions(*PRODUCT)
-    points = arranged.select(
-        array_to_vector(F.col("fit_features")).alias("vector"), _on_grid(F.col("label")).alias("label")
-    ).persist()
+    features = F.transform("fit_features", lambda feature: F.coalesce(feature, F.lit(mean)))
+    points = arranged.select(array_to_vector(features).alias("vector"), label.alias("label")).persist()
 
     def fit_one(chosen: Settings) -> Forest:
         regressor = RandomForestRegressor(
@@ -170,7 +182,7 @@ def fit(training: DataFrame, settings: Sequence[Settings], seed: int) -> list[Fo
             featureSubsetStrategy="all",
             seed=seed,
         )
-        return Forest(chosen, regressor.fit(points), tuple(label_range))
+        return Forest(chosen, regressor.fit(points), tuple(label_range), mean)
 
     try:
         return run_together(training.sparkSession, (partial(fit_one, chosen) for chosen in settings))
@@ -178,19 +190,32 @@ def fit(training: DataFrame, settings: Sequence[Settings], seed: int) -> list[Fo
         points.unpersist()
 
 
+def draw_settings(options: ModelOptions) -> list[Settings]:
+    """Distinct settings as a Latin hypercube: each range is spanned evenly, and their steps are paired at random.
+
+    Forest sizes are spaced by equal factors, since the next tree matters less the more there are.
+    """
+    draw, trials = random.Random(options.seed), options.trials
+
+    def steps(low: float, high: float) -> list[float]:
+        places = [step / (trials - 1) for step in range(trials)] if trials > 1 else [0.5]
+        return draw.sample([low + place * (high - low) for place in places], trials)
+
+    sizes = map(math.exp, steps(*map(math.log, options.trees)))
+    points = zip(sizes, steps(*options.depths), steps(*_LEAF_SIZES))
+    return list(dict.fromkeys(Settings(*map(round, point)) for point in points))
+
+
 def search(examples: DataFrame, options: ModelOptions) -> list[Trial]:
-    """A random search over forest settings, each measured on the test rows; empty if there are none."""
-    ranges = (range(low, high + 1) for low, high in (options.trees, options.depths, _LEAF_SIZES))
-    grid = list(itertools.product(*ranges))
-    drawn = random.Random(options.seed).sample(grid, min(options.trials, len(grid)))
-    forests = fit(examples.where("split = 'train'"), [Settings(*point) for point in drawn], options.seed)
-    held_out = examples.where("split = 'test'")
-
-    def evaluate(forest: Forest) -> Trial:
-        return Trial(forest, forest.predict(held_out).agg(percentage_error()).first()[0])
-
-    trials = run_together(examples.sparkSession, (partial(evaluate, forest) for forest in forests))
-    return [trial for trial in trials if trial.mape is not None]
+    """Fit a forest for each drawn setting, and measure all in one pass over the test rows; empty if there are none."""
+    forests = fit(examples.where("split = 'train'"), draw_settings(options), options.seed)
+    if not forests:
+        return []
+    scored, columns = examples.where("split = 'test'"), [f"trial_{number}" for number in range(len(forests))]
+    for forest, column in zip(forests, columns):
+        scored = forest.predict(scored, column)
+    errors = scored.agg(*map(percentage_error, columns)).first()
+    return [Trial(forest, mape) for forest, mape in zip(forests, errors) if mape is not None]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

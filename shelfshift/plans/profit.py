@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+import uuid
+from dataclasses import astuple, dataclass
 from datetime import date
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SELF_SITE, SKU
 from shelfshift.concurrency import run_together
-from shelfshift.config import ModelOptions, Run
+from shelfshift.config import ModelOptions, Run, require
 from shelfshift.operators import forest, ledger
 from shelfshift.plans.features import priced_cells
 from shelfshift.scratch import materialize, output_folder
@@ -27,6 +28,8 @@ _COLUMNS = {
     "net_profit": ("observed_profit", "predicted_profit"),
 }
 
+_MAX_NET_PROFIT_TRIALS = 50
+
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
@@ -54,15 +57,24 @@ def _rates(inputs: CategoryInputs) -> DataFrame:
     return ledger.usable_rates(inputs.extract("profit"))
 
 
-def _examples(inputs: CategoryInputs, figure: str, options: ModelOptions) -> DataFrame:
-    def labels() -> DataFrame:
+def _books(inputs: CategoryInputs) -> DataFrame:
+    """The ledger's columns that labels and booked figures need, so that it is read and filed only once."""
+    return materialize(inputs.extract("profit").select(CATEGORY, SKU, "gmv", "net_profit"), "books")
+
+
+def _examples(inputs: CategoryInputs, figure: str, options: ModelOptions) -> tuple[DataFrame, DataFrame]:
+    """The encoded products, and the books that their labels come from."""
+
+    def labels_and_books() -> tuple[DataFrame, DataFrame]:
+        books = _books(inputs)
         if figure == "profit_rate":
-            known = ledger.rate_labels(_rates(inputs))
+            known = ledger.rate_labels(ledger.usable_rates(books))
         else:
-            known = ledger.observed_profit(inputs.extract("profit"))
-        return materialize(known.selectExpr(CATEGORY, f"{SKU} AS sku_id", f"{figure} AS label"), "labels")
+            known = ledger.observed_profit(books)
+        return materialize(known.selectExpr(CATEGORY, f"{SKU} AS sku_id", f"{figure} AS label"), "labels"), books
 
-    return forest.build_examples(*run_together(inputs.spark, [partial(priced_cells, inputs), labels]), options)
+    cells, (labels, books) = run_together(inputs.spark, [partial(priced_cells, inputs), labels_and_books])
+    return forest.build_examples(cells, labels, options), books
 
 
 def _choose_forest(examples: DataFrame, options: ModelOptions) -> tuple[forest.Forest | None, str]:
@@ -81,14 +93,61 @@ def _scored(examples: DataFrame, model: forest.Forest | None, column: str) -> Da
 
 def predict(inputs: CategoryInputs, out: Location, figure: str, options: ModelOptions) -> DataFrame:
     """Store and return the candidates' 'profit_rate' or 'net_profit': as booked, or else as predicted."""
-    key, (observed, predicted) = [CATEGORY, SKU], _COLUMNS[figure]
-    examples = _examples(inputs, figure, options)
+    examples, books = _examples(inputs, figure, options)
     model, report = _choose_forest(examples, options)
     model_log(inputs, out).record(figure, Outcome(FINISHED, report))
-
+    return _store_figures(inputs, out, figure, examples, books, model)
+
+
+@dataclass(frozen=True)
+class StoredModel:
+    """``predict`` in two steps, for runs that may have to redo either for some of their categories.
+
+    The forest is fitted once, by the first attempt that gets so far, and a category's encodings depend on no
+    other. So a prediction is the same however the categories are divided among later attempts.
+    """
+
+    location: Location
+    figure: str
+
+    def prepare(self, inputs: CategoryInputs, out: Location, options: ModelOptions) -> None:
+        """Store the categories' encoded products, and the forest unless there is one."""
+        examples, _ = _examples(inputs, self.figure, options)
+        inputs.store(self._encodings, examples)
+        if self._pointer.exists():
+            return
+        model, report = _choose_forest(examples, options)
+        model_log(inputs, out).record(self.figure, Outcome(FINISHED, report))
+        if model:
+            model.save(self.location / (version := uuid.uuid4().hex))
+            self._pointer.write_text(version)
+
+    def predict(self, inputs: CategoryInputs, out: Location) -> DataFrame:
+        model = forest.Forest.load(self.location / self._pointer.read_text()) if self._pointer.exists() else None
+        return _store_figures(inputs, out, self.figure, inputs.stored(self._encodings), inputs.extract("profit"), model)
+
+    @property
+    def _encodings(self) -> DatedTable:
+        return DatedTable(self.location / "examples", "sku_id bigint, web_id int, features array<double>", (CATEGORY,))
+
+    @property
+    def _pointer(self) -> Location:
+        """Names the saved forest, once it is whole."""
+        return self.location / "current"
+
+
+def _store_figures(
+    inputs: CategoryInputs,
+    out: Location,
+    figure: str,
+    examples: DataFrame,
+    books: DataFrame,
+    model: forest.Forest | None,
+) -> DataFrame:
+    key, (observed, predicted) = [CATEGORY, SKU], _COLUMNS[figure]
     others = examples.where(F.col("web_id") != SELF_SITE).withColumnRenamed("sku_id", SKU)
     scores = _scored(others, model, predicted).select(*key, predicted)
-    booked = ledger.observed_profit(inputs.extract("profit")).select(*key, F.col(figure).alias(observed))
+    booked = ledger.observed_profit(books).select(*key, F.col(figure).alias(observed))
     listed = inputs.extract("candidates").select(CATEGORY, F.col("sku_id").alias(SKU)).distinct()
     combined = listed.join(booked, key, "left").join(scores, key, "left").selectExpr(
         *key, observed, f"{predicted} IS NOT NULL AS scored", predicted, f"nvl({observed}, {predicted}) AS {figure}"
@@ -119,6 +178,7 @@ def net_profit_predict(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Learn mean daily net profit from self-operated SKUs and predict it for marketplace and rival SKUs."""
+    require(options.trials <= _MAX_NET_PROFIT_TRIALS, f"trials must be at most {_MAX_NET_PROFIT_TRIALS}")
     return predict(CategoryInputs.of(spark, data_dir, run), output_folder(spark, out_dir), "net_profit", options)
 
 
@@ -132,7 +192,7 @@ def profit_model_holdout(
 ) -> DataFrame:
     """The profit-rate model's predictions for the labelled SKUs, including those that it has not seen."""
     inputs = CategoryInputs.of(spark, data_dir, run)
-    labelled = _examples(inputs, "profit_rate", options).where("label IS NOT NULL")
+    labelled = _examples(inputs, "profit_rate", options)[0].where("label IS NOT NULL")
     fitted = forest.fit(labelled.where("split = 'train'"), [settings], options.seed)
     scored = _scored(labelled, fitted[0] if fitted else None, "prediction")
     error = scored.where("split = 'test'").agg(forest.percentage_error()).first()[0]
@@ -150,14 +210,14 @@ def profit_model_tuning(
 ) -> DataFrame:
     """Search the profit-rate model's settings, save the best model, and return every trial's error."""
     inputs = CategoryInputs.of(spark, data_dir, run)
-    examples = _examples(inputs, "profit_rate", options)
+    examples, _ = _examples(inputs, "profit_rate", options)
     trials = forest.search(examples, options)
     best = forest.best_trial(trials) if trials else None
     if best:
         models = tuned_models(output_folder(spark, out_dir), run.end_date)
         version = models / f"{len(models.names()):06d}"
         examples.write.parquet((version / "examples").path)
-        best.forest.model.save((version / "forest").path)
+        best.forest.save(version)
     rows = [(at, *astuple(trial.forest.settings), trial.mape, trial is best) for at, trial in enumerate(trials, 1)]
     fields = "trial int, num_trees int, max_depth int, min_leaf_size int, mape double, is_best boolean"
     literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
