@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfshift.codes import CATEGORY, CATEGORY_LEVELS, FIRST_CATEGORY, FMCG_CATEGORIES, SECOND_CATEGORY, SKU
+from shelfshift.codes import (
+    CATEGORY,
+    CATEGORY_LEVELS,
+    FIRST_CATEGORY,
+    FMCG_CATEGORIES,
+    MERGED_CATEGORY,
+    SECOND_CATEGORY,
+    SKU,
+)
 from shelfshift.config import Period
 from shelfshift.functions.dates import calendar_day
 from shelfshift.functions.numbers import excess_over_share, fraction_key, sum_cents
@@ -124,10 +132,10 @@ def all_classes(spend: DataFrame, focus_share: float, level: str = CATEGORY) ->
 
 
 def sibling_codes(spend: DataFrame) -> DataFrame:
-    """Per cover and level-2 code, the level-3 codes sold under it, joined by '-' as ``merged_cate_cd``."""
+    """Per cover and level-2 code, the level-3 codes sold under it: as ``members``, and joined as ``merged_cate_cd``."""
     codes = spend.select("cover", SECOND_CATEGORY, CATEGORY).dropna().distinct()
-    joined = F.array_join(F.sort_array(F.collect_list(CATEGORY)), "-").alias("merged_cate_cd")
-    return codes.groupBy("cover", SECOND_CATEGORY).agg(joined)
+    groups = codes.groupBy("cover", SECOND_CATEGORY).agg(F.sort_array(F.collect_list(CATEGORY)).alias("members"))
+    return groups.withColumn(MERGED_CATEGORY, F.array_join("members", "-"))
 
 
 def primary_cutoff(totals: DataFrame, share: float) -> DataFrame:

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshift.codes import CATEGORY, CATEGORY_LEVELS, FIRST_CATEGORY, FMCG_CATEGORIES, SECOND_CATEGORY, SKU
+from shelfshift.codes import (
+    CATEGORY,
+    CATEGORY_LEVELS,
+    FIRST_CATEGORY,
+    FMCG_CATEGORIES,
+    MERGED_CATEGORY,
+    SECOND_CATEGORY,
+    SKU,
+)
 from shelfshift.concurrency import run_together
-from shelfshift.config import HaloOptions, Period, Run, ScopeKind
+from shelfshift.config import REPORT_DATE, HaloOptions, Period, Run, ScopeKind, require
 from shelfshift.functions.numbers import money
 from shelfshift.functions.text import repair_nul
 from shelfshift.operators import catalog, customers, halo, switching
 from shelfshift.operators.joins import lookup
-from shelfshift.plans.order_switching import OWN_SUBCLASSES, OrderSwitching, stored_switching
+from shelfshift.plans.order_switching import OWN_SUBCLASSES, OrderSwitching, stored_self_switching
+from shelfshift.plans.scope_results import folder_of_kind
 from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.formats import TEXT, TabSeparated
 from shelfshift.sources.inputs import CategoryInputs
@@ -81,7 +92,8 @@ class LoyalHalo:
             return customers.with_repaired_text(lines if covers is None else lines.where(F.col("cover").isin(covers)))
         export, day = order_export(self.out, self.options), self.inputs.end_date
         if not export.is_finished(day):
-            export.replace(self._warehouse_lines(), day)
+            is_complete = self.inputs.warehouse.has_snapshot("sku_snapshots", self.options.sku_date)
+            (export.replace if is_complete else export.write)(self._warehouse_lines(), day)
         lines = export.read(day, covers)
         return lines.select(repair_nul(F.col("cover")).alias("cover"), *lines.drop("dt", "cover").columns)
 
@@ -158,7 +170,7 @@ class LoyalHalo:
         return halo.expected_loss(self.classed_spend, weights)
 
     def report(self, self_switching: DataFrame) -> DataFrame:
-        return halo.halo_factors(self.class_sales, self.expected_loss(self_switching)).select(
+        report = halo.halo_factors(self.class_sales, self.expected_loss(self_switching)).select(
             F.col("cover").alias("halo_cover_cd"),
             customers.cover_name().alias("halo_cover_name"),
             SKU,
@@ -168,21 +180,73 @@ class LoyalHalo:
             "sku_total_sales",
             *CATEGORY_LEVELS,
         )
+        return catalog.with_tree_parents(report, self.inputs.tree()) if self.inputs.merged else report
 
-    def run(self, kind: ScopeKind) -> DataFrame:
-        """Store and return the halo report, using the stored switching results of that kind of scope."""
-        self_switching = switching.self_switching(stored_switching(self.inputs, self.out, kind))
-        report = materialize(self.report(self_switching), "halo")
-        targets, day = (loyal_halo_table(self.out), loyal_halo_files(self.out)), self.inputs.end_date
+    def store(self, report: DataFrame, folder: Location) -> None:
+        targets, day = (loyal_halo_table(folder), loyal_halo_files(folder)), self.inputs.end_date
         run_together(self.inputs.spark, (partial(target.write, report, day) for target in targets))
-        return report
 
-    def run_with_switching(self, kind: ScopeKind, recompute: bool = True) -> DataFrame:
-        """``run``, after redoing the order switching, if asked to, while the customers are being classed."""
+    def run(self, kind: ScopeKind, recompute: bool = True) -> DataFrame:
+        """Store and return the halo report, based on the order switching of that kind of scope.
+
+        With ``recompute``, that is redone while the customers are being classed. Otherwise it must be stored.
+        """
         if recompute:
             steps = [partial(OrderSwitching(self.inputs, kind).run, self.out), lambda: self.class_sales]
             run_together(self.inputs.spark, steps)
-        return self.run(kind)
+        inputs = self.inputs.vouching() if recompute else self.inputs
+        report = materialize(self.report(stored_self_switching(inputs, self.out, kind)), "halo")
+        self.store(report, folder_of_kind(self.out, kind))
+        return report
+
+
+@dataclass(frozen=True)
+class MergedHalo(LoyalHalo):
+    """The analysis for many groups of categories at once, each as if it were one category.
+
+    A scope is a group within one cover. While the halo is worked out, its id takes the category's place.
+
+    Attributes:
+        groups: Lists of level-3 codes that share none. By default, those sold under one cover and level-2 code.
+    """
+
+    groups: Sequence[Sequence[str]] | None = None
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        if self.groups is None:
+            return materialize(catalog.group_members(customers.sibling_codes(self.spend)), "members")
+        return catalog.listed_groups(self.inputs.spark, self.groups)
+
+    @cached_property
+    def _scopes(self) -> DataFrame:
+        """The ``scope`` and the group's code, by cover and by the code that puts a SKU in the group."""
+        if self.groups is None:
+            placed, group = customers.sibling_codes(self.spend).drop("members"), SECOND_CATEGORY
+        else:
+            sold = self.spend.select("cover", CATEGORY).distinct()
+            placed, group = sold.join(self._members.drop("at"), CATEGORY), MERGED_CATEGORY
+        return materialize(placed.withColumn("scope", F.to_json(F.array("cover", group))), "scopes")
+
+    def _in_categories(self, rows: DataFrame) -> DataFrame:
+        keys = self._scopes.drop("scope", MERGED_CATEGORY).columns
+        scoped = lookup(super()._in_categories(rows), self._scopes, keys)
+        return scoped.withColumn(CATEGORY, F.col("scope")).select(*rows.columns)
+
+    def run_merged(self) -> DataFrame:
+        """Store each group's switching and halo under ``merged``, and return the halo with ``own_switching_prob``."""
+        folder, grouped = self.out / "merged", replace(self.inputs, groups=self._members)
+        run_together(grouped.spark, [partial(OrderSwitching(grouped).run, folder), lambda: self.class_sales])
+        measured = stored_self_switching(grouped.vouching(), folder, ScopeKind())
+        codes = self._scopes.select(MERGED_CATEGORY, F.col("scope").alias(CATEGORY)).distinct()
+        own = lookup(measured.withColumnRenamed(CATEGORY, MERGED_CATEGORY), codes, [MERGED_CATEGORY])
+        own = materialize(own.drop(MERGED_CATEGORY), "self-switching")
+
+        report = lookup(self.report(own).join(own, [SKU, CATEGORY], "left"), codes, [CATEGORY])
+        report = report.withColumn(CATEGORY, F.col(MERGED_CATEGORY))
+        report = materialize(catalog.with_tree_parents(report, grouped.tree()), "halo")
+        self.store(report, folder)
+        return report.withColumnRenamed("selfswitching", "own_switching_prob")
 
 
 def store_all_halo(inputs: CategoryInputs, out: Location, report: DataFrame) -> DataFrame:
@@ -211,7 +275,7 @@ def loyal_halo(
 
     Without ``recompute``, the switching results that ``out_dir`` already holds are used.
     """
-    return _job(spark, data_dir, run, options, out_dir).run_with_switching(ScopeKind(), recompute)
+    return _job(spark, data_dir, run, options, out_dir).run(ScopeKind(), recompute)
 
 
 def loyal_halo_level4(
@@ -223,10 +287,32 @@ def loyal_halo_level4(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Halo factors when customers can switch only within a SKU's subclass."""
-    report = _job(spark, data_dir, run, options, out_dir).run_with_switching(OWN_SUBCLASSES, recompute)
+    report = _job(spark, data_dir, run, options, out_dir).run(OWN_SUBCLASSES, recompute)
     return report.select(SKU, CATEGORY, "alpha", "halo_factor")
 
 
+def loyal_halo_merged(
+    spark: SparkSession,
+    data_dir: str,
+    end_date: date = REPORT_DATE,
+    groups: tuple[str, ...] | None = None,
+    options: HaloOptions = HaloOptions(),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Switching and halo factors for groups of categories between which customers may switch.
+
+    Each of ``groups`` lists level-3 codes with commas between them. By default, siblings form a group: the
+    categories that are sold under one cover and level-2 code. Every level is labelled with the members' codes.
+    """
+    members = None if groups is None else [group.split(",") for group in groups]
+    codes = [code for group in members or () for code in group]
+    require(members != [] and len(set(codes)) == len(codes), "groups must name some categories, and none twice")
+    inputs = CategoryInputs.of(spark, data_dir, Run(end_date))
+    report = MergedHalo(inputs, options, output_folder(spark, out_dir), members).run_merged()
+    figures = ["own_switching_prob", "halo_factor", "alpha", *halo.CLASS_COLUMNS, "sku_total_sales"]
+    return report.select("halo_cover_cd", SKU, *figures, *CATEGORY_LEVELS)
+
+
 def all_halo(
     spark: SparkSession,
     data_dir: str,
@@ -237,7 +323,7 @@ def all_halo(
 ) -> DataFrame:
     """One table with each SKU's loyal-customer halo and the four halo factors of another model."""
     analysis = _job(spark, data_dir, run, options, out_dir)
-    return store_all_halo(analysis.inputs, analysis.out, analysis.run_with_switching(ScopeKind(), recompute))
+    return store_all_halo(analysis.inputs, analysis.out, analysis.run(ScopeKind(), recompute))
 
 
 def halo_order_export(
