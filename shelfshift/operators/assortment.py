@@ -15,6 +15,21 @@ from shelfshift.operators.ranking import running_sum_within
 from shelfshift.scratch import materialize
 
 
+def without_false_zeros(candidates: DataFrame) -> DataFrame:
+    """Make sure that a missing figure does not let a SKU be dropped for free.
+
+    ``candidates`` have their known sales. Orders overrule an estimate of no sales, and a SKU whose loyalty
+    was neither measured nor forecast gets its category's mean; if there is none, all its sales are at stake.
+    """
+    is_known = "coalesce(selfswitching, predicted_selfswitching) IS NOT NULL"
+    usual = F.expr(f"coalesce(avg(final_switching) FILTER (WHERE {is_known}), 1) AS usual_switching")
+    figures = {
+        "total_net_sales": F.expr("if(total_net_sales <= 0 AND order_net_sales > 0, order_net_sales, total_net_sales)"),
+        "final_switching": F.expr(f"if({is_known}, final_switching, usual_switching)"),
+    }
+    return with_group_totals(candidates, [CATEGORY], usual).withColumns(figures).drop("usual_switching")
+
+
 def with_utility(candidates: DataFrame, sales_weight: float) -> DataFrame:
     """Add the sales and margin that carrying a SKU brings beyond what its substitutes would.
 
@@ -39,7 +54,8 @@ def choose_assortment(
 
     The least useful SKUs are dropped as far as the sales budget goes, and their places go to the rival's
     most useful ones. Impacts are those of all drops together: demand that would switch to another
-    dropped SKU, by the ``switching`` probabilities, is lost as well.
+    dropped SKU, by the ``switching`` probabilities, is lost as well. A SKU whose sales are unknown (null)
+    is neither dropped nor added.
     """
     valued = with_utility(candidates, options.sales_weight).withColumns(
         {
@@ -49,8 +65,9 @@ def choose_assortment(
         }
     )
     valued = materialize(valued, "valued")
-    dropped = materialize(_drops(valued.where("NOT is_rival"), options.max_dropped_sales), "dropped")
-    added = _additions(valued.where("is_rival"), dropped, options.refill)
+    known = valued.where("total_net_sales IS NOT NULL")
+    dropped = materialize(_drops(known.where("NOT is_rival"), options.max_dropped_sales), "dropped")
+    added = _additions(known.where("is_rival"), dropped, options.refill)
     changes = _stranded_shares(dropped, switching).withColumn("decision", F.lit("drop"))
     changes = changes.unionByName(added.withColumn("decision", F.lit("add")), allowMissingColumns=True)
 

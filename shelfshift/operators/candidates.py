@@ -5,6 +5,7 @@ Each ``with_...`` function adds columns to the candidates, and never adds or los
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,9 +23,12 @@ from shelfshift.codes import (
     SKU,
     SUBCLASS,
 )
+from shelfshift.functions.dates import calendar_day
+from shelfshift.functions.numbers import sum_cents
 from shelfshift.functions.text import plain_number
 from shelfshift.operators.dedupe import keep_last
 from shelfshift.operators.joins import lookup
+from shelfshift.scratch import materialize
 
 CANDIDATE = [CATEGORY, SKU]
 
@@ -46,13 +50,31 @@ def eligible(listed: DataFrame, snapshot: DataFrame) -> DataFrame:
     return flagged.where(F.col("on_sale") | (F.col("web_id") == RIVAL_SITE)).drop("row_seq", "on_sale")
 
 
-def with_sales(candidates: DataFrame, estimates: DataFrame, start: date) -> DataFrame:
-    """Add the ``SALES_COLUMNS``. A SKU without figures counts as selling nothing since ``start``."""
-    sales = estimates.withColumnRenamed("predicted_sales", "predicted_average_net_sales")
-    joined = candidates.join(sales.select(SKU, *SALES_COLUMNS), SKU, "left").fillna(0.0, list(SALES_COLUMNS))
+def with_estimates(candidates: DataFrame, estimates: DataFrame, start: date) -> DataFrame:
+    """Add ``predicted_selfswitching`` and the ``SALES_COLUMNS``, which default to no sales since ``start``."""
+    names = {"predicted_sales": "predicted_average_net_sales", "switchprob_predicted": "predicted_selfswitching"}
+    figures = estimates.withColumnsRenamed(names).select(SKU, *SALES_COLUMNS, "predicted_selfswitching")
+    joined = candidates.join(figures, SKU, "left").fillna(0.0, list(SALES_COLUMNS))
     return joined.withColumn("first_day_of_sale", F.coalesce("first_day_of_sale", F.lit(start)))
 
 
+def with_known_sales(candidates: DataFrame, estimates: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add what the orders show, and ``total_net_sales`` from the best ``sales_source``; null if there is none."""
+    ordered = orders.groupBy(*CANDIDATE).agg(
+        (sum_cents("after_prefr_amount") / 100).alias("order_net_sales"),
+        F.min(calendar_day("sale_ord_tm")).alias("first_order_day"),
+    )
+    estimated = estimates.select(SKU, F.col("total_net_sales").alias("estimate"))
+    source = "CASE WHEN estimate IS NOT NULL THEN 'estimate' ELSE nvl2(order_net_sales, 'orders', 'unknown') END"
+    return candidates.join(ordered, CANDIDATE, "left").join(estimated, SKU, "left").select(
+        *candidates.columns,
+        "order_net_sales",
+        "first_order_day",
+        F.coalesce("estimate", "order_net_sales").alias("total_net_sales"),
+        F.expr(source).alias("sales_source"),
+    )
+
+
 def latest_attributes(attributes: DataFrame) -> DataFrame:
     """Per category and SKU, the map ``attributes`` of each attribute's last value, even a null one."""
     named = attributes.where("attr_name IS NOT NULL").withColumnRenamed("sku_id", SKU)
@@ -68,35 +90,36 @@ def with_attributes(candidates: DataFrame, attributes: DataFrame) -> DataFrame:
     return candidates.join(latest_attributes(attributes), [SKU, CATEGORY], "left").withColumns(columns)
 
 
-def with_switching(candidates: DataFrame, self_switching: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Add the ``SWITCHING_COLUMNS``; ``final_switching`` is the share of sales that nothing replaces."""
-    forecast = estimates.select(SKU, F.col("switchprob_predicted").alias("predicted_selfswitching"))
+def with_switching(candidates: DataFrame, self_switching: DataFrame) -> DataFrame:
+    """Complete the ``SWITCHING_COLUMNS`` after ``with_estimates``. Nothing replaces the share ``final_switching``."""
     loyalty = F.coalesce("selfswitching", "predicted_selfswitching", F.lit(0.0))
-    joined = candidates.join(self_switching, CANDIDATE, "left").join(forecast, SKU, "left")
-    return joined.withColumn("final_switching", loyalty * loyalty)
+    return candidates.join(self_switching, CANDIDATE, "left").withColumn("final_switching", loyalty * loyalty)
 
 
-def site_mean_rates(rated: DataFrame) -> DataFrame:
-    """Per category and site, the number of candidates with a profit rate of their own, and its mean."""
+def site_mean_rates(rated: DataFrame, scope: Sequence[str] = (CATEGORY,)) -> DataFrame:
+    """Per scope and site, the number of candidates with a profit rate of their own, and its mean."""
     known = rated.where(F.col("web_id").isin(*SITES) & F.col("rate_source").isin("observed", "predicted"))
-    return known.groupBy(CATEGORY, "web_id").agg(
+    return known.groupBy(*scope, "web_id").agg(
         F.count("*").alias("rated_skus"), F.avg("profit_rate").alias("mean_profit_rate")
     )
 
 
-def with_margins(candidates: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``rate_source`` and the ``MARGIN_COLUMNS`` to candidates that have their sales.
-
-    ``rates`` holds ``profit_rate`` and ``rate_source``. Candidates without one take their site's mean.
-    """
+def with_rates(candidates: DataFrame, rates: DataFrame, scope: Sequence[str] = (CATEGORY,)) -> DataFrame:
+    """Add the ``profit_rate`` and ``rate_source`` of ``rates``, or else the mean of the site within the scope."""
     rated = candidates.join(rates.select(*CANDIDATE, "profit_rate", "rate_source"), CANDIDATE, "left")
-    filled = lookup(rated, site_mean_rates(rated), [CATEGORY, "web_id"], "left").withColumns(
+    rated = materialize(rated, "rated")
+    filled = lookup(rated, site_mean_rates(rated, scope), [*scope, "web_id"], "left").withColumns(
         {
             "rate_source": F.expr("coalesce(rate_source, nvl2(mean_profit_rate, 'site_mean', 'none'))"),
             "profit_rate": F.coalesce("profit_rate", "mean_profit_rate"),
         }
     )
-    return filled.drop("rated_skus", "mean_profit_rate").selectExpr(
+    return filled.drop("rated_skus", "mean_profit_rate")
+
+
+def with_margins(candidates: DataFrame) -> DataFrame:
+    """Complete the ``MARGIN_COLUMNS`` of candidates that have their rates and estimates."""
+    return candidates.selectExpr(
         "*",
         "profit_rate / 100 * average_net_sales AS average_net_margin",
         "profit_rate / 100 * total_net_sales AS total_net_margin",

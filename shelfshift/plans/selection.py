@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 from shelfshift.codes import CATEGORY, SELF_SITE, SKU
 from shelfshift.concurrency import run_together
 from shelfshift.config import AssortmentOptions, HaloOptions, ModelOptions, Run, ScopeKind, TreeOptions
-from shelfshift.functions.text import folder_name
-from shelfshift.operators import assortment, candidates, catalog, ledger, switching
+from shelfshift.operators import assortment, candidates, ledger, switching
 from shelfshift.operators.attributes import attribute_names
 from shelfshift.operators.candidates import (
     ATTRIBUTE_COLUMNS,
@@ -21,14 +21,15 @@ from shelfshift.operators.candidates import (
     SWITCHING_COLUMNS,
 )
 from shelfshift.operators.decision_tree import decision_tree
-from shelfshift.plans.halo import LoyalHalo
-from shelfshift.plans.order_switching import OrderSwitching, stored_switching
+from shelfshift.plans.halo import LoyalHalo, loyal_halo_table
+from shelfshift.plans.order_switching import OrderSwitching, stored_self_switching, stored_switching
 from shelfshift.plans.profit import predict, prediction_table
+from shelfshift.plans.scope_results import folder_of_kind
 from shelfshift.scratch import materialize, output_folder
 from shelfshift.sources.formats import PLAIN_TEXT_WITH_HEADER
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.sources.tables import DatedTable
-from shelfshift.sources.wide_text import write_wide_text
+from shelfshift.sources.wide_text import wide_text, wide_text_table
 from shelfshift.storage import Location
 
 _SELECTION_FIELDS = """
@@ -39,48 +40,104 @@ _SELECTION_FIELDS = """
     selfswitching double, predicted_selfswitching double, final_switching double,
     rate_source string, profit_rate double, average_net_margin double, total_net_margin double"""
 
+# In level-4 mode, the subclass that a candidate is analysed in. Its attribute ``subclass`` may be blank.
+SUB_SCOPE = "sub_scope"
 
-def selection_table(out: Location) -> DatedTable:
-    return DatedTable(out / "selection_input", _SELECTION_FIELDS, by=(CATEGORY,))
 
+def _scope(by_subclass: bool) -> tuple[str, ...]:
+    return (CATEGORY, SUB_SCOPE) if by_subclass else (CATEGORY,)
 
-def site_rate_files(out: Location) -> DatedTable:
+
+def selection_table(out: Location, by_subclass: bool = False) -> DatedTable:
+    return DatedTable(out / "selection_input", _SELECTION_FIELDS, _scope(by_subclass))
+
+
+def site_rate_files(out: Location, by_subclass: bool = False) -> DatedTable:
     columns = "web_id int, rated_skus bigint, mean_profit_rate double"
-    return DatedTable(out / "reports" / "site_profit_rates", columns, (CATEGORY,), PLAIN_TEXT_WITH_HEADER)
+    return DatedTable(out / "reports" / "site_profit_rates", columns, _scope(by_subclass), PLAIN_TEXT_WITH_HEADER)
+
+
+def tree_table(out: Location) -> DatedTable:
+    columns = """
+        node_id bigint, parent_id bigint, depth int, attr_name string, attr_value string,
+        sku_count bigint, sale_amount double, split_attr string, stay_share double, chance_share double"""
+    return DatedTable(out / "decision_tree", columns, by=(CATEGORY,))
+
+
+def assortment_table(out: Location) -> DatedTable:
+    columns = """
+        item_sku_id bigint, web_id int, subclass string, total_net_sales double, utility double,
+        decision string, sales_impact double, margin_impact double"""
+    return DatedTable(out / "assortment", columns, by=(CATEGORY,))
+
+
+def impact_table(out: Location) -> DatedTable:
+    columns = """
+        kept_skus bigint, added_skus bigint, dropped_skus bigint,
+        current_sales double, sales_impact double, margin_impact double"""
+    return DatedTable(out / "assortment_impact", columns, by=(CATEGORY,))
 
 
 def _eligible(inputs: CategoryInputs) -> DataFrame:
     return candidates.eligible(inputs.current_candidates(), inputs.extract("skus"))
 
 
+def _with_estimates(skus: DataFrame, inputs: CategoryInputs) -> DataFrame:
+    return candidates.with_estimates(skus, inputs.estimates(), inputs.period.start)
+
+
 def build_selection_input(
     inputs: CategoryInputs, out: Location, kind: ScopeKind, subclass: str | None = None
 ) -> DataFrame:
-    """Store and return the selection input, from the switching and profit results stored in ``out``."""
+    """Store and return the selection input, from the switching and profit results stored in ``out``.
+
+    At level 4 there is one for each subclass, or just for the one that is named.
+    """
+    by_subclass = kind.level == "lvl4" or subclass is not None
+    scope, target = _scope(by_subclass), folder_of_kind(out, replace(kind, level="lvl4") if by_subclass else kind)
+    inputs = inputs if subclass is None else replace(inputs, subclasses=(subclass,))
     table = _eligible(inputs)
-    if subclass is not None:
-        members = catalog.subclass_members(inputs.extract("attributes")).where(F.col("subclass") == subclass)
-        table = table.join(members, CANDIDATE, "left_semi")
+    if by_subclass:
+        table = table.join(inputs.subclass_members().withColumnRenamed("subclass", SUB_SCOPE), CANDIDATE)
     rates = inputs.earlier_result(prediction_table(out, "profit_rate"))
     rates = rates.withColumn("rate_source", F.expr("nvl2(observed_rate, 'observed', 'predicted')"))
-    table = candidates.with_sales(table, inputs.estimates(), inputs.period.start)
-    table = candidates.with_margins(table, rates)
-    measured = switching.self_switching(stored_switching(inputs, out, kind))
-    table = candidates.with_switching(table, measured, inputs.estimates())
+    table = candidates.with_margins(_with_estimates(candidates.with_rates(table, rates, scope), inputs))
+    table = candidates.with_switching(table, stored_self_switching(inputs, out, kind))
     table = candidates.with_attributes(table, inputs.extract("attributes"))
     figures = [*SALES_COLUMNS, *ATTRIBUTE_COLUMNS, *SWITCHING_COLUMNS, "rate_source", *MARGIN_COLUMNS]
-    table = materialize(table.select(*CANDIDATE, "web_id", "sku_name", *figures, "attributes"), "selection")
+    table = materialize(table.select(*scope, SKU, "web_id", "sku_name", *figures, "attributes"), "selection")
 
-    # A single subclass must not take the place of the whole category's table.
-    target = out if subclass is None else out / "subclasses" / folder_name(subclass)
-    names, report = attribute_names(inputs.extract("attributes")), target / "reports" / "selection_input"
+    report = wide_text(table, attribute_names(inputs.extract("attributes")), scope)
     writes = [
-        partial(write_wide_text, table, names, report, inputs.end_date, inputs.result_categories),
-        partial(inputs.store, selection_table(target), table),
-        partial(inputs.store, site_rate_files(target), candidates.site_mean_rates(table)),
+        partial(inputs.store, wide_text_table(target / "reports" / "selection_input", scope), report),
+        partial(inputs.store, selection_table(target, by_subclass), table),
+        partial(inputs.store, site_rate_files(target, by_subclass), candidates.site_mean_rates(table, scope)),
     ]
     run_together(inputs.spark, writes)
-    return table.drop("attributes")
+    return table.drop("attributes", SUB_SCOPE)
+
+
+def build_trees(
+    inputs: CategoryInputs, out: Location, items: DataFrame, pairs: DataFrame, options: TreeOptions
+) -> DataFrame:
+    """Store and return the decision trees over the items and adjusted pairs of SKU switching."""
+    skus = items.withColumnRenamed("item_id", SKU)
+    described = skus.join(candidates.latest_attributes(inputs.extract("attributes")), CANDIDATE, "left")
+    nodes = materialize(decision_tree(described, pairs, options), "tree")
+    inputs.store(tree_table(out), nodes)
+    return nodes
+
+
+def build_assortment(inputs: CategoryInputs, out: Location, kind: ScopeKind, options: AssortmentOptions) -> DataFrame:
+    """Store the decisions and their impact, from the stored selection input, halo and switching. Returns the former."""
+    results = folder_of_kind(out, kind)
+    table = inputs.earlier_result(selection_table(results)).drop("total_net_sales")
+    table = materialize(candidates.with_known_sales(table, inputs.estimates(), inputs.extract("orders")), "candidates")
+    table = candidates.with_halo(assortment.without_false_zeros(table), inputs.stored(loyal_halo_table(results)))
+    decisions = materialize(assortment.choose_assortment(table, stored_switching(inputs, out, kind), options), "chosen")
+    writes = {assortment_table(results): decisions, impact_table(results): assortment.assortment_impact(decisions)}
+    run_together(inputs.spark, (partial(inputs.store, *write) for write in writes.items()))
+    return decisions
 
 
 def selection_input(
@@ -101,7 +158,7 @@ def selection_input(
     if recompute:
         switch = partial(OrderSwitching(inputs, kind).run, out)
         run_together(spark, [switch, partial(predict, inputs, out, "profit_rate", model)])
-    return build_selection_input(inputs, out, kind, subclass)
+    return build_selection_input(inputs.vouching() if recompute else inputs, out, kind, subclass)
 
 
 def candidate_base(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -109,6 +166,12 @@ def candidate_base(spark: SparkSession, data_dir: str, run: Run = Run()) -> Data
     return _eligible(CategoryInputs.of(spark, data_dir, run))
 
 
+def candidate_sales_summary(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Each candidate SKU's sales: as estimated, or else as ordered, or else unknown and not zero."""
+    inputs = CategoryInputs.of(spark, data_dir, run)
+    return candidates.with_known_sales(_eligible(inputs).drop("sku_name"), inputs.estimates(), inputs.extract("orders"))
+
+
 def candidate_attributes(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Each candidate SKU's latest brand, subclass, origin, packing and net weight."""
     inputs = CategoryInputs.of(spark, data_dir, run)
@@ -120,7 +183,7 @@ def candidate_switching(spark: SparkSession, data_dir: str, run: Run = Run()) ->
     """Each candidate SKU's loyalty weight: measured from orders, or else from the delivered forecast."""
     inputs = CategoryInputs.of(spark, data_dir, run)
     measured = switching.self_switching(OrderSwitching(inputs).probabilities())
-    weighted = candidates.with_switching(_eligible(inputs), measured, inputs.estimates())
+    weighted = candidates.with_switching(_with_estimates(_eligible(inputs), inputs), measured)
     return weighted.select(*CANDIDATE, *SWITCHING_COLUMNS)
 
 
@@ -128,8 +191,8 @@ def candidate_margin(spark: SparkSession, data_dir: str, run: Run = Run()) -> Da
     """Candidates' sales and margins without a model: booked profit rates, or else their site's mean."""
     inputs = CategoryInputs.of(spark, data_dir, run)
     booked = ledger.observed_profit(inputs.extract("profit")).where("profit_rate IS NOT NULL")
-    selling = candidates.with_sales(_eligible(inputs), inputs.estimates(), inputs.period.start)
-    margins = candidates.with_margins(selling, booked.withColumn("rate_source", F.lit("observed")))
+    rated = candidates.with_rates(_eligible(inputs), booked.withColumn("rate_source", F.lit("observed")))
+    margins = candidates.with_margins(_with_estimates(rated, inputs))
     is_observed = "rate_source = 'observed' AS is_observed"
     return margins.selectExpr(*CANDIDATE, "web_id", *SALES_COLUMNS, is_observed, *MARGIN_COLUMNS)
 
@@ -147,8 +210,7 @@ def delisting_loss(
     analysis = LoyalHalo(CategoryInputs.of(spark, data_dir, run), options)
     inputs, measured = analysis.inputs, analysis.fresh_self_switching()
     own = _eligible(inputs).where(F.col("web_id") == SELF_SITE)
-    own = candidates.with_sales(own, inputs.estimates(), inputs.period.start)
-    own = candidates.with_switching(own, measured, inputs.estimates())
+    own = candidates.with_switching(_with_estimates(own, inputs), measured)
     losses = candidates.with_delisting_loss(candidates.with_halo(own, analysis.report(measured)))
     return losses.select(*CANDIDATE, "total_net_sales", "final_switching", "halo_factor", "direct_loss", "total_loss")
 
@@ -160,14 +222,12 @@ def consumer_decision_tree(
     options: TreeOptions = TreeOptions(),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Split each category into a tree of the attributes that customers are least willing to switch across."""
-    inputs = CategoryInputs.of(spark, data_dir, run)
-    analysis = OrderSwitching(inputs)
-    skus = analysis.items.withColumnRenamed("item_id", SKU)
-    described = skus.join(candidates.latest_attributes(inputs.extract("attributes")), CANDIDATE, "left")
-    nodes = materialize(decision_tree(described, analysis.adjusted, options), "tree")
-    inputs.store(DatedTable.like(nodes, output_folder(spark, out_dir) / "decision_tree", CATEGORY), nodes)
-    return nodes
+    """Split each category into a tree of the attributes that customers are least willing to switch across.
+
+    The tree holds the SKUs that sell steadily enough for their switching to be measured.
+    """
+    analysis = OrderSwitching(CategoryInputs.of(spark, data_dir, run))
+    return build_trees(analysis.inputs, output_folder(spark, out_dir), analysis.items, analysis.adjusted, options)
 
 
 def assortment_selection(
@@ -184,13 +244,28 @@ def assortment_selection(
     The decisions are returned, and stored together with their totals per category.
     """
     inputs, out, kind = CategoryInputs.of(spark, data_dir, run), output_folder(spark, out_dir), ScopeKind()
-    analysis = LoyalHalo(inputs, halo, out)
-    earlier = [partial(analysis.run_with_switching, kind), partial(predict, inputs, out, "profit_rate", model)]
-    halo_report, _ = run_together(spark, earlier)
-    described = candidates.with_halo(build_selection_input(inputs, out, kind), halo_report)
-    chosen = assortment.choose_assortment(described, stored_switching(inputs, out, kind), options)
-    decisions = materialize(chosen, "assortment")
-    results = {"assortment": decisions, "assortment_impact": assortment.assortment_impact(decisions)}
-    tables = {DatedTable.like(rows, out / name, CATEGORY): rows for name, rows in results.items()}
-    run_together(spark, (partial(inputs.store, table, rows) for table, rows in tables.items()))
-    return decisions
+    earlier = [partial(LoyalHalo(inputs, halo, out).run, kind), partial(predict, inputs, out, "profit_rate", model)]
+    run_together(spark, earlier)
+    build_selection_input(inputs.vouching(), out, kind)
+    return build_assortment(inputs.vouching(), out, kind, options)
+
+
+def assortment_impact(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    options: AssortmentOptions = AssortmentOptions(),
+    model: ModelOptions = ModelOptions(),
+    halo: HaloOptions = HaloOptions(),
+    recompute: bool = True,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Per category, how many SKUs the selection keeps, adds and drops, and the change in sales and margin.
+
+    Without ``recompute``, this reports on the selection that ``out_dir`` already holds.
+    """
+    out = output_folder(spark, out_dir)
+    if recompute:
+        return assortment.assortment_impact(assortment_selection(spark, data_dir, run, options, model, halo, out.path))
+    stored = CategoryInputs.of(spark, data_dir, run).earlier_result(impact_table(out))
+    return stored.select(CATEGORY, *stored.drop(CATEGORY, "dt").columns)

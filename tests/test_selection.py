@@ -8,14 +8,14 @@ import pytest
 
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.config import AssortmentOptions, ModelOptions, Run, ScopeKind, TreeOptions
-from shelfshift.operators import assortment, pivot
+from shelfshift.operators import assortment
 from shelfshift.operators.candidates import ATTRIBUTE_COLUMNS, CANDIDATE, SALES_COLUMNS, SWITCHING_COLUMNS
 from shelfshift.operators.decision_tree import decision_tree
 from shelfshift.plans import features, profit, selection
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.storage import Location
 from tests.comparison import assert_same_rows, sql_rows
-from tests.made_up import frame
+from tests.made_up import copy_warehouse, frame
 
 END_DATE = Run().end_date
 
@@ -102,14 +102,29 @@ def test_every_candidate_gets_a_decision_and_impacts_add_up(spark, selected, sma
         sales, skus = Counter(), Counter()
         for row in rows:
             if row[CATEGORY] == category:
-                sales[row.decision] += max(row.total_net_sales, 0)
+                sales[row.decision] += max(row.total_net_sales or 0, 0)
                 skus[row.decision] += 1
         assert sales["drop"] <= 0.05 * (sales["drop"] + sales["keep"]) and skus["add"] <= skus["drop"]
-    impact = spark.read.parquet(str(folder / "assortment_impact")).collect()
+    impact = selection.assortment_impact(spark, small, recompute=False, out_dir=str(folder)).collect()
     assert sum(row.dropped_skus for row in impact) == sum(row.decision == "drop" for row in rows)
     assert sum(row.margin_impact for row in impact) == pytest.approx(sum(row.margin_impact for row in rows))
 
 
+def test_a_best_seller_without_an_estimate_is_not_dropped_for_free(spark, tiny, tmp_path):
+    ordered = f"SELECT {SKU}, order_net_sales FROM result WHERE web_id = 0 ORDER BY 2 DESC NULLS LAST LIMIT 2"
+    (missing, sales), (zeroed, _) = sql_rows(tiny, "candidate_sales_summary", ordered)
+    estimates = f"""
+        SELECT * REPLACE (if({SKU} = {zeroed}, 0, total_net_sales) AS total_net_sales)
+        FROM sku_estimates WHERE {SKU} <> {missing}"""
+    data_dir, out = copy_warehouse(tiny, tmp_path / "in", {"sku_estimates": estimates}), str(tmp_path / "out")
+    impact = selection.assortment_impact(spark, data_dir, model=ModelOptions(trials=1), out_dir=out)
+    assert_same_rows(impact, selection.assortment_impact(spark, data_dir, recompute=False, out_dir=out))
+    rows = {row[SKU]: row for row in selection.assortment_table(Location(spark, out)).read(END_DATE).collect()}
+    assert (rows[missing].decision, rows[missing].total_net_sales, rows[zeroed].decision) == ("keep", sales, "keep")
+    assert {row.decision for row in rows.values() if row.total_net_sales is None} <= {"keep", "skip"}
+    assert all(row.sales_impact < 0 for row in rows.values() if row.decision == "drop" and row.total_net_sales > 0)
+
+
 def test_assortment_swaps_the_least_useful_skus_within_the_budget(spark):
     columns = f"""
         {SKU} bigint, web_id int, subclass string, total_net_sales double, final_switching double,
@@ -208,10 +223,26 @@ def test_decision_trees_divide_all_switching_skus(spark, small):
         assert in_children[node.node_id] == (0 if node.split_attr is None else node.sku_count)
 
 
+def cells_of(wide):
+    return wide.selectExpr(CATEGORY, "sku_id", "web_id", "inline(arrays_zip(attr_names, attr_values))")
+
+
 def test_wide_matrix_holds_the_long_one(spark, hostile):
-    wide = features.attribute_matrix_wide(spark, hostile)
-    cells = sql_rows(hostile, "attribute_matrix", "SELECT * FROM result WHERE attr_value IS NOT NULL")
-    columns = pivot.column_names(sorted({cell[3] for cell in cells}), wide.columns[:3])
-    assert wide.columns[3:] == list(columns.values())
-    unpivoted = [(*row[:3], name, row[column]) for row in wide.collect() for name, column in columns.items()]
-    assert_same_rows([cell for cell in unpivoted if cell[4] is not None], cells)
+    assert_same_rows(cells_of(features.attribute_matrix_wide(spark, hostile)), sql_rows(hostile, "attribute_matrix"))
+    of_one = features.attribute_matrix_wide(spark, hostile, Run(categories=("007",)))
+    names = [field.metadata["attr_name"] for field in of_one.schema[3:]]
+    unpivoted = [(*row[:3], *cell) for row in of_one.collect() for cell in zip(names, row[3:])]
+    assert_same_rows(unpivoted, sql_rows(hostile, "attribute_matrix", f"FROM result WHERE {CATEGORY} = '007'"))
+
+
+def test_the_matrix_takes_any_number_of_attribute_names(spark, tiny, tmp_path):
+    own_names = f"""
+        SELECT range AS row_seq, range // 40 AS sku_id, 0 AS web_id, 'name ' || range AS attr_name,
+               'value' AS attr_value, (range // 40)::TEXT AS {CATEGORY}, DATE '{END_DATE}' AS dt FROM range(300 * 40)"""
+    data_dir, out = copy_warehouse(tiny, tmp_path / "in", {"sku_attributes": own_names}), tmp_path / "out"
+    expected = [(str(at // 40), at // 40, 0, f"name {at}", "value") for at in range(300 * 40)]
+    assert_same_rows(features.attribute_matrix(spark, data_dir), expected)
+    assert_same_rows(cells_of(features.attribute_matrix_wide(spark, data_dir)), expected)
+    for category in "01":
+        features.attribute_matrix(spark, data_dir, Run(categories=(category,)), str(out))
+    assert_same_rows(cells_of(features.matrix_table(Location(spark, str(out))).read(END_DATE)), expected[:80])
