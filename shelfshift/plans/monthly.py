@@ -1,13 +1,14 @@
-"""The monthly run: from warehouse tables to published results, in stages that a restart does not repeat.
+"""The monthly runs: from warehouse tables to published results, in stages that a restart does not repeat.
 
 The inputs are staged first. SKU switching, brand switching and the profit model then run side by side,
-followed by the two halo tables, the selection input and the publication of the switching results.
+followed by the two halo tables, the selection input and the publication of the switching results. An
+assortment run goes on to the decision tree and the assortment, and loads all of it into catalog tables.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 
@@ -16,20 +17,45 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.concurrency import run_together
-from shelfshift.config import Categories, HaloOptions, ModelOptions, Run, ScopeKind, SwitchingOptions
+from shelfshift.config import (
+    AssortmentOptions,
+    HaloOptions,
+    ModelOptions,
+    Run,
+    ScopeKind,
+    SwitchingOptions,
+    TreeOptions,
+)
+from shelfshift.plans import profit, selection
 from shelfshift.plans.extracts import stage_inputs, staging_folder
 from shelfshift.plans.halo import LoyalHalo, all_halo_table, loyal_halo_table, store_all_halo
-from shelfshift.plans.order_switching import OrderSwitching
-from shelfshift.plans.profit import predict, prediction_table
-from shelfshift.plans.scope_results import publish, published_table
-from shelfshift.plans.selection import build_selection_input, selection_table
-from shelfshift.plans.stages import StageRunner
-from shelfshift.scratch import output_folder, scratch_scope
+from shelfshift.plans.order_switching import OrderSwitching, stored_switching
+from shelfshift.plans.scope_results import (
+    LAYOUTS,
+    folder_of_kind,
+    publish,
+    published_rows,
+    published_table,
+    rows_of_kind,
+)
+from shelfshift.plans.stages import Scopes, StageRunner, SubScopesFailed, isolate_failures
+from shelfshift.scratch import output_folder, scratch_folder, scratch_scope
+from shelfshift.sources.catalog_tables import CatalogTable, Database
 from shelfshift.sources.inputs import EXTRACTS, SHARED_EXTRACT, CategoryInputs
 from shelfshift.sources.run_log import Outcome, RunLog
 from shelfshift.sources.tables import DatedTable
 from shelfshift.storage import Location
 
+Action = Callable[[CategoryInputs], object]
+
+
+def _fingerprint(*settings: object) -> str:
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
+
+
+def _unfinished(outcomes: Iterable[Outcome]) -> list[str]:
+    return sorted({code for outcome in outcomes for code in outcome.unfinished})
+
 
 @dataclass(frozen=True)
 class MonthlyRun:
@@ -45,65 +71,93 @@ class MonthlyRun:
 
     @cached_property
     def run_log(self) -> RunLog:
-        """The log of runs with these very settings; with any others, no stage counts as finished."""
-        scope = (self.inputs.period, self.inputs.categories, self.inputs.merged)
-        settings = repr((scope, self.kind, self.switching, self.halo, self.model, self.label))
-        run_id = hashlib.sha256(settings.encode()).hexdigest()[:12]
-        return RunLog(self.out / "logs" / str(self.inputs.end_date) / f"run-{run_id}")
+        """The log of runs with these very settings; with any others, no stage counts as finished.
+
+        A run on incomplete inputs keeps its log only while it lasts, so that the next one starts afresh.
+        """
+        inputs = self.inputs
+        if not inputs.is_complete:
+            return RunLog(scratch_folder(inputs.spark, "log"))
+        scope = (inputs.period, inputs.categories, inputs.merged)
+        run_id = _fingerprint(scope, self.kind, self.switching, self.halo, self.model, self.label)
+        return RunLog(self.out / "logs" / str(inputs.end_date) / f"run-{run_id}")
+
+    @property
+    def results(self) -> Location:
+        return folder_of_kind(self.out, self.kind)
 
     def run(self) -> list[str]:
-        """Run the unfinished stages, independent ones side by side. Returns the categories that failed."""
-        spark, out, stage = self.inputs.spark, self.out, self._stage
+        """Run the unfinished stages. Returns the categories that are still unfinished."""
+        return _unfinished(self.run_stages())
+
+    def run_stages(self) -> list[Outcome]:
+        """Run independent stages side by side. Returns the outcomes of the halo, selection input and publishing."""
+        spark, out, stage, by_sub_scope = self.inputs.spark, self.out, self.stage, self._by_sub_scope
         staged = stage("stage_inputs", lambda inputs: stage_inputs(replace(inputs, staging=None), out))
-        of_skus, of_brands, profit = run_together(
+        fit = partial(stage, "profit_model", self._fit_model, staged)
+        of_skus, of_brands, rates = run_together(
             spark,
             [
-                partial(stage, "order_switching_sku", partial(self._switch, "sku"), staged),
-                partial(stage, "order_switching_brand", partial(self._switch, "brand"), staged),
-                partial(stage, "profit_rate_predict", self._predict_rates, staged),
+                partial(stage, "order_switching_sku", by_sub_scope(partial(self._switch, "sku")), staged),
+                partial(stage, "order_switching_brand", by_sub_scope(partial(self._switch, "brand")), staged),
+                lambda: stage("profit_rate_predict", self._predict_rates, fit()),
             ],
         )
-        last_stages = run_together(
+        return run_together(
             spark,
             [
                 lambda: stage("all_halo", self._all_halo, stage("loyal_halo", self._loyal_halo, of_skus)),
-                partial(stage, "selection_input", self._selection_input, of_skus, profit),
+                partial(stage, "selection_input", by_sub_scope(self._selection_input), of_skus, rates),
                 partial(stage, "publish", self._publish, of_skus, of_brands),
             ],
         )
-        return sorted({code for outcome in last_stages for code in outcome.unfinished})
+
+    def stage(self, name: str, action: Action, *after: Outcome) -> Outcome:
+        """Run one stage on the staged inputs, as far as the log does not show it as done."""
+
+        def work(categories: Scopes) -> None:
+            inputs = self._staged_inputs
+            with scratch_scope(inputs.spark):
+                action(inputs if categories is None else replace(inputs, categories=categories))
+
+        return StageRunner(self.run_log, self._separable_categories).run(name, work, after)
+
+    def insist(self, unfinished: list[str]) -> None:
+        if unfinished:
+            raise RuntimeError(f"categories {', '.join(unfinished)} are unfinished; see {self.run_log.location.path}")
 
     def summary(self) -> DataFrame:
-        """The number of stored rows and of distinct items, per result and category."""
-        tables = {
-            "loyal_halo": loyal_halo_table(self.out),
-            "all_halo": all_halo_table(self.out),
-            "profit_rate_predict": prediction_table(self.out, "profit_rate"),
-            "selection_input": selection_table(self.out),
-        }
+        """Per result, category and subclass: the stored rows, their distinct items and the sum of their key figure."""
+        inputs, is_level4 = self.inputs, self.kind.level == "lvl4"
 
-        def items(table: DatedTable, name: str, category: str, item: str) -> DataFrame:
-            stored = self.inputs.stored(table)
-            return stored.selectExpr(name, category, "dt", item).toDF("result_name", CATEGORY, "dt", "item")
+        def items(name: str, rows: DataFrame, item: str, value: str, subclass: str = "NULL") -> DataFrame:
+            scope = [f"{name} AS result_name", CATEGORY, f"string({subclass if is_level4 else 'NULL'}) AS subclass"]
+            return rows.selectExpr(*scope, "dt", f"{item} AS item", f"double({value}) AS value")
 
-        by_item_type = "'order_switching_' || substring_index(scope_id, '_', -1)"
-        parts = [partial(items, published_table(self.out, "switching_prob"), by_item_type, "cid3", "src_item_id")]
-        parts += [partial(items, table, f"'{name}'", CATEGORY, SKU) for name, table in tables.items()]
-        stored = reduce(DataFrame.unionByName, run_together(self.inputs.spark, parts))
-        by_result = stored.groupBy("result_name", CATEGORY, "dt")
-        return by_result.agg(F.count("*").alias("row_count"), F.count_distinct("item").alias("item_count"))
+        pairs = published_rows(inputs, self.out, "switching_prob", self.kind, "item_type", "scope_desc")
+        pairs, staying = pairs.withColumnRenamed("cid3", CATEGORY), "if(src_item_id = dst_item_id, switching_prob, 0)"
+        candidates = inputs.stored(selection.selection_table(self.results, by_subclass=is_level4))
+        parts = [
+            items("item_type || '_switching'", pairs, "src_item_id", staying, "scope_desc"),
+            items("'loyal_halo'", inputs.stored(loyal_halo_table(self.results)), SKU, "halo_factor"),
+            items("'all_halo'", inputs.stored(all_halo_table(self.results)), SKU, "loyal_halo"),
+            items("'profit_rate'", inputs.stored(profit.prediction_table(self.out, "profit_rate")), SKU, "NULL"),
+            items("'selection_input'", candidates, SKU, "final_switching", selection.SUB_SCOPE),
+        ]
+        by_scope = reduce(DataFrame.unionByName, parts).groupBy("result_name", CATEGORY, "subclass", "dt")
+        return by_scope.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("item").alias("item_count"),
+            F.sum("value").alias("value_sum"),
+        )
 
     @cached_property
     def _staged_inputs(self) -> CategoryInputs:
-        return replace(self.inputs, staging=staging_folder(self.out))
-
-    def _stage(self, name: str, action: Callable[[CategoryInputs], object], *after: Outcome) -> Outcome:
-        def work(categories: Categories) -> None:
-            inputs = self._staged_inputs
-            with scratch_scope(inputs.spark):
-                action(inputs if categories is None else replace(inputs, categories=categories))
+        return replace(self.inputs, staging=staging_folder(self.out)).vouching()
 
-        return StageRunner(self.run_log, self._separable_categories).run(name, work, after)
+    @cached_property
+    def _profit_model(self) -> profit.StoredModel:
+        return profit.StoredModel(self.run_log.location / "_model", "profit_rate")
 
     def _separable_categories(self) -> list[str]:
         """The categories that can succeed or fail on their own. Merged ones stand or fall together."""
@@ -115,25 +169,132 @@ class MonthlyRun:
         codes = reduce(DataFrame.union, (table.select(CATEGORY) for table in tables)).distinct()
         return sorted(code for (code,) in codes.collect())
 
+    def _by_sub_scope(self, action: Action) -> Action:
+        """At level 4, once a failure has been traced to one category, trace it on to the subclasses at fault."""
+
+        def isolating(inputs: CategoryInputs) -> None:
+            def subclasses() -> list[str]:
+                is_one_category = len(inputs.result_categories or ()) == 1
+                names = inputs.subclass_members().select("subclass").distinct().collect() if is_one_category else []
+                return sorted(name for (name,) in names)
+
+            if failures := isolate_failures(lambda some: action(replace(inputs, subclasses=some)), None, subclasses):
+                raise SubScopesFailed(failures)
+
+        return isolating if self.kind.level == "lvl4" else action
+
     def _switch(self, item_type: str, inputs: CategoryInputs) -> None:
         OrderSwitching(inputs, replace(self.kind, item_type=item_type), self.switching).run(self.out)
 
+    def _fit_model(self, inputs: CategoryInputs) -> None:
+        self._profit_model.prepare(inputs, self.out, self.model)
+
     def _predict_rates(self, inputs: CategoryInputs) -> None:
-        predict(inputs, self.out, "profit_rate", self.model)
+        self._profit_model.predict(inputs, self.out)
 
     def _loyal_halo(self, inputs: CategoryInputs) -> None:
-        LoyalHalo(inputs, self.halo, self.out).run(self.kind)
+        LoyalHalo(inputs, self.halo, self.out).run(self.kind, recompute=False)
 
     def _all_halo(self, inputs: CategoryInputs) -> None:
-        store_all_halo(inputs, self.out, inputs.stored(loyal_halo_table(self.out)))
+        store_all_halo(inputs, self.results, inputs.stored(loyal_halo_table(self.results)))
 
     def _selection_input(self, inputs: CategoryInputs) -> None:
-        build_selection_input(inputs, self.out, self.kind)
+        selection.build_selection_input(inputs, self.out, self.kind)
 
     def _publish(self, inputs: CategoryInputs) -> None:
         publish(self.out, inputs.end_date, inputs.result_categories)
 
 
+@dataclass(frozen=True)
+class AssortmentRun:
+    """A level-3 month, the stages that decide on its results, and the catalog tables that hold them all."""
+
+    month: MonthlyRun
+    database: Database
+    tree: TreeOptions = TreeOptions()
+    assortment: AssortmentOptions = AssortmentOptions()
+
+    def run(self) -> list[str]:
+        """Run the unfinished stages. Returns the categories that are still unfinished."""
+        month, settings = self.month, _fingerprint(self.tree, self.assortment)
+        halo, candidates, published = month.run_stages()
+        decided = run_together(
+            month.inputs.spark,
+            [
+                partial(month.stage, f"decision_tree-{settings}", self._grow_trees, published),
+                partial(month.stage, f"assortment-{settings}", self._choose, halo, candidates),
+            ],
+        )
+        # A category is loaded with whatever results it has, and again once it has all.
+        lenient = (replace(outcome, usable=list(outcome.unfinished)) for outcome in decided)
+        return _unfinished([month.stage(f"load-{self.database.name}-{settings}", self._load, *lenient)])
+
+    def table(self, name: str) -> CatalogTable:
+        source = self._sources[name]
+        columns = f"{SKU} bigint, predicted_selfswitching double" if name == "predicted" else source.columns
+        return CatalogTable(self.database, name, columns, CATEGORY if name.endswith("halo") else "cid3")
+
+    def summary(self) -> DataFrame:
+        """Per category, its candidates and its rows in each catalog table."""
+        inputs = self.month.inputs
+
+        def read(name: str) -> DataFrame:
+            return self.table(name).read([inputs.end_date], inputs.result_categories)
+
+        counted = {
+            "scopes": rows_of_kind(read("scope"), read("scope"), self.month.kind),
+            "candidates": inputs.stored(self._sources["predicted"]),
+            "switching_rows": rows_of_kind(read("switching_prob"), read("scope"), self.month.kind),
+            **{f"{name}_rows": read(name) for name in ("loyal_halo", "all_halo", "predicted")},
+            "tree_rows": read("cdt"),
+            **{f"{name}_rows": read(name) for name in ("assortment", "impact")},
+        }
+        tagged = (
+            rows.withColumnRenamed(CATEGORY, "cid3").select("cid3", "dt", F.lit(name).alias("counted"))
+            for name, rows in counted.items()
+        )
+        counts = (F.count_if(F.col("counted") == name).alias(name) for name in counted)
+        return reduce(DataFrame.unionByName, tagged).groupBy("cid3", "dt").agg(*counts).drop("scopes")
+
+    @cached_property
+    def _sources(self) -> dict[str, DatedTable]:
+        """The stored result behind each catalog table."""
+        out, results = self.month.out, self.month.results
+        return {
+            **{name: published_table(out, name) for name in LAYOUTS},
+            "loyal_halo": loyal_halo_table(results),
+            "all_halo": all_halo_table(results),
+            "predicted": selection.selection_table(results),
+            "cdt": selection.tree_table(results),
+            "assortment": selection.assortment_table(results),
+            "impact": selection.impact_table(results),
+        }
+
+    def _grow_trees(self, inputs: CategoryInputs) -> None:
+        out, kind = self.month.out, self.month.kind
+        items, pairs = (stored_switching(inputs, out, kind, result) for result in ("items", "spendswitch"))
+        selection.build_trees(inputs, self.month.results, items, pairs, self.tree)
+
+    def _choose(self, inputs: CategoryInputs) -> None:
+        selection.build_assortment(inputs, self.month.out, self.month.kind, self.assortment)
+
+    def _load(self, inputs: CategoryInputs) -> None:
+        def load(name: str, source: DatedTable) -> None:
+            table, rows = self.table(name), inputs.stored(source)
+            if name == "predicted":
+                rows = rows.where("predicted_selfswitching IS NOT NULL")
+            table.write(rows.withColumnRenamed(source.by[0], table.category), inputs.end_date)
+
+        run_together(inputs.spark, (partial(load, *source) for source in self._sources.items()))
+
+
+def _run_month(month: MonthlyRun, strict: bool) -> DataFrame:
+    unfinished = month.run()
+    if strict:
+        month.insist(unfinished)
+    return month.summary()
+
+
 def monthly_category_run(
     spark: SparkSession,
     data_dir: str,
@@ -147,14 +308,65 @@ def monthly_category_run(
     strict: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run all stages for a month, or resume a stopped run, and return what is stored per result and category.
+    """Run all stages for a month, or resume a stopped run, and return what is stored per job and category.
 
     A run whose stages have all finished does nothing when repeated. Give it a new ``label`` to redo it.
     Categories that fail are logged; with ``strict`` they also raise an error once all others are done.
     """
     inputs, kind = CategoryInputs.of(spark, data_dir, run), ScopeKind(seller, level)
-    monthly = MonthlyRun(inputs, output_folder(spark, out_dir), kind, switching, halo, model, label)
-    failed = monthly.run()
-    if failed and strict:
-        raise RuntimeError(f"categories {', '.join(failed)} are unfinished; see {monthly.run_log.location.path}")
-    return monthly.summary()
+    stored = _run_month(MonthlyRun(inputs, output_folder(spark, out_dir), kind, switching, halo, model, label), strict)
+    jobs = {
+        "sku_switching": "order_switching_sku",
+        "brand_switching": "order_switching_brand",
+        "profit_rate": "profit_rate_predict",
+    }
+    by_job = stored.replace(jobs, subset=["result_name"]).groupBy("result_name", CATEGORY, "dt")
+    return by_job.agg(F.sum("row_count").alias("row_count"), F.sum("item_count").alias("item_count"))
+
+
+def monthly_level4_run(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    level: str = "lvl4",
+    seller: str = "self",
+    switching: SwitchingOptions = SwitchingOptions(),
+    halo: HaloOptions = HaloOptions(),
+    model: ModelOptions = ModelOptions(),
+    label: str = "",
+    strict: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The monthly run with switching and the selection input per subclass, and what it stores for each.
+
+    A subclass that fails is logged, and its category goes on with the others until a restart mends it.
+    """
+    inputs, kind = CategoryInputs.of(spark, data_dir, run), ScopeKind(seller, level)
+    return _run_month(MonthlyRun(inputs, output_folder(spark, out_dir), kind, switching, halo, model, label), strict)
+
+
+def monthly_assortment_run(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    database: str | None = None,
+    switching: SwitchingOptions = SwitchingOptions(),
+    halo: HaloOptions = HaloOptions(),
+    model: ModelOptions = ModelOptions(),
+    tree: TreeOptions = TreeOptions(),
+    assortment: AssortmentOptions = AssortmentOptions(),
+    label: str = "",
+    strict: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Carry the month through to decision trees and assortments, and publish all results as catalog tables.
+
+    Returns each category's rows in those tables. A missing ``database`` is created in ``out_dir``.
+    """
+    inputs, out = CategoryInputs.of(spark, data_dir, run), output_folder(spark, out_dir)
+    month = MonthlyRun(inputs, out, ScopeKind(), switching, halo, model, label)
+    whole = AssortmentRun(month, Database.open(out, database), tree, assortment)
+    unfinished = whole.run()
+    if strict:
+        month.insist(unfinished)
+    return whole.summary()

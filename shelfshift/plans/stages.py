@@ -1,4 +1,4 @@
-"""Running a stage for many categories at once, without letting one of them stop the rest."""
+"""Running a stage for many scopes at once, without letting one of them stop the rest."""
 
 from __future__ import annotations
 
@@ -6,13 +6,20 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from shelfshift.config import Categories
 from shelfshift.sources.run_log import FAILED, FINISHED, PARTIAL, Outcome, RunLog, describe_error
 
 log = logging.getLogger(__name__)
 
-# Does a stage's work for these categories; None stands for all of the run's.
-Work = Callable[[Categories], object]
+# Some categories, or some subclasses of one category; None stands for all of them.
+Scopes = tuple[str, ...] | None
+Work = Callable[[Scopes], object]
+
+
+class SubScopesFailed(Exception):
+    """A category's work is done but for some of its subclasses, so later stages can go on with the others."""
+
+    def __init__(self, failures: Mapping[str, Exception]) -> None:
+        super().__init__({subclass: describe_error(error) for subclass, error in failures.items()})
 
 
 @dataclass(frozen=True)
@@ -27,49 +34,54 @@ class StageRunner:
     list_categories: Callable[[], Sequence[str]]
 
     def run(self, name: str, work: Work, after: Sequence[Outcome] = ()) -> Outcome:
-        """Run a stage for the categories that the stages ``after`` which it comes have finished.
+        """Run a stage for the categories that the stages ``after`` which it comes have results for.
 
-        Categories that fail are logged and left for the next start. If the stage fails whatever the
-        categories are, that is logged too, and raised.
+        Categories that fail, or whose earlier results are incomplete, are logged and left for the next
+        start. If the stage fails whatever the categories are, that is logged too, and raised.
         """
         previous = self.run_log.last(name)
         if previous and previous.status == FINISHED:
             return previous
-        blocked = {code: "an earlier stage is unfinished" for outcome in after for code in outcome.unfinished}
+        waiting = {code: "an earlier stage is unfinished" for outcome in after for code in outcome.unfinished}
+        blocked = {code for outcome in after for code in outcome.unfinished if code not in outcome.usable}
         pending = None
         if previous and previous.status == PARTIAL:
             pending = tuple(code for code in previous.unfinished if code not in blocked)
         elif blocked:
             pending = tuple(code for code in self.list_categories() if code not in blocked)
         try:
-            failed = {} if pending == () else self._attempt(name, work, pending)
+            failed = {} if pending == () else isolate_failures(work, pending, self.list_categories)
         except Exception as error:
             self.run_log.record(name, Outcome(FAILED, describe_error(error)))
             raise
-        unfinished = {**blocked, **failed}
-        return self.run_log.record(name, Outcome(PARTIAL if unfinished else FINISHED, unfinished=unfinished))
+        unfinished = waiting | {code: describe_error(error) for code, error in failed.items()}
+        blocked |= {code for code, error in failed.items() if not isinstance(error, SubScopesFailed)}
+        status, usable = PARTIAL if unfinished else FINISHED, sorted(unfinished.keys() - blocked)
+        return self.run_log.record(name, Outcome(status, unfinished=unfinished, usable=usable))
 
-    def _attempt(self, name: str, work: Work, pending: Categories) -> Mapping[str, str]:
-        try:
-            work(pending)
-        except Exception as error:
-            suspects = tuple(self.list_categories()) if pending is None else pending
-            if not suspects:
-                raise
-            log.warning("%s failed (%s); looking for the categories at fault", name, describe_error(error))
-            # What fails without any category is nobody's fault, and would fail again for each of them.
-            work(())
-            return _find_failures(work, suspects, error)
-        return {}
-
-
-def _find_failures(work: Work, categories: tuple[str, ...], error: Exception) -> dict[str, str]:
-    """Halve a failing set of categories until those at fault stand alone; the others get done on the way."""
-    if len(categories) == 1:
-        return {categories[0]: describe_error(error)}
+
+def isolate_failures(work: Work, pending: Scopes, list_all: Callable[[], Sequence[str]]) -> dict[str, Exception]:
+    """Do the work for the pending scopes. If it fails, do it for all but those at fault, and return their errors."""
+    try:
+        work(pending)
+    except Exception as error:
+        suspects = tuple(list_all()) if pending is None else pending
+        if not suspects:
+            raise
+        log.warning("%s; looking for the scopes at fault", describe_error(error))
+        # What fails without any scope is nobody's fault, and would fail again for each of them.
+        work(())
+        return _find_failures(work, suspects, error)
+    return {}
+
+
+def _find_failures(work: Work, scopes: tuple[str, ...], error: Exception) -> dict[str, Exception]:
+    """Halve a failing set of scopes until those at fault stand alone; the others get done on the way."""
+    if len(scopes) == 1:
+        return {scopes[0]: error}
     failures = {}
-    middle = len(categories) // 2
-    for half in (categories[:middle], categories[middle:]):
+    middle = len(scopes) // 2
+    for half in (scopes[:middle], scopes[middle:]):
         try:
             work(half)
         except Exception as error_of_half:

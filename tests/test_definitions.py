@@ -28,9 +28,11 @@ WITHOUT_DEFINITION = {
     "approx_primary_cutoff",
     "approx_profit_rate_quantiles",
     "approx_sku_reach",
+    "assortment_impact",
     "assortment_selection",
     "attribute_matrix_wide",
     "consumer_decision_tree",
+    "monthly_assortment_run",
     "net_profit_predict",
     "profit_model_holdout",
     "profit_model_tuning",

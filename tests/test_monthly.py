@@ -6,7 +6,7 @@ import pytest
 
 from shelfshift.codes import CATEGORY
 from shelfshift.config import HaloOptions, ModelOptions, Run, ScopeKind, SwitchingOptions
-from shelfshift.plans import extracts, halo, monthly, scope_results
+from shelfshift.plans import extracts, halo, monthly, profit, scope_results
 from shelfshift.plans.order_switching import order_switching
 from shelfshift.plans.stages import StageRunner
 from shelfshift.sources.inputs import EXTRACTS, CategoryInputs
@@ -71,16 +71,20 @@ def test_a_fault_of_no_category_stops_the_stage_at_once(runner):
 
 @pytest.fixture(scope="module")
 def resumed_run(spark, tiny, categories, tmp_path_factory):
-    """A run in which one category's halo fails, and the run that takes it up again."""
-    folder, run_halo = tmp_path_factory.mktemp("monthly"), monthly.MonthlyRun._loyal_halo
+    """A run in which one category's halo and predictions fail, and the run that takes it up again."""
+    folder = tmp_path_factory.mktemp("monthly")
 
-    def fail_for_largest(run, inputs):
-        if inputs.categories is None or categories[0] in inputs.categories:
-            raise ArithmeticError("made-up fault")
-        run_halo(run, inputs)
+    def failing_for_largest(stage):
+        def attempt(run, inputs):
+            if inputs.categories is None or categories[0] in inputs.categories:
+                raise ArithmeticError("made-up fault")
+            stage(run, inputs)
+
+        return attempt
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(monthly.MonthlyRun, "_loyal_halo", fail_for_largest)
+        for name in ("_loyal_halo", "_predict_rates"):
+            patch.setattr(monthly.MonthlyRun, name, failing_for_largest(getattr(monthly.MonthlyRun, name)))
         first = monthly.monthly_category_run(spark, tiny, model=QUICK_MODEL, out_dir=str(folder)).collect()
     files_of_first = files_in(folder)
     second = monthly.monthly_category_run(spark, tiny, model=QUICK_MODEL, out_dir=str(folder)).collect()
@@ -94,7 +98,14 @@ def out(spark, resumed_run):
 
 def test_a_failing_category_holds_up_only_its_own_later_stages(resumed_run, categories):
     missing = {row[:2] for row in set(resumed_run["second"]) - set(resumed_run["first"])}
-    assert missing == {("loyal_halo", categories[0]), ("all_halo", categories[0])}
+    held_up = ("loyal_halo", "all_halo", "profit_rate_predict", "selection_input")
+    assert missing == {(result, categories[0]) for result in held_up}
+
+
+def test_a_resumed_run_predicts_what_a_clean_one_does(spark, tiny, out):
+    clean = profit.profit_rate_predict(spark, tiny, options=QUICK_MODEL)
+    assert not clean.where("scored").isEmpty()
+    assert_same_rows(profit.prediction_table(out, "profit_rate").read(END_DATE).select(*clean.columns), clean)
 
 
 def test_a_restart_keeps_finished_work(spark, tiny, resumed_run):
@@ -161,13 +172,23 @@ def test_a_rerun_replaces_a_scope_and_publishing_only_what_is_new(spark, tiny, c
 
 
 def test_the_halo_can_use_stored_switching_but_not_missing_switching(spark, tiny, tmp_path):
-    with pytest.raises(FileNotFoundError, match="switching_prob"):
+    with pytest.raises(FileNotFoundError, match="all-lvl3-sku"):
         halo.loyal_halo(spark, tiny, recompute=False, out_dir=str(tmp_path))
     order_switching(spark, tiny, options=SwitchingOptions(min_weeks=99), out_dir=str(tmp_path))
     without_switching = halo.loyal_halo(spark, tiny, recompute=False, out_dir=str(tmp_path))
     assert_same_rows(without_switching.select("alpha", "halo_factor").distinct(), [(1.0, 1.0)])
 
 
+def test_stored_switching_counts_only_for_the_categories_that_it_covered(spark, tiny, categories, tmp_path):
+    done, other = (Run(categories=(code,)) for code in categories[:2])
+    order_switching(spark, tiny, done, out_dir=str(tmp_path))
+    for run in (other, Run()):
+        with pytest.raises(FileNotFoundError, match="no finished result"):
+            halo.loyal_halo(spark, tiny, run, recompute=False, out_dir=str(tmp_path))
+    expected = sql_rows(tiny, "loyal_halo", f"FROM result WHERE {CATEGORY} = '{categories[0]}'")
+    assert_same_rows(halo.loyal_halo(spark, tiny, done, recompute=False, out_dir=str(tmp_path)), expected)
+
+
 def test_only_a_finished_order_export_is_reused(spark, tiny, tmp_path):
     export = halo.order_export(Location(spark, str(tmp_path)), HaloOptions())
     # A made-up leftover of a stopped export.
@@ -185,12 +206,18 @@ def test_merged_categories_are_analysed_as_if_they_were_one(spark, small, tmp_pa
     relabelled = f"SELECT * REPLACE (if({CATEGORY} IN {codes}, '{first}-{second}', {CATEGORY}) AS {CATEGORY})"
     changes = {table: f"{relabelled} FROM {table}" for table in ("order_lines", "sku_snapshots")}
     as_one = copy_warehouse(small, tmp_path / "in", changes)
-    of_merged = f"SELECT * FROM result WHERE {CATEGORY} = '{first}-{second}'"
+    described = {row[3]: row for row in sql_rows(small, "scope_catalog")}
+    level1, level2 = ("-".join(described[code][level] for code in codes) for level in (1, 2))
+    of_merged = f"""
+        SELECT * REPLACE ('{level1}' AS item_first_cate_cd, '{level2}' AS item_second_cate_cd)
+        FROM result WHERE {CATEGORY} = '{first}-{second}'"""
 
     out = Location(spark, str(tmp_path / "out"))
     report = halo.loyal_halo(spark, small, Run(categories=codes, merge_categories=True), out_dir=out.path)
     assert_same_rows(report, sql_rows(as_one, "loyal_halo", of_merged))
-    described = {row[3]: row for row in sql_rows(small, "scope_catalog")}
+    as_group = halo.loyal_halo_merged(spark, small, groups=(f"{first},{second}",), out_dir=out.path)
+    assert_same_rows(as_group.drop("own_switching_prob"), report.drop("halo_cover_name"))
+    assert_same_rows(halo.loyal_halo_files(out / "merged").read(END_DATE).drop("dt"), report)
     (scope,) = scope_results.scope_files(out, "scope", ScopeKind()).read(END_DATE).collect()
     for code_or_name in (1, 2, 3, 6):
         assert scope[code_or_name] == "-".join(described[code][code_or_name] for code in codes)
