@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date
 from types import NoneType, UnionType
@@ -53,7 +53,9 @@ def _arguments(flags: argparse.Namespace, target: Callable) -> dict[str, Any]:
     return arguments
 
 
-def parse(argv: Sequence[str] | None = None) -> tuple[Job, dict[str, Any], argparse.Namespace]:
+def parse(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None
+) -> tuple[Job, dict[str, Any], argparse.Namespace]:
     """The chosen job, its keyword arguments and all flags. Exits with a message if any is missing or invalid."""
     parser = argparse.ArgumentParser(
         prog="shelfshift",
@@ -62,7 +64,7 @@ def parse(argv: Sequence[str] | None = None) -> tuple[Job, dict[str, Any], argpa
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
@@ -82,8 +84,8 @@ def parse(argv: Sequence[str] | None = None) -> tuple[Job, dict[str, Any], argpa
         parser.error(str(error))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    job, arguments, flags = parse(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    job, arguments, flags = parse(argv, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfshift").setLevel(logging.INFO)
     spark = local_session(flags.local) if flags.local else cluster_session(f"shelfshift {flags.job}")
