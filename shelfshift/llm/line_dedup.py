@@ -120,7 +120,7 @@ def _generalise(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     constants = F.ceil(F.size("supports") * F.lit(tree.constant_percent).cast("long") / 100).cast("int")
     weakest = F.element_at(F.sort_array("supports", asc=False), constants)
     is_constant = F.zip_with("supports", F.array_repeat(weakest, F.size("supports")), lambda own, bar: 2 * own > bar)
-    tokens = F.zip_with(F.split("shape", " "), is_constant, lambda token, stays: F.when(stays, token).otherwise(WILDCARD))
+    tokens = F.zip_with(F.split("shape", " "), is_constant, lambda own, stays: F.when(stays, own).otherwise(WILDCARD))
     templates = profiles.where(weakest >= tree.min_docs).select("shape_id", F.array_join(tokens, " ").alias("template"))
     return templates.withColumn("template_id", _digest("template"))
 

@@ -65,7 +65,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
     budget, epoch = "bigint(round(target))", "greatest(source_size, 1)"
     last_epoch = f"least(size, greatest(0, {budget} % {epoch} - (running_sum - size)))"
     taken = f"({budget} div {epoch}) * size + {last_epoch} AS taken"
-    return lookup(ordered, targets, ["source_key"]).selectExpr("doc_id", "size", "source_size", "target", taken, "source")
+    budgeted = lookup(ordered, targets, ["source_key"])
+    return budgeted.selectExpr("doc_id", "size", "source_size", "target", taken, "source")
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:

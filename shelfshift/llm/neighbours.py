@@ -62,7 +62,8 @@ class ProjectedIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search) -> None:
         self._ids, self._vectors, self._k = ids, vectors, search.k
         self._stretch = chi_square_quantile(search.confidence, search.projected_dimensions)
-        self._directions = np.random.default_rng(search.seed).normal(size=(search.projected_dimensions, vectors.shape[1]))
+        shape = (search.projected_dimensions, vectors.shape[1])
+        self._directions = np.random.default_rng(search.seed).normal(size=shape)
         self._tree = KdTree(self._project(vectors))
 
     def _project(self, vectors: np.ndarray) -> np.ndarray:

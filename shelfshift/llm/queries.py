@@ -36,7 +36,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics and whether it is kept, by a line model trained on the quality labels."""
     docs = read_table(spark, data_dir, "documents")
     verdicts = judge_quality(docs, fit_line_model(docs, read_table(spark, data_dir, "labels")))
-    return verdicts.withColumn("n_boilerplate_lines", F.size("boilerplate_lines").cast("long")).drop("boilerplate_lines")
+    counted = verdicts.withColumn("n_boilerplate_lines", F.size("boilerplate_lines").cast("long"))
+    return counted.drop("boilerplate_lines")
 
 
 def template_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:

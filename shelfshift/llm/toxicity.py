@@ -118,7 +118,8 @@ def _gather_evidence(docs: DataFrame, lexicons: Lexicons) -> DataFrame:
             per_voter = (as_lists(values.ravel(), rows * hits.shape[1]) for values in (hits, votes))
             yield chunk["doc_id"], terms.n_words, as_lists(found, np.searchsorted(owner, rows)), *per_voter
 
-    return map_batches(docs, evidence, "doc_id long, n_words long, terms array<int>, hits array<int>, votes array<byte>")
+    schema = "doc_id long, n_words long, terms array<int>, hits array<int>, votes array<byte>"
+    return map_batches(docs, evidence, schema)
 
 
 def _pattern_hits(folded: pa.Array) -> np.ndarray:
@@ -152,7 +153,8 @@ class _Features:
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         terms = len(self.stiffness) - self._dense.shape[1]
-        return np.concatenate([values @ self._dense, np.bincount(self._terms, self._values * values[self._rows], terms)])
+        of_terms = np.bincount(self._terms, self._values * values[self._rows], terms)
+        return np.concatenate([values @ self._dense, of_terms])
 
 
 def _fit_classifier(features: _Features, targets: np.ndarray, trust: np.ndarray) -> np.ndarray:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shelfshift.llm.queries import sql_definition
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = """anchor cluster component count digest dropped first kept label leaf length line lines n_lines n_words
-    node rank row score size spans start taken target version _key_hash _slice odd.name""".split()
+CLASHING_NAMES = """anchor cluster component count digest dropped first kept label leaf length line lines n_lines
+    n_words node rank row score size spans start taken target version _key_hash _slice odd.name""".split()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -47,7 +47,8 @@ def documents(
         "text": pa.array(texts, pa.string()),
         "source": pa.array([None] * len(texts) if sources is None else sources, pa.string()),
     }
-    return spark.createDataFrame(pa.table(columns)).coalesce(3).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+    extras = dict.fromkeys(CLASHING_NAMES, F.lit("extra"))
+    return spark.createDataFrame(pa.table(columns)).coalesce(3).withColumns(extras)
 
 
 def by_id(rows: DataFrame) -> dict:

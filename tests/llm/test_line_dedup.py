@@ -48,7 +48,8 @@ def test_odd_texts_and_lines_of_too_few_documents(spark):
     texts = [*odd_texts(), *["Rare words\n" * 9] * 4, *["Write to a@example.com\n"] * 5, *["All of it"] * 6]
     docs = documents(spark, texts)
     cleaned = drop_template_lines(docs)
-    assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), cleaned_by_brute_force(dict(enumerate(texts))))
+    expected = cleaned_by_brute_force(dict(enumerate(texts)))
+    assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), expected)
     assert cleaned.columns == [*docs.columns, "n_dropped"]
     assert cleaned.selectExpr("sum(n_dropped)", "min(row)", "min(lines)").first()[:] == (4 + 5, "extra", "extra")
 

@@ -1,5 +1,6 @@
 """Mixing sources, with targets worked out by hand."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -35,7 +36,7 @@ def test_reruns_agree_and_the_seed_changes_the_choice(spark):
     assert totals(plan) == {"a": (500, 500), "b": (0, 0)}
     assert_same_rows(plan, plan_mix(docs.repartition(5), recipe))
     assert set(plan.collect()) != set(plan_mix(docs, Recipe({"a": 1}, volume=0.5, seed=1)).collect())
-    assert "Arrow" not in plan._jdf.queryExecution().toString() and "Python" not in plan._jdf.queryExecution().toString()
+    assert not re.search("Arrow|Python|Pandas", plan._jdf.queryExecution().toString())
 
 
 def test_the_mix_holds_exactly_the_budgeted_words(spark):

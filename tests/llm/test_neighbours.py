@@ -17,7 +17,7 @@ SCHEMA = "vec_id long, embedding array<float>"
 def nearest_by_brute_force(vectors: dict, asked: list[int]) -> dict[tuple[int, int], float]:
     found = {}
     for query in asked:
-        ranked = sorted((math.dist(vectors[query], vector), other) for other, vector in vectors.items() if other != query)
+        ranked = sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors if other != query)
         found |= {(query, other): distance for distance, other in ranked[:10]}
     return found
 
@@ -52,7 +52,7 @@ def test_recall_on_the_embeddings(spark, data_root):
     for result in (queries.nearest_embeddings(spark, tables), in_cells):
         found = {(row.query_id, row.vec_id): row.score for row in result.collect()}
         assert len(found) == len(expected) and len(found.keys() & expected) >= 0.97 * len(expected)
-        assert all(score == pytest.approx(math.dist(vectors[a], vectors[b]), rel=1e-14) for (a, b), score in found.items())
+        assert found == pytest.approx({(a, b): math.dist(vectors[a], vectors[b]) for a, b in found}, rel=1e-14)
 
 
 def test_ties_go_to_smaller_ids(spark):

@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     good, stripped, distinct, mixed, packed = results
     assert {tuple(result.columns) for result in results[:-1]} == {DOCUMENT_COLUMNS}
     assert sorted(by_id(good)) == [*range(9)]
-    assert_same_rows(stripped.where("doc_id < 8").select("text", "n_chars"), [(t, len(t)) for t in [clean[0], *bodies[1:]]])
+    expected = [(text, len(text)) for text in (clean[0], *bodies[1:])]
+    assert_same_rows(stripped.where("doc_id < 8").select("text", "n_chars"), expected)
     assert sorted(by_id(distinct)) == [*range(8)]
     # The 1,607 words that are left are shared five to two.
     assert Counter(row.source for row in mixed.collect() for _ in words_of(row.text)) == {"a": 1148, "b": 459}

@@ -50,7 +50,8 @@ def test_a_trained_model_is_right_on_documents_that_it_has_not_seen(spark, small
     docs, labels = read_table(spark, small, "documents"), read_table(spark, small, "labels")
     model = fit_line_model(docs, labels.where("doc_id % 2 = 0"))
     assert not np.allclose(model.weights, RULES_OF_THUMB.weights)
-    held_out = judge_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed").collect()
+    judged = judge_quality(docs, model).where("NOT base_failed")
+    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
     assert np.mean([row.kept for row in held_out if row.quality == 1]) >= 0.99
     assert np.mean([row.kept for row in held_out if row.quality == 0]) <= 0.1
 

@@ -57,7 +57,8 @@ def test_a_model_file_is_read_as_its_own_library_reads_it(model_file):
 
 def test_the_corpus_is_counted_exactly(spark, small, model_file):
     ids, texts = zip(*read_table(spark, small, "documents").select("doc_id", "text").collect())
-    assert_same_rows(queries.unigram_token_counts(spark, small), zip(ids, public_counts(read_vocabulary(model_file), texts)))
+    expected = public_counts(read_vocabulary(model_file), texts)
+    assert_same_rows(queries.unigram_token_counts(spark, small), zip(ids, expected))
 
 
 def test_odd_rows_are_counted_one_by_one(spark, model_file):

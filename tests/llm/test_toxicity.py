@@ -33,15 +33,16 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
 def test_held_out_documents_are_classified_well(spark, data_root):
     tables = str(data_root / "sf0.1")
     rows = queries.toxicity_scores(spark, tables).where("held_out").join(read_table(spark, tables, "labels"), "doc_id")
-    precision, recall = rows.selectExpr("sum(predicted * toxic) / sum(predicted)", "sum(predicted * toxic) / sum(toxic)").first()
-    assert precision >= 0.95 and recall >= 0.85
+    caught, flagged, toxic = rows.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    assert caught / flagged >= 0.95 and caught / toxic >= 0.85
 
 
 def test_held_out_labels_do_not_reach_the_scores(spark, tiny, tmp_path):
     labels = pq.read_table(f"{tiny}/labels.parquet").to_pandas()
     labels["toxic"] ^= np.array([zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in labels["doc_id"]])
     labels.to_parquet(tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{tiny}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts = pq.read_table(f"{tiny}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts, tmp_path / "documents.parquet")
     assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, tiny))
 
 
