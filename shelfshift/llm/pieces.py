@@ -171,7 +171,8 @@ def repeated_spans(
     copies = _later_copies(docs)
     crowded = _crowded_anchors(sample_pieces(docs, windows, balance), balance)
     pieces = _cut(docs.join(copies, "doc_id", "left_anti"), windows, crowded, screen)
-    shared = pieces.withColumn("peers", F.count("*").over(Window.partitionBy("anchor"))).where("peers > 1 OR length < 0")
+    peers = F.count("*").over(Window.partitionBy("anchor"))
+    shared = pieces.withColumn("peers", peers).where("peers > 1 OR length < 0")
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "length")).alias("pieces"))
     texts = map_batches(docs.join(wanted, "doc_id"), attach_texts, f"{_PLACE}, text binary")
     by_anchor = texts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
@@ -239,8 +240,8 @@ def _equal_to_earlier(texts: Texts, cuts: Cuts) -> np.ndarray:
 
 
 def _later_copies(docs: DataFrame) -> DataFrame:
-    digests = docs.where("length(text) > 0").selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "length(text) AS end")
-    digests = materialize(digests, "digests")
+    digests = docs.selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", "length(text) AS end")
+    digests = materialize(digests.where(F.col("end") > 0), "digests")
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
     copies = lookup(digests, groups.where("members > 1"), ["digest"]).where("doc_id > first")
     return materialize(copies.select("doc_id", F.lit(0).alias("start"), "end"), "copies")

@@ -144,7 +144,8 @@ def _broadcast_screen(sample: DataFrame, window: int, shard_bytes: int, limit: i
         for doc_id, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
             for shard in shards.value:
                 for left, right in earlier_matches(shard, Piece(doc_id, -1, texts.raw[start:end]), window):
-                    marked[cuts.starts.searchsorted(start + left) : cuts.ends.searchsorted(start + right, "right")] = True
+                    first = cuts.starts.searchsorted(start + left)
+                    marked[first : cuts.ends.searchsorted(start + right, side="right")] = True
         return marked
 
     return screen
