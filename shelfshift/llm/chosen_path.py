@@ -8,6 +8,7 @@ is still large forks into independent paths, which makes up for the pairs that d
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 
 from shelfshift.llm.shingles import TOKENS
 from shelfshift.operators.joins import lookup
-from shelfshift.scratch import materialize
 
 # Nodes are counted after these numbers of further levels, since each count costs a shuffle.
 _STRIDES = (4, 3, 3)
 _FORKS = 2
 
+# Writes an intermediate table under a label, and reads it back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def trees_for_recall(similarity: float, recall: float) -> int:
     """How many trees bring two sets of that similarity into one leaf that surely, even at the greatest depth."""
@@ -40,27 +43,41 @@ def trees_for_recall(similarity: float, recall: float) -> int:
     return next(trees for trees in count(1) if sum(odds * (1 - stay) ** trees for odds, stay in cases) <= 1 - recall)
 
 
-def leaves(sketches: DataFrame, trees: int, leaf_size: int, seed: int) -> DataFrame:
-    """``node`` and ``doc_id`` for the members of every leaf with two or more.
+def top_nodes(sketches: DataFrame, trees: int, seed: int) -> DataFrame:
+    """``node``, its ``size`` and ``doc_id`` after the trees' first levels, for nodes of two members or more."""
+    return _branch(sketches.withColumn("node", F.lit(seed).cast("long")), trees, _STRIDES[0])
+
+
+def mixed_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of nodes that hold several components: with their own, and the largest as ``main``."""
+    members = members.select("node", "size", "doc_id").join(components, "doc_id")
+    counts = members.groupBy("node", "size", F.col("component").alias("main")).agg(F.count("*").alias("main_size"))
+    largest = counts.where("main_size < size").groupBy("node").agg(F.max(F.struct("main_size", "main")).alias("top"))
+    return lookup(members, largest.select("node", "top.*"), ["node"])
+
+
+def leaves(members: DataFrame, components: DataFrame, sketches: DataFrame, leaf_size: int, store: Store) -> DataFrame:
+    """Branch the ``top_nodes`` on until they are small, and return the leaves as ``mixed_nodes``.
 
-    Leaves have at most ``leaf_size`` members, except at the greatest depth: documents that are still
-    together there are too much alike for branching to part them.
+    Members of a node's main component are never compared with each other, so only the others count
+    towards ``leaf_size``. Documents that are still together at the greatest depth are too much alike for
+    branching to part them, and form a leaf of any size.
     """
-    tokens = sketches.select("doc_id", "tokens")
-    branching, forks, found = tokens.withColumn("node", F.lit(seed).cast("long")), trees, []
-    for levels in _STRIDES:
-        members = _descend(branching, forks, levels)
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        members = materialize(lookup(members, sizes, ["node"]), "nodes", free_shuffles=True)
-        found.append(members.where(F.col("size") <= leaf_size))
-        large = members.where(F.col("size") > leaf_size)
-        if large.isEmpty():
+    members, is_large = store(mixed_nodes(members, components), "nodes"), F.expr("size - main_size") > leaf_size
+    found = []
+    for levels in _STRIDES[1:]:
+        if members.where(is_large).isEmpty():
             break
-        branching, forks = large.join(tokens, "doc_id"), _FORKS
-    return reduce(DataFrame.unionByName, found, large).select("node", "doc_id")
+        found.append(members.where(~is_large))
+        children = store(_branch(members.where(is_large).join(sketches, "doc_id"), _FORKS, levels), "children")
+        members = store(mixed_nodes(children, components), "nodes")
+    return reduce(DataFrame.unionByName, found, members)
 
 
-def _descend(members: DataFrame, forks: int, levels: int) -> DataFrame:
+def _branch(members: DataFrame, forks: int, levels: int) -> DataFrame:
     paths = members.selectExpr("doc_id", "tokens", "node", f"explode(sequence(1, {forks})) AS fork")
     step = f"(at, level) -> xxhash64(at, substr(tokens, int(pmod(at, {TOKENS})) + 1, 1))"
-    return paths.selectExpr("doc_id", f"coalesce(aggregate(sequence(1, {levels}), xxhash64(node, fork), {step}), 0) AS node")
+    # Were the node nullable, the join would add a filter that walks the path a second time.
+    node = f"coalesce(aggregate(sequence(1, {levels}), xxhash64(node, fork), {step}), 0)"
+    children = paths.selectExpr("doc_id", f"{node} AS node")
+    return lookup(children, children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), ["node"])

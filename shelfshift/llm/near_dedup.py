@@ -5,35 +5,30 @@ of ``chosen_path``, the members of each leaf are compared exhaustively on their
 that pass are confirmed on their full sets.
 
 A thousand near copies have half a million links, but a thousand are enough to connect them. So pairs
-are confirmed in passes: first each document's most promising partner, then ever more of those that are
+are confirmed in passes: first each document's most promising partners, then ever more of those that are
 still in another group, until no pair has been held back.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfshift.llm.arrays import joined_bytes, ranges, run_starts, scramble
-from shelfshift.llm.chosen_path import leaves, trees_for_recall
-from shelfshift.llm.corpus import Batches, Columns, ids_and_texts, map_batches, one_row_per_id
-from shelfshift.llm.shingles import TOKENS, shingle_sets, sketch
-from shelfshift.operators.graph import connected_components
-from shelfshift.operators.joins import lookup
+from shelfshift.llm.chosen_path import Store, leaves, mixed_nodes, top_nodes, trees_for_recall
+from shelfshift.llm.components import merge_components
+from shelfshift.llm.corpus import ids_and_texts, one_row_per_id
+from shelfshift.llm.leaf_comparison import PAIR, Effort, compare_leaves
+from shelfshift.llm.shingles import shingle_sets, sketch
+from shelfshift.operators.joins import lookup, with_group_totals
 from shelfshift.scratch import materialize
 
-_PAIR = ("doc_id", "other_id", "component", "other_component")
-_GROWTH = 16
-# A pair is ruled out if its tokens agree this many standard deviations less than a link's would.
-_SKETCH_MARGIN = 4.5
-_MEMBERS_AT_ONCE, _EDGE_BATCHES_AT_ONCE = 1024, 100
+# The first pass looks at large nodes only tile by tile. That connects most of a dense group before it is branched.
+_FIRST_EFFORT = Effort(pairs=3, tiles=0)
+# Each pass lets a group try this many times as many pairs as the last.
+_GROWTH = 32
+_DOCUMENTS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,12 +58,17 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     """
     docs = one_row_per_id(ids_and_texts(docs))
     sketches = materialize(sketch(docs, likeness.shingle_words), "sketches")
-    classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    distinct = sketches.join(classes.selectExpr("first_id AS doc_id"), "doc_id", "left_semi")
-    distinct = materialize(distinct, "representatives", free_shuffles=True)
+    classes = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, sketches.count() // _DOCUMENTS_PER_TASK)
 
-    components = _components(docs, distinct.drop("digest"), likeness)
-    labels = distinct.join(components, "doc_id", "left").selectExpr("digest", "coalesce(component, doc_id) AS label")
+    def store(rows: DataFrame, label: str) -> DataFrame:
+        """These tables are far smaller than the texts, for which the session's partitions are sized."""
+        return materialize(rows.coalesce(tasks), label, free_shuffles=True)
+
+    distinct = store(sketches.join(classes, "doc_id", "left_semi"), "representatives")
+    components = _components(docs, distinct.drop("digest"), likeness, store)
+    firsts = with_group_totals(components, ["component"], F.min("doc_id").alias("first_id"))
+    labels = distinct.join(firsts, "doc_id", "left").selectExpr("digest", "coalesce(first_id, doc_id) AS label")
     grouped = lookup(sketches, labels, ["digest"], "left")
     grouped = grouped.selectExpr("doc_id", "n_shingles", "coalesce(label, doc_id) AS component_id")
     return grouped.withColumn("kept", F.expr("doc_id = component_id"))
@@ -80,124 +80,38 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return one_row_per_id(docs).join(later, "doc_id", "left_anti")
 
 
-def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
+def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
     """``doc_id`` and ``component`` for at least the representatives that have a link."""
-    trees = trees_for_recall(likeness.percent / 100, likeness.recall)
-    members = leaves(sketches, trees, likeness.leaf_size, likeness.seed)
-    reach = 1
-    proposals = _compare_leaves(members.withColumn("component", F.col("doc_id")), sketches, likeness, reach)
-
-    members = materialize(lookup(members, proposals.select("node").distinct(), ["node"]), "members", free_shuffles=True)
-    components = materialize(members.selectExpr("doc_id", "doc_id AS component").distinct(), "components")
-    sketches = materialize(sketches.join(components, "doc_id", "left_semi"), "sketches", free_shuffles=True)
-    sets = shingle_sets(docs.join(components, "doc_id", "left_semi"), likeness.shingle_words)
-    sets = materialize(sets, "sets", free_shuffles=True)
-    while True:
-        pairs = proposals.where("doc_id IS NOT NULL").select(*_PAIR, "agreement").distinct()
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("agreement"), "other_id"))
-        pairs = materialize(pairs.withColumn("place", place).where(F.col("place") <= reach + 1), "pairs")
-        links = _confirm(pairs.where(F.col("place") <= reach), sets, likeness.percent)
-        merged = connected_components(components, "component", links, "merged", _merge_within_partitions)
-        components = materialize(merged.selectExpr("doc_id", "merged AS component"), "components")
-        if proposals.where("held_back").isEmpty() and pairs.where(F.col("place") > reach).isEmpty():
-            return components
-        reach *= _GROWTH
-        proposals = _compare_leaves(members.join(components, "doc_id"), sketches, likeness, reach)
-
-
-def _compare_leaves(members: DataFrame, sketches: DataFrame, likeness: Likeness, reach: int) -> DataFrame:
-    """Pairs of a leaf's members that are in different components and may be linked.
-
-    A large leaf is cut into tiles. The members of its largest component need no comparing with each other,
-    so they get tiles of their own, numbered after the ``mixed`` ones. A tile meets those up to ``reach``
-    away, and a member proposes up to ``reach`` partners in each. ``held_back`` tells that there were more.
-    """
-
-    def plausible_pairs(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            yield from _plausible_pairs(batch, likeness.percent, reach)
-
-    side = likeness.leaf_size
-    counts = members.groupBy("node", "component").count().groupBy("node")
-    nodes = counts.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
-    nodes = nodes.where("size > main.count").selectExpr(
-        "node",
-        "main.component AS main",
-        f"ceil((size - main.count) / {side}) AS mixed",
-        f"if(size > {side}, ceil(main.count / {side}), 0) AS pure",
-    )
-    draw = "xxhash64(doc_id, node)"
-    tile = f"if(pure > 0 AND component = main, mixed + pmod({draw}, pure), pmod({draw}, mixed)) AS tile"
-    placed = lookup(members, nodes, ["node"]).selectExpr("*", tile)
-    lowest, highest = f"greatest(tile - {reach}, 0)", f"least(tile + {reach}, mixed + if(tile < mixed, pure, 0) - 1)"
-    placed = placed.where(f"{lowest} <= {highest}").join(sketches, "doc_id")
-    meetings = placed.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS other")
-    member = F.struct(F.expr("tile <= other AS asks"), "doc_id", "component", "n_shingles", "tokens", "parity")
-    cells = meetings.groupBy("node", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    cells = cells.agg(F.sort_array(F.collect_list(member)).alias("members"))
-    cells = cells.selectExpr("node", "low = high AS is_one_tile", "members")
-
-    schema = f"node long, {' long, '.join(_PAIR)} long, agreement int, held_back boolean"
-    unfinished = nodes.where(f"mixed + pure - 1 > {reach}").selectExpr("node", "true AS held_back")
-    proposals = map_batches(cells, plausible_pairs, schema).unionByName(unfinished, allowMissingColumns=True)
-    return materialize(proposals, "proposals", free_shuffles=True)
-
-
-def _plausible_pairs(cells: pa.RecordBatch, percent: int, reach: int) -> Iterator[Columns]:
-    """In a cell of one tile, each member asks those before it. In one of two, each of the last asks all of the first."""
-    cell = cells["members"].value_parent_indices().to_numpy()
-    asks, *numbers, tokens, parity = cells["members"].flatten().flatten()
-    asks, (ids, components, sizes) = asks.to_numpy(zero_copy_only=False), (column.to_numpy() for column in numbers)
-    tokens = np.frombuffer(joined_bytes(tokens)[0], np.uint8).reshape(len(ids), -1)
-    parity = np.frombuffer(joined_bytes(parity)[0], np.uint64).reshape(len(ids), -1)
-    nodes, first = cells["node"].to_numpy()[cell], np.searchsorted(cell, cell)
-    is_one_tile = cells["is_one_tile"].to_numpy(zero_copy_only=False)[cell]
-    answering = np.bincount(cell[~asks], minlength=cells.num_rows)[cell]
-    partners = np.where(is_one_tile, np.arange(len(ids)) - first, answering * asks)
-    share = percent / 100
-    least_agreement = TOKENS * share - _SKETCH_MARGIN * math.sqrt(TOKENS * share * (1 - share))
-
-    for start in range(0, len(ids), _MEMBERS_AT_ONCE):
-        asking = np.arange(start, min(start + _MEMBERS_AT_ONCE, len(ids)))
-        a, b = np.repeat(asking, partners[asking]), ranges(first[asking], partners[asking])
-        a, b = np.compress(components[a] != components[b], [a, b], axis=1)
-        different = np.maximum(np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=int), abs(sizes[a] - sizes[b]))
-        a, b = np.compress(different * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent), [a, b], axis=1)
-        agreement = (tokens[a] == tokens[b]).sum(axis=1)
-        best_first = np.lexsort((-agreement, a))
-        a, b, agreement = np.array([a, b, agreement])[:, best_first[agreement[best_first] >= least_agreement]]
-        begin, end = np.searchsorted(a, a), np.searchsorted(a, a, side="right")
-        a, b, agreement, found = np.compress(np.arange(len(a)) - begin < reach, [a, b, agreement, end - begin], axis=1)
-        yield nodes[a], ids[a], ids[b], components[a], components[b], agreement, found > reach
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    percent, leaf_size, effort = likeness.percent, likeness.leaf_size, _FIRST_EFFORT
+    members = store(top_nodes(sketches, trees_for_recall(percent / 100, likeness.recall), likeness.seed), "nodes")
+    alone = members.selectExpr("*", "doc_id AS component", "bigint(NULL) AS main", "0 AS main_size")
+    proposals = store(compare_leaves(alone, sketches, percent, leaf_size, effort), "proposals")
+
+    # Most nodes are small and hold no plausible pair. Only the members of the others are needed from here on.
+    members = lookup(members, proposals.select("node").distinct(), ["node"], "left_semi")
+    sketches = store(sketches.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
+    components = sketches.selectExpr("doc_id", "doc_id AS component")
+    sets = store(shingle_sets(docs.join(components, "doc_id", "left_semi"), likeness.shingle_words), "sets")
+    while not proposals.isEmpty():
+        pairs = proposals.where("doc_id IS NOT NULL").groupBy(*PAIR).agg(F.min("attempt").alias("attempt"))
+        place = F.row_number().over(Window.partitionBy("component").orderBy("attempt", "doubt", "doc_id", "other_id"))
+        pairs = store(pairs.withColumn("place", place).where(F.col("place") <= effort.pairs + 1), "pairs")
+        links = store(_confirmed(pairs.where(F.col("place") <= effort.pairs), sets, percent), "links")
+        if not links.isEmpty():
+            components = store(merge_components(components, links), "components")
+        if proposals.where("is_partial").isEmpty() and pairs.where(F.col("place") > effort.pairs).isEmpty():
+            break
+        if effort is _FIRST_EFFORT:
+            members = leaves(members, components, sketches, leaf_size, store)
+        else:
+            members = store(mixed_nodes(members, components), "nodes")
+        effort = Effort(pairs=effort.pairs * _GROWTH, tiles=effort.pairs * _GROWTH)
+        proposals = store(compare_leaves(members, sketches, percent, leaf_size, effort), "proposals")
+    return components
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The two components of each pair whose full sets are alike enough."""
     both = lookup(lookup(pairs, sets, ["doc_id"]), sets.toDF("other_id", "others"), ["other_id"])
     common, total = "size(array_intersect(shingles, others))", "(bigint(size(shingles)) + size(others))"
-    links = both.where(f"{100 + percent}L * {common} >= {percent} * {total}")
-    return materialize(links.select("component", "other_component"), "links", free_shuffles=True)
-
-
-def _merge_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node the best target that the edges of any one partition connect it with."""
-
-    def local_roots(batches: Batches) -> Iterator[Columns]:
-        for group in batched(batches, _EDGE_BATCHES_AT_ONCE):
-            nodes, ends = np.unique(np.array([*pa.Table.from_batches(group).columns]), return_inverse=True)
-            draws = scramble(scramble(nodes.view(np.uint64)) + np.uint64(seed)).view(np.int64)
-            order = draws.argsort()
-            roots = order[_smallest_connected(*order.argsort()[ends], len(nodes))]
-            yield nodes[order], nodes[roots], draws[roots]
-
-    offers = map_batches(edges, local_roots, "node long, offer long, draw long")
-    return materialize(offers.groupBy("node").agg(F.min_by("offer", "draw").alias("target")), "merges")
-
-
-def _smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
-    roots = np.arange(nodes)
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+    return both.where(f"{100 + percent}L * {common} >= {percent} * {total}").select("component", "other_component")

@@ -5,11 +5,16 @@ import string
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfshift.llm import queries
 from shelfshift.llm.chosen_path import trees_for_recall
+from shelfshift.llm.components import merge_components
 from shelfshift.llm.corpus import read_table
+from shelfshift.llm.leaf_comparison import Effort, compare_leaves
 from shelfshift.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
+from shelfshift.llm.shingles import sketch
+from shelfshift.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import documents, odd_texts, prose, words_of
 
@@ -62,6 +67,25 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert near_duplicate_groups(docs.limit(0)).collect() == []
 
 
+def test_chains_merge_whole_although_no_task_sees_all_their_links(spark):
+    members = spark.range(300).selectExpr("id AS doc_id", "id AS component")
+    links = spark.range(300).where("id % 100 > 0").selectExpr("id", "id - 1 AS other")
+    links = materialize(links.repartition(4), "links")
+    groups = merge_components(members, links, links_per_task=60).groupBy("component")
+    spans = groups.agg(F.min("doc_id"), F.max("doc_id")).drop("component")
+    assert_same_rows(spans, [(0, 99), (100, 199), (200, 299)])
+
+
+def test_every_neighbour_of_one_member_of_the_main_component_gets_its_turn(spark):
+    draw, base = random.Random(1), words_of(prose(0, 120))
+    texts = [*(edited(base, 5, draw) for _ in range(9)), " ".join(base)]
+    sketches = sketch(documents(spark, texts).select("doc_id", "text"), 2)
+    leaf = ["1L AS node", "10 AS size", "9L AS main", "1 AS main_size"]
+    members = sketches.selectExpr("doc_id", "doc_id AS component", *leaf)
+    proposed = compare_leaves(members, sketches, 80, 128, Effort(pairs=1, tiles=1))
+    assert_same_rows(proposed.where("other_id = 9").select("doc_id"), [(doc_id,) for doc_id in range(9)])
+
+
 def test_a_higher_recall_or_a_lower_threshold_takes_more_trees():
     assert 1 == trees_for_recall(1.0, 0.999) < trees_for_recall(0.8, 0.9) < trees_for_recall(0.8, 0.999)
     assert trees_for_recall(0.8, 0.999) < trees_for_recall(0.6, 0.999)
