@@ -242,7 +242,7 @@ class AssortmentRun:
             return self.table(name).read([inputs.end_date], inputs.result_categories)
 
         counted = {
-            "scopes": rows_of_kind(read("scope"), read("scope"), self.month.kind),
+            "scopes": rows_of_kind(read("scope").drop(CATEGORY), read("scope"), self.month.kind),
             "candidates": inputs.stored(self._sources["predicted"]),
             "switching_rows": rows_of_kind(read("switching_prob"), read("scope"), self.month.kind),
             **{f"{name}_rows": read(name) for name in ("loyal_halo", "all_halo", "predicted")},
