@@ -37,6 +37,7 @@ from shelfshift.plans.scope_results import (
     published_rows,
     published_table,
     rows_of_kind,
+    scope_files,
 )
 from shelfshift.plans.stages import Scopes, StageRunner, SubScopesFailed, isolate_failures
 from shelfshift.scratch import output_folder, scratch_folder, scratch_scope
@@ -103,6 +104,8 @@ class MonthlyRun:
                 lambda: stage("profit_rate_predict", self._predict_rates, fit()),
             ],
         )
+        self._mark_finished(of_skus, *(scope_files(out, result, self.kind) for result in ("items", *LAYOUTS)))
+        self._mark_finished(rates, profit.prediction_table(out, "profit_rate"))
         return run_together(
             spark,
             [
@@ -151,6 +154,12 @@ class MonthlyRun:
             F.sum("value").alias("value_sum"),
         )
 
+    def _mark_finished(self, outcome: Outcome, *tables: DatedTable) -> None:
+        """Let single jobs build on a stage that was finished, even if a few categories at a time."""
+        if not outcome.unfinished and self.inputs.is_complete:
+            for table in tables:
+                table.mark_finished(self.inputs.end_date, self.inputs.result_categories)
+
     @cached_property
     def _staged_inputs(self) -> CategoryInputs:
         return replace(self.inputs, staging=staging_folder(self.out)).vouching()

@@ -15,7 +15,10 @@ FROM (
     UNION ALL
     SELECT 'profit_rate', item_third_cate_cd, NULL, item_sku_id, NULL FROM rated_candidates
     UNION ALL
-    SELECT 'selection_input', item_third_cate_cd, subclass, item_sku_id, final_switching
+    SELECT 'selection_input', item_third_cate_cd, subclass, item_sku_id,
+           coalesce(switching_prob, predicted_selfswitching, 0) ** 2
     FROM candidate_switching JOIN level4_members USING (item_third_cate_cd, item_sku_id)
+    LEFT JOIN (SELECT *, src_item_id AS item_sku_id FROM order_switching_level4 WHERE src_item_id = dst_item_id)
+        USING (item_third_cate_cd, subclass, item_sku_id)
 )
 GROUP BY ALL

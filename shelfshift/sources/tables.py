@@ -71,8 +71,11 @@ class DatedTable:
         stale = [folder for folder, files in earlier.items() if files and folder.names() == files]
         run_together(self.location.spark, (partial(self._write_no_rows, folder) for folder in stale))
         for day in days:
-            for name in self._marker_names(categories):
-                (self._markers(day) / name).touch()
+            self.mark_finished(day, categories)
+
+    def mark_finished(self, day: date, categories: Sequence[str] | None = None) -> None:
+        for name in self._marker_names(categories):
+            (self._markers(day) / name).touch()
 
     def read(self, day: date, categories: Sequence[str] | None = None) -> DataFrame:
         """The date's rows, or none if it was never written. Other dates are not even listed."""
