@@ -13,6 +13,7 @@ import random
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import islice
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -46,6 +47,9 @@ _ROWS_PER_TASK = 50_000
 
 _LEAF_SIZES = (1, 4)
 
+# Spark divides a fit by rows only. Trees are independent, so a large forest is fitted as several side by side.
+_GROVE_LEAVES, _GROVE_MEMORY_MB = 32_768, 32
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -55,13 +59,17 @@ class Settings:
     max_depth: int = 7
     min_leaf_size: int = 3
 
+    @property
+    def groves(self) -> int:
+        return math.ceil(self.num_trees * 2**self.max_depth / _GROVE_LEAVES)
+
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, and the range and mean of the labels that it was fitted on."""
+    """A fitted forest, as ``groves`` of trees, and the range and mean of the labels that it was fitted on."""
 
     settings: Settings
-    model: RandomForestRegressionModel
+    groves: Sequence[RandomForestRegressionModel]
     label_range: tuple[float, float]
     label_mean: float
 
@@ -69,18 +77,24 @@ class Forest:
         """Where a category has no training label to take a mean of, the mean of all labels stands in."""
         features = F.transform("features", lambda feature: F.coalesce(feature, F.lit(self.label_mean)))
         low, high = map(F.lit, self.label_range)
-        estimated = self.model.transform(examples.withColumn("vector", array_to_vector(features)))
-        return estimated.withColumn(column, F.least(F.greatest("estimate", low), high)).drop("vector", "estimate")
+        rows = examples.withColumns({"vector": array_to_vector(features), "votes": F.lit(0.0)})
+        for grove in self.groves:
+            votes = F.col("votes") + F.col("estimate") * grove.getNumTrees
+            rows = grove.transform(rows).withColumn("votes", votes).drop("estimate")
+        bounded = F.least(F.greatest(F.col("votes") / self.settings.num_trees, low), high)
+        return rows.withColumn(column, bounded).drop("vector", "votes")
 
     def save(self, folder: Location) -> None:
-        self.model.save((folder / "forest").path)
+        paths = ((folder / "groves" / f"{number:03d}").path for number in range(len(self.groves)))
+        run_together(folder.spark, (partial(grove.save, path) for grove, path in zip(self.groves, paths)))
         (folder / "labels.json").write_text(json.dumps([asdict(self.settings), self.label_range, self.label_mean]))
 
     @classmethod
     def load(cls, folder: Location) -> Forest:
         settings, label_range, label_mean = json.loads((folder / "labels.json").read_text())
-        model = RandomForestRegressionModel.load((folder / "forest").path)
-        return cls(Settings(**settings), model, tuple(label_range), label_mean)
+        paths = ((folder / "groves" / name).path for name in (folder / "groves").names())
+        groves = run_together(folder.spark, (partial(RandomForestRegressionModel.load, path) for path in paths))
+        return cls(Settings(**settings), groves, tuple(label_range), label_mean)
 
 
 @dataclass(frozen=True)
@@ -172,22 +186,25 @@ def fit(training: DataFrame, settings: Sequence[Settings], seed: int) -> list[Fo
     features = F.transform("fit_features", lambda feature: F.coalesce(feature, F.lit(mean)))
     points = arranged.select(array_to_vector(features).alias("vector"), label.alias("label")).persist()
 
-    def fit_one(chosen: Settings) -> Forest:
+    def fit_grove(chosen: Settings, number: int) -> RandomForestRegressionModel:
         regressor = RandomForestRegressor(
             featuresCol="vector",
             predictionCol="estimate",
-            numTrees=chosen.num_trees,
+            numTrees=len(range(number, chosen.num_trees, chosen.groves)),
             maxDepth=chosen.max_depth,
             minInstancesPerNode=chosen.min_leaf_size,
             featureSubsetStrategy="all",
-            seed=seed,
+            maxMemoryInMB=_GROVE_MEMORY_MB,
+            seed=random.Random(f"{seed} {number}").getrandbits(31),
         )
-        return Forest(chosen, regressor.fit(points), tuple(label_range), mean)
+        return regressor.fit(points)
 
     try:
-        return run_together(training.sparkSession, (partial(fit_one, chosen) for chosen in settings))
+        fits = (partial(fit_grove, chosen, number) for chosen in settings for number in range(chosen.groves))
+        groves = iter(run_together(training.sparkSession, fits))
     finally:
         points.unpersist()
+    return [Forest(chosen, list(islice(groves, chosen.groves)), tuple(label_range), mean) for chosen in settings]
 
 
 def draw_settings(options: ModelOptions) -> list[Settings]:

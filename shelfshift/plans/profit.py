@@ -49,7 +49,7 @@ def model_log(inputs: CategoryInputs, out: Location) -> RunLog:
 
 
 def tuned_models(out: Location, end_date: date) -> Location:
-    """Holds one numbered folder per tuning run, with its best ``forest`` and the ``examples`` to apply it to."""
+    """Holds a numbered folder per tuning run: its best forest, for ``Forest.load``, and its ``examples``."""
     return out / "models" / "profit_rate" / str(end_date)
 
 

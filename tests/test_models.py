@@ -1,8 +1,8 @@
 from collections import defaultdict
+from dataclasses import astuple
 from statistics import fmean
 
 import pytest
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY
@@ -51,8 +51,19 @@ def test_tuning_marks_and_saves_the_best_trial(spark, tiny, tmp_path):
     (best,) = [trial for trial in trials if trial.is_best]
     assert best == min(trials, key=lambda trial: (trial.mape, trial.trial))
     models = profit.tuned_models(Location(spark, str(tmp_path)), Run().end_date)
-    model = RandomForestRegressionModel.load((models / models.names()[-1] / "forest").path)
-    assert (model.getNumTrees, model.getMaxDepth(), model.getMinInstancesPerNode()) == best[1:4]
+    groves = forest.Forest.load(models / models.names()[-1]).groves
+    assert sum(grove.getNumTrees for grove in groves) == best.num_trees
+    assert {(grove.getMaxDepth(), grove.getMinInstancesPerNode()) for grove in groves} == {best[2:4]}
+
+
+def test_the_default_search_spans_every_range():
+    drawn = zip(*map(astuple, forest.draw_settings(ModelOptions())))
+    assert [(min(values), max(values)) for values in drawn] == [(10, 500), (1, 10), (1, 4)]
+
+
+def test_net_profit_allows_fewer_trials(spark, tiny):
+    with pytest.raises(ValueError, match="at most 50"):
+        profit.net_profit_predict(spark, tiny, options=ModelOptions(trials=51))
 
 
 @pytest.mark.parametrize(
