@@ -19,6 +19,7 @@ Columns = Sequence[Sequence]
 
 # The arrays made from this much text stay in a processor's cache.
 CHUNK_BYTES = 1 << 18
+_BITS_PER_ID, _MAX_BITMAP_WORDS = 16, 1 << 22
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,6 +66,28 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return packed.withColumn("version", F.row_number().over(versions)).where("version = 1").select("row.*")
 
 
+def with_ids_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id the stored table ``wanted`` holds.
+
+    A bitmap of the ids' hashes keeps most other texts out of the join's shuffle. It is broadcast if it
+    fits into 32 MiB; for more ids, the join alone selects the documents.
+    """
+    words = wanted.count() * _BITS_PER_ID // 64 + 1
+    if words <= _MAX_BITMAP_WORDS:
+        bit = f"pmod(xxhash64(doc_id), {64 * words})"
+        filled = wanted.groupBy(F.expr(f"{bit} div 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64)))"))
+        bitmap = np.zeros(words, dtype=np.int64)
+        bitmap.put(*(column.to_numpy() for column in filled.toArrow().columns))
+
+        def likely_wanted(batches: Batches) -> Batches:
+            for batch in batches:
+                bits = batch["bit"].to_numpy()
+                yield batch.drop_columns("bit").filter(bitmap[bits // 64] >> bits % 64 & 1 == 1)
+
+        docs = docs.selectExpr("*", f"{bit} AS bit").mapInArrow(likely_wanted, docs.schema)
+    return docs.join(wanted, "doc_id", "left_semi")
+
+
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and a ``label`` of 0 or 1. Other values are ignored, and 1 wins where rows disagree."""
     usable = labels.select(F.col("doc_id").cast("long"), F.col(column).cast("int").alias("label"))

@@ -48,8 +48,9 @@ def compare_leaves(members: DataFrame, sketches: DataFrame, percent: int, tile_s
                 is_open[cell] = True
                 held.append(_best_pairs([pairs], effort.pairs + 1)[:-1])
                 if sum(part.shape[1] for part in held) > _PAIRS_AT_ONCE:
-                    yield _pair_rows(_best_pairs(held, effort.pairs + 1))
-                    del held[1:]
+                    best = _best_pairs(held, effort.pairs + 1)
+                    held = [best[:-1, : _PAIRS_AT_ONCE // 2]]
+                    yield _pair_rows(best[:, _PAIRS_AT_ONCE // 2 :])
             nodes = cells.filter(is_open)
             yield *[pa.nulls(nodes.num_rows)] * (len(PAIR) + 1), nodes["node"], nodes["is_partial"]
         yield _pair_rows(_best_pairs(held, effort.pairs + 1))
@@ -68,9 +69,9 @@ def _cells(members: DataFrame, sketches: DataFrame, side: int, reach: int) -> Da
     draw = "xxhash64(doc_id, node)"
     tile = f"if(pure > 0 AND is_main, mixed + pmod({draw}, pure), pmod({draw}, mixed)) AS tile"
     placed = members.selectExpr("*", "component <=> main AS is_main", *tiles).selectExpr("*", tile)
-    lowest, highest = f"greatest(tile - {reach}, 0)", f"least(tile + {reach}, mixed + if(tile < mixed, pure, 0) - 1)"
-    placed = placed.where(f"{lowest} <= {highest}").join(sketches, "doc_id")
-    meetings = placed.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS other")
+    last = f"least(tile + {reach}, mixed + if(tile < mixed, pure, 0) - 1) AS last"
+    placed = placed.selectExpr("*", f"greatest(tile - {reach}, 0) AS first", last).where("first <= last")
+    meetings = placed.join(sketches, "doc_id").selectExpr("*", "explode(sequence(first, last)) AS other")
     cells = meetings.groupBy("node", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
     member = F.expr("struct(tile <= other AS asks, doc_id, component, is_main, n_shingles, tokens, parity)")
     is_partial = F.expr(f"max(mixed + pure) - 1 > {reach} AS is_partial")

@@ -11,16 +11,18 @@ still in another group, until no pair has been held back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshift.llm.chosen_path import Store, leaves, mixed_nodes, top_nodes, trees_for_recall
 from shelfshift.llm.components import merge_components
-from shelfshift.llm.corpus import ids_and_texts, one_row_per_id
+from shelfshift.llm.corpus import Batches, Columns, ids_and_texts, map_batches, one_row_per_id, with_ids_in
 from shelfshift.llm.leaf_comparison import PAIR, Effort, compare_leaves
-from shelfshift.llm.shingles import shingle_sets, sketch
+from shelfshift.llm.shingles import are_alike, shingle_sets, sketch
 from shelfshift.operators.joins import lookup, with_group_totals
 from shelfshift.scratch import materialize
 
@@ -28,7 +30,7 @@ from shelfshift.scratch import materialize
 _FIRST_EFFORT = Effort(pairs=3, tiles=0)
 # Each pass lets a group try this many times as many pairs as the last.
 _GROWTH = 32
-_DOCUMENTS_PER_TASK = 10_000
+_DOCUMENTS_PER_TASK, _BLOCK_SIDE = 8000, 128
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Likeness:
     shingle_words: int = 5
     percent: int = 80
     recall: float = 0.999
-    leaf_size: int = 128
+    leaf_size: int = 256
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -91,7 +93,7 @@ def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness, store:
     members = lookup(members, proposals.select("node").distinct(), ["node"], "left_semi")
     sketches = store(sketches.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
     components = sketches.selectExpr("doc_id", "doc_id AS component")
-    sets = store(shingle_sets(docs.join(components, "doc_id", "left_semi"), likeness.shingle_words), "sets")
+    sets = store(shingle_sets(with_ids_in(docs, components), likeness.shingle_words), "sets")
     while not proposals.isEmpty():
         pairs = proposals.where("doc_id IS NOT NULL").groupBy(*PAIR).agg(F.min("attempt").alias("attempt"))
         place = F.row_number().over(Window.partitionBy("component").orderBy("attempt", "doubt", "doc_id", "other_id"))
@@ -111,7 +113,31 @@ def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness, store:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The two components of each pair whose full sets are alike enough."""
-    both = lookup(lookup(pairs, sets, ["doc_id"]), sets.toDF("other_id", "others"), ["other_id"])
-    common, total = "size(array_intersect(shingles, others))", "(bigint(size(shingles)) + size(others))"
-    return both.where(f"{100 + percent}L * {common} >= {percent} * {total}").select("component", "other_component")
+    """The two components of pairs whose full sets are alike enough, at least once for every two that have any.
+
+    The pairs aimed at one component share many documents. They are dealt into a grid of blocks, so that
+    a set travels once per block and not once per pair.
+    """
+
+    def links(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            linked = set()
+            for members, wanted in zip(batch["members"], batch["pairs"]):
+                ids, lists = members.values.flatten()
+                of_doc = dict(zip(ids.to_pylist(), (shingles.values.to_numpy() for shingles in lists)))
+                for *ends, a, b in zip(*(column.to_pylist() for column in wanted.values.flatten())):
+                    if tuple(ends) not in linked and are_alike(of_doc[a], of_doc[b], percent):
+                        linked.add(tuple(ends))
+            yield np.array([*linked], dtype=np.int64).reshape(-1, 2).T
+
+    ends, block = ("doc_id", "other_id"), ["other_component", "row", "column"]
+    sides = (F.ceil(F.count_distinct(end) / _BLOCK_SIDE).alias(f"{end}_parts") for end in ends)
+    placed = lookup(pairs, pairs.groupBy("other_component").agg(*sides), ["other_component"]).selectExpr(
+        "*", *(f"pmod(xxhash64({end}), {end}_parts) AS {line}" for end, line in zip(ends, block[1:]))
+    )
+    needed = lookup(placed.select(*block, F.explode(F.array(*ends)).alias("doc_id")).distinct(), sets, ["doc_id"])
+    rows = needed.select(*block, F.struct("doc_id", "shingles").alias("member")).unionByName(
+        placed.select(*block, F.struct("component", "other_component", *ends).alias("pair")), allowMissingColumns=True
+    )
+    blocks = rows.groupBy(*block).agg(F.collect_list("member").alias("members"), F.collect_list("pair").alias("pairs"))
+    return map_batches(blocks, links, "component long, other_component long")

@@ -35,6 +35,12 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(docs, full_sets, "doc_id long, shingles array<long>")
 
 
+def are_alike(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
+    """Whether two of the ``shingle_sets`` have a Jaccard similarity of ``percent`` or more."""
+    common = len(np.intersect1d(first, second, assume_unique=True))
+    return 100 * common >= percent * (len(first) + len(second) - common)
+
+
 def sketch(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and three summaries of its ``shingle_sets``.
 
