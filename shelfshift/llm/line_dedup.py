@@ -76,12 +76,14 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
         doomed = doomed.where("doc_id <> first_doc_id")
     doomed = doomed.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
     packed = docs.select("doc_id", F.struct("*").alias("row")).join(doomed, "doc_id", "left")
-    packed = packed.selectExpr("row", r"split(row.text, '\n') AS lines", "coalesce(dropped, array()) AS dropped")
-    kept_lines = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
+    lines = r"split(row.text, '\n')"
+    # Zipping two maps takes linear time, which looking up each line's number in a list does not.
+    numbered = f"map_from_arrays(sequence(0, size({lines}) - 1), {lines}), map_from_arrays(dropped, dropped)"
+    kept_lines = f"map_values(map_zip_with({numbered}, (line_no, line, mark) -> if(mark IS NULL, line, NULL)))"
     columns = {name: F.col("row")[name] for name in docs.columns} | {
-        "text": F.expr(rf"if(lines IS NULL, NULL, array_join({kept_lines}, '\n'))"),
-        "n_lines": F.expr("bigint(coalesce(array_size(lines), 0))"),
-        "n_dropped": F.expr("bigint(size(dropped))"),
+        "text": F.expr(rf"if(dropped IS NULL, row.text, array_join({kept_lines}, '\n'))"),
+        "n_lines": F.expr(f"bigint(coalesce(array_size({lines}), 0))"),
+        "n_dropped": F.expr("bigint(coalesce(array_size(dropped), 0))"),
     }
     return packed.select(*(column.alias(name) for name, column in columns.items()))
 

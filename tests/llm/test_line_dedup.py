@@ -54,6 +54,12 @@ def test_odd_texts_and_lines_of_too_few_documents(spark):
     assert cleaned.selectExpr("sum(n_dropped)", "min(row)", "min(lines)").first()[:] == (4 + 5, "extra", "extra")
 
 
+def test_a_text_of_very_many_lines_is_cleaned_even_under_a_filter(spark):
+    docs = documents(spark, ["Page 1"] * 4 + ["Page 2\n\n" * 50_000 + "The end"])
+    (row,) = drop_template_lines(docs).where("text LIKE '%end'").collect()
+    assert (row.text, row.n_dropped) == ("\n" * 50_000 + "The end", 50_000)
+
+
 def test_repeated_rows_are_one_document_and_an_empty_table_has_none(spark):
     docs = documents(spark, ["The same line"] * 7, ids=[1] * 6 + [None])
     assert_same_rows(drop_template_lines(docs).select("doc_id", "text"), [(1, "The same line")])
