@@ -23,8 +23,10 @@ _SHORT_SPAN = 32
 
 
 def word_count(text: Column | str) -> Column:
-    """The number of words in a text, 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """The number of words in a text, 0 for null. Splitting at one character is much faster than matching ``WORD``."""
+    for blank in BLANKS.decode().strip(" "):
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.coalesce(F.array_size(F.array_remove(F.split(text, " "), "")), F.lit(0)).cast("long")
 
 
 def byte_class(members: Iterable[int]) -> bytes:
