@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -57,6 +60,11 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def portions(weights: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Start and stop of consecutive runs of elements that weigh about ``size`` each."""
+    return pairwise([*np.flatnonzero(run_starts(bounds_of(weights)[:-1] // size)).tolist(), len(weights)])
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The number of each element's group."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

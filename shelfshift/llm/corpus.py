@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfshift.llm.arrays import bounds_of, run_starts
+from shelfshift.llm.arrays import portions
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
+Sieve = Callable[[Batches], Batches]
 
 # The arrays made from this much text stay in a processor's cache.
 CHUNK_BYTES = 1 << 18
@@ -41,10 +42,8 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], s
 def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes of ``text``. A text is never divided."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        firsts = np.flatnonzero(run_starts(bounds_of(lengths)[:-1] // size)).tolist()
-        for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
-            yield batch.slice(first, end - first)
+        for start, stop in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), size):
+            yield batch[start:stop]
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -66,26 +65,26 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return packed.withColumn("version", F.row_number().over(versions)).where("version = 1").select("row.*")
 
 
-def with_ids_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose id the stored table ``wanted`` holds.
+def narrow_to(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, Sieve]:
+    """Documents, and a sieve for their batches, that leave those whose id the stored table ``wanted`` holds.
 
-    A bitmap of the ids' hashes keeps most other texts out of the join's shuffle. It is broadcast if it
-    fits into 32 MiB; for more ids, the join alone selects the documents.
+    If a bitmap of the ids' hashes fits into 32 MiB, it is broadcast as the sieve. That lets about 6% of the
+    other documents through as well, but shuffles no text. For more ids, a join selects the documents.
     """
     words = wanted.count() * _BITS_PER_ID // 64 + 1
-    if words <= _MAX_BITMAP_WORDS:
-        bit = f"pmod(xxhash64(doc_id), {64 * words})"
-        filled = wanted.groupBy(F.expr(f"{bit} div 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64)))"))
-        bitmap = np.zeros(words, dtype=np.int64)
-        bitmap.put(*(column.to_numpy() for column in filled.toArrow().columns))
-
-        def likely_wanted(batches: Batches) -> Batches:
-            for batch in batches:
-                bits = batch["bit"].to_numpy()
-                yield batch.drop_columns("bit").filter(bitmap[bits // 64] >> bits % 64 & 1 == 1)
-
-        docs = docs.selectExpr("*", f"{bit} AS bit").mapInArrow(likely_wanted, docs.schema)
-    return docs.join(wanted, "doc_id", "left_semi")
+    if words > _MAX_BITMAP_WORDS:
+        return docs.join(wanted, "doc_id", "left_semi"), iter
+    bit = f"pmod(xxhash64(doc_id), {64 * words})"
+    filled = wanted.groupBy(F.expr(f"{bit} div 64")).agg(F.expr(f"bit_or(shiftleft(1L, int({bit} % 64)))"))
+    bitmap = np.zeros(words, dtype=np.int64)
+    bitmap.put(*(column.to_numpy() for column in filled.toArrow().columns))
+
+    def sieve(batches: Batches) -> Batches:
+        for batch in batches:
+            bits = batch["bit"].to_numpy()
+            yield batch.filter(bitmap[bits // 64] >> bits % 64 & 1 == 1)
+
+    return docs.selectExpr("*", f"{bit} AS bit"), sieve
 
 
 def known_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshift.llm.arrays import joined_bytes, ranges, run_starts
+from shelfshift.llm.arrays import joined_bytes, portions, ranges, run_starts
 from shelfshift.llm.corpus import Batches, Columns, map_batches
 from shelfshift.llm.shingles import TOKENS
 
@@ -19,7 +19,9 @@ PAIR = ("component", "other_component", "doubt", "doc_id", "other_id")
 
 # A pair is ruled out if its tokens agree this many standard deviations less than a link's would.
 _SKETCH_MARGIN = 4.5
-_MEMBERS_AT_ONCE, _PAIRS_AT_ONCE = 512, 250_000
+_MEMBERS_AT_ONCE, _PAIRS_AT_ONCE = 4096, 50_000
+# A tile of the main component is not compared with itself, so it may be this many times as large.
+_PURE_TILE_FACTOR = 4
 
 
 class Effort(NamedTuple):
@@ -42,15 +44,15 @@ def compare_leaves(members: DataFrame, sketches: DataFrame, percent: int, tile_s
 
     def proposals(batches: Batches) -> Iterator[Columns]:
         held = [np.empty((len(PAIR), 0), dtype=np.int64)]
-        for cells in batches:
+        for cells in _few_cells(batches):
             is_open = cells["is_partial"].to_numpy(zero_copy_only=False)
             for cell, pairs in _plausible_pairs(cells, percent, effort.pairs + 1):
                 is_open[cell] = True
                 held.append(_best_pairs([pairs], effort.pairs + 1)[:-1])
-                if sum(part.shape[1] for part in held) > _PAIRS_AT_ONCE:
+                if sum(part.shape[1] for part in held) > 2 * _PAIRS_AT_ONCE:
                     best = _best_pairs(held, effort.pairs + 1)
-                    held = [best[:-1, : _PAIRS_AT_ONCE // 2]]
-                    yield _pair_rows(best[:, _PAIRS_AT_ONCE // 2 :])
+                    held = [best[:-1, :_PAIRS_AT_ONCE]]
+                    yield _pair_rows(best[:, _PAIRS_AT_ONCE:])
             nodes = cells.filter(is_open)
             yield *[pa.nulls(nodes.num_rows)] * (len(PAIR) + 1), nodes["node"], nodes["is_partial"]
         yield _pair_rows(_best_pairs(held, effort.pairs + 1))
@@ -65,7 +67,8 @@ def _cells(members: DataFrame, sketches: DataFrame, side: int, reach: int) -> Da
     The members of the main component need no comparing with each other, so they get ``pure`` tiles of
     their own, numbered after the ``mixed`` ones.
     """
-    tiles = f"ceil((size - main_size) / {side}) AS mixed", f"if(size > {side}, ceil(main_size / {side}), 0) AS pure"
+    pure = f"if(size > {side}, ceil(main_size / {_PURE_TILE_FACTOR * side}), 0)"
+    tiles = f"ceil((size - main_size) / {side}) AS mixed", f"{pure} AS pure"
     draw = "xxhash64(doc_id, node)"
     tile = f"if(pure > 0 AND is_main, mixed + pmod({draw}, pure), pmod({draw}, mixed)) AS tile"
     placed = members.selectExpr("*", "component <=> main AS is_main", *tiles).selectExpr("*", tile)
@@ -79,6 +82,12 @@ def _cells(members: DataFrame, sketches: DataFrame, side: int, reach: int) -> Da
     return filled.selectExpr("node", "low = high AS is_one_tile", "is_partial", "members")
 
 
+def _few_cells(batches: Batches) -> Batches:
+    for batch in batches:
+        for start, stop in portions(batch["members"].value_lengths().to_numpy(), _MEMBERS_AT_ONCE):
+            yield batch[start:stop]
+
+
 def _plausible_pairs(cells: pa.RecordBatch, percent: int, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The cell and the ``PAIR`` columns of the pairs that the sketches allow, at most ``limit`` per member.
 
@@ -95,8 +104,8 @@ def _plausible_pairs(cells: pa.RecordBatch, percent: int, limit: int) -> Iterato
     share = percent / 100
     most_disagreement = 1 - share + _SKETCH_MARGIN * math.sqrt(share * (1 - share) / TOKENS)
 
-    for start in range(0, len(ids), _MEMBERS_AT_ONCE):
-        asking = np.arange(start, min(start + _MEMBERS_AT_ONCE, len(ids)))
+    for start, stop in portions(partners, _PAIRS_AT_ONCE):
+        asking = np.arange(start, stop)
         a, b = np.repeat(asking, partners[asking]), ranges(first[asking], partners[asking])
         a, b = np.compress(components[a] != components[b], [a, b], axis=1)
         flipped = np.bitwise_count(parity.take(a, axis=0) ^ parity.take(b, axis=0)).sum(axis=1, dtype=np.int16)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.llm.chosen_path import Store, leaves, mixed_nodes, top_nodes, trees_for_recall
 from shelfshift.llm.components import merge_components
-from shelfshift.llm.corpus import Batches, Columns, ids_and_texts, map_batches, one_row_per_id, with_ids_in
+from shelfshift.llm.corpus import Batches, Columns, ids_and_texts, map_batches, narrow_to, one_row_per_id
 from shelfshift.llm.leaf_comparison import PAIR, Effort, compare_leaves
 from shelfshift.llm.shingles import are_alike, shingle_sets, sketch
 from shelfshift.operators.joins import lookup, with_group_totals
@@ -93,7 +93,8 @@ def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness, store:
     members = lookup(members, proposals.select("node").distinct(), ["node"], "left_semi")
     sketches = store(sketches.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
     components = sketches.selectExpr("doc_id", "doc_id AS component")
-    sets = store(shingle_sets(with_ids_in(docs, components), likeness.shingle_words), "sets")
+    docs, sieve = narrow_to(docs, components)
+    sets = store(shingle_sets(docs, likeness.shingle_words, sieve), "sets")
     while not proposals.isEmpty():
         pairs = proposals.where("doc_id IS NOT NULL").groupBy(*PAIR).agg(F.min("attempt").alias("attempt"))
         place = F.row_number().over(Window.partitionBy("component").orderBy("attempt", "doubt", "doc_id", "other_id"))

@@ -12,23 +12,23 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from shelfshift.llm.arrays import as_lists, bounds_of, odd_constants, owners, run_starts, scramble, window_hashes
-from shelfshift.llm.corpus import Batches, Columns, map_batches, text_chunks
+from shelfshift.llm.corpus import Batches, Columns, Sieve, map_batches, text_chunks
 from shelfshift.llm.words import Texts
 
 TOKENS = 128
-PARITY_BITS = 1024
+PARITY_BITS = 2048
 
 _PERMUTATIONS = odd_constants(TOKENS, seed=1).astype(np.uint32)
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and the distinct ``shingles`` of its text, as 64-bit hashes.
+def shingle_sets(docs: DataFrame, width: int, sieve: Sieve = iter) -> DataFrame:
+    """``doc_id`` and the distinct ``shingles`` of its text, as 64-bit hashes, for the rows that pass the sieve.
 
     A to Z are lower-cased. A text with fewer than ``width`` words is one shingle, and one without words has none.
     """
 
     def full_sets(batches: Batches) -> Iterator[Columns]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(sieve(batches)):
             sets = _sets(chunk["text"], width)
             yield chunk["doc_id"], as_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
 

@@ -53,7 +53,8 @@ def test_groups_are_the_components_of_all_links(spark, likeness):
     assert_same_rows(groups, groups_by_brute_force(corpus, likeness.shingle_words))
 
 
-def test_the_report_finds_every_group_of_the_corpus(spark, tiny):
+def test_the_report_finds_every_group_also_without_room_for_a_bitmap(spark, tiny, monkeypatch):
+    monkeypatch.setattr("shelfshift.llm.corpus._MAX_BITMAP_WORDS", 0)
     corpus = dict(read_table(spark, tiny, "documents").select("doc_id", "text").collect())
     assert_same_rows(queries.near_duplicates(spark, tiny), groups_by_brute_force(corpus, 2))
 
