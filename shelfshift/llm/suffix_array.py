@@ -77,16 +77,12 @@ def common_prefixes(text: bytes, order: np.ndarray, limit: int) -> np.ndarray:
 def merge_sorted(strings: np.ndarray, merged: np.ndarray, more: np.ndarray) -> np.ndarray:
     """Insert into ``merged`` those of ``more`` whose string it lacks, by a binary search for each.
 
-    Both are positions in ``strings``, sorted by string and without two equal ones.
+    Both are row numbers of the byte matrix ``strings``, sorted by row and without two equal ones.
     """
     if not len(merged):
         return more
-    wanted = strings[more]
-    low, span = np.zeros(len(more), dtype=np.int64), len(merged)
-    while span > 1:
-        half = span // 2
-        low += half * (strings[merged[low + half]] <= wanted)
-        span -= half
-    found = strings[merged[low]]
-    is_new = found != wanted
-    return np.insert(merged, (low + (found < wanted))[is_new], more[is_new])
+    known, wanted = strings[merged], strings[more]
+    as_text = f"S{strings.shape[1]}"
+    places = np.searchsorted(known.view(as_text).ravel(), wanted.view(as_text).ravel())
+    is_new = (known.take(places, axis=0, mode="clip") != wanted).any(axis=1)
+    return np.insert(merged, places[is_new], more[is_new])

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,11 @@ from shelfshift.llm.pieces import Balance, Piece, Span, Windows, cut_out_spans,
 from shelfshift.llm.suffix_array import common_prefixes, merge_sorted, suffix_array
 from shelfshift.llm.words import Texts
 
+# The arrays of a shard this small stay in the cache while it is sorted.
+_BALANCE = Balance(bucket_bytes=1 << 19, shard_bytes=1 << 17)
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, balance: Balance = Balance()) -> DataFrame:
+
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, balance: Balance = _BALANCE) -> DataFrame:
     """Remove each byte of a string of ``length`` UTF-8 bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further left in the same one, overlaps included.
@@ -54,7 +58,7 @@ def match_pieces(pieces: list[Piece], length: int, shard_bytes: int) -> Iterator
     """The repeats among sorted pieces."""
     ids, starts, texts = zip(*pieces)
     text, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
-    strings = np.ndarray(len(text) - length + 1, f"S{length}", text, strides=(1,))
+    strings = sliding_window_view(np.frombuffer(text, np.uint8), length)
     is_start = np.zeros(len(text), dtype=bool)
     is_start[ranges(bounds[:-1], np.diff(bounds) - length + 1)] = True
 

@@ -64,14 +64,15 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(text, limit):
 
 def test_merging_keeps_the_earlier_of_equal_strings():
     strings = np.array([b"b\0", b"dd", b"\xfff", b"aa", b"b\0", b"b\1", b"\xfff", b"\xffg"])
+    strings = strings.view(np.uint8).reshape(-1, 2)
     assert merge_sorted(strings, np.arange(3), np.arange(3, 8)).tolist() == [3, 0, 5, 1, 2, 7]
 
 
 @given(few_bytes, few_bytes, st.integers(0, 80))
 @settings(deadline=None)
 def test_matching_statistics_are_the_longest_matches_before_the_horizon(known, text, horizon):
-    text = text[:60]
-    longest = [max(size for size in range(end + 1) if text[end - size : end] in known[:horizon]) for end in range(len(text) + 1)]
+    text, seen = text[:60], known[:horizon]
+    longest = [max(size for size in range(end + 1) if text[end - size : end] in seen) for end in range(len(text) + 1)]
     assert matching_statistics(build_automaton(known), text, repeat(horizon)) == longest[1:]
 
 
