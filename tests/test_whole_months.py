@@ -58,11 +58,14 @@ def test_a_resumed_level4_month_is_whole(months, warehouse):
 
 def test_a_long_subclass_survives_gathering_and_publishing(spark, months, warehouse, settings):
     inputs, out = CategoryInputs.of(spark, warehouse, Run()), Location(spark, settings["out_dir"])
-    expected = sql_rows(warehouse, "order_switching_level4", "SELECT scope_id, subclass, switching_prob FROM result")
+    of_skus, of_brands = (
+        sql_rows(warehouse, name, "SELECT scope_id, subclass, switching_prob FROM result")
+        for name in ("order_switching_level4", "order_switching_brand_level4")
+    )
     gathered = order_switching.stored_switching(inputs, out, order_switching.OWN_SUBCLASSES)
     published = published_rows(inputs, out, "switching_prob", order_switching.OWN_SUBCLASSES, "scope_desc")
-    assert_same_rows(gathered.select("scope_id", "subclass", "switching_prob"), expected)
-    assert_same_rows(published.select("scope_id", "scope_desc", "switching_prob"), expected)
+    assert_same_rows(gathered.select("scope_id", "subclass", "switching_prob"), of_skus)
+    assert_same_rows(published.select("scope_id", "scope_desc", "switching_prob"), of_skus + of_brands)
 
 
 def test_level3_jobs_return_only_their_own_scopes(spark, months, warehouse, settings):
