@@ -180,8 +180,6 @@ def _telling_terms(sample: DataFrame, limit: int) -> pa.Table:
         f"if({hits} > 0, {hits} * ln({hits} / ((toxic + clean) * {share}D)), 0)"
         for hits, share in (("toxic", toxic_size / size), ("clean", 1 - toxic_size / size))
     )
-    # The more text, the more terms get a chance to look telling: about one for every 20 bytes.
-    beyond_chance = math.log(size / 20 + 1)
     is_lopsided = f"toxic / {toxic_size} > {_LEAST_LIFT} * clean / {size - toxic_size}"
     scored = counts.where(f"toxic_docs > 1 AND {is_lopsided}").withColumn("strength", F.expr(strength))
     terms = scored.orderBy(F.desc("strength"), "key").limit(limit).toArrow()
