@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfshift.llm.kd_tree import KdTree, squared_lengths
@@ -21,20 +21,23 @@ from shelfshift.operators.joins import lookup
 from shelfshift.scratch import materialize
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_CELL = ("length", "shard", "block")
+_TASKS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
 class Search:
     """Each of the ``k`` true neighbours is found with at least the probability ``confidence``.
 
-    One task searches a shard of about ``shard_rows`` vectors for about ``block_rows`` queries.
+    One task searches a shard of about ``shard_rows`` vectors for a block of up to about ``block_rows`` queries.
+    A shard is shuffled and indexed once per block, so blocks are smaller only where cores would else stay idle.
     """
 
     k: int = 10
     projected_dimensions: int = 10
     confidence: float = 0.99
     shard_rows: int = 16_384
-    block_rows: int = 256
+    block_rows: int = 16_384
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -110,10 +113,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
         asked = np.repeat(query_ids, [len(found) for found in ids])
         return pa.table([asked, np.concatenate(ids), np.concatenate(distances)], schema=_FOUND)
 
-    vectors, queries = _usable(vectors), _usable(queries)
+    vectors, queries = (materialize(_usable(rows), "vectors", free_shuffles=True) for rows in (vectors, queries))
     grid = _parts(vectors, search.shard_rows, "shards").join(_parts(queries, search.block_rows, "blocks"), "length")
-    grid = materialize(grid, "grid")
-    cells = _dealt(queries, grid, "block", "shard").cogroup(_dealt(vectors, grid, "shard", "block"))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    grid = materialize(grid.withColumn("blocks", F.expr(f"greatest(blocks, {cores} div shards)")), "grid")
+    # Cells are light to ship but heavy to search. A fixed task count keeps Spark from merging them by size.
+    tasks = min(grid.agg(F.expr("sum(shards * blocks)")).first()[0] or 1, _TASKS_PER_CORE * cores)
+    cells = _dealt(queries, grid, "block", "shard", tasks).cogroup(_dealt(vectors, grid, "shard", "block", tasks))
     found = cells.applyInArrow(search_shard, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
@@ -131,7 +137,7 @@ def _parts(vectors: DataFrame, rows: int, name: str) -> DataFrame:
     return vectors.groupBy("length").agg(F.ceil(F.count("*") / rows).alias(name))
 
 
-def _dealt(vectors: DataFrame, grid: DataFrame, own: str, other: str):
+def _dealt(vectors: DataFrame, grid: DataFrame, own: str, other: str, tasks: int) -> GroupedData:
     """Group the rows by cell: each is in one part of its ``own`` side, and meets all parts of the ``other``."""
     cells = lookup(vectors, grid, ["length"]).selectExpr(
         "vec_id",
@@ -140,7 +146,7 @@ def _dealt(vectors: DataFrame, grid: DataFrame, own: str, other: str):
         f"pmod(xxhash64(vec_id), {own}s) AS {own}",
         f"explode(sequence(0L, {other}s - 1)) AS {other}",
     )
-    return cells.toDF(*cells.columns).groupBy("length", "shard", "block")
+    return cells.toDF(*cells.columns).repartition(tasks, *_CELL).groupBy(*_CELL)
 
 
 def _as_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
