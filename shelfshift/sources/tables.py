@@ -10,7 +10,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from shelfshift.concurrency import run_together
 from shelfshift.functions.text import DIGEST_MARK, folder_key, folder_name, folder_text
@@ -30,8 +30,6 @@ class DatedTable:
     Attributes:
         columns: The columns stored in the files, in DDL form.
         by: Text columns that partition each date further; the first one holds the category.
-        bulk: The rows stream from a large scan, which must not be repeated to sample them. Hot
-            partitions are then split by their shuffled size.
         file_order: Write each partition, whose size the caller must bound, as one file in this order.
     """
 
@@ -40,7 +38,6 @@ class DatedTable:
     by: tuple[str, ...] = ()
     format: FileFormat = PARQUET
     date_column: str = "dt"
-    bulk: bool = False
     file_order: str | None = None
 
     @cached_property
@@ -142,14 +139,11 @@ class DatedTable:
         stored = [*self.format.encode(self._fields), *keys]
         if not self.by:
             return rows.select(*stored)
-        if self.bulk:
-            return rows.select(*stored).hint("rebalance", *partitions)
         if self.file_order:
             by_file = rows.select(*stored, self.file_order).repartition(*partitions)
             return by_file.sortWithinPartitions(*partitions, self.file_order).drop(self.file_order)
-        # Floating sums may differ when a lost task is run again, so they must not decide where a row goes.
-        exact = [field.name for field in self._fields if not isinstance(field.dataType, DoubleType)]
-        return rows.repartitionByRange(*partitions, F.hash(*self.by, *exact)).select(*stored)
+        # Hot partitions are split by their shuffled size, so the rows need not be computed twice to sample them.
+        return rows.select(*stored).hint("rebalance", *partitions)
 
     def _partitions(self, day: date, categories: Sequence[str] | None) -> list[Location]:
         """The date's innermost folders that belong to the categories."""
