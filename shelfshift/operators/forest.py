@@ -49,6 +49,8 @@ _LEAF_SIZES = (1, 4)
 
 # Spark divides a fit by rows only. Trees are independent, so a large forest is fitted as several side by side.
 _GROVE_LEAVES, _GROVE_MEMORY_MB = 32_768, 32
+# A grove takes one job per level, so one that starts late ends the search on mostly idle cores.
+_GROVES_AT_ONCE = 20
 
 
 @dataclass(frozen=True)
@@ -201,7 +203,7 @@ def fit(training: DataFrame, settings: Sequence[Settings], seed: int) -> list[Fo
 
     try:
         fits = (partial(fit_grove, chosen, number) for chosen in settings for number in range(chosen.groves))
-        groves = iter(run_together(training.sparkSession, fits))
+        groves = iter(run_together(training.sparkSession, fits, _GROVES_AT_ONCE))
     finally:
         points.unpersist()
     return [Forest(chosen, list(islice(groves, chosen.groves)), tuple(label_range), mean) for chosen in settings]
