@@ -15,6 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfshift.llm.corpus import shuffled
 from shelfshift.llm.shingles import TOKENS
 from shelfshift.operators.joins import lookup
 
@@ -50,10 +51,10 @@ def top_nodes(sketches: DataFrame, trees: int, seed: int) -> DataFrame:
 
 def mixed_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of nodes that hold several components: with their own, and the largest as ``main``."""
-    members = members.select("node", "size", "doc_id").join(components, "doc_id")
+    members = members.select("node", "size", "doc_id").join(shuffled(components), "doc_id")
     counts = members.groupBy("node", "size", F.col("component").alias("main")).agg(F.count("*").alias("main_size"))
     largest = counts.where("main_size < size").groupBy("node").agg(F.max(F.struct("main_size", "main")).alias("top"))
-    return lookup(members, largest.select("node", "top.*"), ["node"])
+    return lookup(members, shuffled(largest.select("node", "top.*")), ["node"])
 
 
 def leaves(members: DataFrame, components: DataFrame, sketches: DataFrame, leaf_size: int, store: Store) -> DataFrame:
@@ -69,7 +70,8 @@ def leaves(members: DataFrame, components: DataFrame, sketches: DataFrame, leaf_
         if members.where(is_large).isEmpty():
             break
         found.append(members.where(~is_large))
-        children = store(_branch(members.where(is_large).join(sketches, "doc_id"), _FORKS, levels), "children")
+        parents = members.where(is_large).join(shuffled(sketches), "doc_id")
+        children = store(_branch(parents, _FORKS, levels), "children")
         members = store(mixed_nodes(children, components), "nodes")
     return reduce(DataFrame.unionByName, found, members)
 
@@ -80,4 +82,5 @@ def _branch(members: DataFrame, forks: int, levels: int) -> DataFrame:
     # Were the node nullable, the join would add a filter that walks the path a second time.
     node = f"coalesce(aggregate(sequence(1, {levels}), xxhash64(node, fork), {step}), 0)"
     children = paths.selectExpr("doc_id", f"{node} AS node")
-    return lookup(children, children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), ["node"])
+    sizes = children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    return lookup(children, shuffled(sizes), ["node"])

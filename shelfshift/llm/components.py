@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.llm.arrays import scramble
-from shelfshift.llm.corpus import Batches, Columns, map_batches
+from shelfshift.llm.corpus import Batches, Columns, map_batches, shuffled
 from shelfshift.operators.joins import lookup
 from shelfshift.scratch import materialize
 
@@ -38,7 +38,7 @@ def merge_components(members: DataFrame, links: DataFrame, links_per_task: int =
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    merged = lookup(rows, merges.toDF(column, "target"), [column], "left")
+    merged = lookup(rows, shuffled(merges.toDF(column, "target")), [column], "left")
     return merged.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
 
 

@@ -51,6 +51,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join whose sides both grow with the corpus, so that neither is broadcast.
+
+    Spark judges a side by its compressed files and takes no account of ``explode``, so it can mistake
+    gigabytes of rows for a few megabytes.
+    """
+    return rows.hint("merge")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents, for operators that tell them apart by ``doc_id``.
 

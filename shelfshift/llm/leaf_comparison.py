@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshift.llm.arrays import joined_bytes, portions, ranges, run_starts
-from shelfshift.llm.corpus import Batches, Columns, map_batches
+from shelfshift.llm.corpus import Batches, Columns, map_batches, shuffled
 from shelfshift.llm.shingles import TOKENS
 
 PAIR = ("component", "other_component", "doubt", "doc_id", "other_id")
@@ -74,7 +74,7 @@ def _cells(members: DataFrame, sketches: DataFrame, side: int, reach: int) -> Da
     placed = members.selectExpr("*", "component <=> main AS is_main", *tiles).selectExpr("*", tile)
     last = f"least(tile + {reach}, mixed + if(tile < mixed, pure, 0) - 1) AS last"
     placed = placed.selectExpr("*", f"greatest(tile - {reach}, 0) AS first", last).where("first <= last")
-    meetings = placed.join(sketches, "doc_id").selectExpr("*", "explode(sequence(first, last)) AS other")
+    meetings = placed.join(shuffled(sketches), "doc_id").selectExpr("*", "explode(sequence(first, last)) AS other")
     cells = meetings.groupBy("node", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
     member = F.expr("struct(tile <= other AS asks, doc_id, component, is_main, n_shingles, tokens, parity)")
     is_partial = F.expr(f"max(mixed + pure) - 1 > {reach} AS is_partial")

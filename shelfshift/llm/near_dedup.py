@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfshift.llm.chosen_path import Store, leaves, mixed_nodes, top_nodes, trees_for_recall
 from shelfshift.llm.components import merge_components
-from shelfshift.llm.corpus import Batches, Columns, ids_and_texts, map_batches, narrow_to, one_row_per_id
+from shelfshift.llm.corpus import Batches, Columns, ids_and_texts, map_batches, narrow_to, one_row_per_id, shuffled
 from shelfshift.llm.leaf_comparison import PAIR, Effort, compare_leaves
 from shelfshift.llm.shingles import are_alike, shingle_sets, sketch
 from shelfshift.operators.joins import lookup, with_group_totals
@@ -67,11 +67,12 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         """These tables are far smaller than the texts, for which the session's partitions are sized."""
         return materialize(rows.coalesce(tasks), label, free_shuffles=True)
 
-    distinct = store(sketches.join(classes, "doc_id", "left_semi"), "representatives")
+    distinct = store(sketches.join(shuffled(classes), "doc_id", "left_semi"), "representatives")
     components = _components(docs, distinct.drop("digest"), likeness, store)
-    firsts = with_group_totals(components, ["component"], F.min("doc_id").alias("first_id"))
-    labels = distinct.join(firsts, "doc_id", "left").selectExpr("digest", "coalesce(first_id, doc_id) AS label")
-    grouped = lookup(sketches, labels, ["digest"], "left")
+    firsts = with_group_totals(shuffled(components), ["component"], F.min("doc_id").alias("first_id"))
+    labels = distinct.join(shuffled(firsts), "doc_id", "left")
+    labels = labels.selectExpr("digest", "coalesce(first_id, doc_id) AS label")
+    grouped = lookup(sketches, shuffled(labels), ["digest"], "left")
     grouped = grouped.selectExpr("doc_id", "n_shingles", "coalesce(label, doc_id) AS component_id")
     return grouped.withColumn("kept", F.expr("doc_id = component_id"))
 
@@ -90,8 +91,8 @@ def _components(docs: DataFrame, sketches: DataFrame, likeness: Likeness, store:
     proposals = store(compare_leaves(alone, sketches, percent, leaf_size, effort), "proposals")
 
     # Most nodes are small and hold no plausible pair. Only the members of the others are needed from here on.
-    members = lookup(members, proposals.select("node").distinct(), ["node"], "left_semi")
-    sketches = store(sketches.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
+    members = lookup(members, shuffled(proposals.select("node").distinct()), ["node"], "left_semi")
+    sketches = store(sketches.join(shuffled(members.select("doc_id").distinct()), "doc_id", "left_semi"), "sketches")
     components = sketches.selectExpr("doc_id", "doc_id AS component")
     docs, sieve = narrow_to(docs, components)
     sets = store(shingle_sets(docs, likeness.shingle_words, sieve), "sets")
@@ -133,10 +134,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ends, block = ("doc_id", "other_id"), ["other_component", "row", "column"]
     sides = (F.ceil(F.count_distinct(end) / _BLOCK_SIDE).alias(f"{end}_parts") for end in ends)
-    placed = lookup(pairs, pairs.groupBy("other_component").agg(*sides), ["other_component"]).selectExpr(
+    placed = lookup(pairs, shuffled(pairs.groupBy("other_component").agg(*sides)), ["other_component"]).selectExpr(
         "*", *(f"pmod(xxhash64({end}), {end}_parts) AS {line}" for end, line in zip(ends, block[1:]))
     )
-    needed = lookup(placed.select(*block, F.explode(F.array(*ends)).alias("doc_id")).distinct(), sets, ["doc_id"])
+    needed = placed.select(*block, F.explode(F.array(*ends)).alias("doc_id")).distinct()
+    needed = lookup(needed, shuffled(sets), ["doc_id"])
     rows = needed.select(*block, F.struct("doc_id", "shingles").alias("member")).unionByName(
         placed.select(*block, F.struct("component", "other_component", *ends).alias("pair")), allowMissingColumns=True
     )

@@ -90,3 +90,19 @@ def test_every_neighbour_of_one_member_of_the_main_component_gets_its_turn(spark
 def test_a_higher_recall_or_a_lower_threshold_takes_more_trees():
     assert 1 == trees_for_recall(1.0, 0.999) < trees_for_recall(0.8, 0.9) < trees_for_recall(0.8, 0.999)
     assert trees_for_recall(0.8, 0.999) < trees_for_recall(0.6, 0.999)
+
+
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark):
+    draw, base, label = random.Random(1), words_of(prose(1, 120)), "near copies"
+    texts = [(doc_id, edited(base, 1, draw)) for doc_id in range(12)]
+    docs = materialize(spark.createDataFrame(texts, "doc_id long, text string"), "docs")
+    spark.sparkContext.setJobDescription(label)
+    try:
+        assert {row.component_id for row in near_duplicate_groups(docs, Likeness(leaf_size=4)).collect()} == {0}
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    runs = map(executions.apply, range(executions.size()))
+    plans = [run.physicalPlanDescription() for run in runs if run.description() == label]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
