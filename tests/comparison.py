@@ -16,9 +16,9 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view for each warehouse table in the folder."""
+    """An in-process DuckDB connection with a view for each warehouse table in the folder, and for its documents."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in (*TABLES, "documents"):
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "**" / "*.parquet" if path.is_dir() else path
