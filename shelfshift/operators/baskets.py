@@ -32,9 +32,14 @@ def lines_of(lines: DataFrame, skus: DataFrame) -> DataFrame:
     return lookup(lines, skus, [CATEGORY, SKU])
 
 
+def sku_quantities(lines: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The lines of each SKU as one, with their whole units as ``sale_qtty``."""
+    return lines.groupBy(*scope, SKU).agg(sum_or_zero(F.col("sale_qtty").cast("long")).alias("sale_qtty"))
+
+
 def head_skus(lines: DataFrame, scope: Sequence[str], share: float) -> DataFrame:
     """The best sellers within the first ``share`` of a scope's quantity; the SKU that crosses it is out."""
-    sold = lines.groupBy(*scope, SKU).agg(sum_or_zero(F.col("sale_qtty").cast("long")).alias("quantity"))
+    sold = sku_quantities(lines, scope).withColumnRenamed("sale_qtty", "quantity")
     running, total = F.col("running_sum"), F.col("group_sum")
     head = running_sum_within(sold, scope, "quantity", [SKU]).where(
         (total > 0) & (excess_over_share(running, total, share) <= 0)
@@ -48,16 +53,31 @@ def head_skus(lines: DataFrame, scope: Sequence[str], share: float) -> DataFrame
     )
 
 
+def of_known_users(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("user_id") != GUEST)
+
+
 def regular_customers(lines: DataFrame, scope: Sequence[str], min_orders: int, max_orders: int) -> DataFrame:
     """Known users whose number of checkouts in the scope marks them as neither one-offs nor resellers."""
-    known = lines.where(F.col("user_id") != GUEST)
+    known = of_known_users(lines)
     counted = known.groupBy(*scope, "user_id").agg(F.count_distinct("parent_sale_ord_id").alias("orders"))
     return counted.where(F.col("orders").between(min_orders, max_orders)).drop("orders")
 
 
+def regular_lines(lines: DataFrame, scope: Sequence[str], min_orders: int, max_orders: int) -> DataFrame:
+    """The lines of the ``regular_customers``, for users whose lines are few enough for one task.
+
+    Each customer's lines stay together, so the steps up to their numbered baskets need no further shuffle.
+    """
+    customer, checkout = Window.partitionBy("user_id", *scope), F.col("parent_sale_ord_id")
+    number = F.when(checkout.isNotNull(), F.dense_rank().over(customer.orderBy(checkout.asc_nulls_last())))
+    counted = lines.withColumn("orders", number).withColumn("orders", F.max("orders").over(customer))
+    return of_known_users(counted).where(F.col("orders").between(min_orders, max_orders)).drop("orders")
+
+
 def purchases(lines: DataFrame) -> DataFrame:
     """Lines of known users that are neither returns nor gifts."""
-    return lines.where(F.col("user_id") != GUEST).where("sale_qtty > 0 AND before_prefr_amount > 0")
+    return of_known_users(lines).where("sale_qtty > 0 AND before_prefr_amount > 0")
 
 
 def at_full_price(lines: DataFrame, share: float) -> DataFrame:
@@ -66,22 +86,28 @@ def at_full_price(lines: DataFrame, share: float) -> DataFrame:
     return lines.where(excess_over_share(paid, price, share) >= 0)
 
 
-def basket_lines(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[str]) -> DataFrame:
-    """One row per basket, checkout and ``item_id``, with its quantity and ``amount_cents``."""
-    keys = dict.fromkeys(["user_id", *scope, *basket_keys, "parent_sale_ord_id", "item_id"])
+def basket_lines(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[str], *of_item: str) -> DataFrame:
+    """One row per basket, checkout and ``item_id``, with its quantity, ``amount_cents`` and the columns ``of_item``."""
+    keys = dict.fromkeys(["user_id", *scope, *basket_keys, "parent_sale_ord_id", "item_id", *of_item])
     by_item = lines.dropna(subset=list(basket_keys)).groupBy(*keys)
     return by_item.agg(F.sum("sale_qtty").alias("sale_qtty"), sum_cents("before_prefr_amount").alias("amount_cents"))
 
 
-def number_baskets(lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[str]) -> DataFrame:
+def number_baskets(
+    lines: DataFrame, scope: Sequence[str], basket_keys: Sequence[str], *, together: bool = False
+) -> DataFrame:
     """Add the basket's number ``seq`` among its customer's, the row's ``amount`` and the ``basket_amount``.
 
-    Only one row per basket passes through the customer's window, however many items the baskets hold.
+    Unless each customer's lines are already ``together`` in a task, only one row per basket passes through
+    the customer's window, however many items the baskets hold.
     """
-    basket = ["user_id", *scope, *basket_keys]
-    totals = lines.groupBy(*basket).agg((F.sum("amount_cents") / 100).alias("basket_amount"))
-    number = F.row_number().over(Window.partitionBy("user_id", *scope).orderBy(*basket_keys))
-    numbered = lookup(lines, totals.withColumn("seq", number.cast("long")), basket)
+    basket, in_order = ["user_id", *scope, *basket_keys], Window.partitionBy("user_id", *scope).orderBy(*basket_keys)
+    total, number = F.sum("amount_cents"), F.dense_rank().over(in_order).cast("long")
+    if together:
+        numbered = lines.withColumns({"basket_amount": total.over(Window.partitionBy(*basket)) / 100, "seq": number})
+    else:
+        totals = lines.groupBy(*basket).agg((total / 100).alias("basket_amount"))
+        numbered = lookup(lines, totals.withColumn("seq", number), basket)
     return numbered.withColumn("amount", money("amount_cents")).drop("amount_cents")
 
 
@@ -99,12 +125,6 @@ def order_counts(numbered: DataFrame, scope: Sequence[str]) -> DataFrame:
     return numbered.groupBy(*scope).agg(F.count_distinct("parent_sale_ord_id").alias("order_count"))
 
 
-def daily_sales(lines: DataFrame) -> DataFrame:
-    """The lines of each SKU and day as one."""
-    by_day = lines.groupBy(CATEGORY, SKU, "sale_day")
-    return by_day.agg((sum_cents("before_prefr_amount") / 100).alias("before_prefr_amount"))
-
-
 def steady_items(
     lines: DataFrame, scope: Sequence[str], period: Period, min_sales: float, min_weeks: int
 ) -> DataFrame:

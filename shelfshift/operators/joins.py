@@ -7,6 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfshift.scratch import materialize
+
+# A group of up to this many rows may go to one task whole. Larger ones are spread over many.
+ROWS_PER_GROUP = 50_000
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """A hash is shuffled with every row and does not compress, so it is only as long as fast sorting needs."""
+    return F.xxhash64(*keys).bitwiseAND(0xFFFF).alias("_key_hash")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is free to split the hot keys of ``rows``.
@@ -16,19 +26,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aggregated by the same keys. Joining on the keys' hash as well gives the join shuffles of its
     own. Whether ``table`` is small enough to be broadcast instead is left to Spark's size check.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    key_hash = _key_hash(keys)
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
 
-def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column, few_groups: bool = False) -> DataFrame:
     """Put aggregates of its group beside each row, as a window would, but without a task per group.
 
     The join is a ``lookup`` in which nulls are equal. Spark then adds no null filter to one side only,
-    so both sides can share the shuffles that produce ``rows``.
+    so both sides can share the shuffles that produce ``rows``. With ``few_groups``, the totals are stored
+    first, so that Spark knows how small they are and need not shuffle the rows.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*group))
+    hashed = rows.select("*", _key_hash(group))
     renamed = {name: f"_group_{name}" for name in ("_key_hash", *group)}
-    table = rows.groupBy(*group).agg(*totals).withColumn("_key_hash", F.xxhash64(*group))
+    table = rows.groupBy(*group).agg(*totals).select("*", _key_hash(group))
+    if few_groups:
+        table = materialize(table, "totals")
     same_group = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return hashed.join(table.withColumnsRenamed(renamed), same_group, "left").drop("_key_hash", *renamed.values())
+
+
+def split_by_size(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows in two parts of whole groups. The first has no group of over ``limit`` rows.
+
+    The second is None if there is no such group. Groups are measured by their hash, so it may hold a few small ones.
+    """
+    hashed = rows.withColumn("_size_key", F.hash(*group))
+    large = materialize(hashed.groupBy("_size_key").count().where(F.col("count") > limit), "large-groups")
+    if large.isEmpty():
+        return rows, None
+    return tuple(hashed.join(large, "_size_key", how).drop("_size_key") for how in ("left_anti", "left_semi"))

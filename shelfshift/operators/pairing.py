@@ -16,10 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfshift.operators.joins import split_by_size
 from shelfshift.scratch import materialize
 
 TILE_SIDE = 128
 
+# The column in which a ``gathered`` group holds its members.
+MEMBERS = "_members"
+
 _HASH = "_group_hash"
 _SIDES = (("a", "b"), ("b", "a"))
 
@@ -46,9 +50,42 @@ def pairs_nearby(
 ) -> DataFrame:
     """Each ordered pair of a group's members in which b lies one of the ``gaps`` further on than a.
 
-    The pair has b's ``position``, and the difference as ``gap``.
+    The pair has b's ``position``, and the difference as ``gap``. A group that fits into a tile is paired
+    within a single row, which needs no shuffle if the members come ``gathered``.
     """
+    if MEMBERS in members.columns:
+        is_large = F.size(MEMBERS) > tile_side
+        small, large = members.where(~is_large), scattered(members.where(is_large))
+        large = None if large.isEmpty() else large
+    else:
+        small, large = split_by_size(members, group, tile_side)
+        small = gathered(small, group)
+    pairs = _nearby_in_rows(small, group, position, gaps)
+    return pairs if large is None else pairs.unionByName(_nearby_by_join(large, group, position, gaps, tile_side))
+
+
+def gathered(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per group, with the other columns of its members in the list ``MEMBERS``."""
+    return members.groupBy(*group).agg(F.collect_list(F.struct(*members.drop(*group).columns)).alias(MEMBERS))
+
+
+def scattered(members: DataFrame) -> DataFrame:
+    """One row per member, whether they come ``gathered`` or not."""
+    return members.select("*", F.inline(MEMBERS)).drop(MEMBERS) if MEMBERS in members.columns else members
 
+
+def _nearby_in_rows(groups: DataFrame, group: Sequence[str], position: str, gaps: Sequence[int]) -> DataFrame:
+    names = groups.schema[MEMBERS].dataType.elementType.names
+    a, b = (F.inline(MEMBERS).alias(*(f"{side}_{name}" for name in names)) for side in "ab")
+    pairs = groups.dropna(subset=list(group)).select("*", a).select("*", b)
+    gap = F.col(f"b_{position}") - F.col(f"a_{position}")
+    nearby = pairs.where(gap.isin(list(gaps))).withColumn("gap", gap.cast("int"))
+    return nearby.drop(MEMBERS, f"a_{position}").withColumnRenamed(f"b_{position}", position)
+
+
+def _nearby_by_join(
+    members: DataFrame, group: Sequence[str], position: str, gaps: Sequence[int], tile_side: int
+) -> DataFrame:
     def moved_on(rows: DataFrame) -> DataFrame:
         with_gaps = rows.withColumn("gap", F.explode(F.lit(list(gaps))))
         return with_gaps.withColumn(position, F.col(position) + F.col("gap"))
@@ -72,7 +109,7 @@ def mirror(pairs: DataFrame, first: str, second: str) -> DataFrame:
 
 def _with_group_hash(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """Groups are measured and sorted by their hash, which is cheap. Pairs still match on all columns."""
-    return members.withColumn(_HASH, F.xxhash64(*group))
+    return members.withColumn(_HASH, F.hash(*group))
 
 
 def _wide_groups(members: DataFrame, group: Sequence[str], tile_side: int) -> DataFrame | None:

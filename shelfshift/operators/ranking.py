@@ -56,7 +56,7 @@ def _number_rows(
     # Slice bounds come from a sample, so the rows and their offsets must be read from one copy.
     local = materialize(local, "slices")
 
-    offsets = _slice_offsets(local.where("_is_last"), group, by)
+    offsets = materialize(_slice_offsets(local.where("_is_last"), group, by), "offsets")
     continues_tie = F.col(by) == F.col("_previous_value")
     return local.join(offsets, ["_slice", *group]).withColumns(
         {

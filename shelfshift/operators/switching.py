@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.operators.joins import lookup, with_group_totals
-from shelfshift.operators.pairing import pairs_nearby
+from shelfshift.operators.pairing import MEMBERS, pairs_nearby, scattered
+from shelfshift.scratch import materialize
 
 PAIR = ("from_item_id", "item_id")
 
@@ -62,19 +63,23 @@ def shared_baskets(baskets: DataFrame, scope: Sequence[str]) -> DataFrame:
     return _by_pair(baskets, scope, [SAME_BASKET], *_SHARED)
 
 
-def customer_concentration(baskets: DataFrame, items: DataFrame, scope: Sequence[str]) -> DataFrame:
+def customer_concentration(baskets: DataFrame, items: DataFrame, scope: Sequence[str], *kept: str) -> DataFrame:
     """Each customer's normalised Theil index over the scope's ``items``, to which ``baskets`` is limited.
 
     ``comp_index`` runs from 1 for a customer who buys everything evenly to -1 for one who buys a
-    single item. Both are null in a scope of one item.
+    single item. Both are null in a scope of one item. The columns ``kept`` of a customer's rows are listed as
+    their ``MEMBERS``.
     """
-    spend = baskets.groupBy(*scope, "user_id", "item_id").agg(F.sum("amount").alias("x"))
+    of_item = [F.collect_list(F.struct(*kept)).alias(MEMBERS)] if kept else []
+    of_customer = [F.flatten(F.collect_list(MEMBERS)).alias(MEMBERS)] if kept else []
+    spend = baskets.groupBy(*scope, "user_id", "item_id").agg(F.sum("amount").alias("x"), *of_item)
     # With shares w = x / X, the entropy -sum(w ln w) is ln X - sum(x ln x) / X: no second pass for X.
     customers = spend.groupBy(*scope, "user_id").agg(
         F.count("*").alias("items_bought"),
         F.expr("if(count(*) = 1, 0D, ln(sum(x)) - sum(x * ln(x)) / sum(x)) AS entropy"),
+        *of_customer,
     )
-    sizes = items.groupBy(*scope).agg(F.count("*").alias("scope_items"))
+    sizes = materialize(items.groupBy(*scope).agg(F.count("*").alias("scope_items")), "scope-sizes")
     return (
         lookup(customers, sizes, scope)
         .withColumn("t", F.expr("if(scope_items > 1, greatest(1 - entropy / ln(scope_items), 0D), null)"))
@@ -85,15 +90,24 @@ def customer_concentration(baskets: DataFrame, items: DataFrame, scope: Sequence
             "scope_items",
             "t AS theil",
             "(1 - 2 * t) / (2 * t * t - 2 * t + 1) AS comp_index",
+            *([MEMBERS] if kept else []),
         )
     )
 
 
+def with_concentration(baskets: DataFrame, items: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The baskets' rows with their buyer's ``comp_index``, ``gathered`` by customer."""
+    customers = customer_concentration(baskets, items, scope, *baskets.drop("user_id", *scope).columns)
+    members = F.transform(MEMBERS, lambda row: row.withField("comp_index", F.col("comp_index")))
+    return customers.select("user_id", *scope, members.alias(MEMBERS))
+
+
 def with_lift(pairs: DataFrame, baskets: DataFrame, orders: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add to ``shared_baskets`` the ``lift`` over chance, and ``ci``, which falls from 0 to -1 with it."""
-    counts = baskets.groupBy(*scope, "item_id").agg(F.count("*").alias("item_baskets"))
-    from_counts = counts.toDF(*scope, "from_item_id", "from_baskets")
-    counted = lookup(pairs, lookup(counts, orders, scope), [*scope, "item_id"])
+    counts = scattered(baskets).groupBy(*scope, "item_id").agg(F.count("*").alias("item_baskets"))
+    counts = materialize(lookup(counts, orders, scope), "basket-counts")
+    from_counts = counts.selectExpr(*scope, "item_id AS from_item_id", "item_baskets AS from_baskets")
+    counted = lookup(pairs, counts, [*scope, "item_id"])
     return (
         lookup(counted, from_counts, [*scope, "from_item_id"])
         .withColumn("lift", F.expr("1D * pair_baskets * order_count / (1D * from_baskets * item_baskets)"))
@@ -104,11 +118,15 @@ def with_lift(pairs: DataFrame, baskets: DataFrame, orders: DataFrame, scope: Se
 def adjusted_spend(baskets: DataFrame, orders: DataFrame, scope: Sequence[str]) -> DataFrame:
     """``switched_spend`` with both corrections applied, from a single pass over the pairs."""
     pairs = _by_pair(baskets, scope, [SAME_BASKET, NEXT_BASKET], *_SWITCHED, *_SHARED)
+    # The joins would add these null filters to one part only, and the parts could then not share a shuffle.
+    pairs = pairs.where(" AND ".join(f"{key} IS NOT NULL" for key in (*scope, *PAIR))).where("transitions > 0")
+    # Most pairs never share a basket, and so have no lift to look up.
+    lifted = with_lift(pairs.where("pair_baskets > 0"), baskets, orders, scope).select(*pairs.columns, "ci")
     return (
-        with_lift(pairs.where("transitions > 0"), baskets, orders, scope)
+        lifted.unionByName(pairs.where("pair_baskets = 0").withColumn("ci", F.lit(0.0)))
         .withColumn("spendswitch_ca", F.expr("spendswitch * (1 + cr)"))
         .withColumn("spendswitch_ad", F.expr("spendswitch_ca * (1 + ci)"))
-        .drop("pair_baskets", "from_baskets", "item_baskets", "order_count", "lift")
+        .drop("pair_baskets")
     )
 
 

@@ -14,7 +14,8 @@ from shelfshift.concurrency import run_together
 from shelfshift.config import ITEM_TYPES, RUN_DATE, Categories, Run, ScopeKind, SwitchingOptions
 from shelfshift.functions.dates import week_number
 from shelfshift.operators import baskets, catalog, substitutes, switching
-from shelfshift.operators.joins import lookup
+from shelfshift.operators.joins import ROWS_PER_GROUP, lookup, split_by_size
+from shelfshift.operators.pairing import gathered
 from shelfshift.operators.switching import PAIR
 from shelfshift.plans.catalog import scope_skus, scopes
 from shelfshift.plans.log_switching import LogSwitching
@@ -46,35 +47,75 @@ class OrderSwitching:
 
     @cached_property
     def _sales(self) -> DataFrame:
-        """Just the columns of the ``lines`` that later steps need, so that the orders are read only once."""
-        columns = [*self.scope, SKU, "user_id", "parent_sale_ord_id", "sale_day", "sale_qtty", "before_prefr_amount"]
+        """Just the columns of the period's orders that later steps need, so that those are read only once."""
+        columns = [CATEGORY, SKU, "user_id", "parent_sale_ord_id", "sale_day", "sale_qtty", "before_prefr_amount"]
         columns += baskets.BASKET_KEYS[self.options.basket]
         if self.options.full_price_only:
             columns.append("after_prefr_amount")
-        return materialize(self.lines().select(*dict.fromkeys(columns)), "sales")
+        placed = baskets.placed_in(self.inputs.extract("orders"), self.inputs.period)
+        # Similar rows compress better side by side, in this table and in every shuffle of it.
+        in_order = placed.select(*dict.fromkeys(columns)).sortWithinPartitions(CATEGORY, SKU, "sale_day")
+        return materialize(in_order, "sales", compact=True)
+
+    @cached_property
+    def _sold_skus(self) -> DataFrame:
+        """The scopes' SKUs that have sales, with their quantity."""
+        quantities = baskets.sku_quantities(self._sales, [CATEGORY])
+        return materialize(quantities.join(scope_skus(self.inputs, self.kind), [CATEGORY, SKU]), "sold-skus")
 
     @cached_property
     def sku_items(self) -> DataFrame:
         """The best-selling SKUs of each scope, and the ``item_id`` that each stands for."""
         if self.options.head_share < 1:
-            skus = baskets.head_skus(self._sales, self.scope, self.options.head_share).select(*self.scope, SKU)
+            skus = baskets.head_skus(self._sold_skus, self.scope, self.options.head_share).select(*self.scope, SKU)
         else:
-            skus = self._sales.select(*self.scope, SKU).distinct()
+            skus = self._sold_skus.select(*self.scope, SKU).distinct()
         if self.kind.item_type == "sku":
             return materialize(skus.withColumn("item_id", F.col(SKU)), "sku-items")
         brands = catalog.first_brand(self.inputs.extract("attributes"), self.inputs.extract("brands"))
         return materialize(skus.join(brands, [CATEGORY, SKU]), "sku-items")
 
+    @cached_property
+    def _scope_items(self) -> DataFrame:
+        """All ``_sold_skus``, with the ``item_id`` of those that stand for one."""
+        named = self._sold_skus.join(self.sku_items, [*self.scope, SKU], "left")
+        return materialize(named.select(*self.scope, SKU, "item_id"), "scope-items")
+
+    @cached_property
+    def _steady_items(self) -> DataFrame:
+        thresholds = self.options.min_sales, self.options.min_weeks
+        sold = baskets.lines_of(self._sales, self._scope_items.where("item_id IS NOT NULL"))
+        return materialize(baskets.steady_items(sold, self.scope, self.inputs.period, *thresholds), "steady-items")
+
     @cached_property
     def basket_lines(self) -> DataFrame:
-        """The regular customers' lines with basket numbers. Orders are counted before any line is left out."""
+        """The regular customers' lines with basket numbers. Orders are counted before any line is left out.
+
+        A line learns all about its SKU in a single join, including whether its item ``is_steady``.
+        """
+        scope, orders = self.scope, (self.options.min_orders, self.options.max_orders)
+        steady = self._steady_items.selectExpr(*scope, "item_id", "true AS is_steady")
+        skus = materialize(lookup(self._scope_items, steady, [*scope, "item_id"], "left"), "flagged-skus")
+        ordinary, heavy = split_by_size(baskets.of_known_users(self._sales), ["user_id"], ROWS_PER_GROUP)
+        # A line without an item only counts towards its customer's orders, so its figures need not travel.
+        figures = ("sale_day", "sale_qtty", "before_prefr_amount")
+        lines = baskets.lines_of(ordinary, skus)
+        lines = lines.withColumns({name: F.when(F.isnotnull("item_id"), F.col(name)) for name in figures})
+        numbered = self._numbered(baskets.regular_lines(lines, scope, *orders), together=True)
+        if heavy is not None:
+            lines = baskets.lines_of(heavy, skus)
+            customers = baskets.regular_customers(lines, scope, *orders)
+            regular = lookup(lines, customers, customers.columns, "left_semi")
+            numbered = numbered.unionByName(self._numbered(regular, together=False))
+        return materialize(numbered, "basket-lines", compact=True)
+
+    def _numbered(self, regular: DataFrame, *, together: bool) -> DataFrame:
         options, keys = self.options, baskets.BASKET_KEYS[self.options.basket]
-        customers = baskets.regular_customers(self._sales, self.scope, options.min_orders, options.max_orders)
-        bought = baskets.lines_of(baskets.purchases(self._sales), self.sku_items.select(CATEGORY, SKU, "item_id"))
+        bought = baskets.purchases(regular).where("item_id IS NOT NULL")
         if options.full_price_only:
             bought = baskets.at_full_price(bought, options.full_price_share)
-        kept = baskets.basket_lines(lookup(bought, customers, customers.columns, "left_semi"), self.scope, keys)
-        return materialize(baskets.number_baskets(kept, self.scope, keys), "basket-lines")
+        kept = baskets.basket_lines(bought, self.scope, keys, "is_steady")
+        return baskets.number_baskets(kept, self.scope, keys, together=together)
 
     def all_baskets(self, *of_basket: str) -> DataFrame:
         return baskets.basket_items(self.basket_lines, self.scope, *of_basket)
@@ -82,33 +123,46 @@ class OrderSwitching:
     def order_counts(self) -> DataFrame:
         return baskets.order_counts(self.basket_lines, self.scope)
 
+    @cached_property
+    def _never_switched_to(self) -> DataFrame:
+        """The steady items that are found in first baskets only."""
+        switched_to = baskets.items_switched_to(self.basket_lines.where("is_steady"), self.scope)
+        others = self._steady_items.join(switched_to, switched_to.columns, "left_anti")
+        return materialize(others.select(*switched_to.columns), "never-switched-to")
+
+    def _switched_to(self, rows: DataFrame) -> DataFrame:
+        """The exceptions are few, so leaving them out seldom takes the shuffle that picking the others would."""
+        return lookup(rows, self._never_switched_to, [*self.scope, "item_id"], "left_anti")
+
     @cached_property
     def items(self) -> DataFrame:
         """The items that sell steadily enough, over all buyers, to get probabilities."""
-        thresholds = self.options.min_sales, self.options.min_weeks
-        sold = baskets.lines_of(baskets.daily_sales(self._sales), self.sku_items)
-        steady = baskets.steady_items(sold, self.scope, self.inputs.period, *thresholds)
-        switched_to = baskets.items_switched_to(self.basket_lines, self.scope)
-        return materialize(steady.join(switched_to, switched_to.columns, "left_semi"), "items")
+        return self._switched_to(self._steady_items)
 
     def _steady_basket_lines(self) -> DataFrame:
-        return lookup(self.basket_lines, self.items, [*self.scope, "item_id"], "left_semi")
+        return self._switched_to(self.basket_lines.where("is_steady"))
 
     def concentration(self) -> DataFrame:
         return switching.customer_concentration(self._steady_basket_lines(), self.items, self.scope)
 
     @cached_property
     def item_baskets(self) -> DataFrame:
-        """The baskets' rows of those items, with ``comp_index``. Numbers and totals are of whole baskets."""
+        """The baskets' rows of those items, with ``comp_index``. Numbers and totals are of whole baskets.
+
+        The rows are ``gathered`` by customer, who has at most one for each basket and item.
+        """
+        customer = ["user_id", *self.scope]
+        rows = baskets.basket_items(self._steady_basket_lines().repartition(*customer), self.scope).drop("sale_qtty")
         if self.options.adjust_for_variety:
-            lines = lookup(self._steady_basket_lines(), self.concentration(), ["user_id", *self.scope])
+            customers = switching.with_concentration(rows, self.items, self.scope)
         else:
-            lines = self._steady_basket_lines().withColumn("comp_index", F.lit(0.0))
-        return materialize(baskets.basket_items(lines, self.scope, "comp_index").drop("sale_qtty"), "baskets")
+            customers = gathered(rows.withColumn("comp_index", F.lit(0.0)), customer)
+        return materialize(customers, "baskets", compact=True)
 
     @cached_property
     def adjusted(self) -> DataFrame:
-        return materialize(switching.adjusted_spend(self.item_baskets, self.order_counts(), self.scope), "pairs")
+        pairs = switching.adjusted_spend(self.item_baskets, self.order_counts(), self.scope)
+        return materialize(pairs.sortWithinPartitions(*self.scope, *PAIR), "pairs", compact=True)
 
     def probabilities(self) -> DataFrame:
         return switching.switching_probabilities(self.adjusted, self.scope)

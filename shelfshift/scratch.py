@@ -63,18 +63,19 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
     return scratch_folder(spark, "output") if out_dir is None else Location(spark, str(out_dir))
 
 
-def materialize(rows: DataFrame, label: str, *, free_shuffles: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *, free_shuffles: bool = False, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once for several readers, and cut their lineage.
 
     Unlike cached blocks, a written table survives the loss of executors. It also lets each reader
     scan only its own columns, and gives the planner a true size to choose joins by. With
     ``free_shuffles``, Spark releases the step's shuffle files at once and not at some later garbage collection.
+    ``compact`` compresses harder, which about halves a large table of ids and amounts.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label).path
     with _enabled(spark, _SHUFFLE_CLEANUP) if free_shuffles else nullcontext():
         # Dictionaries cost a quarter of the write time, and seldom pay off for the ids that these tables hold.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd" if compact else None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

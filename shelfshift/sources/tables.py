@@ -31,6 +31,8 @@ class DatedTable:
         columns: The columns stored in the files, in DDL form.
         by: Text columns that partition each date further; the first one holds the category.
         file_order: Write each partition, whose size the caller must bound, as one file in this order.
+        rebalanced: Bring each partition's rows together first. That saves no files if they come together
+            already, or if the partitions are few.
     """
 
     location: Location
@@ -39,6 +41,7 @@ class DatedTable:
     format: FileFormat = PARQUET
     date_column: str = "dt"
     file_order: str | None = None
+    rebalanced: bool = True
 
     @cached_property
     def _fields(self) -> StructType:
@@ -135,15 +138,19 @@ class DatedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in stored form, spread so that a small partition gets one file and a hot one many."""
         partitions = [self.date_column, *self.by]
-        keys = [self.date_column, *(folder_key(F.col(name)).alias(name) for name in self.by)]
+        keys = [F.col(self.date_column), *(folder_key(F.col(name)).alias(name) for name in self.by)]
         stored = [*self.format.encode(self._fields), *keys]
-        if not self.by:
+        if not self.by or not self.rebalanced:
             return rows.select(*stored)
         if self.file_order:
             by_file = rows.select(*stored, self.file_order).repartition(*partitions)
             return by_file.sortWithinPartitions(*partitions, self.file_order).drop(self.file_order)
         # Hot partitions are split by their shuffled size, so the rows need not be computed twice to sample them.
-        return rows.select(*stored).hint("rebalance", *partitions)
+        # Fields are encoded afterwards, since numbers are smaller than their text.
+        folders = {f"_folder_{name}": name for name in partitions}
+        spread = rows.select(*self._fields.names, *(key.alias(name) for key, name in zip(keys, folders)))
+        spread = spread.hint("rebalance", *folders)
+        return spread.select(*self.format.encode(self._fields), *folders).withColumnsRenamed(folders)
 
     def _partitions(self, day: date, categories: Sequence[str] | None) -> list[Location]:
         """The date's innermost folders that belong to the categories."""
