@@ -33,7 +33,7 @@ FMCG_COVER = "_".join(FMCG_CATEGORIES)
 CUSTOMER = ("user_id", "cover")
 
 # Rows that agree in these columns are versions of one order line.
-ORDER_LINE_KEY = ("sale_ord_id", SKU, "user_id", "parent_sale_ord_id", "sale_day")
+ORDER_LINE_KEY = ("user_id", SKU, "sale_ord_id", "parent_sale_ord_id", "sale_day")
 
 _TEXT_FIELDS = ("user_id", *CATEGORY_LEVELS)
 

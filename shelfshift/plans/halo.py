@@ -24,7 +24,7 @@ from shelfshift.config import REPORT_DATE, HaloOptions, Period, Run, ScopeKind,
 from shelfshift.functions.numbers import money
 from shelfshift.functions.text import repair_nul
 from shelfshift.operators import catalog, customers, halo, switching
-from shelfshift.operators.joins import lookup
+from shelfshift.operators.joins import ROWS_PER_GROUP, lookup, split_by_size
 from shelfshift.plans.order_switching import OWN_SUBCLASSES, OrderSwitching, stored_self_switching
 from shelfshift.plans.scope_results import folder_of_kind
 from shelfshift.scratch import materialize, output_folder
@@ -49,7 +49,7 @@ _REPORT_FIELDS = """
 def order_export(out: Location, options: HaloOptions) -> DatedTable:
     """The text export of a year's orders. Settings that change its content are part of its path."""
     location = out / "halo_orders" / f"skus-{options.sku_date}-days-{options.lookback_days}"
-    return DatedTable(location, _EXPORT_FIELDS, by=("cover",), format=TabSeparated(repair=True))
+    return DatedTable(location, _EXPORT_FIELDS, by=("cover",), format=TabSeparated(repair=True), rebalanced=False)
 
 
 def loyal_halo_table(out: Location) -> DatedTable:
@@ -122,7 +122,12 @@ class LoyalHalo:
 
     @cached_property
     def spend(self) -> DataFrame:
-        return materialize(customers.sku_spend(self.orders()), "spend")
+        """An ordinary customer's lines are shuffled once and stay together, which also shrinks the later sums."""
+        ordinary, heavy = split_by_size(self.lines(), ["user_id"], ROWS_PER_GROUP)
+        spend = customers.sku_spend(customers.without_restatements(ordinary.repartition("user_id")))
+        if heavy is not None:
+            spend = spend.unionByName(customers.sku_spend(customers.without_restatements(heavy)))
+        return materialize(spend, "spend", compact=True)
 
     def ranking(self) -> DataFrame:
         return customers.spend_ranking(customers.total_spend(self.spend), self.options.primary_share)
@@ -153,7 +158,7 @@ class LoyalHalo:
     @cached_property
     def classed_spend(self) -> DataFrame:
         classes = customers.primary_classes(self.category_spend(), self.options.focus_share)
-        return materialize(halo.classed_spend(self._in_categories(self.spend), classes), "classed-spend")
+        return materialize(halo.classed_spend(self._in_categories(self.spend), classes), "classed-spend", compact=True)
 
     @cached_property
     def class_sales(self) -> DataFrame:
