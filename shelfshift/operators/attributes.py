@@ -9,6 +9,7 @@ from shelfshift.codes import BRAND, CATEGORY, MARKETPLACE_SITE, MISSING, OTHER,
 from shelfshift.functions.text import clean_attribute_value
 from shelfshift.operators.joins import lookup, with_group_totals
 from shelfshift.operators.ranking import rank_within
+from shelfshift.scratch import materialize
 
 PRODUCT = (CATEGORY, "sku_id")
 ATTRIBUTE = (CATEGORY, "attr_name")
@@ -24,7 +25,8 @@ def harmonise_brands(attributes: DataFrame, brand_map: DataFrame) -> DataFrame:
     is_rival_brand = (F.col("web_id") == RIVAL_SITE) & (F.col("attr_name") == BRAND)
     mapped = lookup(rows.where(is_rival_brand), spellings.distinct(), [CATEGORY, "attr_value"], "left")
     renamed = mapped.withColumn("attr_value", F.coalesce("brand_name", "attr_value")).drop("brand_name")
-    return rows.where(~is_rival_brand).unionByName(renamed).distinct()
+    # With each product's rows together, ``product_attributes`` needs no shuffle of its own.
+    return rows.where(~is_rival_brand).unionByName(renamed).repartition(*PRODUCT).distinct()
 
 
 def product_attributes(rows: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def mapped_attribute_names(products: DataFrame) -> DataFrame:
 
 def well_described(products: DataFrame) -> DataFrame:
     """Products that have more than half of their category's attributes, with the ``names`` of all."""
-    named = lookup(products, mapped_attribute_names(products), [CATEGORY])
+    named = lookup(products, materialize(mapped_attribute_names(products), "names"), [CATEGORY])
     return named.where("2 * size(attributes) > size(names)")
 
 
@@ -84,7 +86,7 @@ def impute(matrix: DataFrame, profile: DataFrame, max_null_fraction: float = 0.2
         .when(F.col("null_fraction") < max_null_fraction, F.col("mode_value"))
         .otherwise(OTHER)
     )
-    fillers = profile.select(*ATTRIBUTE, filler.alias("filler"))
+    fillers = materialize(profile.select(*ATTRIBUTE, filler.alias("filler")), "fillers")
     filled = {
         "attr_value": clean_attribute_value(F.coalesce("attr_value", "filler")),
         "was_missing": F.isnull("attr_value"),

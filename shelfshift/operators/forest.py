@@ -43,7 +43,8 @@ _PRIOR_PRODUCTS = 2
 # does not depend on the order in which tasks finish.
 _LABEL_STEP = 2.0**-10
 
-_ROWS_PER_TASK = 50_000
+# Every task shuffles a histogram for each node of each tree, however few its rows are.
+_ROWS_PER_TASK = 500_000
 
 _LEAF_SIZES = (1, 4)
 
@@ -120,33 +121,50 @@ def build_examples(cells: DataFrame, labels: DataFrame, options: ModelOptions) -
     """
     products = materialize(_split_products(cells, labels, options), "products")
     means = products.where("label IS NOT NULL").groupBy(CATEGORY).agg(F.avg("target").alias("mean"))
-    rows = cells.drop("web_id").join(lookup(products, means, [CATEGORY]), list(PRODUCT))
-    by_product = _with_effects(rows).groupBy(*PRODUCT, "web_id", "label", "split", "mean", "price_z")
+    means = materialize(means, "means")
+    rows = lookup(products, means, [CATEGORY]).join(_effects(cells, products, means, options), list(PRODUCT), "left")
+    by_product = rows.fillna(0.0, ["effect", "fit_effect"]).groupBy(
+        *PRODUCT, "web_id", "label", "split", "mean", "price_z"
+    )
     examples = by_product.agg(_features("effect").alias("features"), _features("fit_effect").alias("fit_features"))
-    return materialize(examples.drop("mean", "price_z"), "examples")
+    return materialize(examples.drop("mean", "price_z"), "examples", compact=True)
+
 
+def _effects(cells: DataFrame, products: DataFrame, means: DataFrame, options: ModelOptions) -> DataFrame:
+    """Each cell's ``effect`` over all training products, and its ``fit_effect`` over the other folds.
 
-def _with_effects(rows: DataFrame) -> DataFrame:
-    """Add each value's ``effect`` over all training products, and its ``fit_effect`` over the other folds."""
+    A value that no training product has is without effect, and its cells are left out.
+    """
     value = [*ATTRIBUTE, "attr_value"]
-    statistics = rows.where("target IS NOT NULL").groupBy(*value).agg(
+    targets = products.where("target IS NOT NULL").select(*PRODUCT, "target", "fold")
+    statistics = cells.where(F.col("web_id") == SELF_SITE).join(targets, list(PRODUCT)).groupBy(*value).agg(
         F.sum("target").alias("total"),
         F.count("target").alias("seen"),
         F.array(*(F.expr(f"sum(if(fold = {fold}, target, 0))") for fold in range(_FOLDS))).alias("fold_total"),
         F.array(*(F.expr(f"count_if(fold = {fold})") for fold in range(_FOLDS))).alias("fold_seen"),
     )
+    statistics = materialize(lookup(statistics, means, [CATEGORY]), "value-statistics")
 
     def effect(total: str, seen: str) -> Column:
-        return F.expr(f"coalesce(({total} - ({seen}) * mean) / ({seen} + {_PRIOR_PRODUCTS}), 0)")
+        return _on_grid(F.expr(f"({total} - ({seen}) * mean) / ({seen} + {_PRIOR_PRODUCTS})"))
 
-    return lookup(rows, statistics, value, "left").withColumns(
-        {
-            "effect": _on_grid(effect("total", "seen")),
-            "fit_effect": _on_grid(effect("total - fold_total[fold]", "seen - fold_seen[fold]")),
-        }
+    fold = _fold(options)
+    return lookup(cells, statistics, value).select(
+        *PRODUCT,
+        "attr_name",
+        effect("total", "seen").alias("effect"),
+        effect(f"total - fold_total[{fold}]", f"seen - fold_seen[{fold}]").alias("fit_effect"),
     )
 
 
+def _draw(options: ModelOptions) -> str:
+    return f"pmod(xxhash64({options.seed}, sku_id), 1000000)"
+
+
+def _fold(options: ModelOptions) -> str:
+    return f"int({_draw(options)} % {_FOLDS})"
+
+
 def _on_grid(value: Column) -> Column:
     return F.rint(value / _LABEL_STEP) * _LABEL_STEP
 
@@ -154,7 +172,7 @@ def _on_grid(value: Column) -> Column:
 def _split_products(cells: DataFrame, labels: DataFrame, options: ModelOptions) -> DataFrame:
     own_labels = labels.select(*PRODUCT, "label", F.lit(SELF_SITE).alias("web_id"))
     products = price_scores(cells).join(own_labels, [*PRODUCT, "web_id"], "left")
-    draw = f"pmod(xxhash64({options.seed}, sku_id), 1000000)"
+    draw = _draw(options)
     split = f"CASE WHEN label IS NOT NULL THEN if({draw} < {options.train_share} * 1000000, 'train', 'test') END"
     return products.selectExpr(
         *PRODUCT,
@@ -162,7 +180,7 @@ def _split_products(cells: DataFrame, labels: DataFrame, options: ModelOptions)
         "label",
         "round(coalesce(price_z, 0), 6) AS price_z",
         f"{split} AS split",
-        f"int({draw} % {_FOLDS}) AS fold",
+        f"{_fold(options)} AS fold",
     ).withColumn("target", F.when(F.col("split") == "train", _on_grid(F.col("label"))))
 
 

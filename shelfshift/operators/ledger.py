@@ -51,8 +51,8 @@ def trimmed_rates(rates: DataFrame, tiers: Tiers = TRIM_TIERS) -> DataFrame:
     total. Whole parts add up exactly and are kept apart from the rest, so that a huge outlier leaves no
     rounding error behind.
     """
-    rates = rates.selectExpr("*", "rint(rate) AS whole", "rate - rint(rate) AS rest")
-    totals = rates.groupBy(CATEGORY, SKU).agg(
+    parts = ("rint(rate) AS whole", "rate - rint(rate) AS rest")
+    totals = rates.selectExpr("*", *parts).groupBy(CATEGORY, SKU).agg(
         F.count("*").alias("usable_rows"), F.sum("whole").alias("all_whole"), F.sum("rest").alias("all_rest")
     )
     totals = totals.withColumn("trim", _tier("usable_rows", tiers))
@@ -60,11 +60,12 @@ def trimmed_rates(rates: DataFrame, tiers: Tiers = TRIM_TIERS) -> DataFrame:
     from_end = Window.partitionBy(SKU, "is_low").orderBy(F.expr("if(is_low, rate, -rate)"))
     deepest = max(max(low, high) for _, low, high in tiers)
     extremes = (
-        rates.selectExpr(SKU, "rate", "whole", "rest", "explode(array(true, false)) AS is_low")
+        rates.selectExpr(SKU, "rate", "explode(array(true, false)) AS is_low")
         .withColumn("depth", F.row_number().over(from_end))
         .where(F.col("depth") <= max(deepest, 1))
     )
-    flagged = totals.join(extremes, SKU).withColumn("dropped", F.expr("int(depth <= if(is_low, trim.low, trim.high))"))
+    dropped = "int(depth <= if(is_low, trim.low, trim.high)) AS dropped"
+    flagged = totals.join(extremes, SKU).selectExpr("*", *parts, dropped)
     kept = "(max(all_whole) - sum(dropped * whole)) + (max(all_rest) - sum(dropped * rest))"
     return flagged.groupBy(CATEGORY, SKU, "usable_rows").agg(
         F.expr("max(all_whole + all_rest) / usable_rows AS plain_rate"),

@@ -11,15 +11,9 @@ from shelfshift.operators.attributes import PRODUCT
 from shelfshift.operators.joins import lookup
 
 # Lines of a product that agree in these columns are copies of each other.
-_SALE = (
-    "sale_ord_id",
-    "parent_sale_ord_id",
-    "user_id",
-    "sale_ord_tm",
-    "sale_qtty",
-    "before_prefr_amount",
-    "after_prefr_amount",
-)
+_SALE = ("sale_ord_id", "sale_qtty", "before_prefr_amount")
+# Copies agree in these too. They only tell the versions of one order line apart, so a 64-bit digest stands for them.
+_SALE_DETAILS = ("parent_sale_ord_id", "user_id", "sale_ord_tm", "after_prefr_amount")
 
 
 def selling_prices(orders: DataFrame, min_lines: int = 3) -> DataFrame:
@@ -28,7 +22,8 @@ def selling_prices(orders: DataFrame, min_lines: int = 3) -> DataFrame:
     Copies of a line count towards ``min_lines`` but not towards the price. For lines without a time, it
     is the other way round.
     """
-    by_sale = orders.withColumnRenamed(SKU, "sku_id").groupBy(*_SALE, *PRODUCT)
+    details = F.xxhash64(*(part for name in _SALE_DETAILS for part in (F.isnull(name), name))).alias("details")
+    by_sale = orders.withColumnRenamed(SKU, "sku_id").groupBy(details, *_SALE, *PRODUCT)
     sales = by_sale.agg(F.count("sale_ord_tm").alias("timed_copies"))
     totals = sales.groupBy(*PRODUCT).agg(
         F.sum("timed_copies").alias("lines"),

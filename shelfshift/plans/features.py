@@ -30,7 +30,7 @@ def _harmonised(inputs: CategoryInputs) -> DataFrame:
 
 
 def _described(inputs: CategoryInputs) -> DataFrame:
-    products = materialize(attributes.product_attributes(_harmonised(inputs)), "products")
+    products = materialize(attributes.product_attributes(_harmonised(inputs)), "products", compact=True)
     return attributes.well_described(products)
 
 
@@ -50,7 +50,7 @@ def priced_cells(inputs: CategoryInputs) -> DataFrame:
     """One row per priced product and attribute, with its filled and cleaned value and ``mean_price``."""
     described = _described(inputs)
     matrix = attributes.attribute_matrix(described.join(_prices(inputs), list(PRODUCT)), "mean_price")
-    return materialize(attributes.impute(matrix, _profile(described)).drop("was_missing"), "priced-cells")
+    return materialize(attributes.impute(matrix, _profile(described)).drop("was_missing"), "priced-cells", compact=True)
 
 
 def harmonised_attributes(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
