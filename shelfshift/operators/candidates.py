@@ -44,7 +44,7 @@ MARGIN_COLUMNS = ("profit_rate", "average_net_margin", "total_net_margin")
 def eligible(listed: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The last listing of each SKU in a category, if it is the rival's or on sale at the retailer."""
     listings = listed.select(CATEGORY, F.col("sku_id").alias(SKU), "web_id", "sku_name", "row_seq")
-    latest = keep_last(listings, [SKU, CATEGORY], ["row_seq"])
+    latest = keep_last(listings, CANDIDATE, ["row_seq"])
     on_sale = snapshot.where(F.col("sku_status_cd") == ON_SALE).select(*CANDIDATE).distinct()
     flagged = latest.join(on_sale.withColumn("on_sale", F.lit(True)), CANDIDATE, "left")
     return flagged.where(F.col("on_sale") | (F.col("web_id") == RIVAL_SITE)).drop("row_seq", "on_sale")
@@ -77,7 +77,7 @@ def with_known_sales(candidates: DataFrame, estimates: DataFrame, orders: DataFr
 
 def latest_attributes(attributes: DataFrame) -> DataFrame:
     """Per category and SKU, the map ``attributes`` of each attribute's last value, even a null one."""
-    named = attributes.where("attr_name IS NOT NULL").withColumnRenamed("sku_id", SKU)
+    named = attributes.where("attr_name IS NOT NULL").withColumnRenamed("sku_id", SKU).repartition(*CANDIDATE)
     values = named.groupBy(SKU, CATEGORY, "attr_name").agg(F.expr("max_by(attr_value, row_seq) AS value"))
     entries = F.expr("map_from_entries(collect_list((attr_name, value))) AS attributes")
     return values.groupBy(SKU, CATEGORY).agg(entries)
@@ -87,7 +87,7 @@ def with_attributes(candidates: DataFrame, attributes: DataFrame) -> DataFrame:
     """Add the map of all ``attributes``, and the common ones as the ``ATTRIBUTE_COLUMNS``."""
     columns = {name: F.try_element_at("attributes", F.lit(key)) for name, key in COMMON_ATTRIBUTES.items()}
     columns["net_weight"] = plain_number(F.try_element_at("attributes", F.lit(NET_WEIGHT)))
-    return candidates.join(latest_attributes(attributes), [SKU, CATEGORY], "left").withColumns(columns)
+    return candidates.join(latest_attributes(attributes), CANDIDATE, "left").withColumns(columns)
 
 
 def with_switching(candidates: DataFrame, self_switching: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ def with_rates(candidates: DataFrame, rates: DataFrame, scope: Sequence[str] = (
     """Add the ``profit_rate`` and ``rate_source`` of ``rates``, or else the mean of the site within the scope."""
     rated = candidates.join(rates.select(*CANDIDATE, "profit_rate", "rate_source"), CANDIDATE, "left")
     rated = materialize(rated, "rated")
-    filled = lookup(rated, site_mean_rates(rated, scope), [*scope, "web_id"], "left").withColumns(
+    means = materialize(site_mean_rates(rated, scope), "site-means")
+    filled = lookup(rated, means, [*scope, "web_id"], "left").withColumns(
         {
             "rate_source": F.expr("coalesce(rate_source, nvl2(mean_profit_rate, 'site_mean', 'none'))"),
             "profit_rate": F.coalesce("profit_rate", "mean_profit_rate"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfshift.codes import CATEGORY, SKU
 from shelfshift.functions.text import flat_field
 from shelfshift.operators.joins import lookup
+from shelfshift.scratch import materialize
 from shelfshift.sources.formats import LINES
 from shelfshift.sources.tables import DatedTable
 from shelfshift.storage import Location
@@ -28,7 +29,7 @@ def wide_text(
     """The lines of each scope's report, with the ``attributes`` map spread over its category's ``names``."""
     fixed = [name for name in skus.columns if name != "attributes"]
     sizes = skus.groupBy(*scope).agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
-    layouts = sizes.join(attribute_names, CATEGORY, "left")
+    layouts = materialize(sizes.join(attribute_names, CATEGORY, "left"), "layouts")
 
     titles = F.transform("names", lambda name: flat_field(F.concat(F.lit(ATTRIBUTE_PREFIX), name)))
     headers = layouts.select(
