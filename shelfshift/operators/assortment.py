@@ -27,7 +27,8 @@ def without_false_zeros(candidates: DataFrame) -> DataFrame:
         "total_net_sales": F.expr("if(total_net_sales <= 0 AND order_net_sales > 0, order_net_sales, total_net_sales)"),
         "final_switching": F.expr(f"if({is_known}, final_switching, usual_switching)"),
     }
-    return with_group_totals(candidates, [CATEGORY], usual).withColumns(figures).drop("usual_switching")
+    with_usual = with_group_totals(candidates, [CATEGORY], usual, few_groups=True)
+    return with_usual.withColumns(figures).drop("usual_switching")
 
 
 def with_utility(candidates: DataFrame, sales_weight: float) -> DataFrame:
@@ -40,7 +41,7 @@ def with_utility(candidates: DataFrame, sales_weight: float) -> DataFrame:
     usual_rate = F.expr(f"coalesce(try_divide(sum(profit_rate * {weight}), sum({weight})), 0) AS usual_rate")
     margin = "(total_loss * rate + (total_net_sales - direct_loss) * (rate - usual_rate)) / 100"
     return (
-        with_group_totals(with_delisting_loss(candidates), [CATEGORY], usual_rate)
+        with_group_totals(with_delisting_loss(candidates), [CATEGORY], usual_rate, few_groups=True)
         .withColumn("rate", F.coalesce("profit_rate", "usual_rate"))
         .selectExpr("*", "total_loss AS incremental_sales", f"{margin} AS incremental_margin")
         .withColumn("utility", F.col("incremental_margin") + sales_weight * F.col("incremental_sales"))
@@ -64,7 +65,7 @@ def choose_assortment(
             "is_rival": F.col("web_id").eqNullSafe(RIVAL_SITE),
         }
     )
-    valued = materialize(valued, "valued")
+    valued = materialize(valued, "valued", compact=True)
     known = valued.where("total_net_sales IS NOT NULL")
     dropped = materialize(_drops(known.where("NOT is_rival"), options.max_dropped_sales), "dropped")
     added = _additions(known.where("is_rival"), dropped, options.refill)

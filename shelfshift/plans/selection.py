@@ -105,7 +105,8 @@ def build_selection_input(
     table = candidates.with_switching(table, stored_self_switching(inputs, out, kind))
     table = candidates.with_attributes(table, inputs.extract("attributes"))
     figures = [*SALES_COLUMNS, *ATTRIBUTE_COLUMNS, *SWITCHING_COLUMNS, "rate_source", *MARGIN_COLUMNS]
-    table = materialize(table.select(*scope, SKU, "web_id", "sku_name", *figures, "attributes"), "selection")
+    table = table.select(*scope, SKU, "web_id", "sku_name", *figures, "attributes")
+    table = materialize(table, "selection", compact=True)
 
     report = wide_text(table, attribute_names(inputs.extract("attributes")), scope)
     writes = [
@@ -131,9 +132,11 @@ def build_trees(
 def build_assortment(inputs: CategoryInputs, out: Location, kind: ScopeKind, options: AssortmentOptions) -> DataFrame:
     """Store the decisions and their impact, from the stored selection input, halo and switching. Returns the former."""
     results = folder_of_kind(out, kind)
-    table = inputs.earlier_result(selection_table(results)).drop("total_net_sales")
-    table = materialize(candidates.with_known_sales(table, inputs.estimates(), inputs.extract("orders")), "candidates")
-    table = candidates.with_halo(assortment.without_false_zeros(table), inputs.stored(loyal_halo_table(results)))
+    table = inputs.earlier_result(selection_table(results))
+    table = table.select(*CANDIDATE, "web_id", "subclass", *SWITCHING_COLUMNS, "profit_rate")
+    table = candidates.with_known_sales(table, inputs.estimates(), inputs.extract("orders"))
+    table = candidates.with_halo(table, inputs.stored(loyal_halo_table(results)))
+    table = assortment.without_false_zeros(materialize(table, "candidates", compact=True))
     decisions = materialize(assortment.choose_assortment(table, stored_switching(inputs, out, kind), options), "chosen")
     writes = {assortment_table(results): decisions, impact_table(results): assortment.assortment_impact(decisions)}
     run_together(inputs.spark, (partial(inputs.store, *write) for write in writes.items()))
