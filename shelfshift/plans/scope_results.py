@@ -54,7 +54,8 @@ def replace_scope_files(inputs: CategoryInputs, files: DatedTable, rows: DataFra
 
 
 def published_table(out: Location, result: str) -> DatedTable:
-    return DatedTable(out / "published" / result, LAYOUTS[result], by=("cid3",))
+    """Filled from the scopes' files, which are already divided by category."""
+    return DatedTable(out / "published" / result, LAYOUTS[result], by=("cid3",), rebalanced=False)
 
 
 def rows_of_kind(rows: DataFrame, scopes: DataFrame, kind: ScopeKind, *of_scope: str) -> DataFrame:
