@@ -29,9 +29,11 @@ def top_substitutes(switching: DataFrame, snapshot: DataFrame, limit: int) -> Da
 def model_agreement(from_orders: DataFrame, from_views: DataFrame) -> DataFrame:
     """For each source in both models, the probability mass on which they agree."""
     source, pair = [CATEGORY, "src_item_id"], [CATEGORY, "src_item_id", "dst_item_id"]
-    both = from_orders.selectExpr(*pair, "switching_prob AS by_order").join(
-        from_views.selectExpr(*pair, "switching_prob AS by_log"), pair, "full"
+    either = from_orders.selectExpr(*pair, "switching_prob AS by_order").unionByName(
+        from_views.selectExpr(*pair, "switching_prob AS by_log"), allowMissingColumns=True
     )
+    # A source has at most one row per model and item, so its pairs are matched and summed in one shuffle.
+    both = either.repartition(*source).groupBy(*pair).agg(*(F.max(name).alias(name) for name in ("by_order", "by_log")))
     flagged = both.selectExpr(
         "*", "by_order IS NOT NULL AND by_log IS NOT NULL AS shared", "src_item_id = dst_item_id AS stays"
     )

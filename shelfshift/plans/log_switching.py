@@ -55,7 +55,7 @@ class LogSwitching:
         loaded = self.inputs.warehouse.loads("page_views", Period.before(self.run_date, CLICK_LOG_DAYS))
         views = browsing.session_views(self.inputs.in_categories(loaded)).where("user_log_acct IS NOT NULL")
         of_items = lookup(views, self.sku_items(), [CATEGORY, SKU])
-        return materialize(browsing.count_views(of_items, self.session), "view-counts")
+        return materialize(browsing.count_views(of_items, self.session), "view-counts", compact=True)
 
     def probabilities(self) -> DataFrame:
         pairs = browsing.view_pairs(self.view_counts(), self.session, self.scope)
