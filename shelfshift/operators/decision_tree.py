@@ -36,7 +36,7 @@ def decision_tree(skus: DataFrame, switched: DataFrame, options: TreeOptions = T
     members = materialize(_root_members(skus), "tree-skus")
     flows, levels = _root_flows(switched, members), []
     for depth in range(options.max_depth):
-        flows = materialize(flows, "tree-flows")
+        flows = materialize(flows, "tree-flows", compact=True)
         splits = materialize(_best_splits(flows, options), "tree-splits")
         members = lookup(members, splits, _NODE, "left").withColumn("split_attr", F.expr("names[slot]"))
         levels.append(_nodes(members, depth, *_SPLIT_COLUMNS))
@@ -53,7 +53,8 @@ def _root_members(skus: DataFrame) -> DataFrame:
     def value_of(name: Column) -> Column:
         return F.coalesce(clean_attribute_value(F.try_element_at("attributes", name)), F.lit(MISSING))
 
-    return lookup(skus, mapped_attribute_names(skus), [CATEGORY], "left").select(
+    skus = materialize(skus, "described")
+    return lookup(skus, materialize(mapped_attribute_names(skus), "names"), [CATEGORY], "left").select(
         CATEGORY,
         SKU,
         "sale_amount",
