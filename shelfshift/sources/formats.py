@@ -27,15 +27,17 @@ _UNQUOTED = {
 
 @dataclass(frozen=True)
 class Native:
-    """A format as Spark reads and writes it, without options."""
+    """A format as Spark reads and writes it, with the session's ``compression`` unless one is named."""
 
     name: str
+    compression: str | None = None
 
     def encode(self, fields: StructType) -> list[Column | str]:
         return fields.names
 
     def writer(self, encoded: DataFrame) -> DataFrameWriter:
-        return encoded.write.format(self.name)
+        writer = encoded.write.format(self.name)
+        return writer.option("compression", self.compression) if self.compression else writer
 
     def read(
         self, reader: DataFrameReader, paths: list[str], fields: StructType, partitions: Sequence[StructField] = ()
@@ -96,7 +98,7 @@ class TabSeparated:
 
 FileFormat = Native | TabSeparated
 
-PARQUET = Native("parquet")
+PARQUET = Native("parquet", "zstd")
 ORC = Native("orc")
 LINES = Native("text")
 TEXT = TabSeparated()
