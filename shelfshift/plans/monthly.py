@@ -292,7 +292,7 @@ class AssortmentRun:
             table, rows = self.table(name), inputs.stored(source)
             if name == "predicted":
                 rows = rows.where("predicted_selfswitching IS NOT NULL")
-            table.write(rows.withColumnRenamed(source.by[0], table.category), inputs.end_date)
+            table.write(rows.withColumnRenamed(source.by[0], table.category), inputs.end_date, rebalance=False)
 
         run_together(inputs.spark, (partial(load, *source) for source in self._sources.items()))
 

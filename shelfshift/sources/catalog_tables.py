@@ -56,8 +56,11 @@ class CatalogTable:
     def full_name(self) -> str:
         return f"`{self.database.name}`.`{self.name}`"
 
-    def write(self, rows: DataFrame, day: date) -> None:
-        """Replace the date's partition or, in a table by category, those that ``rows`` has rows for."""
+    def write(self, rows: DataFrame, day: date, *, rebalance: bool = True) -> None:
+        """Replace the date's partition or, in a table by category, those that ``rows`` has rows for.
+
+        Rows that are read from a folder per category need no ``rebalance``.
+        """
         self._create_if_missing()
         names = StructType.fromDDL(self.columns).names
         if self.category is None:
@@ -66,7 +69,8 @@ class CatalogTable:
             return
         partition = [F.lit(day).alias("dt"), folder_key(F.col(self.category)).alias(self.category)]
         stored = rows.select(*names, F.col(self.category).alias(EXACT_CATEGORY), *partition)
-        stored.hint("rebalance", self.category).write.insertInto(self.full_name, overwrite=True)
+        arranged = stored.hint("rebalance", self.category) if rebalance else stored
+        arranged.write.insertInto(self.full_name, overwrite=True)
 
     def read(self, days: Sequence[date], categories: Sequence[str] | None = None) -> DataFrame:
         """The rows of these dates and categories (None: all). Other partitions are not even listed."""
