@@ -20,6 +20,8 @@ def shuffled_rows(spark, configure):
             context.setLocalProperty("spark.jobGroup.id", None)
         context._jsc.sc().listenerBus().waitUntilEmpty()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        # A session that has run for long forgets skipped stages at once. They wrote nothing.
+        stages = [stage for stage in stages if tracker.getStageInfo(stage)]
         assert stages
         return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
