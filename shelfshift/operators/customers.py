@@ -24,7 +24,7 @@ from shelfshift.functions.dates import calendar_day
 from shelfshift.functions.numbers import excess_over_share, fraction_key, sum_cents
 from shelfshift.functions.text import repair_nul
 from shelfshift.operators.dedupe import keep_first
-from shelfshift.operators.joins import lookup
+from shelfshift.operators.joins import lookup, with_group_totals
 from shelfshift.operators.ranking import rank_within, running_sum_within
 from shelfshift.scratch import materialize
 
@@ -80,6 +80,20 @@ def sku_spend(lines: DataFrame) -> DataFrame:
     return by_sku.agg(sum_cents("after_prefr_amount").alias("sku_cents"))
 
 
+def with_customer_totals(spend: DataFrame, category: Column, *, together: bool = False) -> DataFrame:
+    """Add to ``sku_spend`` the customer's ``total_cents`` in the cover, and ``category_cents`` in the ``category``.
+
+    This takes no shuffle if each customer's rows are ``together`` in a task. Otherwise they may be of any number.
+    """
+    rows, spent = spend.withColumn("_category", category), F.sum("sku_cents")
+    for name, group in (("category_cents", [*CUSTOMER, "_category"]), ("total_cents", CUSTOMER)):
+        if together:
+            rows = rows.withColumn(name, spent.over(Window.partitionBy(*group)))
+        else:
+            rows = with_group_totals(rows, group, spent.alias(name))
+    return rows.drop("_category")
+
+
 def sku_order_stats(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """What each of the customers spent on each SKU, and in how many checkouts and orders."""
     theirs = lookup(lines, customers, CUSTOMER, "left_semi")
@@ -110,16 +124,35 @@ def spend_ranking(totals: DataFrame, primary_share: float) -> DataFrame:
     )
 
 
-def category_spend(spend: DataFrame, ranking: DataFrame, level: str = CATEGORY) -> DataFrame:
-    """The ranked customers' ``category_cents`` per code of ``level``, beside their totals."""
+def with_primary_mark(spend: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Add the ranking's ``is_primary`` to rows that have their customer's ``total_cents``.
+
+    The running sum rises over the positive totals and never again, so on either side of its peak the primary
+    customers are one stretch of the ranking. Rows are compared with its two ends, and need not move.
+    """
+    side = (F.col("total_cents") > 0).alias("_is_positive")
+    standing = F.struct((-F.col("total_cents")).alias("order"), "user_id")
+    ends = F.min(standing).alias("_first"), F.max(standing).alias("_last")
+    stretches = materialize(ranking.where("is_primary").groupBy("cover", side).agg(*ends), "primary-ends")
+    is_primary = F.coalesce(standing.between(F.col("_first"), F.col("_last")), F.lit(False))
+    placed = lookup(spend.select("*", side), stretches, ["cover", "_is_positive"], "left")
+    return placed.select(*spend.columns, is_primary.alias("is_primary"))
+
+
+def category_spend(spend: DataFrame, level: str = CATEGORY) -> DataFrame:
+    """From ``with_primary_mark``, the customers' ``category_cents`` per code of ``level``, beside their totals."""
     filed = spend.where(F.col(level).isNotNull() & F.col(CATEGORY).isNotNull())
-    sums = filed.groupBy(*CUSTOMER, level).agg(F.sum("sku_cents").alias("category_cents"))
-    return sums.join(ranking.select(*CUSTOMER, "total_cents", "is_primary"), list(CUSTOMER))
+    return filed.groupBy(*CUSTOMER, level, "total_cents", "is_primary").agg(F.sum("sku_cents").alias("category_cents"))
+
+
+def category_share() -> Column:
+    """A sort key for the share of a customer's spend that the category takes."""
+    return fraction_key("category_cents", "total_cents")
 
 
 def primary_classes(spend: DataFrame, focus_share: float, level: str = CATEGORY) -> DataFrame:
     """The primary customers' rows of ``category_spend``, with ``user_class`` 'focus' or 'primary'."""
-    primary = spend.where("is_primary").withColumn("share", fraction_key("category_cents", "total_cents"))
+    primary = spend.where("is_primary").withColumn("share", category_share())
     ranked = rank_within(primary, ["cover", level], "share", ["user_id"])
     is_focus = excess_over_share(F.col("rank"), F.col("group_rows"), focus_share) <= 0
     return ranked.select(*spend.columns, F.when(is_focus, "focus").otherwise("primary").alias("user_class"))

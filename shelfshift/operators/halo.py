@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfshift.codes import CATEGORY, CATEGORY_LEVELS, SKU
 from shelfshift.functions.numbers import guarded_ratio, money
-from shelfshift.operators.customers import CUSTOMER
+from shelfshift.operators.customers import CUSTOMER, category_share
 from shelfshift.operators.joins import lookup, with_group_totals
+from shelfshift.scratch import materialize
 
 CLASSES = ("focus", "primary", "other")
 
@@ -32,10 +33,17 @@ EXTERNAL_FACTORS = (
 
 
 def classed_spend(spend: DataFrame, primary_classes: DataFrame) -> DataFrame:
-    """Each customer's spend per SKU, with their class in the SKU's category."""
-    filed = spend.where(F.col(CATEGORY).isNotNull())
-    classed = lookup(filed, primary_classes.drop("is_primary"), [*CUSTOMER, CATEGORY], "left")
-    return classed.fillna({"user_class": "other"})
+    """Each customer's spend per SKU, with their class in the SKU's category.
+
+    ``spend`` has the customer's totals and ``is_primary``. Equal shares have the same class, so a category's
+    smallest focus share settles the class of every row where it lies.
+    """
+    focus = primary_classes.where("user_class = 'focus'").groupBy("cover", CATEGORY)
+    bars = materialize(focus.agg(F.min(category_share()).alias("_bar")), "focus-bars", compact=True)
+    filed = lookup(spend.where(F.col(CATEGORY).isNotNull()), bars, ["cover", CATEGORY], "left")
+    of_primary = F.when(category_share() >= F.col("_bar"), "focus").otherwise("primary")
+    user_class = F.when(F.col("is_primary"), of_primary).otherwise("other")
+    return filed.withColumn("user_class", user_class).drop("is_primary", "_bar")
 
 
 def class_sales(classed: DataFrame, missing_class_as_zero: bool = False) -> DataFrame:

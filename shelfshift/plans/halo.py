@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshift.codes import (
@@ -49,7 +49,8 @@ _REPORT_FIELDS = """
 def order_export(out: Location, options: HaloOptions) -> DatedTable:
     """The text export of a year's orders. Settings that change its content are part of its path."""
     location = out / "halo_orders" / f"skus-{options.sku_date}-days-{options.lookback_days}"
-    return DatedTable(location, _EXPORT_FIELDS, by=("cover",), format=TabSeparated(repair=True), rebalanced=False)
+    text = TabSeparated(repair=True, compression="gzip")
+    return DatedTable(location, _EXPORT_FIELDS, by=("cover",), format=text, rebalanced=False)
 
 
 def loyal_halo_table(out: Location) -> DatedTable:
@@ -124,16 +125,28 @@ class LoyalHalo:
     def spend(self) -> DataFrame:
         """An ordinary customer's lines are shuffled once and stay together, which also shrinks the later sums."""
         ordinary, heavy = split_by_size(self.lines(), ["user_id"], ROWS_PER_GROUP)
-        spend = customers.sku_spend(customers.without_restatements(ordinary.repartition("user_id")))
+        spend = self._summed(ordinary.repartition("user_id"), together=True)
         if heavy is not None:
-            spend = spend.unionByName(customers.sku_spend(customers.without_restatements(heavy)))
+            spend = spend.unionByName(self._summed(heavy, together=False))
         return materialize(spend, "spend", compact=True)
 
+    def _summed(self, lines: DataFrame, *, together: bool) -> DataFrame:
+        spend = customers.sku_spend(customers.without_restatements(lines))
+        return customers.with_customer_totals(spend, self._analysed_category(), together=together)
+
+    def _analysed_category(self) -> Column:
+        """Equal for the rows of a cover that ``_in_categories`` files under one code."""
+        return F.col(CATEGORY)
+
     def ranking(self) -> DataFrame:
         return customers.spend_ranking(customers.total_spend(self.spend), self.options.primary_share)
 
+    @cached_property
+    def _marked_spend(self) -> DataFrame:
+        return customers.with_primary_mark(self._in_categories(self.spend), self.ranking())
+
     def category_spend(self, level: str = CATEGORY) -> DataFrame:
-        return customers.category_spend(self._in_categories(self.spend), self.ranking(), level)
+        return customers.category_spend(self._marked_spend, level)
 
     def classes(self, level: str) -> DataFrame:
         spend = materialize(self.category_spend(level), "category-spend")
@@ -158,7 +171,7 @@ class LoyalHalo:
     @cached_property
     def classed_spend(self) -> DataFrame:
         classes = customers.primary_classes(self.category_spend(), self.options.focus_share)
-        return materialize(halo.classed_spend(self._in_categories(self.spend), classes), "classed-spend", compact=True)
+        return halo.classed_spend(self._marked_spend, classes)
 
     @cached_property
     def class_sales(self) -> DataFrame:
@@ -233,6 +246,11 @@ class MergedHalo(LoyalHalo):
             placed, group = sold.join(self._members.drop("at"), CATEGORY), MERGED_CATEGORY
         return materialize(placed.withColumn("scope", F.to_json(F.array("cover", group))), "scopes")
 
+    def _analysed_category(self) -> Column:
+        if self.groups is None:
+            return F.when(F.col(CATEGORY).isNotNull(), F.col(SECOND_CATEGORY))
+        return F.coalesce(*(F.when(F.col(CATEGORY).isin(*group), catalog.merged_code(group)) for group in self.groups))
+
     def _in_categories(self, rows: DataFrame) -> DataFrame:
         keys = self._scopes.drop("scope", MERGED_CATEGORY).columns
         scoped = lookup(super()._in_categories(rows), self._scopes, keys)

@@ -54,11 +54,13 @@ class TabSeparated:
         escaped: Keep all text and nulls through backslash escapes. Without this, for readers that
             know no escapes, tabs and line breaks become spaces and empty text is the same as null.
         repair: Read each NUL character as 's'.
+        compression: The codec to write with. Files are read by their extension, so plain ones stay readable.
     """
 
     header: bool = False
     escaped: bool = True
     repair: bool = False
+    compression: str | None = None
 
     def encode(self, fields: StructType) -> list[Column | str]:
         texts = [self._encode(field) for field in fields]
@@ -66,8 +68,8 @@ class TabSeparated:
 
     def writer(self, encoded: DataFrame) -> DataFrameWriter:
         if self.header:
-            return encoded.write.format("csv").options(header=True, **_UNQUOTED)
-        return encoded.write.format("text")
+            return Native("csv", self.compression).writer(encoded).options(header=True, **_UNQUOTED)
+        return Native("text", self.compression).writer(encoded)
 
     def read(
         self, reader: DataFrameReader, paths: list[str], fields: StructType, partitions: Sequence[StructField] = ()

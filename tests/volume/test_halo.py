@@ -1,11 +1,15 @@
 """The halo moves a customer's lines few times, and treats heavy customers alike."""
 
+import gzip
+
 from shelfshift.config import Run
 from shelfshift.definitions import definition
+from shelfshift.operators import customers
 from shelfshift.plans import halo
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.storage import Location
 from tests.comparison import assert_matches_sql
+from tests.made_up import frame
 
 
 def test_lines_are_exported_and_summed_in_few_shuffles(spark, small, tmp_path, shuffled_rows):
@@ -16,3 +20,30 @@ def test_lines_are_exported_and_summed_in_few_shuffles(spark, small, tmp_path, s
 def test_heavy_customers_get_the_same_spend(spark, hostile, monkeypatch):
     monkeypatch.setattr(halo, "ROWS_PER_GROUP", 10)
     assert assert_matches_sql(halo.user_spend_ranking(spark, hostile), hostile, definition("user_spend_ranking")) > 0
+
+
+def test_the_export_is_compressed_text_of_ten_fields(spark, tiny, tmp_path):
+    exported = halo.halo_order_export(spark, tiny, out_dir=str(tmp_path))
+    lines = [line for file in tmp_path.rglob("part-*") for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert len(lines) == exported.count() and {line.count(b"\t") for line in lines} == {9}
+
+
+def test_spend_is_classed_without_moving_its_rows(spark, shuffled_rows, monkeypatch):
+    lines = spark.range(20_000).selectExpr(
+        "'c' AS cover", "'u' || id % 40 AS user_id", "id AS parent_sale_ord_id", "id AS item_sku_id",
+        "id AS sale_ord_id", "date'2017-01-01' AS sale_day", "1D AS sale_qtty", "id % 97D AS after_prefr_amount",
+        "'c' AS item_first_cate_cd", "'s' AS item_second_cate_cd", "string(id % 3) AS item_third_cate_cd",
+    )
+    monkeypatch.setattr(halo.LoyalHalo, "lines", lambda _: lines)
+    analysis = halo.LoyalHalo(CategoryInputs.of(spark, "unused", Run()), out=Location(spark, "unused"))
+    rows = analysis.spend.count()
+    assert shuffled_rows(lambda: analysis.classed_spend.collect()) < rows / 10
+    assert {row.user_class for row in analysis.classed_spend.collect()} == {"focus", "primary", "other"}
+
+
+def test_primary_marks_follow_the_ranking_through_ties_and_returns(spark):
+    spent = {"a": 40, "b": 20, "c": 20, "d": 20, "e": 0, "f": -15, "g": -15, "h": -30}
+    rows = [(user, "x", cents) for user, cents in spent.items()] + [("a", "y", -5)]
+    totals = frame(spark, "user_id string, cover string, total_cents bigint", rows)
+    marked = customers.with_primary_mark(totals, customers.spend_ranking(totals, 0.8)).collect()
+    assert len(marked) == len(rows) and sorted(row.user_id for row in marked if row.is_primary) == list("abcgh")
