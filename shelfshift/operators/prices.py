@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfshift.codes import CATEGORY, RIVAL_SITE, SKU
 from shelfshift.functions.numbers import cents
 from shelfshift.operators.attributes import PRODUCT
-from shelfshift.operators.joins import lookup
+from shelfshift.operators.joins import ROWS_PER_GROUP, lookup, split_by_size
 
 # Lines of a product that agree in these columns are copies of each other.
 _SALE = ("sale_ord_id", "sale_qtty", "before_prefr_amount")
@@ -20,18 +20,26 @@ def selling_prices(orders: DataFrame, min_lines: int = 3) -> DataFrame:
     """The undiscounted price per unit, cut to a whole number, of products with ``min_lines`` lines.
 
     Copies of a line count towards ``min_lines`` but not towards the price. For lines without a time, it
-    is the other way round.
+    is the other way round. An ordinary product's lines are shuffled once, and a best seller's spread over many tasks.
     """
     details = F.xxhash64(*(part for name in _SALE_DETAILS for part in (F.isnull(name), name))).alias("details")
-    by_sale = orders.withColumnRenamed(SKU, "sku_id").groupBy(details, *_SALE, *PRODUCT)
-    sales = by_sale.agg(F.count("sale_ord_tm").alias("timed_copies"))
-    totals = sales.groupBy(*PRODUCT).agg(
+    is_timed = F.isnotnull("sale_ord_tm").alias("is_timed")
+    lines = orders.withColumnRenamed(SKU, "sku_id").select(details, *_SALE, *PRODUCT, is_timed)
+    ordinary, heavy = split_by_size(lines, PRODUCT, ROWS_PER_GROUP)
+    totals = _sales_totals(ordinary.repartition(*PRODUCT))
+    if heavy is not None:
+        totals = totals.unionByName(_sales_totals(heavy))
+    priced = totals.where(F.col("lines") >= min_lines).where("units <> 0 AND cents IS NOT NULL")
+    return priced.selectExpr(*PRODUCT, "cents div (100 * units) AS selling_price")
+
+
+def _sales_totals(lines: DataFrame) -> DataFrame:
+    sales = lines.groupBy("details", *_SALE, *PRODUCT).agg(F.count_if("is_timed").alias("timed_copies"))
+    return sales.groupBy(*PRODUCT).agg(
         F.sum("timed_copies").alias("lines"),
         F.sum(cents("before_prefr_amount")).alias("cents"),
         F.expr("sum(bigint(sale_qtty)) AS units"),
     )
-    priced = totals.where(F.col("lines") >= min_lines).where("units <> 0 AND cents IS NOT NULL")
-    return priced.selectExpr(*PRODUCT, "cents div (100 * units) AS selling_price")
 
 
 def rival_prices(candidates: DataFrame) -> DataFrame:
