@@ -16,7 +16,7 @@ from shelfshift.concurrency import run_together
 from shelfshift.config import ScopeKind
 from shelfshift.operators import catalog
 from shelfshift.operators.joins import lookup
-from shelfshift.sources.formats import PARQUET, TEXT
+from shelfshift.sources.formats import COMPRESSED_TEXT, PARQUET, TEXT
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.sources.tables import DatedTable
 from shelfshift.storage import Location
@@ -40,12 +40,16 @@ LAYOUTS = {
 # A row per item, for the jobs that need no more than that. It is not published.
 _ITEMS = "item_id bigint, sale_amount double, selfswitching double"
 
+# These have a line per pair of items, each with the whole scope id, which for merged categories names every member.
+_PAIR_RESULTS = ("switching_prob", "spendswitch")
+
 
 def scope_files(out: Location, result: str, kind: ScopeKind, model: str = ORDER_MODEL) -> DatedTable:
     """One result of all scopes of a kind, a folder per scope: the ``LAYOUTS`` as text, and 'items' as Parquet."""
     location = out / "scopes" / model / "-".join(astuple(kind)) / result
     folders = ("cid3", *catalog.scope_columns(kind)[1:])
-    columns, file_format = (_ITEMS, PARQUET) if result == "items" else (LAYOUTS[result], TEXT)
+    text = COMPRESSED_TEXT if model == ORDER_MODEL and result in _PAIR_RESULTS else TEXT
+    columns, file_format = (_ITEMS, PARQUET) if result == "items" else (LAYOUTS[result], text)
     return DatedTable(location, columns, folders, file_format)
 
 

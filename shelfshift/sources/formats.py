@@ -104,4 +104,5 @@ PARQUET = Native("parquet", "zstd")
 ORC = Native("orc")
 LINES = Native("text")
 TEXT = TabSeparated()
+COMPRESSED_TEXT = TabSeparated(compression="gzip")
 PLAIN_TEXT_WITH_HEADER = TabSeparated(header=True, escaped=False)
