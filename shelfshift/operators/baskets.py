@@ -33,13 +33,14 @@ def lines_of(lines: DataFrame, skus: DataFrame) -> DataFrame:
 
 
 def sku_quantities(lines: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The lines of each SKU as one, with their whole units as ``sale_qtty``."""
-    return lines.groupBy(*scope, SKU).agg(sum_or_zero(F.col("sale_qtty").cast("long")).alias("sale_qtty"))
+    """The ``lines`` of each SKU as one, with their whole units as ``sale_qtty``."""
+    units = sum_or_zero(F.col("sale_qtty").cast("long"))
+    return lines.groupBy(*scope, SKU).agg(units.alias("sale_qtty"), F.count("*").alias("lines"))
 
 
 def head_skus(lines: DataFrame, scope: Sequence[str], share: float) -> DataFrame:
     """The best sellers within the first ``share`` of a scope's quantity; the SKU that crosses it is out."""
-    sold = sku_quantities(lines, scope).withColumnRenamed("sale_qtty", "quantity")
+    sold = sku_quantities(lines, scope).drop("lines").withColumnRenamed("sale_qtty", "quantity")
     running, total = F.col("running_sum"), F.col("group_sum")
     head = running_sum_within(sold, scope, "quantity", [SKU]).where(
         (total > 0) & (excess_over_share(running, total, share) <= 0)

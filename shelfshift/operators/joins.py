@@ -47,13 +47,18 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column, fe
     return hashed.join(table.withColumnsRenamed(renamed), same_group, "left").drop("_key_hash", *renamed.values())
 
 
-def split_by_size(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(
+    rows: DataFrame, group: Sequence[str], limit: int, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows in two parts of whole groups. The first has no group of over ``limit`` rows.
 
     The second is None if there is no such group. Groups are measured by their hash, so it may hold a few small ones.
+    ``sizes`` spares counting the rows: its column ``lines`` must add up to at least each group's size.
     """
-    hashed = rows.withColumn("_size_key", F.hash(*group))
-    large = materialize(hashed.groupBy("_size_key").count().where(F.col("count") > limit), "large-groups")
+    key = F.hash(*group).alias("_size_key")
+    hashed = rows.select("*", key)
+    counted, count = (rows, F.count("*")) if sizes is None else (sizes, F.sum("lines"))
+    large = materialize(counted.groupBy(key).agg(count.alias("count")).where(F.col("count") > limit), "large-groups")
     if large.isEmpty():
         return rows, None
     return tuple(hashed.join(large, "_size_key", how).drop("_size_key") for how in ("left_anti", "left_semi"))

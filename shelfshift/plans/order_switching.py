@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +57,14 @@ class OrderSwitching:
         in_order = placed.select(*dict.fromkeys(columns)).sortWithinPartitions(CATEGORY, SKU, "sale_day")
         return materialize(in_order, "sales", compact=True)
 
+    @cached_property
+    def _quantities(self) -> DataFrame:
+        return materialize(baskets.sku_quantities(self._sales, [CATEGORY]), "quantities", compact=True)
+
     @cached_property
     def _sold_skus(self) -> DataFrame:
-        """The scopes' SKUs that have sales, with their quantity."""
-        quantities = baskets.sku_quantities(self._sales, [CATEGORY])
-        return materialize(quantities.join(scope_skus(self.inputs, self.kind), [CATEGORY, SKU]), "sold-skus")
+        """The scopes' SKUs that have sales, with their quantity and number of lines."""
+        return materialize(self._quantities.join(scope_skus(self.inputs, self.kind), [CATEGORY, SKU]), "sold-skus")
 
     @cached_property
     def sku_items(self) -> DataFrame:
@@ -81,11 +84,23 @@ class OrderSwitching:
         named = self._sold_skus.join(self.sku_items, [*self.scope, SKU], "left")
         return materialize(named.select(*self.scope, SKU, "item_id"), "scope-items")
 
+    def _item_lines(self) -> list[DataFrame]:
+        """The lines that have an ``item_id``, in parts of whole items.
+
+        Where SKUs are the items, the join leaves an ordinary one's lines together, and its sums need no shuffle.
+        """
+        skus, key = self._scope_items.where("item_id IS NOT NULL"), [CATEGORY, SKU]
+        if self.kind.item_type != "sku":
+            return [baskets.lines_of(self._sales, skus)]
+        ordinary, heavy = split_by_size(self._sales, key, ROWS_PER_GROUP, self._quantities)
+        together = ordinary.join(skus, key).withColumn("item_id", F.col(SKU))
+        return [together] if heavy is None else [together, baskets.lines_of(heavy, skus)]
+
     @cached_property
     def _steady_items(self) -> DataFrame:
         thresholds = self.options.min_sales, self.options.min_weeks
-        sold = baskets.lines_of(self._sales, self._scope_items.where("item_id IS NOT NULL"))
-        return materialize(baskets.steady_items(sold, self.scope, self.inputs.period, *thresholds), "steady-items")
+        parts = (baskets.steady_items(sold, self.scope, self.inputs.period, *thresholds) for sold in self._item_lines())
+        return materialize(reduce(DataFrame.unionByName, parts), "steady-items")
 
     @cached_property
     def basket_lines(self) -> DataFrame:
