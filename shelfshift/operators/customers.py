@@ -50,15 +50,18 @@ def cover_name() -> Column:
     return F.when(F.col("cover") == FMCG_COVER, "FMCG").otherwise(F.expr("'Level-1 category ' || cover"))
 
 
+def own_sales(order_lines: DataFrame, period: Period) -> DataFrame:
+    """The period's valid lines that the retailer sold itself. Loads from before the period are not read."""
+    in_period = order_lines.where((F.col("dt") >= period.start) & period.holds_time("sale_ord_tm"))
+    return in_period.where("sale_ord_valid_flag = 1 AND pop_vender_id = '' AND user_id <> ''")
+
+
 def self_operated_lines(order_lines: DataFrame, snapshot: DataFrame, period: Period) -> DataFrame:
-    """The period's valid lines that the retailer sold itself, filed under the snapshot's categories.
+    """The period's ``own_sales``, filed under the snapshot's categories.
 
-    Loads from before the period are not read. Lines with a tab or line break in their text could not be
-    exported, and are left out.
+    Lines with a tab or line break in their text could not be exported, and are left out.
     """
-    in_period = order_lines.where((F.col("dt") >= period.start) & period.holds_time("sale_ord_tm"))
-    sold = in_period.where("sale_ord_valid_flag = 1 AND pop_vender_id = '' AND user_id <> ''")
-    lines = sold.withColumn("sale_day", calendar_day("sale_ord_tm"))
+    lines = own_sales(order_lines, period).withColumn("sale_day", calendar_day("sale_ord_tm"))
     skus = snapshot.where(F.col(FIRST_CATEGORY).isNotNull()).select(SKU, *CATEGORY_LEVELS, cover()).distinct()
     own = ["user_id", "parent_sale_ord_id", SKU, "sale_ord_id", "sale_day", "sale_qtty", "after_prefr_amount"]
     filed = lookup(lines.select(*own), skus, [SKU]).select("cover", *own, *CATEGORY_LEVELS)

@@ -83,9 +83,19 @@ class LoyalHalo:
     def _snapshot(self) -> DataFrame:
         return self.inputs.warehouse.snapshot("sku_snapshots", self.options.sku_date)
 
+    @property
+    def _year(self) -> Period:
+        return Period.through(self.inputs.end_date, self.options.lookback_days + 1)
+
     def _warehouse_lines(self) -> DataFrame:
-        year = Period.through(self.inputs.end_date, self.options.lookback_days + 1)
-        return customers.self_operated_lines(self.inputs.warehouse.table("order_lines"), self._snapshot(), year)
+        return customers.self_operated_lines(self.inputs.warehouse.table("order_lines"), self._snapshot(), self._year)
+
+    def _customer_sizes(self) -> DataFrame | None:
+        """Without an export, lines are counted before their SKUs are looked up, so that the lookup runs only once."""
+        if self.out is not None:
+            return None
+        sold = customers.own_sales(self.inputs.warehouse.table("order_lines"), self._year)
+        return sold.select(repair_nul(F.col("user_id")).alias("user_id"), F.lit(1).alias("lines"))
 
     def _repaired_lines(self, covers: list[str] | None) -> DataFrame:
         if self.out is None:
@@ -124,7 +134,7 @@ class LoyalHalo:
     @cached_property
     def spend(self) -> DataFrame:
         """An ordinary customer's lines are shuffled once and stay together, which also shrinks the later sums."""
-        ordinary, heavy = split_by_size(self.lines(), ["user_id"], ROWS_PER_GROUP)
+        ordinary, heavy = split_by_size(self.lines(), ["user_id"], ROWS_PER_GROUP, self._customer_sizes())
         spend = self._summed(ordinary.repartition("user_id"), together=True)
         if heavy is not None:
             spend = spend.unionByName(self._summed(heavy, together=False))

@@ -7,6 +7,7 @@ from shelfshift.definitions import definition
 from shelfshift.operators import customers
 from shelfshift.plans import halo
 from shelfshift.sources.inputs import CategoryInputs
+from shelfshift.sources.warehouse import Warehouse
 from shelfshift.storage import Location
 from tests.comparison import assert_matches_sql
 from tests.made_up import frame
@@ -47,3 +48,20 @@ def test_primary_marks_follow_the_ranking_through_ties_and_returns(spark):
     totals = frame(spark, "user_id string, cover string, total_cents bigint", rows)
     marked = customers.with_primary_mark(totals, customers.spend_ranking(totals, 0.8)).collect()
     assert len(marked) == len(rows) and sorted(row.user_id for row in marked if row.is_primary) == list("abcgh")
+
+
+def test_a_report_looks_up_the_skus_of_its_lines_once(spark, shuffled_rows, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = spark.range(10_000).selectExpr(
+        "'u' || id % 40 AS user_id", "id AS parent_sale_ord_id", "id % 7 AS item_sku_id", "id AS sale_ord_id",
+        "timestamp_ntz'2017-01-01' AS sale_ord_tm", "1D AS sale_qtty", "1D AS after_prefr_amount",
+        "1 AS sale_ord_valid_flag", "'' AS pop_vender_id", "date'2017-01-01' AS dt",
+    )
+    skus = spark.range(7).selectExpr(
+        "id AS item_sku_id", "'c' AS item_first_cate_cd", "'s' AS item_second_cate_cd", "'t' AS item_third_cate_cd",
+        "date'2017-04-18' AS dt",
+    )
+    monkeypatch.setattr(Warehouse, "table", lambda _, name: {"order_lines": lines, "sku_snapshots": skus}[name])
+    analysis = halo.LoyalHalo(CategoryInputs.of(spark, "unused", Run()))
+    assert shuffled_rows(lambda: analysis.spend) < 2.5 * 10_000
+    assert sum(row.sku_cents for row in analysis.spend.collect()) == 100 * 10_000
