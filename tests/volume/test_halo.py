@@ -2,10 +2,13 @@
 
 import gzip
 
+import pytest
+
 from shelfshift.config import Run
 from shelfshift.definitions import definition
 from shelfshift.operators import customers
 from shelfshift.plans import halo
+from shelfshift.scratch import materialize
 from shelfshift.sources.inputs import CategoryInputs
 from shelfshift.sources.warehouse import Warehouse
 from shelfshift.storage import Location
@@ -65,3 +68,23 @@ def test_a_report_looks_up_the_skus_of_its_lines_once(spark, shuffled_rows, conf
     analysis = halo.LoyalHalo(CategoryInputs.of(spark, "unused", Run()))
     assert shuffled_rows(lambda: analysis.spend) < 2.5 * 10_000
     assert sum(row.sku_cents for row in analysis.spend.collect()) == 100 * 10_000
+
+
+@pytest.fixture
+def summed(spark, monkeypatch):
+    """An analysis that has summed the spend of 200 customers on each of 100 SKUs, and one SKU's self-switching."""
+    lines = spark.range(0, 20_000, 1, 1).selectExpr(
+        "'c' AS cover", "'u' || id div 100 AS user_id", "id AS parent_sale_ord_id", "id % 100 AS item_sku_id",
+        "id AS sale_ord_id", "date'2017-01-01' AS sale_day", "1D AS sale_qtty", "id * id % 997D AS after_prefr_amount",
+        "'c' AS item_first_cate_cd", "'s' AS item_second_cate_cd", "string(id % 2) AS item_third_cate_cd",
+    )
+    monkeypatch.setattr(halo.LoyalHalo, "lines", lambda _: materialize(lines, "lines"))
+    analysis = halo.LoyalHalo(CategoryInputs.of(spark, "unused", Run()), out=Location(spark, "unused"))
+    assert analysis.spend.count() == 20_000
+    measured = frame(spark, "item_third_cate_cd string, item_sku_id bigint, selfswitching double", [("0", 0, 0.5)])
+    return analysis, measured
+
+
+def test_expected_losses_move_only_the_focus_customers(summed, shuffled_rows):
+    analysis, measured = summed
+    assert shuffled_rows(lambda: analysis.expected_loss(measured).collect()) < 10_000
