@@ -7,6 +7,7 @@ import pytest
 from shelfshift.config import Run
 from shelfshift.definitions import definition
 from shelfshift.operators import customers
+from shelfshift.operators.halo import loss_weights
 from shelfshift.plans import halo
 from shelfshift.scratch import materialize
 from shelfshift.sources.inputs import CategoryInputs
@@ -88,3 +89,10 @@ def summed(spark, monkeypatch):
 def test_expected_losses_move_only_the_focus_customers(summed, shuffled_rows):
     analysis, measured = summed
     assert shuffled_rows(lambda: analysis.expected_loss(measured).collect()) < 10_000
+
+
+def test_loss_weights_move_only_sums(summed, shuffled_rows):
+    analysis, measured = summed
+    weights = []
+    assert shuffled_rows(lambda: weights.extend(loss_weights(analysis.class_sales, measured).collect())) < 5000
+    assert {(row.item_third_cate_cd, row.self_switch_prob) for row in weights} == {("0", 0.25), ("1", None)}
