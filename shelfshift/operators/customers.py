@@ -56,16 +56,22 @@ def own_sales(order_lines: DataFrame, period: Period) -> DataFrame:
     return in_period.where("sale_ord_valid_flag = 1 AND pop_vender_id = '' AND user_id <> ''")
 
 
-def self_operated_lines(order_lines: DataFrame, snapshot: DataFrame, period: Period) -> DataFrame:
+def self_operated_lines(
+    order_lines: DataFrame, snapshot: DataFrame, period: Period, *, together: bool = False
+) -> DataFrame:
     """The period's ``own_sales``, filed under the snapshot's categories.
 
-    Lines with a tab or line break in their text could not be exported, and are left out.
+    Lines with a tab or line break in their text could not be exported, and are left out. ``together`` leaves
+    each SKU's lines in one task, where ``without_restatements`` and ``sku_spend`` need no further shuffle.
     """
     lines = own_sales(order_lines, period).withColumn("sale_day", calendar_day("sale_ord_tm"))
-    skus = snapshot.where(F.col(FIRST_CATEGORY).isNotNull()).select(SKU, *CATEGORY_LEVELS, cover()).distinct()
+    skus = snapshot.where(F.col(FIRST_CATEGORY).isNotNull()).select(SKU, *CATEGORY_LEVELS, cover())
     own = ["user_id", "parent_sale_ord_id", SKU, "sale_ord_id", "sale_day", "sale_qtty", "after_prefr_amount"]
-    filed = lookup(lines.select(*own), skus, [SKU]).select("cover", *own, *CATEGORY_LEVELS)
-    return filed.where(~F.concat_ws("", *_TEXT_FIELDS).rlike("[\t\r\n]"))
+    if together:
+        filed = lines.select(*own).repartition(SKU).join(skus.repartition(SKU).distinct(), SKU)
+    else:
+        filed = lookup(lines.select(*own), skus.distinct(), [SKU])
+    return filed.select("cover", *own, *CATEGORY_LEVELS).where(~F.concat_ws("", *_TEXT_FIELDS).rlike("[\t\r\n]"))
 
 
 def with_repaired_text(lines: DataFrame) -> DataFrame:

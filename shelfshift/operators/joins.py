@@ -12,6 +12,9 @@ from shelfshift.scratch import materialize
 # A group of up to this many rows may go to one task whole. Larger ones are spread over many.
 ROWS_PER_GROUP = 50_000
 
+# The most counts that a task sends when rows are screened for large groups.
+_SCREEN_BUCKETS = 8192
+
 
 def _key_hash(keys: Sequence[str]) -> Column:
     """A hash is shuffled with every row and does not compress, so it is only as long as fast sorting needs."""
@@ -48,17 +51,30 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column, fe
 
 
 def split_by_size(
-    rows: DataFrame, group: Sequence[str], limit: int, sizes: DataFrame | None = None
+    rows: DataFrame, group: Sequence[str], limit: int, sizes: DataFrame | None = None, *, screened: bool = False
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows in two parts of whole groups. The first has no group of over ``limit`` rows.
 
     The second is None if there is no such group. Groups are measured by their hash, so it may hold a few small ones.
     ``sizes`` spares counting the rows: its column ``lines`` must add up to at least each group's size.
+    ``screened`` first counts buckets of many groups, and then only the groups of the buckets above ``limit``.
+    The parts are the same, for a second read of the group columns in place of a shuffle of every group's counts.
     """
     key = F.hash(*group).alias("_size_key")
     hashed = rows.select("*", key)
-    counted, count = (rows, F.count("*")) if sizes is None else (sizes, F.sum("lines"))
-    large = materialize(counted.groupBy(key).agg(count.alias("count")).where(F.col("count") > limit), "large-groups")
+    counted = rows.select(key, F.lit(1).alias("lines")) if sizes is None else sizes.select(key, "lines")
+    if screened:
+        counted = counted.withColumn("_bucket", F.pmod("_size_key", F.lit(_SCREEN_BUCKETS)))
+        full = _keys_above(counted, "_bucket", limit)
+        if full.isEmpty():
+            return rows, None
+        counted = counted.join(full, "_bucket", "left_semi")
+    large = _keys_above(counted, "_size_key", limit)
     if large.isEmpty():
         return rows, None
     return tuple(hashed.join(large, "_size_key", how).drop("_size_key") for how in ("left_anti", "left_semi"))
+
+
+def _keys_above(counted: DataFrame, key: str, limit: int) -> DataFrame:
+    sums = counted.groupBy(key).agg(F.sum("lines").alias("count"))
+    return materialize(sums.where(F.col("count") > limit), "large-groups")

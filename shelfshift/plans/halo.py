@@ -67,6 +67,10 @@ def all_halo_table(out: Location) -> DatedTable:
     return DatedTable(out / "all_halo", columns, by=(CATEGORY,))
 
 
+def _summed(lines: DataFrame) -> DataFrame:
+    return customers.sku_spend(customers.without_restatements(lines))
+
+
 @dataclass(frozen=True)
 class LoyalHalo:
     """The steps of the analysis. Customers are always ranked over whole covers, whatever the categories.
@@ -90,17 +94,9 @@ class LoyalHalo:
     def _warehouse_lines(self) -> DataFrame:
         return customers.self_operated_lines(self.inputs.warehouse.table("order_lines"), self._snapshot(), self._year)
 
-    def _customer_sizes(self) -> DataFrame | None:
-        """Without an export, lines are counted before their SKUs are looked up, so that the lookup runs only once."""
-        if self.out is not None:
-            return None
-        sold = customers.own_sales(self.inputs.warehouse.table("order_lines"), self._year)
-        return sold.select(repair_nul(F.col("user_id")).alias("user_id"), F.lit(1).alias("lines"))
-
-    def _repaired_lines(self, covers: list[str] | None) -> DataFrame:
-        if self.out is None:
-            lines = self._warehouse_lines()
-            return customers.with_repaired_text(lines if covers is None else lines.where(F.col("cover").isin(covers)))
+    def _repaired_lines(self, filed: DataFrame | None, covers: list[str] | None) -> DataFrame:
+        if filed is not None:
+            return customers.with_repaired_text(filed if covers is None else filed.where(F.col("cover").isin(covers)))
         export, day = order_export(self.out, self.options), self.inputs.end_date
         if not export.is_finished(day):
             is_complete = self.inputs.warehouse.has_snapshot("sku_snapshots", self.options.sku_date)
@@ -110,12 +106,21 @@ class LoyalHalo:
 
     def lines(self) -> DataFrame:
         """The year's order lines of the covers that hold the run's categories."""
+        return self._in_covers(self._warehouse_lines() if self.out is None else None)
+
+    @cached_property
+    def _covers(self) -> dict[str, str]:
+        """The cover of each level-1 code that holds one of the run's categories."""
+        skus = self.inputs.in_categories(self._snapshot()).where(F.col(FIRST_CATEGORY).isNotNull())
+        return dict(skus.select(FIRST_CATEGORY, customers.cover()).distinct().collect())
+
+    def _in_covers(self, filed: DataFrame | None) -> DataFrame:
+        """The ``lines`` among these ``self_operated_lines``, or else those of the export."""
         inputs = self.inputs
         if inputs.categories is None:
-            return self._repaired_lines(None)
-        skus = inputs.in_categories(self._snapshot()).where(F.col(FIRST_CATEGORY).isNotNull())
-        covers = dict(skus.select(FIRST_CATEGORY, customers.cover()).distinct().collect())
-        lines = self._repaired_lines(sorted(set(covers.values())))
+            return self._repaired_lines(filed, None)
+        covers = self._covers
+        lines = self._repaired_lines(filed, sorted(set(covers.values())))
         if not inputs.merged:
             return lines
         if not set(covers) <= set(FMCG_CATEGORIES):
@@ -133,16 +138,35 @@ class LoyalHalo:
 
     @cached_property
     def spend(self) -> DataFrame:
-        """An ordinary customer's lines are shuffled once and stay together, which also shrinks the later sums."""
-        ordinary, heavy = split_by_size(self.lines(), ["user_id"], ROWS_PER_GROUP, self._customer_sizes())
-        spend = self._summed(ordinary.repartition("user_id"), together=True)
+        """What each customer spent on each SKU, beside their totals. An ordinary customer's rows stay together."""
+        ordinary, heavy = self._warehouse_spend() if self.out is None else self._exported_spend()
+        spend = customers.with_customer_totals(ordinary, self._analysed_category(), together=True)
         if heavy is not None:
-            spend = spend.unionByName(self._summed(heavy, together=False))
+            spend = spend.unionByName(customers.with_customer_totals(heavy, self._analysed_category()))
         return materialize(spend, "spend", compact=True)
 
-    def _summed(self, lines: DataFrame, *, together: bool) -> DataFrame:
-        spend = customers.sku_spend(customers.without_restatements(lines))
-        return customers.with_customer_totals(spend, self._analysed_category(), together=together)
+    def _exported_spend(self) -> tuple[DataFrame, DataFrame | None]:
+        """The spend of ordinary and of heavy customers. Exported lines go straight to their buyer's task."""
+        ordinary, heavy = split_by_size(self.lines(), ["user_id"], ROWS_PER_GROUP)
+        return _summed(ordinary.repartition("user_id")), None if heavy is None else _summed(heavy)
+
+    def _warehouse_spend(self) -> tuple[DataFrame, DataFrame | None]:
+        """The same without an export. Lines are summed where they meet their SKU, so that only the sums move on."""
+
+        def summed(lines: DataFrame, *, together: bool = False) -> DataFrame:
+            filed = customers.self_operated_lines(lines, self._snapshot(), self._year, together=together)
+            return _summed(self._in_covers(filed))
+
+        sold = customers.own_sales(self.inputs.warehouse.table("order_lines"), self._year)
+        sold = sold.withColumn("user_id", repair_nul(F.col("user_id")))
+        ordinary, heavy = split_by_size(sold, ["user_id"], ROWS_PER_GROUP, screened=True)
+        ordinary, best_sellers = split_by_size(ordinary, [SKU], ROWS_PER_GROUP, screened=True)
+        spend = summed(ordinary, together=True)
+        if best_sellers is not None:
+            spend = spend.unionByName(summed(best_sellers))
+        # A SKU's codes compress better side by side.
+        spend = spend.sortWithinPartitions(CATEGORY, SKU).repartition("user_id")
+        return spend, None if heavy is None else summed(heavy)
 
     def _analysed_category(self) -> Column:
         """Equal for the rows of a cover that ``_in_categories`` files under one code."""
