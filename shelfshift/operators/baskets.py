@@ -27,9 +27,12 @@ def placed_in(orders: DataFrame, period: Period) -> DataFrame:
     return orders.where(period.holds_time("sale_ord_tm")).withColumn("sale_day", calendar_day("sale_ord_tm"))
 
 
-def lines_of(lines: DataFrame, skus: DataFrame) -> DataFrame:
-    """The lines of these SKUs, with their columns. A line that is filed under another category is left out."""
-    return lookup(lines, skus, [CATEGORY, SKU])
+def lines_of(lines: DataFrame, skus: DataFrame, *, spread: bool = True) -> DataFrame:
+    """The lines of these SKUs, with their columns. A line that is filed under another category is left out.
+
+    Where no SKU has so many lines that they must be ``spread`` over tasks, they travel without a hash of their key.
+    """
+    return lookup(lines, skus, [CATEGORY, SKU]) if spread else lines.join(skus, [CATEGORY, SKU])
 
 
 def sku_quantities(lines: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -84,16 +84,21 @@ class OrderSwitching:
         named = self._sold_skus.join(self.sku_items, [*self.scope, SKU], "left")
         return materialize(named.select(*self.scope, SKU, "item_id"), "scope-items")
 
+    def _split_by_sku(self, sales: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Some of the ``_sales``, as those of ordinary SKUs and those of SKUs with too many lines for one task."""
+        return split_by_size(sales, [CATEGORY, SKU], ROWS_PER_GROUP, self._quantities, screened=True)
+
     def _item_lines(self) -> list[DataFrame]:
         """The lines that have an ``item_id``, in parts of whole items.
 
-        Where SKUs are the items, the join leaves an ordinary one's lines together, and its sums need no shuffle.
+        Where SKUs are the items, an ordinary one's lines are brought together once, by the join or else after it,
+        and its sums need no shuffle.
         """
         skus, key = self._scope_items.where("item_id IS NOT NULL"), [CATEGORY, SKU]
         if self.kind.item_type != "sku":
             return [baskets.lines_of(self._sales, skus)]
-        ordinary, heavy = split_by_size(self._sales, key, ROWS_PER_GROUP, self._quantities)
-        together = ordinary.join(skus, key).withColumn("item_id", F.col(SKU))
+        ordinary, heavy = self._split_by_sku(self._sales)
+        together = baskets.lines_of(ordinary, skus, spread=False).repartition(*key).withColumn("item_id", F.col(SKU))
         return [together] if heavy is None else [together, baskets.lines_of(heavy, skus)]
 
     @cached_property
@@ -111,10 +116,13 @@ class OrderSwitching:
         scope, orders = self.scope, (self.options.min_orders, self.options.max_orders)
         steady = self._steady_items.selectExpr(*scope, "item_id", "true AS is_steady")
         skus = materialize(lookup(self._scope_items, steady, [*scope, "item_id"], "left"), "flagged-skus")
-        ordinary, heavy = split_by_size(baskets.of_known_users(self._sales), ["user_id"], ROWS_PER_GROUP)
+        ordinary, heavy = split_by_size(baskets.of_known_users(self._sales), ["user_id"], ROWS_PER_GROUP, screened=True)
+        ordinary, best_sellers = self._split_by_sku(ordinary)
+        lines = baskets.lines_of(ordinary, skus, spread=False)
+        if best_sellers is not None:
+            lines = lines.unionByName(baskets.lines_of(best_sellers, skus))
         # A line without an item only counts towards its customer's orders, so its figures need not travel.
         figures = ("sale_day", "sale_qtty", "before_prefr_amount")
-        lines = baskets.lines_of(ordinary, skus)
         lines = lines.withColumns({name: F.when(F.isnotnull("item_id"), F.col(name)) for name in figures})
         numbered = self._numbered(baskets.regular_lines(lines, scope, *orders), together=True)
         if heavy is not None:

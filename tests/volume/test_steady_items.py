@@ -35,3 +35,28 @@ def test_best_sellers_get_the_same_sums(analysis, monkeypatch):
     monkeypatch.setattr(order_switching, "ROWS_PER_GROUP", 100)
     expected = [(sku, 280.0 if sku == 49 else 140.0) for sku in range(50)]
     assert_same_rows(analysis._steady_items.select("item_id", "sale_amount"), expected)
+
+
+@pytest.fixture
+def long_tail(spark, monkeypatch):
+    """An analysis of 40,000 SKUs, each of which has one customer, who buys it on two days."""
+    skus = spark.range(0, 40_000, 1, 1).selectExpr("'a' AS item_third_cate_cd", "id AS item_sku_id", "id AS item_id")
+    sales = spark.range(0, 80_000, 1, 1).selectExpr(
+        "'a' AS item_third_cate_cd", "id div 2 AS item_sku_id", "'u' || id div 2 AS user_id",
+        "id AS parent_sale_ord_id", "date'2017-01-02' + int(id % 2) AS sale_day", "1D AS sale_qtty",
+        "2D AS before_prefr_amount",
+    )
+    monkeypatch.setattr(order_switching.OrderSwitching, "_sales", materialize(sales, "sales"))
+    monkeypatch.setattr(order_switching.OrderSwitching, "_scope_items", materialize(skus, "skus"))
+    inputs = CategoryInputs(Warehouse(spark, "unused"), Period(date(2017, 1, 2), date(2017, 3, 12)))
+    analysis = order_switching.OrderSwitching(inputs, options=SwitchingOptions(min_sales=0, min_weeks=1))
+    assert analysis._quantities.count() == 40_000
+    return analysis
+
+
+def test_many_small_skus_and_customers_add_little_to_the_shuffles_of_their_lines(long_tail, shuffled_rows, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert shuffled_rows(lambda: long_tail._steady_items) < 1.3 * 80_000
+    assert shuffled_rows(lambda: long_tail.basket_lines) < 1.3 * 80_000
+    numbered = long_tail.basket_lines.groupBy("is_steady", "seq").count()
+    assert_same_rows(numbered, [(True, 1, 40_000), (True, 2, 40_000)])
